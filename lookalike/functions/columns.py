@@ -1,5 +1,6 @@
 """Column names, missing values and repeatable random draws."""
 
+import sys
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -18,7 +19,7 @@ def quoted(name: str) -> str:
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column with exactly this name."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -29,7 +30,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def finite(value: ColumnOrName) -> Column:
     """The number, with NaN and the infinities turned into null."""
     number = as_column(value)
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def is_filled(df: DataFrame, name: str) -> Column:

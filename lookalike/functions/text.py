@@ -49,11 +49,10 @@ def fill_missing(value: ColumnOrName, filler: str = NOT_AVAILABLE) -> Column:
 
 
 def title_case(value: ColumnOrName) -> Column:
-    """Capitalise every run of letters. ``initcap`` would miss those after hyphens and digits."""
+    """Capitalise every run of letters. ``initcap`` alone would miss those after hyphens and digits."""
 
     def capitalise(run: Column) -> Column:
-        cased = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"\A\p{L}"), cased).otherwise(run)
+        return F.when(run.rlike(r"\A\p{L}"), F.initcap(run)).otherwise(run)
 
     runs = F.regexp_extract_all(as_column(value), F.lit(r"\p{L}+|\P{L}+"), 0)
     return F.array_join(F.transform(runs, capitalise), "")

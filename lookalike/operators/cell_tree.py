@@ -1,5 +1,6 @@
 """A k-d tree whose leaves are cells of feature space, each small enough for one task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import uniform_draw
-from lookalike.operators.vectors import to_lists, to_matrix
+from lookalike.operators.vectors import position_values, to_lists, to_matrix
 
 # The tree travels with every task, so beyond this many cells it is the cells that grow.
 MAX_CELLS = 2**19
@@ -60,7 +61,7 @@ class CellTree:
         """For each row, the other cells whose box comes within its ``reach``."""
         limit = np.square(reach) * (1 + 1e-9)
         found_rows, found_cells = [np.empty(0, np.intp)], [np.empty(0, np.int32)]
-        waiting = [(0, np.arange(len(matrix)), np.zeros(len(matrix)), {})]
+        waiting = [(0, np.arange(len(matrix)), np.zeros(len(matrix)), {})] if len(matrix) else []
         while waiting:
             node, rows, squared, box = waiting.pop()
             if not self.left[node]:
@@ -103,7 +104,7 @@ def _divide_cells(
 ) -> pa.Table:
     """One subtree for each cell that is sampled at a positive rate."""
 
-    def sample(batches):
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = tree.cells_of(to_matrix(batch["features"]))
             located = pa.record_batch({"cell": cells.astype(np.int32), "features": batch["features"]})
@@ -164,6 +165,5 @@ def _graft(nodes: dict[str, np.ndarray], subtrees: pa.Table) -> tuple[dict[str,
 
 
 def _whole_positions(points: DataFrame) -> frozenset[int]:
-    values = points.select(F.posexplode("features").alias("position", "x"))
-    whole = values.groupBy("position").agg(F.expr("bool_and(x = rint(x)) AS whole")).where("whole")
-    return frozenset(row.position for row in whole.collect())
+    positions = position_values(points).groupBy("position").agg(F.expr("bool_and(value = rint(value))"))
+    return frozenset(position for position, is_whole in positions.collect() if is_whole)

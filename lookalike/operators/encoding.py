@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ class Measure:
 
     def value(self) -> Column:
         number = as_column(self.column) if self.age_in is None else years_since(self.column, self.age_in)
-        return finite(number.cast("double"))
+        return number.cast("double")
 
 
 @dataclass(frozen=True)
@@ -192,15 +193,22 @@ class EncoderModel(Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, dict.fromkeys(f.column for f in self.features), "the table to encode")
-        inputs = {f"_measure{number}": measure.value() for number, measure in enumerate(self.measures)}
-        elements = list(inputs)
+        level_numbers, vector = self._expressions
+        return dataset.withColumns(level_numbers).withColumn("features", vector).drop(*level_numbers)
+
+    @cached_property
+    def _expressions(self) -> tuple[dict[str, Column], Column]:
+        """Helper columns that find each category's level once, and the vector that is built from them."""
+        level_numbers, dummies = {}, []
         for number, category in enumerate(self.categories):
             level_count = len(self.levels[category.column])
             if level_count > 1:
-                inputs[f"_level{number}"] = self._level_number(category)
-                elements += [f"if(_level{number} = {place}, 1D, 0D)" for place in range(2, level_count + 1)]
-        vector = F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
-        return dataset.withColumns(inputs).withColumn("features", vector).drop(*inputs)
+                level_numbers[f"_level{number}"] = self._level_number(category)
+                dummies += [f"if(_level{number} = {place}, 1D, 0D)" for place in range(2, level_count + 1)]
+        # The lambda also makes Spark compile the vector apart from its stage, in small methods. As
+        # one method it would be too long for the JVM to optimise, and less than half as fast.
+        measures = F.transform(F.array(*(measure.value() for measure in self.measures)).cast("array<double>"), finite)
+        return level_numbers, F.concat(measures, F.expr(f"CAST(array({', '.join(dummies)}) AS array<double>)"))
 
     def _level_number(self, category: Category) -> Column:
         """The place of a row's level, from 1; 0 or null if it has none."""

@@ -62,13 +62,15 @@ class IsolationForest(Estimator):
         sizes, seed_values = [min(self.max_samples, count) for count in counts], list(seeds.values())
 
         def grow(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
-            forest, tree = (part.as_py() for part in key)
+            tree, forest = (part.as_py() for part in key)
             sample = drawn.sort_by("draw").take(np.arange(sizes[forest]))
             nodes = grow_tree(to_matrix(sample["features"]), tree, seed_values[forest])
-            return nodes.append_column("forest", pa.repeat(key[0], nodes.num_rows))
+            return nodes.append_column("forest", pa.repeat(key[1], nodes.num_rows))
 
-        grown = self._draw_samples(rows, counts, seed_values).groupBy("forest", "tree")
-        nodes = grown.applyInArrow(grow, from_arrow_schema(NODE_SCHEMA).add("forest", "integer")).toArrow()
+        # The samples are few bytes but much work, so their tasks are counted here and not by size.
+        tasks = min(df.sparkSession.sparkContext.defaultParallelism, self.trees)
+        samples = self._draw_samples(rows, counts, seed_values).repartition(tasks, "tree").groupBy("tree", "forest")
+        nodes = samples.applyInArrow(grow, from_arrow_schema(NODE_SCHEMA).add("forest", "integer")).toArrow()
         return {
             name: ForestModel(
                 nodes.filter(pc.field("forest") == forest).drop_columns("forest"),

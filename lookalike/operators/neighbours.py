@@ -6,7 +6,7 @@ it skips cells that could improve the result by less than that factor, as in Ary
 "Algorithms for Fast Vector Quantization" (1993).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from lookalike.operators.cell_tree import CellTree, fit_cell_tree
 from lookalike.operators.joins import skew_join
 from lookalike.operators.ordering import top_per_group
 from lookalike.operators.vectors import to_lists, to_matrix
-from lookalike.sources.tables import materialize
+from lookalike.sources.tables import broadcast_bounded, materialize
 
 # Distances that a task holds at once.
 _BLOCK_PAIRS = 2**18
@@ -117,8 +117,8 @@ class _CellSearch:
     def _per_cell(self, visits: DataFrame, search: Callable, schema: str) -> DataFrame:
         """Bring each cell's visitors to its points. A crowded cell is copied and its visitors are shared out."""
         loads = visits.groupBy("cell").count().where(F.col("count") > self.searches_per_task)
-        # At most one row per cell, and the tree bounds the number of cells.
-        crowded = F.broadcast(loads.selectExpr("cell", f"ceil(count / {self.searches_per_task}) AS shards"))
+        shards = loads.selectExpr("cell", f"ceil(count / {self.searches_per_task}) AS shards")
+        crowded = broadcast_bounded(shards, len(self.tree.left), "crowded cells")
         visitors = visits.join(crowded, "cell", "left").selectExpr(
             *visits.columns, "pmod(xxhash64(vector_key), coalesce(shards, 1)) AS shard"
         )
@@ -144,7 +144,9 @@ def _closest(matrix: np.ndarray, sites: pa.Table, k: int, radius: np.ndarray) ->
     return row, pa.StructArray.from_arrays([pa.array(distance), ids], ["distance", "id"])
 
 
-def _shortlists(matrix: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray):
+def _shortlists(
+    matrix: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, block by block, the pairs of row and point that could be among the k closest.
 
     A matrix product gives squared distances fast but inexactly, so every pair within the rounding

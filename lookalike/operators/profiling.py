@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import finite, is_filled, lookup
-from lookalike.sources.tables import collect_bounded, require_columns
+from lookalike.sources.tables import broadcast_bounded, require_columns
 
 MAX_HISTOGRAMS = 100_000
 
@@ -75,7 +75,7 @@ def histogram(df: DataFrame, value: str, by: str, bins: int = 10) -> DataFrame:
     padded = extremes.selectExpr(
         f"{by} AS _group", "low - if(low = high, 0.5D, 0) AS lo", "high + if(low = high, 0.5D, 0) AS hi", "n"
     )
-    ranges = F.broadcast(df.sparkSession.createDataFrame(collect_bounded(padded, MAX_HISTOGRAMS, "histograms")))
+    ranges = broadcast_bounded(padded, MAX_HISTOGRAMS, "histograms")
     counted = values.join(ranges, F.expr(f"{by} <=> _group")).selectExpr(
         *ranges.columns, f"int(least(1 + floor(try_divide({bins} * (x - lo), hi - lo)), {bins})) AS bin", "1 AS hit"
     )

@@ -1,6 +1,6 @@
 """Statistics and scaling of ``features``, a column of equally long arrays of doubles."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +39,23 @@ def rescaled(origin: np.ndarray, unit: np.ndarray) -> Column:
     return F.zip_with(shifted, constant_vector(unit), lambda value, by: F.when(by > 0, value / by).otherwise(0.0))
 
 
-def summarise_positions(df: DataFrame, by: Iterable[str] = ()) -> DataFrame:
+def position_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per vector and ``position``, with its ``value``."""
+    # For a plain explode, Spark would add a filter on the vector's size that builds the vector again.
+    values = df.select(*keep, F.posexplode_outer("features").alias("position", "value"))
+    return values.where("position IS NOT NULL")
+
+
+def summarise_positions(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, range, mean and population standard deviation of each position."""
-    values = df.select(*by, F.posexplode("features").alias("position", "x"))
-    return values.groupBy(*by, "position").agg(
+    positions = position_values(df, by).groupBy(*by, "position")
+    return positions.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("x") != 0).alias("nonzero_rows"),
-        F.min("x").alias("min_value"),
-        F.max("x").alias("max_value"),
-        F.avg("x").alias("mean_value"),
-        F.when(F.min("x") == F.max("x"), 0.0).otherwise(F.stddev_pop("x")).alias("std_value"),
+        F.count_if(F.col("value") != 0).alias("nonzero_rows"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
     )
 
 
@@ -62,12 +69,11 @@ def correlate_positions(df: DataFrame, width: int) -> DataFrame:
     """Pearson correlation and joint non-zero count of each pair of positions; null for a constant one.
 
     Each task reduces its rows to one matrix of products, so the shuffle does not grow with the
-    rows. Values are standardised first, which keeps large means from cancelling the digits.
+    rows. Values are centred and scaled first, which keeps large means from cancelling the digits.
     """
     statistics = position_statistics(df)
-    mean, deviation = statistics["mean_value"], statistics["std_value"]
-    weight = np.divide(1, deviation * np.sqrt(statistics["row_count"]), out=np.zeros(len(mean)), where=deviation > 0)
-    varies = deviation > 0 if len(mean) else np.zeros(width, bool)
+    mean, span = statistics["mean_value"], statistics["max_value"] - statistics["min_value"]
+    weight = np.divide(1, span, out=np.zeros(len(span)), where=span > 0)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, overlaps = np.zeros((width, width)), np.zeros((width, width))
@@ -78,17 +84,16 @@ def correlate_positions(df: DataFrame, width: int) -> DataFrame:
                 products += scaled.T @ scaled
                 overlaps += nonzero.T @ nonzero
         a, b = (index.astype(np.int32) for index in np.triu_indices(width, 1))
-        product = pa.array(products[a, b], mask=~(varies[a] & varies[b]))
-        yield pa.record_batch(
-            {"position_a": a, "position_b": b, "overlap": overlaps[a, b].astype(np.int64), "product": product}
-        )
+        sums = {"aa": products[a, a], "ab": products[a, b], "bb": products[b, b]}
+        yield pa.record_batch({"position_a": a, "position_b": b, "overlap": overlaps[a, b].astype(np.int64), **sums})
 
     # Without any rows, one empty task still lists the pairs.
     rows = df if len(mean) else df.sparkSession.sql("SELECT CAST(NULL AS array<double>) AS features")
     return (
         rows.select("features")
-        .mapInArrow(partial_sums, "position_a int, position_b int, overlap bigint, product double")
+        .mapInArrow(partial_sums, "position_a int, position_b int, overlap bigint, aa double, ab double, bb double")
         .groupBy("position_a", "position_b")
-        .agg(F.sum("overlap").alias("both_nonzero"), F.sum("product").alias("correlation"))
-        .withColumn("correlation", F.expr("if(abs(correlation) > 1, sign(correlation), correlation)"))
+        .agg(F.sum("overlap").alias("both_nonzero"), F.expr("try_divide(sum(ab), sqrt(sum(aa) * sum(bb))) AS r"))
+        .withColumn("correlation", F.expr("if(abs(r) > 1, sign(r), r)"))
+        .drop("r")
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from lookalike.operators.selection import (
     is_complete,
     project,
 )
-from lookalike.operators.vectors import correlate_positions, summarise_positions
+from lookalike.operators.vectors import correlate_positions, position_values, summarise_positions
 from lookalike.plans.linking import link_buyers
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import HISTORY_COLUMNS
@@ -50,7 +51,7 @@ class EncodedBuyers:
     profiles: DataFrame
     encoder: EncoderModel
 
-    @property
+    @cached_property
     def vectors(self) -> DataFrame:
         complete = complete_cases(self.profiles, ["be_company_name", *self.encoder.measure_columns])
         return self.encoder.transform(complete).select("enterprise_key", "buyer_row", "features")
@@ -232,8 +233,7 @@ def prospect_refit_encoding(spark: SparkSession, data_dir: str, *, year: int = p
     prospects = read_table(spark, data_dir, "prospects")
     encoder = feature_encoder(year, presets.MARKET_CATEGORIES).fit(prospects)
     return (
-        encoder.transform(prospects)
-        .select("row_ord", F.posexplode_outer("features").alias("position", "value"))
+        position_values(encoder.transform(prospects), ["row_ord"])
         .where("value <> 0")
         .select("row_ord", "position", feature_name(encoder, "position").alias("feature"), "value")
     )

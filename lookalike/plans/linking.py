@@ -202,6 +202,7 @@ def propose_enterprises(accounts: DataFrame, firmographics: DataFrame, min_simil
         *comparable_fields("customer_name", "customer_phone", "mailing_address", "mailing_postal_code"),
     )
     targets = firmographics.where("enterprise_key IS NOT NULL").select(
+        F.col("row_ord").alias("target_row"),
         F.col("enterprise_key").alias("target"),
         *comparable_fields("be_company_name", "customer_phone", "be_primary_address", "be_primary_zip_code"),
     )

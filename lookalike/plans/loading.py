@@ -15,6 +15,7 @@ from lookalike.functions.dates import month_key
 from lookalike.operators.joins import lookup_by_keys, without_keys
 from lookalike.plans.cohort import LINE_COLUMNS, invoice_day, revenue_sum
 from lookalike.plans.linking import ACCOUNT_NUMBER, read_links
+from lookalike.session import SHORT_METHODS, session_settings
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.csv_files import VALUE_KINDS, csv_scan, value_kind, widest_type
 from lookalike.sources.database import Database
@@ -94,7 +95,8 @@ def load_prospect_files(
     Writes ``prospects.parquet``, which the other jobs read as an input table.
     """
     rows = csv_scan(spark, csv_dir, PROSPECTS, headers=PROSPECT_FILE_HEADERS, line_end=line_end)
-    stored = write_table(rows, f"{output_folder(spark, output_dir)}/prospects.parquet")
+    with session_settings(spark, SHORT_METHODS):
+        stored = write_table(rows, f"{output_folder(spark, output_dir)}/prospects.parquet")
     return stored.withColumn("null_fields", F.expr(" + ".join(f"int({name} IS NULL)" for name in PROSPECTS)))
 
 

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike import presets
 from lookalike.functions.dates import month_key
-from lookalike.operators.profiling import measure_values, to_long
+from lookalike.operators.profiling import measure_values
 from lookalike.plans.cohort import invoice_day, is_purchase
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import CATEGORY_COLUMNS, MEASURE_COLUMNS
@@ -27,20 +27,18 @@ LONG_TAILED_COLUMNS = (
 )
 
 
-def distinct_sketch(column: str) -> Column:
-    """A sketch of the column's distinct non-null values. They are hashed, since it would skip empty text."""
-    return F.expr(f"hll_sketch_agg(xxhash64({column}), {HLL_BITS}) FILTER (WHERE {column} IS NOT NULL)")
-
-
 def approx_level_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's distinct values per state and overall, to spot those too wide to encode."""
+    # Values are hashed first, because the sketch would skip empty text.
+    hashed = (f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in CATEGORY_COLUMNS)
     summaries = (
-        F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch")).alias(name)
+        F.expr(f"struct(count({name}) AS filled, hll_sketch_agg({name}, {HLL_BITS}) AS sketch) AS {name}")
         for name in CATEGORY_COLUMNS
     )
     return (
         read_table(spark, data_dir, "firmographics")
-        .groupBy(F.col("be_primary_state_abbreviation").alias("state"))
+        .selectExpr("be_primary_state_abbreviation AS state", *hashed)
+        .groupBy("state")
         .agg(*summaries)
         .unpivot("state", list(CATEGORY_COLUMNS), "column_name", "summary")
         .groupingSets([["column_name", "state"], ["column_name"]], "column_name", "state")
@@ -117,6 +115,6 @@ def approx_buyer_reach(spark: SparkSession, data_dir: str, output_dir: str | Non
         read_table(spark, data_dir, "fact_sales")
         .where(is_purchase() & invoice_day().isNotNull())
         .groupBy("warehouse_key", F.trunc(invoice_day(), "month").alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("line_count"), distinct_sketch("customer_key").alias("buyers"))
+        .agg(F.count(F.lit(1)).alias("line_count"), F.hll_sketch_agg("customer_key", HLL_BITS).alias("buyers"))
     )
     return buyer_reach(write_table(summaries, f"{output_folder(spark, output_dir)}/monthly_buyer_sketches"))

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM does not optimise longer methods, so stages over very wide rows are better compiled in parts.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **SHORT_METHODS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

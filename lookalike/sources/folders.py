@@ -52,6 +52,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a location that does not exist yet."""
+    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    files, path = _locate(spark, location)
+    files.mkdirs(path)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose Spark write ran to its end."""
     escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lookalike.functions.columns import quoted
 from lookalike.sources.folders import scratch_path
@@ -22,12 +23,17 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
         raise SchemaError(f"{what} lacks the column(s) {', '.join(absent)}")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table ``<data_dir>/<name>.parquet`` with its declared schema.
+    """Read an input table with its declared schema.
 
     The stored schema is checked first, because Parquet would fill an absent column with nulls.
     """
-    path, declared = f"{data_dir}/{name}.parquet", TABLES[name]
+    path, declared = table_path(data_dir, name), TABLES[name]
     stored = spark.read.parquet(path)
     require_columns(stored, declared, f"table {name}")
     types = dict(stored.dtypes)
@@ -82,3 +88,8 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     if rows.num_rows > max_rows:
         raise ValueError(f"there are more than {max_rows} {what}")
     return rows
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Compute a summary once and mark it for broadcast joins, after checking that it is small."""
+    return F.broadcast(df.sparkSession.createDataFrame(collect_bounded(df, max_rows, what)))

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lookalike.operators.joins import skew_join
 from lookalike.plans.loading import accepted_lines, quarantined_lines
@@ -37,8 +38,8 @@ class AttributeFileStream(StreamJob):
         self.quarantine = quarantined_lines(spark, self.folder, "binary")
         self.log = BatchTable(spark, f"{self.folder}/file_log", self.schema)
 
-    def watch(self, table: str, inbox: str) -> DataFrame:
-        return self.spark.readStream.text(inbox, lineSep="\n", recursiveFileLookup=True)
+    def watch(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
+        return reader.text(inbox, lineSep="\n")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         # The text source leaves bytes as they are, so the cast recovers them for decoding.

@@ -1,19 +1,20 @@
 """What all streaming jobs share: watching folders, restarting from a checkpoint, and backfilling."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.session import session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.folders import output_folder
+from lookalike.sources.folders import exists, make_folder, move, output_folder
 from lookalike.sources.schemas import TABLES, Schema, ddl
-from lookalike.sources.tables import read_table
+from lookalike.sources.tables import read_table, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,16 +47,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def watch(self, table: str, inbox: str) -> DataFrame:
+    def watch(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
         """The Parquet files that arrive for an input, read with its declared schema."""
-        return self.spark.readStream.schema(ddl(TABLES[table])).parquet(inbox, recursiveFileLookup=True)
+        return reader.schema(ddl(TABLES[table])).parquet(inbox)
 
-    def start(self, *inboxes: str, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume. It looks for files ``every`` interval, or without one stops once caught up.
 
         ``partitions`` divides the state and is fixed by the first start; the default is one per core.
         """
-        streams = (self.watch(table, inbox) for table, inbox in zip(self.inputs, inboxes, strict=True))
+        streams = []
+        for table, inbox in zip(self.inputs, inboxes, strict=True):
+            reader = self.spark.readStream.option("recursiveFileLookup", True)
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            streams.append(self.watch(reader, table, str(inbox)))
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
@@ -71,24 +79,39 @@ class StreamJob(ABC):
         with session_settings(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, *inboxes: str) -> None:
+    def catch_up(self, *inboxes: str, files_per_batch: int | None = None) -> None:
         """Process every file that has arrived since the last run, then stop."""
-        self.start(*inboxes).awaitTermination()
+        self.start(*inboxes, files_per_batch=files_per_batch).awaitTermination()
 
-    def backfill(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Build the tables from stored inputs, which reach ``inbox/<table>`` in several deliveries.
+    def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
+        """Stream the stored input tables in about so many batches; a second call resumes the first.
 
-        The job resumes from its checkpoint after each delivery, and an interrupted backfill goes on
-        where it stopped. Files that are put into the same inboxes later continue the stream.
+        Tables that are folders of many files are streamed where they lie. Others are first divided
+        into deliveries, which reach ``inbox/<table>`` in turn, with one run of the job for each.
         """
-        history = {table: read_table(self.spark, data_dir, table) for table in self.inputs}
-        inboxes = {table: BatchTable(self.spark, f"{self.folder}/inbox/{table}", TABLES[table]) for table in history}
-        for delivery in range(deliveries):
-            for table, rows in history.items():
-                inboxes[table].write(rows.where(F.pmod(F.xxhash64("*"), F.lit(deliveries)) == delivery), delivery)
-            self.catch_up(*(inbox.path for inbox in inboxes.values()))
+        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
+        file_counts = [len(rows.inputFiles()) for rows in tables.values()]
+        if min(file_counts) >= max(batches, 2):
+            paths = (table_path(data_dir, name) for name in tables)
+            self.catch_up(*paths, files_per_batch=math.ceil(max(file_counts) / batches))
+        else:
+            self._deliver(tables, batches)
         return self.result()
 
+    def _deliver(self, tables: Mapping[str, DataFrame], deliveries: int) -> None:
+        for name, rows in tables.items():
+            if not exists(self.spark, f"{self.folder}/inbox/{name}"):
+                divided = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
+                # One open file per delivery saves sorting the rows.
+                with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+                    divided.write.mode("overwrite").partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
+                make_folder(self.spark, f"{self.folder}/inbox/{name}")
+        for delivery in range(deliveries):
+            for part in (f"{name}/delivery={delivery}" for name in tables):
+                if exists(self.spark, f"{self.folder}/waiting/{part}"):
+                    move(self.spark, f"{self.folder}/waiting/{part}", f"{self.folder}/inbox/{part}")
+            self.catch_up(*(f"{self.folder}/inbox/{name}" for name in tables))
+
 
 class AggregateStream(StreamJob):
     """A running aggregate whose changed rows are upserted into a table after every batch."""

@@ -1,8 +1,14 @@
-"""Comparing a job's result with that of its SQL definition."""
+"""Ways to look at a result, and to compare it with an independent one."""
 
+import csv
 import math
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,6 +32,50 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or _close(found, wanted), f"{found} != {wanted}"
 
 
+def executed_plan(df: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def tuples(df: DataFrame) -> list[tuple]:
+    """The rows as plain tuples in ascending order, nulls first."""
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def by_key(df: DataFrame, key: str | list[str]) -> pd.DataFrame:
+    """The rows in pandas, indexed and ordered by a key that must be unique."""
+    return df.toPandas().set_index(key, verify_integrity=True).sort_index()
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def matrix_of(vectors) -> np.ndarray:
+    """A column of equally long vectors as a matrix."""
+    return np.array([list(vector) for vector in vectors])
+
+
+def pairwise_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.array([np.sqrt(np.square(right - row).sum(axis=1)) for row in left])
+
+
+def read_csv_folder(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a CSV folder, as Python's own reader sees them."""
+    headers, records = set(), []
+    for path in sorted(folder.rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *rows = csv.reader(file)
+        headers.add(tuple(header))
+        records += rows
+    (header,) = headers
+    return list(header), records
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, f"list of {f.type.value_type}" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
