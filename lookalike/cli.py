@@ -12,7 +12,6 @@ from typing import get_args, get_origin
 from lookalike import plans, streaming
 from lookalike.session import build_session
 from lookalike.sources.folders import clear_scratch
-from lookalike.sources.tables import write_table
 
 _READERS: dict[type, Callable[[str], object]] = {
     str: str,
@@ -35,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
             command = commands.add_parser(name, help=about.splitlines()[0], description=about)
             for parameter in list(inspect.signature(job).parameters.values())[1:]:
                 _add_option(command, parameter)
-            command.add_argument("--result", help="store the result as a Parquet table instead of showing it")
+            command.add_argument("--result", help="store the result as a new Parquet table instead of showing it")
             command.add_argument("--master", help="the Spark master, unless spark-submit names it")
             command.set_defaults(job=job)
     return parser
@@ -65,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         result = job(spark, **options)
         if result_path:
-            write_table(result, result_path)
+            result.write.parquet(result_path)
         else:
             result.show(truncate=40)
     finally:

@@ -22,6 +22,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
+def cast(value: ColumnOrName, sql_type: str) -> Column:
+    """``Column.cast``, but in one call to the JVM for a named column, which tells in wide projections."""
+    return F.expr(f"CAST({quoted(value)} AS {sql_type})") if isinstance(value, str) else value.cast(sql_type)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(and_, conditions, F.lit(True))
@@ -33,12 +38,12 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
-def is_filled(df: DataFrame, name: str) -> Column:
-    """True unless the column is null, NaN or infinite. Empty text counts as filled."""
-    test = f"{quoted(name)} IS NOT NULL"
-    if isinstance(df.schema[name].dataType, DoubleType | FloatType):
-        test += f" AND abs({quoted(name)}) < double('inf')"
-    return F.expr(test)
+def is_filled(df: DataFrame, *names: str) -> Column:
+    """True unless one of the columns is null, NaN or infinite. Empty text counts as filled."""
+    floats = [name for name in names if isinstance(df.schema[name].dataType, DoubleType | FloatType)]
+    tests = [f"{quoted(name)} IS NOT NULL" for name in names]
+    tests += [f"abs({quoted(name)}) < double('inf')" for name in floats]
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def lookup(value: ColumnOrName, table: Mapping) -> Column:

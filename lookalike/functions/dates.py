@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lookalike.functions.columns import ColumnOrName, as_column
+from lookalike.functions.columns import ColumnOrName, as_column, cast
 
 
 def date_key(day: date) -> int:
@@ -44,4 +44,4 @@ def month_key(day: ColumnOrName) -> Column:
 
 def years_since(first_year: ColumnOrName, year: int) -> Column:
     """Whole years from ``first_year`` to ``year``."""
-    return year - as_column(first_year).cast("bigint")
+    return year - cast(first_year, "bigint")

@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lookalike.functions.columns import ColumnOrName, as_column
+from lookalike.functions.columns import ColumnOrName, as_column, cast, quoted
 
 UNKNOWN_CODE = "nan"
 
 
 def cast_text(value: ColumnOrName, length: int | None = None) -> Column:
     """The value as text, cut to ``length`` characters if given. Spark's own varchar cast never cuts."""
-    text = as_column(value).cast("string")
+    text = cast(value, "string")
     return text if length is None else F.substring(text, 1, length)
 
 
@@ -27,22 +27,21 @@ def strip_leading_zeros(value: ColumnOrName) -> Column:
     return F.regexp_replace(as_column(value), r"\A0+(?=[0-9])", "")
 
 
-def whole_part(value: ColumnOrName) -> Column:
-    """A code as text, without the ``.0`` that spreadsheets append.
+def whole_part(column: str) -> Column:
+    """A column of codes as text, without the ``.0`` that spreadsheets append.
 
-    Floating-point columns go through an integer, since Spark prints large ones with an exponent.
+    Floating-point columns go through a decimal, since Spark prints large ones with an exponent.
     """
-    code = as_column(value)
-    return F.when(F.typeof(code).isin("float", "double"), cast_text(code.try_cast("bigint"))).otherwise(
-        F.substring_index(cast_text(code), ".", 1)
-    )
+    code = quoted(column)
+    text = f"if(typeof({code}) IN ('float', 'double'), string(try_cast({code} AS decimal(38, 9))), string({code}))"
+    return F.expr(f"substring_index({text}, '.', 1)")
 
 
-def enterprise_key(number: ColumnOrName, prefix: str = "A") -> Column:
+def enterprise_key(column: str, prefix: str = "A") -> Column:
     """The key under which the attribute supplier files an enterprise number. Null stays null."""
-    return F.concat(F.lit(prefix), whole_part(number))
+    return F.concat(F.lit(prefix), whole_part(column))
 
 
-def truncate_code(code: ColumnOrName, width: int) -> Column:
+def truncate_code(column: str, width: int) -> Column:
     """Roll an industry code up to its leading characters. An unknown industry is a code of its own."""
-    return F.coalesce(cast_text(whole_part(code), width), F.lit(UNKNOWN_CODE))
+    return F.coalesce(F.substring(whole_part(column), 1, width), F.lit(UNKNOWN_CODE))

@@ -40,8 +40,8 @@ class Clusterings:
             for column, (k, centres) in enumerate(self.centres.items()):
                 cluster[:, column] = _nearest(matrix, centres)
                 distance[:, column] = np.linalg.norm(matrix - self.means[k][cluster[:, column]], axis=1)
-            counts = np.tile(np.array(list(self.centres), np.int32), len(matrix))
-            found = pa.StructArray.from_arrays([counts, cluster.ravel(), distance.ravel()], ["k", "cluster", "distance"])
+            ks = np.tile(np.array(list(self.centres), np.int32), len(matrix))
+            found = pa.StructArray.from_arrays([ks, cluster.ravel(), distance.ravel()], ["k", "cluster", "distance"])
             return to_lists(found, np.full(len(matrix), len(self.centres)))
 
         return df.withColumn("_found", memberships("features")).select(*df.columns, F.inline("_found"))
@@ -150,7 +150,8 @@ def _starting_centres(
         .groupBy("restart")
         .applyInArrow(attempt, "k long, restart long, cost double, centres array<array<double>>")
     )
-    return {best.k: np.array(best.centres) for best in dedupe_keep_first(attempts, ["k"], ["cost", "restart"]).collect()}
+    best = dedupe_keep_first(attempts, ["k"], ["cost", "restart"])
+    return {row.k: np.array(row.centres) for row in best.collect()}
 
 
 def _cluster_sample(matrix: np.ndarray, k: int, random: np.random.Generator, max_steps: int = 30) -> np.ndarray:
@@ -170,5 +171,5 @@ def _cluster_sample(matrix: np.ndarray, k: int, random: np.random.Generator, max
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each row's nearest centre. ``einsum`` rounds equal rows alike, which a matrix product need not."""
+    """Each row's nearest centre. ``einsum`` treats equal rows alike, which a matrix product need not."""
     return (np.square(centres).sum(axis=1) - 2 * np.einsum("rp,cp->rc", matrix, centres)).argmin(axis=1)

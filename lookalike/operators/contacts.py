@@ -13,7 +13,6 @@ from lookalike.functions.contact import (
     split_postal_code,
 )
 from lookalike.functions.text import blank_to_null, fill_missing, spreadsheet_text, title_case
-from lookalike.sources.schemas import text_columns
 
 # An account can be reached if it has any of these; a postal code or country alone is not enough.
 REACH_FIELDS = ("mailing_address", "mailing_address2", "mailing_city", "mailing_state", "customer_phone")
@@ -28,7 +27,6 @@ ADDRESS_FIELDS = (
     "zip4",
 )
 CONTACT_FIELDS = ("source_system", "source_system_id", "customer_name", "customer_phone", *ADDRESS_FIELDS)
-CONTACT_SCHEMA = {"customer_key": "bigint", **text_columns(*CONTACT_FIELDS)}
 
 
 def is_contactable() -> Column:

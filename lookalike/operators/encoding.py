@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lookalike.functions.columns import as_column, finite, lookup
+from lookalike.functions.columns import cast, finite, lookup
 from lookalike.functions.dates import years_since
 from lookalike.functions.keys import cast_text, truncate_code
 from lookalike.operators.joins import skew_join
@@ -28,8 +28,7 @@ class Measure:
     age_in: int | None = None
 
     def value(self) -> Column:
-        number = as_column(self.column) if self.age_in is None else years_since(self.column, self.age_in)
-        return number.cast("double")
+        return cast(self.column if self.age_in is None else years_since(self.column, self.age_in), "double")
 
 
 @dataclass(frozen=True)
@@ -201,23 +200,18 @@ class EncoderModel(Model):
         """Helper columns that find each category's level once, and the vector that is built from them."""
         level_numbers, dummies = {}, []
         for number, category in enumerate(self.categories):
-            level_count = len(self.levels[category.column])
-            if level_count > 1:
-                level_numbers[f"_level{number}"] = self._level_number(category)
-                dummies += [f"if(_level{number} = {place}, 1D, 0D)" for place in range(2, level_count + 1)]
+            levels = self.levels[category.column]
+            if len(levels) > 1:
+                # Places count from 1, and a value that is no level has place 0.
+                level_numbers[f"_level{number}"] = F.array_position(F.lit(levels), category.value())
+            for place, level in enumerate(levels[1:], 2):
+                places = f"{place}, 0" if level == category.other else place
+                dummies.append(f"if(_level{number} IN ({places}), 1D, 0D)")
         # The lambda also makes Spark compile the vector apart from its stage, in small methods. As
         # one method it would be too long for the JVM to optimise, and less than half as fast.
         measures = F.transform(F.array(*(measure.value() for measure in self.measures)).cast("array<double>"), finite)
         return level_numbers, F.concat(measures, F.expr(f"CAST(array({', '.join(dummies)}) AS array<double>)"))
 
-    def _level_number(self, category: Category) -> Column:
-        """The place of a row's level, from 1; 0 or null if it has none."""
-        levels, fallback = self.levels[category.column], self.fallback_level(category)
-        place = F.array_position(F.lit(levels), category.value())
-        if fallback is None:
-            return place
-        return F.when(place == 0, levels.index(fallback) + 1).otherwise(place)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder as one JSON document."""
         document = {

@@ -180,7 +180,7 @@ class ForestModel(Model):
             "sample_size": self.sample_size,
             "training_rows": self.training_rows,
             "seed": self.seed,
-            "node_count": self.nodes.num_rows,
+            "size": _size(self.nodes),
         }
         write_json(spark, f"{path}/forest.json", document)
 
@@ -189,6 +189,10 @@ class ForestModel(Model):
         document = read_json(spark, f"{path}/forest.json")
         if document is not None and exists(spark, f"{path}/nodes/_SUCCESS"):
             nodes = spark.read.schema(from_arrow_schema(NODE_SCHEMA)).parquet(f"{path}/nodes").toArrow()
-            if nodes.num_rows == document.pop("node_count"):
+            if _size(nodes) == document.pop("size"):
                 return cls(nodes, **document)
         raise FileNotFoundError(f"there is no complete forest at {path}")
+
+
+def _size(nodes: pa.Table) -> dict[str, int]:
+    return {"trees": len(nodes["tree"].unique()), "nodes": nodes.num_rows}

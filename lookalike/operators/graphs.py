@@ -23,7 +23,7 @@ def shared_value_edges(members: DataFrame, node_col: str, value_col: str) -> Dat
 
 
 def connected_components(edges: DataFrame, *, edges_per_task: int = 1_000_000) -> DataFrame:
-    """For each ``node`` of the edges (``a``, ``b``), its ``component``: the lowest node that it reaches.
+    """For each ``node`` of the edges (``a``, ``b``), the lowest node of its ``component`` and the ``size`` of that.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     merges into the node of lowest random priority around it, which shrinks any graph, even a chain,
@@ -43,8 +43,8 @@ def connected_components(edges: DataFrame, *, edges_per_task: int = 1_000_000) -
         between_leaders = _follow(_follow(edges, "a", merged), "b", merged).where("a <> b")
         edges = materialize(between_leaders.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     leaders = reduce(lambda later, earlier: materialize(_follow(earlier, "leader", later)), reversed(merges))
-    lowest = leaders.groupBy("leader").agg(F.min("node").alias("component"))
-    return skew_join(leaders, lowest, "leader").select("node", "component")
+    components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("node").alias("size"))
+    return skew_join(leaders, components, "leader").drop("leader")
 
 
 def _follow(df: DataFrame, column: str, merged: DataFrame) -> DataFrame:
@@ -96,18 +96,21 @@ def hierarchy_roots(nodes: DataFrame) -> DataFrame:
         .withColumn("done", F.expr("known IS NULL OR parent = node"))
         .selectExpr("node", "if(done, node, parent) AS top", "if(done, 0L, 1L) AS depth", "done")
     )
-    finished, climbing = start.where("done"), start.where("NOT done")
+    roots, finished, climbing = start.where("done"), start.limit(0), start.where("NOT done")
     before, remaining = None, climbing.count()
     # Depths have no gaps, so a pass that finishes no node leaves only those that lead into a loop.
     while remaining and remaining != before:
+        # Roots, usually most of the nodes, stay out of the passes: a top that is not found is one.
         above = finished.unionByName(climbing).toDF("top", "next_top", "next_depth", "next_done")
         climbed = materialize(
-            skew_join(climbing, above, "top").selectExpr(
-                "node", "next_top AS top", "depth + next_depth AS depth", "next_done AS done"
+            skew_join(climbing, above, "top", "left").selectExpr(
+                "node",
+                "coalesce(next_top, top) AS top",
+                "depth + coalesce(next_depth, 0) AS depth",
+                "coalesce(next_done, true) AS done",
             )
         )
         finished, climbing = finished.unionByName(climbed.where("done")), climbed.where("NOT done")
         before, remaining = remaining, climbing.count()
-    return finished.unionByName(climbing).selectExpr(
-        "node", "if(done, top, NULL) AS root", "if(done, int(depth), NULL) AS depth"
-    )
+    placed = roots.unionByName(finished).unionByName(climbing)
+    return placed.selectExpr("node", "if(done, top, NULL) AS root", "if(done, int(depth), NULL) AS depth")

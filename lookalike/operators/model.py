@@ -1,7 +1,7 @@
 """The look-alike model: an encoder and the forest that was fitted to its vectors."""
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.operators.encoding import EncoderModel
@@ -23,6 +23,15 @@ class LookalikeModel(Model):
         vector = F.when(is_complete(dataset, self.encoder.measure_columns), F.col("features"))
         return self.forest.transform(self.encoder.transform(dataset).withColumn("features", vector))
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns that give features, in feature order."""
+        return list(dict.fromkeys(feature.column for feature in self.encoder.features))
+
+    def attribute_effects(self) -> Column:
+        """For an encoded row, what the splits on each of ``attributes`` add to its mean path."""
+        return self.forest.path_effects([self.attributes.index(feature.column) for feature in self.encoder.features])
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, f"{folder}/encoder.json")
         self.forest.save(spark, f"{folder}/forest")

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from lookalike.functions.columns import all_of, is_filled, quoted
+from lookalike.functions.columns import is_filled, quoted
 from lookalike.sources.tables import require_columns
 
 
@@ -39,7 +39,7 @@ def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 def is_complete(df: DataFrame, names: Sequence[str]) -> Column:
     """True where none of the columns is null, NaN or infinite."""
     require_columns(df, names, "the table")
-    return all_of(is_filled(df, name) for name in names)
+    return is_filled(df, *names)
 
 
 def complete_cases(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

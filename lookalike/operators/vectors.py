@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lookalike.functions.columns import quoted
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The non-null vectors of an Arrow column, one per row."""
@@ -33,6 +35,22 @@ def constant_vector(values: Iterable[float]) -> Column:
     return F.expr(f"CAST(array({elements}) AS array<double>)")
 
 
+def assemble_features(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns, and all the others in their order as ``features``."""
+    values = ", ".join(f"double({quoted(name)})" for name in df.columns if name not in keys)
+    return df.selectExpr(*map(quoted, keys), f"CAST(array({values}) AS array<double>) AS features")
+
+
+def feature_headers(feature_names: Sequence[str]) -> dict[str, str]:
+    """A plain column name for each feature, whose own names may hold anything and differ only in case."""
+    return {f"feature{position}": name for position, name in enumerate(feature_names)}
+
+
+def spread_features(feature_names: Sequence[str]) -> list[Column]:
+    """One column per position of ``features``, named as in ``feature_headers``."""
+    return [F.expr(f"features[{position}] AS {name}") for position, name in enumerate(feature_headers(feature_names))]
+
+
 def rescaled(origin: np.ndarray, unit: np.ndarray) -> Column:
     """``(features - origin) / unit``, with 0 in the positions whose unit is 0."""
     shifted = F.zip_with("features", constant_vector(origin), lambda value, zero: value - zero)

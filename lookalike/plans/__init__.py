@@ -31,7 +31,16 @@ from lookalike.plans.contacts import (
     spreadsheet_export,
     territory_export,
 )
-from lookalike.plans.evaluation import holdout_scores, score_gains, score_histograms, score_stability
+from lookalike.plans.evaluation import (
+    attribute_importance,
+    conversion_by_tier,
+    holdout_scores,
+    score_cutoffs,
+    score_gains,
+    score_histograms,
+    score_stability,
+)
+from lookalike.plans.exchange import import_outside_scores, prospect_matrix_export
 from lookalike.plans.features import (
     buyer_features,
     buyer_levels,
@@ -54,7 +63,6 @@ from lookalike.plans.linking import (
     corporate_family_roots,
     enterprise_clusters,
     enterprise_primary_account,
-    unlinked_account_matching,
 )
 from lookalike.plans.loading import (
     attribute_file_load,
@@ -73,6 +81,7 @@ from lookalike.plans.market import (
     level_lift,
     measure_histograms,
 )
+from lookalike.plans.matching import doubtful_links, unlinked_account_matching
 from lookalike.plans.merging import attribute_refresh_merge, dimension_merge
 from lookalike.plans.scoring import (
     approx_score_tiers,
@@ -115,6 +124,7 @@ __all__ = [
     "approx_score_tiers",
     "attribute_drift",
     "attribute_file_load",
+    "attribute_importance",
     "attribute_refresh_merge",
     "balanced_classifier",
     "balanced_training_set",
@@ -134,11 +144,13 @@ __all__ = [
     "contact_cleanup",
     "contact_list",
     "contact_quality_report",
+    "conversion_by_tier",
     "corporate_family_roots",
     "cross_sell_candidates",
     "csv_type_inference",
     "dimension_key_lookup",
     "dimension_merge",
+    "doubtful_links",
     "duplicate_contact_groups",
     "encoder_fit",
     "encoder_refit_diff",
@@ -150,6 +162,7 @@ __all__ = [
     "forest_fit",
     "full_run_with_restart",
     "holdout_scores",
+    "import_outside_scores",
     "industry_penetration",
     "input_key_validation",
     "level_lift",
@@ -162,6 +175,7 @@ __all__ = [
     "prospect_exclusions",
     "prospect_features",
     "prospect_level_counts",
+    "prospect_matrix_export",
     "prospect_refit_encoding",
     "prospect_suppression",
     "rolling_cohort_months",
@@ -170,6 +184,7 @@ __all__ = [
     "sales_cohort_ignoring_case",
     "sales_month_load",
     "saved_model_market_scores",
+    "score_cutoffs",
     "score_gains",
     "score_histograms",
     "score_prospects",

@@ -26,13 +26,13 @@ def prospect_suppression(
     prospects = read_table(spark, data_dir, "prospects")
     cohort = read_table(spark, data_dir, "fact_sales").where(in_cohort(as_of))
     known = buying_enterprises(spark, data_dir).selectExpr("enterprise_key", "true AS known")
-    recent = lookup_by_keys(read_links(spark, data_dir), cohort, "customer_key").selectExpr("enterprise_key", "true AS recent")
+    recent = lookup_by_keys(read_links(spark, data_dir), cohort, "customer_key")
     enterprises = (
         prospects.select("enterprise_key", "row_ord")
         .unionByName(known, allowMissingColumns=True)
-        .unionByName(recent, allowMissingColumns=True)
+        .unionByName(recent.selectExpr("enterprise_key", "true AS recent"), allowMissingColumns=True)
         .groupBy("enterprise_key")
-        .agg(F.min("row_ord").alias("first_row"), F.bool_or("known").alias("known"), F.bool_or("recent").alias("recent"))
+        .agg(F.min("row_ord").alias("first_row"), F.some("known").alias("known"), F.some("recent").alias("recent"))
     )
     status = """CASE
         WHEN enterprise_key IS NULL THEN 'no_key'
@@ -134,7 +134,6 @@ def prospect_conversion(spark: SparkSession, data_dir: str, *, window_days: int
         .groupBy("enterprise_key")
         .agg(F.min("listed_at").cast("date").alias("listed_on"))
     )
-    # Summing by day first bounds what even the busiest account brings to the join.
     days = (
         read_table(spark, data_dir, "fact_sales")
         .where(is_purchase())
@@ -143,21 +142,27 @@ def prospect_conversion(spark: SparkSession, data_dir: str, *, window_days: int
         .withColumn("day", key_to_date("invoice_date_key"))
     )
     accounts = skew_join(read_memberships(spark, data_dir), listed, "enterprise_key")
-    in_window = f"FILTER (WHERE wait BETWEEN 1 AND {window_days})"
+    listing, in_window = ["customer_key", "listed_on"], f"FILTER (WHERE wait BETWEEN 1 AND {window_days})"
+    # Days meet days here, so the calendar bounds the work for any account, however many lines and links it has.
     outcomes = (
-        skew_join(accounts, days, "customer_key")
+        accounts.select(*listing)
+        .distinct()
+        .join(days, "customer_key")
         .withColumn("wait", F.datediff("day", "listed_on"))
-        .groupBy("enterprise_key")
+        .groupBy(*listing)
         .agg(
             F.expr(f"sum(count) {in_window} AS lines"),
-            F.expr(f"min(wait) {in_window} AS days_to_purchase"),
+            F.expr(f"min(wait) {in_window} AS first_wait"),
             F.expr("min(wait) <= 0 AS was_buying"),
         )
     )
-    return listed.join(outcomes, "enterprise_key", "left").selectExpr(
-        "enterprise_key",
-        "listed_on",
-        "coalesce(lines, 0) AS window_lines",
-        "days_to_purchase",
-        "CASE WHEN was_buying THEN 'already_buying' WHEN lines > 0 THEN 'converted' ELSE 'open' END AS status",
+    status = "CASE WHEN bool_or(was_buying) THEN 'already_buying' WHEN sum(lines) > 0 THEN 'converted' ELSE 'open' END"
+    return (
+        listed.unionByName(skew_join(accounts, outcomes, listing), allowMissingColumns=True)
+        .groupBy("enterprise_key", "listed_on")
+        .agg(
+            F.expr("coalesce(sum(lines), 0) AS window_lines"),
+            F.min("first_wait").alias("days_to_purchase"),
+            F.expr(status).alias("status"),
+        )
     )

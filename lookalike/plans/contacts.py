@@ -32,7 +32,9 @@ OTHER_TERRITORY = "OTHER"
 def phone_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scrub and format every account's phone number."""
     return read_table(spark, data_dir, "dim_customer").select(
-        "customer_key", scrub_phone("customer_phone").alias("scrubbed"), format_phone("customer_phone").alias("formatted")
+        "customer_key",
+        scrub_phone("customer_phone").alias("scrubbed"),
+        format_phone("customer_phone").alias("formatted"),
     )
 
 
@@ -160,20 +162,20 @@ def duplicate_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         return ~matches(column, f"{NOT_AVAILABLE}| *")
 
     has_phone = F.length(phone_digits("customer_phone")) >= PHONE_DIGITS
+    has_place = is_given("mailing_address") & is_given("zip_code")
     contacts = materialize(
         clean_contacts(read_table(spark, data_dir, "dim_customer")).select(
             "customer_key",
             F.when(has_phone, F.array("customer_phone")).alias("phone"),
-            F.when(is_given("mailing_address") & is_given("zip_code"), F.array("mailing_address", "zip_code")).alias("place"),
+            F.when(has_place, F.array("mailing_address", "zip_code")).alias("place"),
         )
     )
     details = contacts.select("customer_key", F.explode(F.array("phone", "place")).alias("detail"))
     members = connected_components(shared_value_edges(details, "customer_key", "detail"))
-    sized = skew_join(members, members.groupBy("component").count(), "component")
-    return contacts.join(sized.withColumnRenamed("node", "customer_key"), "customer_key", "left").selectExpr(
+    return contacts.join(members.withColumnRenamed("node", "customer_key"), "customer_key", "left").selectExpr(
         "customer_key",
         "coalesce(component, customer_key) AS group_key",
-        "coalesce(count, 1) AS group_size",
+        "coalesce(size, 1) AS group_size",
         "coalesce(component = customer_key, true) AS is_primary",
     )
 

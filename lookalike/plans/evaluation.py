@@ -1,14 +1,19 @@
-"""Judging the model: held-out buyers, score distributions, gains and stability."""
+"""Judging the model: held-out buyers, score distributions, stability, cutoffs and later sales."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike import presets
 from lookalike.operators.joins import without_keys
-from lookalike.operators.ordering import with_row_index
+from lookalike.operators.ordering import dedupe_keep_first, with_row_index
 from lookalike.operators.profiling import histogram
-from lookalike.plans.features import encode_buyers, encode_prospects
-from lookalike.plans.training import isolation_forest
+from lookalike.operators.vectors import constant_vector, position_values
+from lookalike.plans.candidates import prospect_conversion
+from lookalike.plans.features import both_populations, encode_buyers, encode_prospects
+from lookalike.plans.scoring import approx_score_tiers
+from lookalike.plans.training import fit_model, isolation_forest
 from lookalike.sources.folders import output_folder
 from lookalike.sources.tables import materialize, read_table, write_table
 
@@ -122,3 +127,68 @@ def score_stability(
             "size(filter(scores, score -> score > 0)) AS votes",
         )
     )
+
+
+def score_cutoffs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    group: str = presets.GROUP,
+    cutoffs: Sequence[float] = (-0.04, 0.0, 0.04, presets.STRICT_CUTOFF, 0.12),
+) -> DataFrame:
+    """Show what each cutoff would cost and save: the buyers that it would miss, and the calls that remain."""
+    buyers = encode_buyers(spark, data_dir)
+    vectors = both_populations(buyers, read_table(spark, data_dir, "prospects"), group)
+    figures = []
+    for population in ("buyers", "prospects"):
+        passing = f"count_if(population = '{population}' AND score >= cutoff)"
+        share = f"try_divide({passing}, count_if(population = '{population}'))"
+        figures += [F.expr(f"{passing} AS {population}_passing"), F.expr(f"{share} AS {population}_share")]
+    scored = fit_model(buyers).forest.transform(vectors)
+    return scored.withColumn("cutoff", F.explode(constant_vector(set(cutoffs)))).groupBy("cutoff").agg(*figures)
+
+
+def attribute_importance(spark: SparkSession, data_dir: str, *, group: str = presets.GROUP) -> DataFrame:
+    """Show which attributes move the scores, and which ones count against the candidates as a whole.
+
+    The effects are those of ``score_reasons``. ``mean_size`` ignores their sign; ``mean_effect`` is
+    near 0 for the buyers, and negative for an attribute in which the candidates differ from them.
+    """
+    buyers = encode_buyers(spark, data_dir)
+    model = fit_model(buyers)
+    vectors = both_populations(buyers, read_table(spark, data_dir, "prospects"), group)
+    name = F.get(F.lit(model.attributes).cast("array<string>"), "position")
+    return (
+        position_values(vectors.withColumn("features", model.attribute_effects()), ["population"])
+        .groupBy("population", "position")
+        .agg(F.avg("value").alias("mean_effect"), F.avg(F.abs("value")).alias("mean_size"))
+        .select("population", name.alias("column_name"), "mean_effect", "mean_size")
+    )
+
+
+def conversion_by_tier(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    group: str = presets.GROUP,
+    tiers: int = 10,
+    window_days: int = presets.CONVERSION_DAYS,
+) -> DataFrame:
+    """Test the scores against later sales: the share of each tier's enterprises that went on to buy.
+
+    An enterprise counts in the tier of its first scored listing. Those that were buying already
+    cannot convert, and are left out of the rate. Writes ``tier_floors.json``.
+    """
+    listings = approx_score_tiers(spark, data_dir, output_dir, group=group, tiers=tiers)
+    return (
+        dedupe_keep_first(listings, ["enterprise_key"], ["row_ord"])
+        .join(prospect_conversion(spark, data_dir, window_days=window_days), "enterprise_key")
+        .groupBy("tier", "tier_floor")
+        .agg(
+            F.count(F.lit(1)).alias("enterprises"),
+            F.count_if(F.col("status") == "already_buying").alias("already_buying"),
+            F.count_if(F.col("status") == "converted").alias("converted"),
+        )
+        .withColumn("conversion_rate", F.expr("try_divide(converted, enterprises - already_buying)"))
+    )

@@ -72,6 +72,14 @@ def encode_buyers(spark: SparkSession, data_dir: str, year: int = presets.YEAR)
     return EncodedBuyers(profiles, feature_encoder(year).fit(profiles))
 
 
+def saved_encoder(spark: SparkSession, data_dir: str, model_dir: str | None) -> EncoderModel:
+    """Load the encoder in ``model_dir``; without one, it is first fitted and saved to a new folder."""
+    path = f"{output_folder(spark, model_dir)}/encoder.json"
+    if model_dir is None:
+        encode_buyers(spark, data_dir).encoder.save(spark, path)
+    return EncoderModel.load(spark, path)
+
+
 def exclusion_reason(prospects: DataFrame, encoder: EncoderModel, group: str) -> Column:
     """Why a candidate gets no score, or null if it gets one."""
     return (
@@ -94,6 +102,12 @@ def encode_prospects(prospects: DataFrame, encoder: EncoderModel, group: str = p
     return encoder.transform(complete_cases(in_group, required_columns(encoder)))
 
 
+def both_populations(buyers: EncodedBuyers, prospects: DataFrame, group: str) -> DataFrame:
+    """The ``features`` of the buyers and of one business unit's candidates, told apart by ``population``."""
+    candidates = encode_prospects(prospects, buyers.encoder, group).selectExpr("'prospects' AS population", "features")
+    return buyers.vectors.selectExpr("'buyers' AS population", "features").unionByName(candidates)
+
+
 def feature_name(encoder: EncoderModel, position: str) -> Column:
     """The name of the feature at the position in the given column."""
     return F.get(F.lit(encoder.feature_names).cast("array<string>"), position)
@@ -158,11 +172,7 @@ def prospect_features(
 
     The encoder is loaded from ``model_dir``; without one, it is first fitted and saved.
     """
-    if model_dir is None:
-        model_dir = output_folder(spark, None)
-        encoder_fit(spark, data_dir, model_dir)
-    encoder = EncoderModel.load(spark, f"{model_dir}/encoder.json")
-    prospects = read_table(spark, data_dir, "prospects")
+    encoder, prospects = saved_encoder(spark, data_dir, model_dir), read_table(spark, data_dir, "prospects")
     return encode_prospects(prospects, encoder, group).select("row_ord", *PROSPECT_KEYS, "features")
 
 
@@ -272,10 +282,7 @@ def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary(spark: SparkSession, data_dir: str, *, group: str = presets.GROUP) -> DataFrame:
     """Describe each feature among buyers and among candidates, which also exposes constant ones."""
     buyers = encode_buyers(spark, data_dir)
-    prospects = encode_prospects(read_table(spark, data_dir, "prospects"), buyers.encoder, group)
-    vectors = buyers.vectors.selectExpr("'buyers' AS population", "features").unionByName(
-        prospects.selectExpr("'prospects' AS population", "features")
-    )
+    vectors = both_populations(buyers, read_table(spark, data_dir, "prospects"), group)
     summary = summarise_positions(vectors, ["population"])
     population, position, *statistics = summary.columns
     return summary.select(population, position, feature_name(buyers.encoder, position).alias("feature"), *statistics)

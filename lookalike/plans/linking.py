@@ -7,8 +7,7 @@ from lookalike import presets
 from lookalike.functions.keys import enterprise_key, zero_pad
 from lookalike.operators.encoding import roll_up_codes
 from lookalike.operators.graphs import connected_components, hierarchy_roots, shared_value_edges
-from lookalike.operators.joins import enrich, lookup_by_keys, skew_join, without_keys
-from lookalike.operators.matching import best_matches, comparable_fields
+from lookalike.operators.joins import enrich, lookup_by_keys, skew_join
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import ATTRIBUTE_COLUMNS
@@ -165,8 +164,8 @@ def enterprise_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("customer_key").alias("accounts"))
     )
     members = materialize(
-        enterprises.join(components.toDF("enterprise_key", "lowest"), "enterprise_key", "left").selectExpr(
-            "enterprise_key", "coalesce(lowest, enterprise_key) AS cluster_key", "accounts"
+        enterprises.join(components, F.expr("enterprise_key = node"), "left").selectExpr(
+            "enterprise_key", "coalesce(component, enterprise_key) AS cluster_key", "accounts"
         )
     )
     sizes = members.groupBy("cluster_key").agg(
@@ -193,32 +192,3 @@ def corporate_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return skew_join(placed, families, "root", "left").selectExpr(
         "node AS be_abi_number", "root AS root_number", "depth", "family_size", "family_buyers"
     )
-
-
-def propose_enterprises(accounts: DataFrame, firmographics: DataFrame, min_similarity: float = 0.45) -> DataFrame:
-    """Each account with the enterprise most like it and the evidence, or nulls if none is like enough."""
-    records = accounts.select(
-        F.col("customer_key").alias("record"),
-        *comparable_fields("customer_name", "customer_phone", "mailing_address", "mailing_postal_code"),
-    )
-    targets = firmographics.where("enterprise_key IS NOT NULL").select(
-        F.col("row_ord").alias("target_row"),
-        F.col("enterprise_key").alias("target"),
-        *comparable_fields("be_company_name", "customer_phone", "be_primary_address", "be_primary_zip_code"),
-    )
-    proposals = (
-        best_matches(records, targets)
-        .where(F.col("similarity") >= min_similarity)
-        .withColumnsRenamed({"record": "customer_key", "target": "enterprise_key"})
-    )
-    return accounts.select("customer_key", "customer_name").join(proposals, "customer_key", "left")
-
-
-def unlinked_account_matching(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.45) -> DataFrame:
-    """Propose an enterprise for each account that the crosswalk leaves out, by name, phone and address.
-
-    The default threshold accepts an equal name alone, or an equal phone at an equal street address.
-    """
-    accounts = read_table(spark, data_dir, "dim_customer")
-    unlinked = without_keys(accounts, read_links(spark, data_dir).dropna(), "customer_key")
-    return propose_enterprises(unlinked, read_table(spark, data_dir, "firmographics"), min_similarity)

@@ -55,9 +55,8 @@ def quarantined_lines(spark: SparkSession, folder: str, raw_type: str) -> BatchT
 
 def load_lines(lines: DataFrame, line_format: LineFormat, folder: str) -> DataFrame:
     """Judge delivered lines, and add those of files not seen before to ``accepted`` and ``quarantine``."""
-    spark = lines.sparkSession
-    judged = materialize(parse_lines(lines, line_format).withColumn("raw_line", F.expr(f"if(status = '{OK}', NULL, raw_line)")))
-    is_ok = F.col("status") == OK
+    spark, is_ok = lines.sparkSession, F.col("status") == OK
+    judged = materialize(parse_lines(lines, line_format).withColumn("raw_line", F.when(~is_ok, F.col("raw_line"))))
     for table, rows in (
         (accepted_lines(spark, folder, line_format), judged.where(is_ok)),
         (quarantined_lines(spark, folder, dict(lines.dtypes)["raw_line"]), judged.where(~is_ok)),

@@ -18,7 +18,8 @@ INDUSTRY = presets.CATEGORY_OF["be_primary_sic_code"]
 
 def market_with_buyers(spark: SparkSession, data_dir: str, buyers: DataFrame) -> DataFrame:
     """The market, with ``is_buyer`` true for the enterprises of ``buyers`` and null for the others."""
-    return read_market(spark, data_dir).join(buyers.selectExpr("enterprise_key", "true AS is_buyer"), "enterprise_key", "left")
+    flags = buyers.selectExpr("enterprise_key", "true AS is_buyer")
+    return read_market(spark, data_dir).join(flags, "enterprise_key", "left")
 
 
 def buyer_industry_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +53,14 @@ def level_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     market = materialize(project(market_with_buyers(spark, data_dir, profiles), ["is_buyer", *CATEGORY_COLUMNS]))
     enterprises, buyers = market.agg(F.count(F.lit(1)), F.count("is_buyer")).first()
     counts = assign_levels(category_counts(market, presets.CATEGORIES, ["is_buyer"]), levels, presets.CATEGORIES)
+    lift = f"try_divide(try_divide(buyer_rows, {buyers}), try_divide(market_rows, {enterprises}))"
     return (
         counts.selectExpr("column_name", "assigned AS level", "is_buyer", "row_count")
         .groupBy("column_name", "level")
         .agg(F.expr("sum(row_count) AS market_rows"), F.expr("sum(row_count) FILTER (WHERE is_buyer) AS buyer_rows"))
         .join(levels, ["column_name", "level"], "right")
         .fillna(0)
-        .withColumn("lift", F.expr(f"try_divide(try_divide(buyer_rows, {buyers}), try_divide(market_rows, {enterprises}))"))
+        .withColumn("lift", F.expr(lift))
     )
 
 

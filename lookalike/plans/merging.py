@@ -9,7 +9,7 @@ from lookalike.plans.linking import read_market
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, OK, parse_lines
 from lookalike.sources.folders import output_folder
-from lookalike.sources.schemas import DIM_CUSTOMER, FIRMOGRAPHICS, Schema
+from lookalike.sources.schemas import FIRMOGRAPHICS
 from lookalike.sources.tables import materialize, read_table
 
 DELETE = "D"
@@ -24,11 +24,6 @@ def as_versions(changes: DataFrame) -> DataFrame:
     return changes.withColumns({"last_change_seq": F.col("change_seq"), "removed": F.col("change_type") == DELETE})
 
 
-def as_first_versions(accounts: DataFrame) -> DataFrame:
-    """Accounts as the versions that any change supersedes."""
-    return accounts.withColumns({"last_change_seq": F.lit(None).cast("bigint"), "removed": F.lit(False)})
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each account's version with the highest change number, in whatever order they arrived."""
     return dedupe_keep_first(versions, ["customer_key"], [F.desc_nulls_last("last_change_seq")])
@@ -39,9 +34,13 @@ def present_accounts(versions: DataFrame) -> DataFrame:
     return versions.where("NOT removed").drop("removed")
 
 
-def versioned_table(spark: SparkSession, path: str, schema: Schema) -> BatchTable:
-    """A stored table of accounts in which the latest version of each wins."""
-    return BatchTable(spark, path, {**schema, **VERSION_COLUMNS}, merge=latest_versions)
+def versioned_table(path: str, accounts: DataFrame) -> BatchTable:
+    """Open a table in which each account's latest version wins. A new one starts as ``accounts``."""
+    schema = {**dict(accounts.dtypes), **VERSION_COLUMNS}
+    table = BatchTable(accounts.sparkSession, path, schema, ["customer_key"], latest_versions)
+    if table.last_batch() < 0:
+        table.replace(accounts.withColumns({"last_change_seq": F.lit(None), "removed": F.lit(False)}))
+    return table
 
 
 def dimension_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,8 +49,8 @@ def dimension_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``dimension``, starting from the input table on the first run. Late and repeated changes
     do no harm, so a feed can be applied again.
     """
-    table = versioned_table(spark, f"{output_folder(spark, output_dir)}/dimension", DIM_CUSTOMER)
-    table.write(as_first_versions(read_table(spark, data_dir, "dim_customer")), batch=0)
+    accounts = read_table(spark, data_dir, "dim_customer")
+    table = versioned_table(f"{output_folder(spark, output_dir)}/dimension", accounts)
     table.write(latest_versions(as_versions(read_table(spark, data_dir, "customer_updates"))))
     return present_accounts(table.read())
 

@@ -92,7 +92,7 @@ class ScoreTable:
     @property
     def current(self) -> BatchTable:
         schema = {**SCORED_LISTING, "times_scored": "bigint"}
-        return BatchTable(self.spark, f"{self.folder}/current_scores", schema, merge=_latest_scores)
+        return BatchTable(self.spark, f"{self.folder}/current_scores", schema, ["enterprise_key"], _latest_scores)
 
     def upsert(self, prospects: DataFrame, model: LookalikeModel, group: str = presets.GROUP) -> None:
         """Score the listings that the history lacks, and merge them in. A repeated load changes nothing."""
@@ -230,8 +230,7 @@ def score_reasons(spark: SparkSession, data_dir: str, *, group: str = presets.GR
     """
     buyers = encode_buyers(spark, data_dir)
     model = fit_model(buyers)
-    columns = list(dict.fromkeys(feature.column for feature in model.encoder.features))
-    effects = model.forest.path_effects([columns.index(feature.column) for feature in model.encoder.features])
+    columns, effects = model.attributes, model.attribute_effects()
     placed = F.transform("effects", lambda effect, place: F.struct(effect.alias("effect"), place.alias("place")))
     values = F.array(*map(cast_text, columns)).cast("array<string>")
     name = F.get(F.lit(columns).cast("array<string>"), "reason.place")
@@ -259,5 +258,5 @@ def _typical_values(buyers: EncodedBuyers) -> dict[str, str | None]:
     medians = (cast_text(F.percentile_approx(finite(name), 0.5)) for name in encoder.measure_columns)
     total, *found = buyers.profiles.agg(F.count(F.lit(1)), *medians).first()
     levels = level_counts(buyers.profiles, encoder.categories, total)
-    commonest = dedupe_keep_first(levels, ["column_name"], [F.desc("row_count"), "level"])
-    return dict(zip(encoder.measure_columns, found, strict=True)) | dict(commonest.select("column_name", "level").collect())
+    commonest = dedupe_keep_first(levels, ["column_name"], [F.desc("row_count"), "level"]).collect()
+    return dict(zip(encoder.measure_columns, found, strict=True)) | {row.column_name: row.level for row in commonest}

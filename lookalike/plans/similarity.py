@@ -1,4 +1,4 @@
-"""Jobs that rest on nearest neighbours: oversampling the candidates, and finding reference buyers."""
+"""Jobs that rest on nearest neighbours: oversampling the candidates, and finding similar buyers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ def oversample_minority(
 def approx_nearest_buyer(
     spark: SparkSession, data_dir: str, *, group: str = presets.GROUP, slack: float = 1.2
 ) -> DataFrame:
-    """Give each candidate a very similar buyer other than itself, as a reference account for the call.
+    """Give each candidate a very similar buyer other than itself, to cite in the sales call.
 
     Features are scaled by their range among the buyers, and no buyer is nearer than the chosen one
     by more than the factor ``slack``.

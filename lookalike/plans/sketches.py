@@ -18,6 +18,9 @@ from lookalike.sources.tables import read_table, write_table
 HLL_BITS = 13
 ALL_WAREHOUSES = -1
 
+# Sketches of a whole table are merged in two steps, so that no task gets one from every other.
+MERGE_TASKS = 512
+
 LONG_TAILED_COLUMNS = (
     "be_abi_number",
     "be_web_address_url",
@@ -65,9 +68,16 @@ def approx_frequent_levels(
     values = read_table(spark, data_dir, "firmographics").select(
         *(presets.CATEGORY_OF[name].value().alias(name) for name in columns)
     )
-    tops = (F.expr(f"approx_top_k({name}, {at_most}, {counters}) AS {name}") for name in columns)
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in columns)
+    tops = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {at_most}) AS {name}")
+        for name in columns
+    )
     return (
-        values.agg(F.count(F.lit(1)).alias("total_rows"), *tops)
+        values.groupBy(F.spark_partition_id() % MERGE_TASKS)
+        .agg(F.count(F.lit(1)).alias("rows"), *sketches)
+        .groupBy(F.lit("table"))
+        .agg(F.sum("rows").alias("total_rows"), *tops)
         .unpivot("total_rows", list(columns), "column_name", "top")
         .select("column_name", "total_rows", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= reported_share * F.col("total_rows")))

@@ -6,7 +6,8 @@ WITH RECURSIVE joined AS (
     UNION
     SELECT a.customer_key, b.customer_key
     FROM contact_cleanup a JOIN contact_cleanup b USING (mailing_address, zip_code)
-    WHERE 'Not Available' NOT IN (mailing_address, zip_code) AND '' NOT IN (trim(mailing_address, ' '), trim(zip_code, ' '))
+    WHERE 'Not Available' NOT IN (mailing_address, zip_code)
+        AND '' NOT IN (trim(mailing_address, ' '), trim(zip_code, ' '))
 ), reached(customer_key, other) AS (
     SELECT customer_key, customer_key FROM contact_cleanup
     UNION

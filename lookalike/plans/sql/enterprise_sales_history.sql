@@ -5,7 +5,8 @@ WITH owners AS (
     WHERE enterprise_key IS NOT NULL
     GROUP BY customer_key
 ), lines AS (
-    SELECT customer_key, revenue, invoice_date_key // 10000 AS yr, product_segmentation IS NOT DISTINCT FROM 'LUBES' AS lubes
+    SELECT customer_key, revenue, invoice_date_key // 10000 AS yr,
+        product_segmentation IS NOT DISTINCT FROM 'LUBES' AS lubes
     FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM fact_sales WHERE invoice_date_key BETWEEN 20160101 AND 20181231)
 )
 SELECT enterprise_key, accounts, coalesce(COLUMNS('_yr|_rev'), 0)::DECIMAL(24, 2)

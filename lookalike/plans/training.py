@@ -14,7 +14,7 @@ from lookalike.operators.encoding import EncoderModel
 from lookalike.operators.forest import ForestModel, IsolationForest, pseudo_label
 from lookalike.operators.model import LookalikeModel
 from lookalike.operators.resampling import class_sizes, smote
-from lookalike.operators.vectors import position_statistics, rescaled
+from lookalike.operators.vectors import feature_headers, position_statistics, rescaled, spread_features
 from lookalike.plans.features import EncodedBuyers, encode_buyers, encode_prospects
 from lookalike.sources.csv_files import csv_sink
 from lookalike.sources.folders import output_folder, report, write_json
@@ -45,9 +45,14 @@ def saved_model(spark: SparkSession, data_dir: str, output_dir: str, model_dir:
     return model_dir
 
 
+def label_by_score(vectors: DataFrame, forest: ForestModel) -> DataFrame:
+    """Score vectors and add ``result``: 1 for those typical of the buyers, else 0."""
+    return forest.transform(vectors).withColumn("result", pseudo_label(F.col("score")))
+
+
 def write_balanced_set(vectors: DataFrame, forest: ForestModel, folder: str, seed: int) -> DataFrame:
     """Label buyers by their own score, balance the labels, and store the rows with their origins."""
-    labelled = forest.transform(vectors).select("enterprise_key", "features", pseudo_label(F.col("score")).alias("result"))
+    labelled = label_by_score(vectors, forest).select("enterprise_key", "features", "result")
     balanced = smote(materialize(labelled), "enterprise_key", "result", k=presets.NEIGHBOURS, seed=seed)
     return write_table(
         balanced.selectExpr("base AS base_key", "neighbour AS neighbour_key", "gap", "features", "result"),
@@ -57,9 +62,8 @@ def write_balanced_set(vectors: DataFrame, forest: ForestModel, folder: str, see
 
 def export_balanced_set(balanced: DataFrame, feature_names: Sequence[str], folder: str) -> None:
     """Write the features and the label as CSV for modelling tools, and report the class sizes."""
-    headers = {f"feature{position}": name for position, name in enumerate(feature_names)}
-    spread = balanced.selectExpr(*(f"features[{position}] AS {name}" for position, name in enumerate(headers)), "result")
-    csv_sink(spread, f"{folder}/balanced_training_set_csv", headers=headers)
+    spread = balanced.select(*spread_features(feature_names), "result")
+    csv_sink(spread, f"{folder}/balanced_training_set_csv", headers=feature_headers(feature_names))
     counts = balanced.groupBy("result").agg(F.count_if(F.isnull("gap")), F.count(F.lit(1))).collect()
     sizes = {label: {"before": 0, "after": 0} for label in (0, 1)}
     sizes.update({label: {"before": before, "after": after} for label, before, after in counts})
@@ -89,8 +93,8 @@ def forest_fit(
 def buyer_scores(spark: SparkSession, data_dir: str, *, seed: int = presets.FOREST_SEED) -> DataFrame:
     """Score the buyers with their own forest; ``result`` marks the typical ones."""
     buyers = encode_buyers(spark, data_dir)
-    scored = fit_model(buyers, seed).forest.transform(buyers.vectors)
-    return scored.select("enterprise_key", "mean_path", "score", "prediction", pseudo_label(F.col("score")).alias("result"))
+    labelled = label_by_score(buyers.vectors, fit_model(buyers, seed).forest)
+    return labelled.select("enterprise_key", "mean_path", "score", "prediction", "result")
 
 
 def balanced_training_set(
@@ -170,7 +174,8 @@ def buyer_clusters(
     means = [mean + deviation * clusterings.means[row["k"]][row["cluster"]] for row in clusters.to_pylist()]
     described = spark.createDataFrame(clusters.append_column("mean", pa.array(means, pa.list_(pa.float64()))))
     write_table(described.drop("cluster"), f"{folder}/cluster_means")
-    write_table(described.groupBy("k").agg(F.sum("squared_distance").alias("squared_distance")), f"{folder}/cluster_costs")
+    costs = described.groupBy("k").agg(F.sum("squared_distance").alias("squared_distance"))
+    write_table(costs, f"{folder}/cluster_costs")
     buyers.encoder.save(spark, f"{folder}/encoder.json")
     named = members.join(F.broadcast(described), ["k", "cluster"])
     return named.select("k", "enterprise_key", "cluster_key", "cluster_size", "distance")

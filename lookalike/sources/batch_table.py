@@ -1,6 +1,6 @@
 """Parquet tables that take appends and upserts, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,16 @@ class BatchTable:
     Finished folders never change, so a stopped writer leaves the table as it was, and a batch
     number that comes again is ignored. One job writes at a time, with rising numbers.
 
-    With ``merge``, batches are upserts. It reduces the rows of several batches to one per key and
-    runs on reading, so an upsert costs what it changes, whatever the size of the table. After
-    ``compact_after`` batches the merged rows are stored as ``snapshot-N``, which stands for all
-    batches up to N; older folders can then be archived.
+    With ``keys`` and ``merge``, batches are upserts. ``merge`` reduces rows to one per key. It runs on
+    reading, for the changed keys only, so an upsert costs what it changes, whatever the size of the
+    table. After ``compact_after`` batches the merged rows are stored as ``snapshot-N``, which stands
+    for all batches up to N; older folders can then be archived.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
+    keys: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
 
@@ -52,9 +53,13 @@ class BatchTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
         snapshot, batches = self._contents(before)
-        folders = [f"batch-{batch}" for batch in batches]
-        rows = self._scan(folders if snapshot < 0 else [f"snapshot-{snapshot}", *folders])
-        return conform(self.merge(rows), self.schema) if self.merge and batches else rows
+        settled = self._scan([f"snapshot-{snapshot}"] if snapshot >= 0 else [])
+        recent = self._scan([f"batch-{batch}" for batch in batches])
+        if not self.merge or not batches:
+            return settled.union(recent)
+        same_key = [settled[key].eqNullSafe(recent[key]) for key in self.keys]
+        merged = self.merge(settled.join(recent, same_key, "left_semi").union(recent))
+        return settled.join(recent, same_key, "left_anti").union(conform(merged, self.schema))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""

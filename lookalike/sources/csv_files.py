@@ -16,7 +16,14 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 INTEGER_FORM = "-?[0-9]{1,18}"
 VALUE_KINDS = ("null", "integer", "decimal", "text")
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's defaults would escape with a backslash, trim values and swallow NUL characters next to quotes.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def csv_scan(
@@ -62,9 +69,10 @@ def csv_sink(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Replace the whole CSV folder at ``path``. Header names may be empty or differ only in case."""
-    with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        named = df.toDF(*((headers or {}).get(name, name) for name in df.columns))
-        writer = named.write.mode("overwrite").partitionBy(*partition_by)
+    names = [(headers or {}).get(name, name) for name in df.columns]
+    case_matters = len({name.lower() for name in names}) < len(names)
+    with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
+        writer = df.toDF(*names).write.mode("overwrite").partitionBy(*partition_by)
         writer.options(**_DIALECT, encoding=encoding, lineSep="\n", partitionOverwriteMode="static").csv(path)
 
 

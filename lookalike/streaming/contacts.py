@@ -3,20 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike.operators.contacts import CONTACT_SCHEMA, clean_contact_fields, clean_contacts, is_contactable
-from lookalike.plans.merging import (
-    VERSION_COLUMNS,
-    as_first_versions,
-    as_versions,
-    latest_versions,
-    present_accounts,
-    versioned_table,
-)
+from lookalike.operators.contacts import clean_contact_fields, clean_contacts, is_contactable
+from lookalike.plans.merging import VERSION_COLUMNS, as_versions, latest_versions, present_accounts, versioned_table
 from lookalike.sources.tables import read_table
-from lookalike.streaming.job import StreamJob
+from lookalike.streaming.job import TableStream
 
 
-class ContactStream(StreamJob):
+class ContactStream(TableStream):
     """Upserts and deletes in ``contacts``. The highest change number of an account wins whenever it arrives.
 
     ``accounts`` is the dimension from before the feed; it is only read if the table is new.
@@ -26,13 +19,13 @@ class ContactStream(StreamJob):
 
     def __init__(self, spark: SparkSession, accounts: DataFrame, folder: str | None = None) -> None:
         super().__init__(spark, folder)
-        self.table = versioned_table(spark, f"{self.folder}/contacts", CONTACT_SCHEMA)
-        self.table.write(as_first_versions(clean_contacts(accounts)), batch=0)
+        self.table = versioned_table(f"{self.folder}/contacts", clean_contacts(accounts))
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return as_versions(changes).withColumn("removed", F.col("removed") | ~is_contactable())
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        # The table's number 0 is taken by the accounts that it started from.
         self.table.write(clean_contact_fields(latest_versions(rows), keep=list(VERSION_COLUMNS)), batch + 1)
 
     def result(self) -> DataFrame:

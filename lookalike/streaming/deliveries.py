@@ -31,20 +31,22 @@ class AttributeFileStream(StreamJob):
         "accented_names": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, encoding: str = ATTRIBUTE_DELIVERY.encoding) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, encoding: str = ATTRIBUTE_DELIVERY.encoding
+    ) -> None:
         super().__init__(spark, folder)
         self.line_format = replace(ATTRIBUTE_DELIVERY, encoding=encoding)
         self.accepted = accepted_lines(spark, self.folder, self.line_format)
         self.quarantine = quarantined_lines(spark, self.folder, "binary")
         self.log = BatchTable(spark, f"{self.folder}/file_log", self.schema)
 
-    def watch(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
+    def watch(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
         return reader.text(inbox, lineSep="\n")
 
     def prepare(self, files: DataFrame) -> DataFrame:
         # The text source leaves bytes as they are, so the cast recovers them for decoding.
         return files.selectExpr(
-            "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "CAST(value AS binary) AS raw_line"
+            "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "binary(value) AS raw_line"
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

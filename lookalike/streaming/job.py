@@ -35,6 +35,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = output_folder(spark, folder)
 
+    @abstractmethod
+    def watch(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
+        """The stream of one of the ``inputs``."""
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The stream to store, from the streams of the inputs. An aggregate passes on its changed rows."""
@@ -47,10 +51,6 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def watch(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
-        """The Parquet files that arrive for an input, read with its declared schema."""
-        return reader.schema(ddl(TABLES[table])).parquet(inbox)
-
     def start(
         self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None, partitions: int | None = None
     ) -> StreamingQuery:
@@ -59,11 +59,11 @@ class StreamJob(ABC):
         ``partitions`` divides the state and is fixed by the first start; the default is one per core.
         """
         streams = []
-        for table, inbox in zip(self.inputs, inboxes, strict=True):
+        for name, inbox in zip(self.inputs, inboxes, strict=True):
             reader = self.spark.readStream.option("recursiveFileLookup", True)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
-            streams.append(self.watch(reader, table, str(inbox)))
+            streams.append(self.watch(reader, name, str(inbox)))
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
@@ -83,6 +83,13 @@ class StreamJob(ABC):
         """Process every file that has arrived since the last run, then stop."""
         self.start(*inboxes, files_per_batch=files_per_batch).awaitTermination()
 
+
+class TableStream(StreamJob):
+    """A job whose inputs are rows of the input tables, arriving as Parquet files with their declared schemas."""
+
+    def watch(self, reader: DataStreamReader, name: str, inbox: str) -> DataFrame:
+        return reader.schema(ddl(TABLES[name])).parquet(inbox)
+
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Stream the stored input tables in about so many batches; a second call resumes the first.
 
@@ -113,7 +120,7 @@ class StreamJob(ABC):
             self.catch_up(*(f"{self.folder}/inbox/{name}" for name in tables))
 
 
-class AggregateStream(StreamJob):
+class AggregateStream(TableStream):
     """A running aggregate whose changed rows are upserted into a table after every batch."""
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str, schema: Schema, keys: Sequence[str]) -> None:
@@ -122,6 +129,7 @@ class AggregateStream(StreamJob):
             spark,
             f"{self.folder}/{name}",
             {**schema, "batch": "bigint"},
+            keys,
             merge=lambda rows: dedupe_keep_first(rows, keys, [F.desc("batch")]),
         )
 

@@ -11,41 +11,40 @@ from lookalike.operators.model import LookalikeModel
 from lookalike.operators.profiling import is_rare
 from lookalike.plans.cohort import is_purchase
 from lookalike.plans.features import exclusion_reason
+from lookalike.plans.scoring import scored_prospects
 from lookalike.plans.training import saved_model
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.folders import output_folder
-from lookalike.sources.tables import materialize
-from lookalike.streaming.job import AggregateStream, StreamJob
+from lookalike.sources.schemas import PROSPECTS
+from lookalike.streaming.job import AggregateStream, TableStream
 
 SCORED = "scored"
 
 
-class ScoringStream(StreamJob):
+class ScoringStream(TableStream):
     """Scores arriving candidates with a saved model into ``scores``; the others go to ``quarantine``."""
 
     inputs = ("prospects",)
     schema = {"row_ord": "bigint", "enterprise_key": "string", "status": "string", "score": "double"}
 
-    def __init__(self, spark: SparkSession, model_dir: str, folder: str | None = None, group: str = presets.GROUP) -> None:
+    def __init__(
+        self, spark: SparkSession, model_dir: str, folder: str | None = None, group: str = presets.GROUP
+    ) -> None:
         super().__init__(spark, folder)
-        self.model_dir, self.group = model_dir, group
+        self.model, self.group = LookalikeModel.load(spark, model_dir), group
         self.scores = BatchTable(spark, f"{self.folder}/scores", self.schema)
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", self.schema)
+        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", {**PROSPECTS, "status": "string"})
 
     def prepare(self, prospects: DataFrame) -> DataFrame:
-        model = LookalikeModel.load(self.spark, self.model_dir)
-        status = F.coalesce(exclusion_reason(prospects, model.encoder, self.group), F.lit(SCORED))
-        encoded = model.encoder.transform(prospects.withColumn("status", status))
-        eligible = encoded.withColumn("features", F.when(F.col("status") == SCORED, F.col("features")))
-        return model.forest.transform(eligible).select(*self.schema)
+        status = F.coalesce(exclusion_reason(prospects, self.model.encoder, self.group), F.lit(SCORED))
+        return prospects.withColumn("status", status).where(F.lit(self.model.forest.has_trees))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        judged = materialize(rows)
-        self.scores.write(judged.where(F.col("status") == SCORED), batch)
-        self.quarantine.write(judged.where(F.col("status") != SCORED), batch)
+        self.scores.write(scored_prospects(rows, self.model, self.group), batch)
+        self.quarantine.write(rows.where(F.col("status") != SCORED), batch)
 
     def result(self) -> DataFrame:
-        return self.scores.read().unionByName(self.quarantine.read())
+        return self.scores.read().unionByName(self.quarantine.read(), allowMissingColumns=True).select(*self.schema)
 
 
 class LevelCountStream(AggregateStream):
@@ -70,11 +69,11 @@ class LevelCountStream(AggregateStream):
         return counts.where(F.isnotnull("level") & ~rare).withColumn("total_rows", F.lit(total).cast("bigint"))
 
 
-class ListingPurchaseStream(StreamJob):
+class ListingPurchaseStream(TableStream):
     """Pairs each listing with its account's purchases of the following days, in ``credited_sales``.
 
     Either side may arrive at any time, so both are kept as tables and not as join state, which
-    could neither expire nor split a busy account over tasks. A batch only reads the stored rows
+    could neither expire nor split a busy account over tasks. A batch only joins the stored rows
     whose days can pair with its own.
     """
 
@@ -97,7 +96,9 @@ class ListingPurchaseStream(StreamJob):
         "revenue": "decimal(14,2)",
     }
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, window_days: int = presets.CONVERSION_DAYS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, window_days: int = presets.CONVERSION_DAYS
+    ) -> None:
         super().__init__(spark, folder)
         self.window_days = window_days
         self.listings = BatchTable(spark, f"{self.folder}/listings", self.listing)
@@ -120,11 +121,11 @@ class ListingPurchaseStream(StreamJob):
             .first()
         )
         listed, bought = F.unix_date("listed_on"), F.unix_date("bought_on")
-        all_purchases = self.purchases.read().where((bought > first_listed) & (bought - self.window_days <= last_listed))
-        earlier_listings = self.listings.read(before=batch).where(
-            (listed < last_bought) & (listed + self.window_days >= first_bought)
-        )
-        self.pairs.write(self._pair(listings, all_purchases).unionByName(self._pair(earlier_listings, purchases)), batch)
+        follows_new_listing = (bought > first_listed) & (bought - self.window_days <= last_listed)
+        precedes_new_purchase = (listed < last_bought) & (listed + self.window_days >= first_bought)
+        of_new_listings = self._pair(listings, self.purchases.read().where(follows_new_listing))
+        of_old_listings = self._pair(self.listings.read(before=batch).where(precedes_new_purchase), purchases)
+        self.pairs.write(of_new_listings.unionByName(of_old_listings), batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

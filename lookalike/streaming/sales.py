@@ -12,12 +12,12 @@ from lookalike.plans.cohort import LINE_COLUMNS, in_cohort, invoice_day, is_bran
 from lookalike.plans.linking import buying_enterprises, read_market, read_memberships
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.tables import materialize
-from lookalike.streaming.job import AggregateStream, StreamJob
+from lookalike.streaming.job import AggregateStream, TableStream
 
 LATE_AFTER_DAYS = 7
 
 
-class CohortStream(StreamJob):
+class CohortStream(TableStream):
     """Appends each qualifying sales line to ``cohort`` once, however far apart its copies arrive."""
 
     inputs = ("fact_sales",)
@@ -119,7 +119,7 @@ class WeeklyCohortStream(AggregateStream):
         )
 
 
-class NewBuyerStream(StreamJob):
+class NewBuyerStream(TableStream):
     """Keeps the enterprises that buy the product but are not on the buyer list in ``new_buyers``.
 
     The links, the list and the names are read from ``data_dir`` once, when the job is set up.
@@ -134,11 +134,14 @@ class NewBuyerStream(StreamJob):
         "be_company_name": "string",
     }
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = presets.AS_OF) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = presets.AS_OF
+    ) -> None:
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.table = BatchTable(spark, f"{self.folder}/new_buyers", self.schema, merge=self._per_enterprise)
-        unlisted = without_keys(read_memberships(spark, data_dir), buying_enterprises(spark, data_dir), "enterprise_key")
+        self.table = BatchTable(spark, f"{self.folder}/new_buyers", self.schema, ["enterprise_key"], self._add_up)
+        listed = buying_enterprises(spark, data_dir)
+        unlisted = without_keys(read_memberships(spark, data_dir), listed, "enterprise_key")
         names = read_market(spark, data_dir).select("enterprise_key", "be_company_name")
         self.unlisted = materialize(skew_join(unlisted, names, "enterprise_key", "left"))
 
@@ -150,13 +153,13 @@ class NewBuyerStream(StreamJob):
             F.count(F.lit(1)).alias("line_count"), F.min("invoice_date_key").alias("first_date_key")
         )
         linked = skew_join(accounts, self.unlisted, "customer_key")
-        self.table.write(self._per_enterprise(linked.withColumnRenamed("customer_key", "first_customer_key")), batch)
+        self.table.write(self._add_up(linked.withColumnRenamed("customer_key", "first_customer_key")), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     @staticmethod
-    def _per_enterprise(rows: DataFrame) -> DataFrame:
+    def _add_up(rows: DataFrame) -> DataFrame:
         first = F.min(F.struct("first_date_key", "first_customer_key", "be_company_name")).alias("first")
         merged = rows.groupBy("enterprise_key").agg(F.sum("line_count").alias("line_count"), first)
         return merged.select("enterprise_key", "line_count", "first.*")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from lookalike import plans
 from lookalike.session import build_session
 from lookalike.sources.folders import clear_scratch
+from tests.market import made_up_market
 from tests.tables import read_tables, with_odd_rows, write_tables
 
 
@@ -19,7 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -31,8 +33,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    """Tables with enough buyers for the models' statistical properties to show."""
+def data_dir(tmp_path_factory) -> str:
+    """A made-up market with odd rows, and enough buyers for the models' statistical properties to show."""
+    return write_tables(tmp_path_factory.mktemp("market"), **with_odd_rows(made_up_market(), share=0.003))
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -42,9 +49,9 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(data_dir, tmp_path_factory) -> str:
-    """The same tables as ``data_dir``, with repeats, nulls and awkward values mixed in."""
-    return write_tables(tmp_path_factory.mktemp("odd"), **with_odd_rows(read_tables(data_dir)))
+def odd_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample tables, with repeats, nulls and awkward values mixed in."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **with_odd_rows(read_tables(sample_dir)))
 
 
 @pytest.fixture(scope="session")

@@ -105,8 +105,9 @@ def with_odd_rows(tables: dict[str, list[dict]], seed: int = 1, share: float = 0
             _spoil_values(name, rows, rng, share)
         result[name] = rng.sample(rows, len(rows))
     # A change that arrives twice is the same change both times.
-    changes = {row["change_seq"]: row for row in result["customer_updates"]}
-    return {**result, "customer_updates": [changes[row["change_seq"]] for row in result["customer_updates"]]}
+    feed = result.get("customer_updates", [])
+    changes = {row["change_seq"]: row for row in feed}
+    return {**result, "customer_updates": [changes[row["change_seq"]] for row in feed]}
 
 
 def _spoil_values(name: str, rows: list[dict], rng: random.Random, share: float) -> None:

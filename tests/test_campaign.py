@@ -18,7 +18,8 @@ from tests.tables import as_table, write_tables
 
 def test_two_sittings_give_what_one_does_and_a_third_changes_nothing(spark, data_dir, campaign, tmp_path):
     summary = plans.full_run_with_restart(spark, data_dir, tmp_path).orderBy("stage_no").collect()
-    assert [(row.stage, row.finished_in_run) for row in summary] == list(zip(STAGE_TABLES, [1, 1, 1, 2, 2], strict=True))
+    assert [row.stage for row in summary] == list(STAGE_TABLES)
+    assert [row.finished_in_run for row in summary] == [1, 1, 1, 2, 2]
     assert [row.synthetic_rows > 0 for row in summary] == [False, False, True, False, False]
     for row, table in zip(summary, STAGE_TABLES.values(), strict=True):
         assert_same_rows(pq.read_table(tmp_path / table), pq.read_table(campaign / table))
@@ -30,7 +31,7 @@ def test_two_sittings_give_what_one_does_and_a_third_changes_nothing(spark, data
     # A run that died in its last stage left part of a table and part of a record.
     next((tmp_path / "contact_list").glob("part-*")).write_bytes(b"cut off")
     (tmp_path / "stages" / "contact_list.json").write_text("")
-    assert tuples(plans.run_campaign(spark, data_dir, tmp_path).select("finished_in_run")) == [(1,), (1,), (1,), (2,), (3,)]
+    assert sorted(plans.run_campaign(spark, data_dir, tmp_path).toPandas().finished_in_run) == [1, 1, 1, 2, 3]
     assert_same_rows(pq.read_table(tmp_path / "contact_list"), pq.read_table(campaign / "contact_list"))
 
 

@@ -28,7 +28,8 @@ def test_dummies_are_those_of_pandas(table):
 
 def test_a_value_is_rare_strictly_below_its_share_of_all_rows(table):
     rows = table(c=["common"] * 147 + ["edge"] * 2 + ["rare"] + [None] * 50)
-    assert FeatureEncoder([], [Category("c", "c_", 0.01, "other")]).fit(rows).levels == {"c": ["common", "edge", "other"]}
+    model = FeatureEncoder([], [Category("c", "c_", 0.01, "other")]).fit(rows)
+    assert model.levels == {"c": ["common", "edge", "other"]}
 
 
 def test_integer_levels_sort_by_value_with_the_label_last(table):

@@ -33,7 +33,8 @@ def test_the_cohort_follows_its_date_and_view(spark):
 def test_the_buyer_list_is_written_as_linking_reads_it(spark, tmp_path):
     listed = [{"row_ord": 1, "source_system": "Lubes", "source_system_id": "001"}]
     data_dir = write_tables(tmp_path / "in", fact_sales=[sale(), sale(), sale(customer_id=None)], known_buyers=listed)
-    assert tuples(plans.buyer_list_consolidation(spark, data_dir, tmp_path)) == [("AF", "1", True), ("Lubes", "1", False)]
+    buyers = plans.buyer_list_consolidation(spark, data_dir, tmp_path)
+    assert tuples(buyers) == [("AF", "1", True), ("Lubes", "1", False)]
     header, records = read_csv_folder(tmp_path / "buyer_list_csv")
     assert (header, sorted(records)) == (["source", "sourcesystemid"], [["AF", "1"], ["Lubes", "1"]])
 

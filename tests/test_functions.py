@@ -99,13 +99,15 @@ def test_edge_cases(evaluate, function, arguments, cases):
 
 
 def test_postal_codes_have_up_to_two_pieces(evaluate):
-    pieces = evaluate(lambda code: F.array(*contact.split_postal_code(code)), ["02134-0001", "543", "543-", "1-2-3", None])
+    codes = ["02134-0001", "543", "543-", "1-2-3", None]
+    pieces = evaluate(lambda code: F.array(*contact.split_postal_code(code)), codes)
     assert pieces == [["02134", "0001"], ["543", None], ["543", ""], ["1", "2"], [None, None]]
 
 
 def test_country_is_inferred_only_for_the_fifty_states(spark):
     rows = spark.sql("VALUES ('WI', NULL), ('WI', 'CAN'), ('DC', NULL), (NULL, NULL)")
-    assert [row[0] for row in rows.select(contact.infer_country("col1", "col2")).collect()] == ["USA", "CAN", None, None]
+    countries = rows.select(contact.infer_country("col1", "col2")).collect()
+    assert [country for (country,) in countries] == ["USA", "CAN", None, None]
     assert len(set(contact.STATE_CODES.values())) == 50
 
 

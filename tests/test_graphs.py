@@ -14,7 +14,7 @@ def lowest_reachable(edges: list[tuple]) -> list[tuple]:
     for a, b in edges:
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
-    return sorted((node, min(group)) for node, group in groups.items())
+    return sorted((node, min(group), len(group)) for node, group in groups.items())
 
 
 @pytest.mark.parametrize(("name_of", "edges_per_task"), [(int, 40), (str, 1_000_000)])

@@ -93,11 +93,13 @@ def test_a_late_change_cannot_revive_a_deleted_account(spark, tmp_path):
 
 
 def test_attributes_that_are_not_delivered_stay_and_stale_records_lose(spark, tmp_path):
+    old = {"be_company_name": "old", "be_fleet_size": 4}
     stored = [
-        {"row_ord": key, "enterprise_key": f"A{key}", "be_company_name": "old", "be_fleet_size": 4, "be_production_date": day}
+        {"row_ord": key, "enterprise_key": f"A{key}", "be_production_date": day, **old}
         for key, day in ((1, 20190101), (2, 20190101), (3, None))
     ]
-    lines = [b"header", b"A1,tied,,,,,,20190101", b"A1,new,,,,,,20190101", b"A2,new,,,,,,", b"A3,,,,,,,", b"A4,new,,,,,,1"]
+    lines = [b"header", b"A1,tied,,,,,,20190101", b"A1,new,,,,,,20190101"]
+    lines += [b"A2,new,,,,,,", b"A3,,,,,,,", b"A4,new,,,,,,1"]
     data_dir = write_tables(tmp_path / "in", firmographics=stored, attribute_file_lines=file_lines("a.csv", lines))
     table = BatchTable(spark, f"{tmp_path}/enterprises", FIRMOGRAPHICS)
     actions = plans.attribute_refresh_merge(spark, data_dir, tmp_path).orderBy("enterprise_key").toPandas().action
@@ -110,13 +112,15 @@ def test_attributes_that_are_not_delivered_stay_and_stale_records_lose(spark, tm
 
 
 def test_missing_and_offending_keys_are_reported(spark, tmp_path):
-    listings = [{"row_ord": row, "customer_group": "AF", "customer_key": key} for row, key in enumerate([1, 1, 9, 9, None])]
+    keys = [1, 1, 9, 9, None]
+    listings = [{"row_ord": row, "customer_group": "AF", "customer_key": key} for row, key in enumerate(keys)]
     accounts = [{"customer_key": 1, "source_system": "AF", "source_system_id": "1", "credit_limit": Decimal("1.50")}]
     data_dir = write_tables(tmp_path / "in", prospects=listings, dim_customer=accounts)
     assert plans.dimension_key_lookup(spark, data_dir, tmp_path).count() == 1
     assert json.loads((tmp_path / "lookup.json").read_text()) == {"wanted_keys": 2, "not_found": 1}
     checks = tuples(plans.input_key_validation(spark, data_dir, tmp_path))
-    assert len(checks) == 12 and [row for row in checks if not row[-1]] == [("prospects", "unknown_account", 5, 2, False)]
+    assert len(checks) == 12
+    assert [row for row in checks if not row[-1]] == [("prospects", "unknown_account", 5, 2, False)]
     assert pd.read_parquet(tmp_path / "offending_keys").key.tolist() == ['{"customer_key":9}']
 
 

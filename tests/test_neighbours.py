@@ -47,7 +47,8 @@ def test_own_neighbours_are_exact_with_ties_by_id(spark, cell_rows):
 def test_queries_from_elsewhere_keep_the_guarantee(spark, slack):
     rng = np.random.default_rng(1)
     points, queries = rng.normal(size=(1500, 4)), rng.normal(1.5, 0.7, size=(300, 4))
-    found = nearest_neighbours(as_rows(spark, queries, 10_000), as_rows(spark, points), "id", 3, slack=slack, cell_rows=40)
+    tables = as_rows(spark, queries, first_id=10_000), as_rows(spark, points)
+    found = nearest_neighbours(*tables, "id", 3, slack=slack, cell_rows=40)
     distances = np.array(neighbours_by_id(found))[:, :, 0]
     best = np.sort(pairwise_distances(queries, points))[:, :3]
     assert (best <= distances).all() and (distances <= slack * best).all()

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from lookalike import plans
-from lookalike.definitions import with_dependencies
+from lookalike.definitions import sql_definitions, with_dependencies
 from lookalike.operators.model import LookalikeModel
 from lookalike.plans.scoring import ScoreTable, scored_prospects
 from lookalike.sources.tables import read_table
-from tests.comparison import assert_same_rows, by_key, executed_plan, matrix_of, run_sql
+from tests.comparison import assert_same_rows, by_key, executed_plan, matrix_of, read_csv_folder, run_sql
 from tests.plain_forest import follow_nodes, plain_scores, score_of
 from tests.tables import read_tables, write_tables
 
@@ -80,7 +80,7 @@ def test_tiers_are_ordered_and_of_about_equal_size(spark, data_dir, candidates,
     assert found.score.equals(candidates.score) and (found.tier_floor == tiers.transform("min")).all()
     assert (tiers.min().to_numpy()[:-1] > tiers.max().to_numpy()[1:]).all()
     allowed = 0.01 * len(found) + found.score.value_counts().max()
-    assert np.abs(tiers.size().cumsum() - np.arange(1, 11) * len(found) / 10).max() <= allowed
+    assert all(abs((found.tier <= tier).sum() - tier * len(found) / 10) <= allowed for tier in range(1, 11))
     assert json.loads((tmp_path / "tier_floors.json").read_text())["floors"] == tiers.min().tolist()
 
 
@@ -93,7 +93,8 @@ def test_each_product_line_has_its_own_forest(spark, data_dir, candidates, tmp_p
     for segment, training in run_sql(data_dir, with_dependencies(statement)).to_pandas().groupby("segment"):
         rows = found[found.segment == segment]
         assert set(rows.training_rows) == {len(training)}
-        assert np.abs(rows.score - plain_scores(matrix_of(training.features), matrix_of(candidates.features))).mean() < 0.02
+        expected = plain_scores(matrix_of(training.features), matrix_of(candidates.features))
+        assert np.abs(rows.score - expected).mean() < 0.02
         assert LookalikeModel.load(spark, f"{tmp_path}/segments/{segment}").forest.training_rows == len(training)
     assert found.index[found.is_best].tolist() == found.groupby("row_ord").score.idxmax().tolist()
 
@@ -101,7 +102,11 @@ def test_each_product_line_has_its_own_forest(spark, data_dir, candidates, tmp_p
 def test_reasons_name_what_is_unusual(spark, data_dir, buyers, candidates, tmp_path):
     tables = read_tables(data_dir)
     typical = next(row for row in tables["prospects"] if row["row_ord"] == candidates.score.idxmax())
-    oddities = {"be_big_business_indicator": "Y", "be_high_tech_business_indicator": "Y", "be_location_employees": 90_000}
+    oddities = {
+        "be_big_business_indicator": "Y",
+        "be_high_tech_business_indicator": "Y",
+        "be_location_employees": 90_000,
+    }
     planted = [{**typical, "row_ord": number, name: value} for number, (name, value) in enumerate(oddities.items())]
     found = plans.score_reasons(spark, write_tables(tmp_path, **{**tables, "prospects": planted}))
     reasons = found.toPandas().sort_values(["row_ord", "reason_rank"])
@@ -148,3 +153,45 @@ def test_stability_compares_five_different_forests(spark, data_dir, candidates):
     assert np.allclose(found.mean_score, scores.mean(axis=1)) and np.allclose(found.spread, np.ptp(scores, axis=1))
     assert np.array_equal(found.votes, (scores > 0).sum(axis=1))
     assert np.abs(scores - scores.mean(axis=1)[:, None]).mean(axis=0).max() < 0.02
+
+
+def test_cutoffs_count_who_passes(spark, data_dir, campaign, candidates):
+    found = by_key(plans.score_cutoffs(spark, data_dir), "cutoff")
+    assert found.prospects_passing.tolist() == [(candidates.score >= cutoff).sum() for cutoff in found.index]
+    assert np.allclose(found.prospects_share, found.prospects_passing / len(candidates))
+    labels = pd.read_parquet(campaign / "balanced_training_set").query("gap.isna()").result
+    assert (found.buyers_passing[0.0], found.buyers_share[0.0]) == (labels.sum(), labels.mean())
+
+
+def test_importance_finds_the_attribute_in_which_candidates_differ(spark, data_dir, tmp_path):
+    tables = read_tables(data_dir)
+    changed = [{**row, "be_big_business_indicator": "Y"} for row in tables["prospects"]]
+    found = plans.attribute_importance(spark, write_tables(tmp_path, **{**tables, "prospects": changed}))
+    effects = by_key(found, ["population", "column_name"])
+    assert effects.mean_effect["prospects"].idxmin() == "be_big_business_indicator"
+    assert effects.mean_effect["buyers"].abs().max() < -effects.mean_effect["prospects"].min() / 5
+    assert (effects.mean_size >= effects.mean_effect.abs()).all()
+
+
+def test_conversions_are_counted_in_the_tier_of_the_first_listing(spark, data_dir, candidates):
+    found = by_key(plans.conversion_by_tier(spark, data_dir), "tier")
+    outcomes = run_sql(data_dir, sql_definitions()["prospect_conversion"]).to_pandas()
+    firsts = candidates.drop_duplicates("enterprise_key").merge(outcomes)
+    tiers = [found.index[found.tier_floor <= score].min() for score in firsts.score]
+    counts = pd.crosstab(pd.Series(tiers), firsts.status)
+    assert found.enterprises.tolist() == counts.sum(axis=1).tolist()
+    assert found.converted.tolist() == counts.converted.tolist()
+    assert np.allclose(found.conversion_rate, counts.converted / (counts.converted + counts.open), equal_nan=True)
+
+
+def test_outside_scores_find_their_candidates_again(spark, data_dir, campaign, candidates, tmp_path):
+    plans.prospect_matrix_export(spark, data_dir, tmp_path, model_dir=f"{campaign}/model")
+    header, records = read_csv_folder(tmp_path / "prospect_matrix_csv")
+    assert header == ["row_index", *read_csv_folder(campaign / "balanced_training_set_csv")[0][:-1]]
+    # The outside tool of this test answers with each row's credit score, in another order.
+    answers = pd.DataFrame(records[::-1], columns=header)[["be_credit_score", "row_index"]]
+    answers.rename(columns={"be_credit_score": "P. of sale"}).to_csv(tmp_path / "answers.csv", index=False)
+    scores = plans.import_outside_scores(spark, f"{tmp_path}/answers.csv", tmp_path, score_column="P. of sale")
+    assert (by_key(scores, "row_ord").score == candidates.be_credit_score).all()
+    calls = by_key(plans.contact_list(spark, data_dir, scores_dir=f"{tmp_path}/outside_scores"), "prospect_row")
+    assert calls.score.tolist() == candidates.be_credit_score[calls.index].tolist() != []

@@ -41,7 +41,8 @@ def test_approximate_neighbours_are_mostly_the_nearest(spark, data_dir, distance
 
 def test_each_candidate_gets_a_near_buyer_other_than_itself(spark, data_dir, buyers, candidates):
     span = np.ptp(matrix_of(buyers.features), axis=0)
-    distances = pairwise_distances(*(matrix_of(rows.features)[:, span > 0] / span[span > 0] for rows in (candidates, buyers)))
+    scaled = (matrix_of(rows.features)[:, span > 0] / span[span > 0] for rows in (candidates, buyers))
+    distances = pairwise_distances(*scaled)
     distances[candidates.enterprise_key.to_numpy()[:, None] == buyers.index.to_numpy()] = np.inf
     found = by_key(plans.approx_nearest_buyer(spark, data_dir), "row_ord")
     assert np.allclose(found.distance, distances[np.arange(len(found)), buyers.index.get_indexer(found.buyer_key)])

@@ -30,7 +30,7 @@ def test_frequent_values_stand_out_from_a_long_tail(spark, tmp_path):
     addresses = [f"site{number}.example" for number in range(30_000)] + [None] * 8_000
     addresses += [""] * 1_401 + ["edge.example"] * 400 + ["rare.example"] * 199
     np.random.default_rng(0).shuffle(addresses)
-    rows = [{"row_ord": number, "be_abi_number": number, "be_web_address_url": url} for number, url in enumerate(addresses)]
+    rows = [{"row_ord": row, "be_abi_number": row, "be_web_address_url": url} for row, url in enumerate(addresses)]
     found = plans.approx_frequent_levels(spark, write_tables(tmp_path, firmographics=rows)).collect()
     url, sic, naics = LONG_TAILED_COLUMNS[1:4]
     exact = {(url, ""): 1_401, (url, "edge.example"): 400, (sic, "nan"): 40_000, (naics, "nan"): 40_000}
@@ -40,7 +40,7 @@ def test_frequent_values_stand_out_from_a_long_tail(spark, tmp_path):
 
 def test_percentiles_hold_the_right_ranks(spark, odd_dir):
     rows = pd.read_parquet(f"{odd_dir}/prospects.parquet").melt("customer_group", [*MEASURE_COLUMNS, "total_rev"])
-    groups = rows[np.isfinite(rows.value)].fillna({"customer_group": "none"}).groupby(["customer_group", "variable"]).value
+    groups = rows[np.isfinite(rows.value)].fillna("none").groupby(["customer_group", "variable"]).value
     found = plans.approx_measure_quantiles(spark, odd_dir).fillna("none").collect()
     assert len(found) == 7 * groups.ngroups
     for row in found:

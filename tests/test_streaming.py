@@ -88,7 +88,8 @@ def test_contacts_follow_the_highest_change_number(spark, tmp_path, deliver):
     accounts = as_table("dim_customer", [{"customer_key": key, "mailing_city": "old"} for key in (1, 2, 3, 4)])
     job = ContactStream(spark, spark.createDataFrame(accounts), tmp_path)
     deliver(job, [change(5, 1, "D"), change(6, 2), change(7, 3)], crash=job.table)
-    deliver(job, [change(1, 1, mailing_city="late"), change(2, 2, mailing_city="late"), change(8, 3, mailing_city="back")])
+    late = [change(1, 1, mailing_city="late"), change(2, 2, mailing_city="late")]
+    deliver(job, [*late, change(8, 3, mailing_city="back")])
     found = tuples(job.result().select("customer_key", "mailing_city", "last_change_seq"))
     assert found == [(3, "Back", 8), (4, "Old", None)]
 
@@ -106,7 +107,8 @@ def test_a_large_file_is_numbered_across_tasks_and_loaded_once(spark, tmp_path):
     assert log == [("large.csv", 2999, 0, 0, 0, 2999, 2999), ("small.csv", 0, 1, 1, 1, 0, 0)]
     accepted = job.accepted.read().select("line_no", "enterprise_key", "be_company_name")
     assert tuples(accepted) == [(line, f"A{line}", "CAFÉ") for line in range(2, 3001)]
-    assert tuples(job.quarantine.read().select("line_no", "status")) == [(3, "malformed"), (4, "bad_key"), (5, "bad_number")]
+    quarantined = job.quarantine.read().select("line_no", "status")
+    assert tuples(quarantined) == [(3, "malformed"), (4, "bad_key"), (5, "bad_number")]
 
 
 def test_streamed_scores_are_the_batch_scores(spark, data_dir, campaign, candidates):

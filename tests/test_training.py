@@ -21,7 +21,8 @@ def test_buyers_are_scored_by_the_returned_forest(spark, data_dir, campaign, buy
     nodes, vectors = plans.forest_fit(spark, data_dir).toArrow(), matrix_of(buyers.features)
     assert_same_rows(nodes, pq.read_table(campaign / "model" / "forest" / "nodes"))
     assert own_scores.index.equals(buyers.index)
-    assert own_scores.mean_path[:10].tolist() == pytest.approx([follow_nodes(nodes.to_pylist(), v) for v in vectors[:10]])
+    paths = [follow_nodes(nodes.to_pylist(), vector) for vector in vectors[:10]]
+    assert own_scores.mean_path[:10].tolist() == pytest.approx(paths)
     assert np.abs(own_scores.score - plain_scores(vectors, vectors)).mean() < 0.02
     assert (own_scores.result == (own_scores.score > 0)).all()
 
@@ -37,7 +38,8 @@ def test_the_balanced_set_interpolates_between_near_buyers(spark, data_dir, buye
     base, neighbour = matrix_of(minority[synthetic.base_key]), matrix_of(minority[synthetic.neighbour_key])
     assert np.allclose(matrix_of(synthetic.features), base + synthetic.gap.to_numpy()[:, None] * (neighbour - base))
     fifth = np.sort(pairwise_distances(base, matrix_of(minority)))[:, 5]
-    assert (np.linalg.norm(neighbour - base, axis=1) <= fifth).all() and (synthetic.base_key != synthetic.neighbour_key).all()
+    assert (np.linalg.norm(neighbour - base, axis=1) <= fifth).all()
+    assert (synthetic.base_key != synthetic.neighbour_key).all()
     reported = json.loads((tmp_path / "class_sizes.json").read_text())
     assert reported == {str(label): {"before": before[label], "after": before.max()} for label in (0, 1)}
 
@@ -48,7 +50,8 @@ def test_the_classifier_ranks_unseen_candidates_as_the_forest_does(spark, data_d
     assert found.probability.between(0, 1).all() and (found.predicted == (found.probability > 0.5)).all()
     untypical, typical = (found.probability[found.forest_result == label].to_numpy() for label in (0, 1))
     assert (typical[:, None] > untypical).mean() > 0.9
-    assert len(json.loads((tmp_path / "classifier.json").read_text())["feature_names"]) == len(candidates.features.iloc[0])
+    names = json.loads((tmp_path / "classifier.json").read_text())["feature_names"]
+    assert len(names) == len(candidates.features.iloc[0])
 
 
 def plain_kmeans_cost(matrix: np.ndarray, k: int, seed: int) -> float:
