@@ -46,13 +46,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     container = get_origin(parameter.annotation)
     kind = get_args(parameter.annotation)[0] if container in (UnionType, Sequence) else parameter.annotation
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_READERS[kind],
-        nargs="*" if container is Sequence else None,
-        default=parameter.default,
-        help="default: %(default)s",
-    )
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        reading = {"type": _READERS[kind], "nargs": "*" if container is Sequence else None}
+    flag = f"--{parameter.name.replace('_', '-')}"
+    command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lookalike.functions.columns import cast, finite, lookup
+from lookalike.functions.columns import as_column, cast, finite, lookup
 from lookalike.functions.dates import years_since
 from lookalike.functions.keys import cast_text, truncate_code
 from lookalike.operators.joins import skew_join
@@ -190,6 +190,26 @@ class EncoderModel(Model):
         """The level that stands for the category's unknown values, if it has one."""
         return category.other if category.other in self.levels[category.column] else None
 
+    def collapse_rare(self, df: DataFrame) -> DataFrame:
+        """Replace each category by its level as text, giving rare and unseen values the column's label."""
+
+        def level(category: Category) -> Column:
+            value = category.value()
+            if category.other is None:
+                return value
+            return F.when(value.isNull() | value.isin(self.levels[category.column]), value).otherwise(category.other)
+
+        return df.withColumns({category.column: level(category) for category in self.categories})
+
+    def one_hot(self, df: DataFrame) -> DataFrame:
+        """Append the dummies as 0/1 columns under their feature names, in place of a vector."""
+        dummies = (
+            F.expr(f"int(features[{position}])").alias(feature.name)
+            for position, feature in enumerate(self.features)
+            if feature.level is not None
+        )
+        return self.transform(df).select(*map(as_column, df.columns), *dummies)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, dict.fromkeys(f.column for f in self.features), "the table to encode")
         level_numbers, vector = self._expressions

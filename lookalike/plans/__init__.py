@@ -42,6 +42,7 @@ from lookalike.plans.evaluation import (
 )
 from lookalike.plans.exchange import import_outside_scores, prospect_matrix_export
 from lookalike.plans.features import (
+    buyer_categories,
     buyer_features,
     buyer_levels,
     buyer_null_profile,
@@ -69,6 +70,7 @@ from lookalike.plans.loading import (
     buyer_file_load,
     csv_type_inference,
     dimension_key_lookup,
+    import_csv_table,
     input_key_validation,
     load_prospect_files,
     sales_month_load,
@@ -128,6 +130,7 @@ __all__ = [
     "attribute_refresh_merge",
     "balanced_classifier",
     "balanced_training_set",
+    "buyer_categories",
     "buyer_clusters",
     "buyer_features",
     "buyer_file_load",
@@ -162,6 +165,7 @@ __all__ = [
     "forest_fit",
     "full_run_with_restart",
     "holdout_scores",
+    "import_csv_table",
     "import_outside_scores",
     "industry_penetration",
     "input_key_validation",

@@ -141,6 +141,13 @@ def buyer_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_counts(profiles, presets.CATEGORIES, profiles.count()).drop("value_count")
 
 
+def buyer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each buyer's categories with rare values merged, for tools that take levels instead of dummies."""
+    profiles = stored_profiles(spark, data_dir)
+    encoder = FeatureEncoder((), presets.CATEGORIES, min_filled_share=0).fit(profiles)
+    return encoder.collapse_rare(profiles).select("enterprise_key", *presets.CATEGORY_OF)
+
+
 def encoder_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = presets.YEAR
 ) -> DataFrame:

@@ -11,18 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike import presets
+from lookalike.functions.columns import cast
 from lookalike.functions.dates import month_key
 from lookalike.operators.joins import lookup_by_keys, without_keys
-from lookalike.plans.cohort import LINE_COLUMNS, invoice_day, revenue_sum
+from lookalike.operators.ordering import with_row_index
+from lookalike.plans.cohort import BUYER_LIST_HEADERS, LINE_COLUMNS, invoice_day, revenue_sum
 from lookalike.plans.linking import ACCOUNT_NUMBER, read_links
 from lookalike.session import SHORT_METHODS, session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.csv_files import VALUE_KINDS, csv_scan, value_kind, widest_type
+from lookalike.sources.csv_files import VALUE_KINDS, csv_header, csv_scan, file_order, value_kind, widest_type
 from lookalike.sources.database import Database
 from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST, OK, LineFormat, parse_lines, split_lines
 from lookalike.sources.folders import exists, output_folder, report
-from lookalike.sources.schemas import DIM_CUSTOMER, FACT_SALES, LINE_ORIGIN, PROSPECTS, ddl
-from lookalike.sources.tables import conform, empty_table, materialize, read_table, register_view, write_table
+from lookalike.sources.schemas import DIM_CUSTOMER, FACT_SALES, LINE_ORIGIN, PROSPECTS, TABLES, ddl
+from lookalike.sources.tables import (
+    conform,
+    empty_table,
+    materialize,
+    read_table,
+    register_view,
+    require_columns,
+    table_path,
+    write_table,
+)
 
 ACCOUNT_QUERY_FILE = Path(__file__).parent / "sql" / "account_numbers.sql"
 
@@ -34,6 +45,15 @@ PROSPECT_FILE_HEADERS = {
     "total_rev": "Total Rev.",
 }
 
+# The same for the files of each input table.
+FILE_HEADERS = {
+    "known_buyers": BUYER_LIST_HEADERS,
+    "crosswalk": {"customer_key": "CustomerKey (DimCustomer)", "enterprise_no": "CustomerEnterpriseKey"},
+    "dim_customer": {"source_system": "Source"},
+    "firmographics": {"enterprise_key": "CustomerEnterpriseKey"},
+    "prospects": PROSPECT_FILE_HEADERS,
+}
+
 MONTHLY_SALES = {**FACT_SALES, "invoice_month": "int"}
 NO_MONTH = -1
 
@@ -99,6 +119,42 @@ def load_prospect_files(
     return stored.withColumn("null_fields", F.expr(" + ".join(f"int({name} IS NULL)" for name in PROSPECTS)))
 
 
+def import_csv_table(
+    spark: SparkSession,
+    csv_dir: str,
+    table: str,
+    data_dir: str,
+    *,
+    encoding: str = "UTF-8",
+    multiline: bool = True,
+    absent: Sequence[str] = (),
+) -> DataFrame:
+    """Turn CSV files, as their supplier lays them out, into one of the input tables in ``data_dir``.
+
+    Headers are matched without regard to case or underscores, and further columns are ignored. The
+    columns in ``absent`` may be lacking and become null. Unless the files have a ``row_ord``, rows
+    are numbered by file name and by their place in the file. A large file is only divided among tasks
+    without ``multiline``, which allows line breaks in values.
+    """
+
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
+
+    declared, renamed = TABLES[table], FILE_HEADERS.get(table, {})
+    column_of = {plain(spelling): name for name in declared for spelling in (name, renamed.get(name, name))}
+    headers = {column_of.get(plain(header), header): header for header in csv_header(spark, csv_dir, encoding)}
+    schema = {name: declared.get(name, "string") for name in headers}
+    rows = csv_scan(spark, csv_dir, schema, encoding=encoding, headers=headers, multiline=multiline)
+    rows = rows.withColumns({name: F.lit(None) for name in absent if name not in schema})
+    values = {name: kind for name, kind in declared.items() if name != "row_ord"}
+    require_columns(rows, values, f"the file of {table}")
+    with session_settings(spark, SHORT_METHODS):
+        if "row_ord" in declared.keys() - schema.keys():
+            placed = rows.select(*(cast(name, kind).alias(name) for name, kind in values.items()), *file_order())
+            rows = with_row_index(placed, placed.columns[len(values) :], "row_ord")
+        return write_table(conform(rows, declared), table_path(data_dir, table))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types from all its values, to spot numbers that turned to text."""
     feeds = (

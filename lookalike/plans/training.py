@@ -133,7 +133,7 @@ def balanced_classifier(
     sizes, vector = class_sizes(balanced, "result"), array_to_vector(F.col("features"))
     only_label = None if sizes.minority_rows else 1 - sizes.minority_label
     if only_label is None:
-        regression = LogisticRegression(labelCol="result", predictionCol="class", regParam=0.01, tol=1e-4)
+        regression = LogisticRegression(labelCol="result", predictionCol="class", regParam=0.01, tol=1e-3)
         classifier = regression.fit(balanced.select(vector.alias("features"), "result"))
         classifier.write().overwrite().save(f"{folder}/classifier")
         prospects = classifier.transform(prospects.withColumn("features", vector))

@@ -26,6 +26,21 @@ _DIALECT = {
 }
 
 
+def csv_header(spark: SparkSession, path: str, encoding: str = "UTF-8") -> list[str]:
+    """The header of one of the files as it is written, with '' for an unnamed column."""
+    first = spark.read.options(**_DIALECT, encoding=encoding, multiLine=True).csv(path, header=False).first()
+    return [name or "" for name in first or ()]
+
+
+def file_order() -> list[Column]:
+    """For rows straight from a file scan, three columns that sort them by file and by place in the file."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+    ]
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -40,18 +55,17 @@ def csv_scan(
     """Read CSV files into typed columns; null tokens and non-finite numbers become null.
 
     Every file's header is checked against ``schema``; ``headers`` gives the file's name for each
-    column that it calls otherwise. Without a schema, types are inferred from all values in an
-    extra pass. Set ``multiline`` to false if no value holds a line break: Spark can then divide a
-    large file among tasks. Line ends are detected unless ``line_end`` names them.
+    column that it calls otherwise. Without a schema, one file's header names the columns, and types
+    are inferred from all values in an extra pass. Set ``multiline`` to false if no value holds a line
+    break: Spark can then divide a large file among tasks. Line ends are detected unless ``line_end``
+    names them.
     """
-    reader = spark.read.options(
-        **_DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline, mode="FAILFAST")
     if schema is None:
         text = reader.csv(path, lineSep=line_end)
     else:
         in_file = [(headers or {}).get(name, name) for name in schema]
-        files = reader.schema(ddl(text_columns(*in_file))).csv(path, lineSep=line_end)
+        files = reader.schema(ddl(text_columns(*in_file))).csv(path, lineSep=line_end, enforceSchema=False)
         text = files.selectExpr(*map(quoted, in_file)).toDF(*schema)
     if null_tokens:
         tokens = F.lit(list(null_tokens))

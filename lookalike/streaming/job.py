@@ -106,11 +106,15 @@ class TableStream(StreamJob):
         return self.result()
 
     def _deliver(self, tables: Mapping[str, DataFrame], deliveries: int) -> None:
+        # Even a small file is divided among the cores, and one open file per delivery saves sorting the rows.
+        settings = {
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1),
+        }
         for name, rows in tables.items():
             if not exists(self.spark, f"{self.folder}/inbox/{name}"):
                 divided = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-                # One open file per delivery saves sorting the rows.
-                with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+                with session_settings(self.spark, settings):
                     divided.write.mode("overwrite").partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
                 make_folder(self.spark, f"{self.folder}/inbox/{name}")
         for delivery in range(deliveries):

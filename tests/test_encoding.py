@@ -24,6 +24,7 @@ def test_dummies_are_those_of_pandas(table):
     expected = pd.get_dummies(pd.Series(values), prefix="c", drop_first=True, dtype=float)
     assert model.feature_names == list(expected.columns)
     assert vectors(model, table(c=values)) == expected.to_numpy().tolist()
+    assert model.one_hot(table(c=values)).toArrow().to_pydict() == {"c": values, **expected.to_dict("list")}
 
 
 def test_a_value_is_rare_strictly_below_its_share_of_all_rows(table):
@@ -36,6 +37,7 @@ def test_integer_levels_sort_by_value_with_the_label_last(table):
     model = FeatureEncoder([], [Category("c", "c_", 0.2, "#rest")]).fit(table(c=[10, 10, 2, 2, -3, -3, 7, 8]))
     assert model.feature_names == ["c_2", "c_10", "c_#rest"]
     assert vectors(model, table(c=[-3, 10, 99, None])) == [[0, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0]]
+    assert model.collapse_rare(table(c=[-3, 7, 99, None])).toPandas().c.tolist() == ["-3", "#rest", "#rest", None]
 
 
 def test_an_unseen_value_gives_zeros_if_nothing_was_rare(table):

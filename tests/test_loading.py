@@ -65,6 +65,26 @@ def test_candidate_files_become_an_input_table(spark, tmp_path):
     assert [value for value in stored if value is not None] == [1, 7, ' A "B",\nC', "00501", 1.5]
 
 
+def test_suppliers_files_are_linked_in_the_order_of_their_lines(spark, tmp_path):
+    files = {
+        "known_buyers/b.csv": "source,sourcesystemid\r\nAF,1\r\nAF,99\r\nAF,2\r\n",
+        "known_buyers/a.csv": "source,sourcesystemid\r\nAF,2\r\n",
+        "crosswalk/links.csv": ",CustomerEnterpriseKey,CustomerKey (DimCustomer)\n0,7.0,1\n1,7.0,2.0\n",
+        "firmographics/all.csv": "CustomerEnterpriseKey,BE_Company_Name,BE_Primary_SIC_Code\nA7,CAFÉ,011101\nA7,B,1\n",
+    }
+    accounts = [{"customer_key": key, "source_system": "AF", "source_system_id": f"{key:06}"} for key in (1, 2)]
+    data_dir = write_tables(tmp_path / "tables", dim_customer=accounts)
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    with pytest.raises(SchemaError, match="be_abi_number"):
+        plans.import_csv_table(spark, f"{tmp_path}/firmographics", "firmographics", data_dir)
+    for table, absent in (("known_buyers", []), ("crosswalk", []), ("firmographics", list(FIRMOGRAPHICS)[1:])):
+        plans.import_csv_table(spark, f"{tmp_path}/{table}", table, data_dir, encoding="ISO-8859-1", absent=absent)
+    profiles = plans.buyer_profiles(spark, data_dir)
+    assert tuples(profiles) == [("A7", 0, "AF", "000002", 2, 0, "CAFÉ", "0111", "nan", None)]
+
+
 def test_a_delivery_touches_only_its_months_and_keeps_the_earliest_load(spark, tmp_path):
     def deliver(*rows):
         merge_sales_delivery(spark.createDataFrame(as_table("fact_sales", list(rows))), str(tmp_path))
