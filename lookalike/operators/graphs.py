@@ -92,7 +92,7 @@ def hierarchy_roots(nodes: DataFrame) -> DataFrame:
     """
     parents = nodes.selectExpr("node AS parent", "true AS known")
     start = materialize(
-        skew_join(nodes, parents, "parent", "left")
+        skew_join(nodes.withColumn("parent", F.coalesce("parent", "node")), parents, "parent", "left")
         .withColumn("done", F.expr("known IS NULL OR parent = node"))
         .selectExpr("node", "if(done, node, parent) AS top", "if(done, 0L, 1L) AS depth", "done")
     )

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
+from importlib import resources
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,7 +36,7 @@ from lookalike.sources.tables import (
     write_table,
 )
 
-ACCOUNT_QUERY_FILE = Path(__file__).parent / "sql" / "account_numbers.sql"
+ACCOUNT_QUERY_FILE = resources.files(__package__) / "sql" / "account_numbers.sql"
 
 # What the candidate files call the columns that they do not name as the table does.
 PROSPECT_FILE_HEADERS = {

@@ -16,13 +16,16 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 INTEGER_FORM = "-?[0-9]{1,18}"
 VALUE_KINDS = ("null", "integer", "decimal", "text")
 
-# Spark's defaults would escape with a backslash, trim values and swallow NUL characters next to quotes.
+# Spark's defaults would escape with a backslash, swallow NUL characters next to quotes, trim values
+# and cut times to milliseconds.
 _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 

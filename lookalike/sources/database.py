@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,10 @@ class Database:
     def is_jdbc(self) -> bool:
         return "url" in self.options
 
-    def sql_scan(self, query_file: str | Path, split_by: str | None = None) -> DataFrame:
+    def sql_scan(self, query_file: str | Traversable, split_by: str | None = None) -> DataFrame:
         """Run the query kept in a text file. ``split_by`` names an integer column of its result."""
-        query = Path(query_file).read_text(encoding="utf-8-sig").strip().rstrip(";")
+        file = Path(query_file) if isinstance(query_file, str) else query_file
+        query = file.read_text(encoding="utf-8-sig").strip().rstrip(";")
         return self._read(f"({query}\n) stored_query", split_by) if self.is_jdbc else self.spark.sql(query)
 
     def table_scan(self, table: str, split_by: str | None = None) -> DataFrame:
