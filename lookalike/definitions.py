@@ -5,11 +5,15 @@ makes those statements available to it as tables.
 """
 
 import re
-from pathlib import Path
+from importlib import resources
 
 from lookalike import plans, streaming
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for package in (plans, streaming)
+    for file in (resources.files(package) / "sql").iterdir()
+}
 
 
 def with_dependencies(statement: str) -> str:

@@ -147,6 +147,7 @@ def _starting_centres(
 
     attempts = (
         sample.select(id_col, "features", F.explode(F.sequence(F.lit(1), F.lit(restarts))).alias("restart"))
+        .repartitionById(restarts, "restart")
         .groupBy("restart")
         .applyInArrow(attempt, "k long, restart long, cost double, centres array<array<double>>")
     )

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lookalike import presets
 from lookalike.operators.joins import skew_join
 from lookalike.operators.ordering import with_row_index
-from lookalike.operators.selection import project
+from lookalike.operators.selection import complete_cases, project
 from lookalike.operators.vectors import assemble_features, feature_headers, spread_features
 from lookalike.plans.features import PROSPECT_KEYS, encode_prospects, saved_encoder
 from lookalike.sources.csv_files import csv_scan, csv_sink
 from lookalike.sources.folders import output_folder
+from lookalike.sources.schemas import text_columns
 from lookalike.sources.tables import conform, read_table, require_columns, write_table
 
 ANSWER = {"row_index": "bigint", "score": "double"}
@@ -43,8 +44,8 @@ def prospect_matrix_export(
     path, headers = f"{folder}/prospect_matrix_csv", feature_headers(encoder.feature_names)
     matrix = numbered.select("row_index", *spread_features(encoder.feature_names))
     csv_sink(matrix, path, headers=headers)
-    # Read by position, since Spark cannot tell headers apart that differ only in case.
-    written = spark.read.schema(matrix.schema).csv(path, header=True, multiLine=True, escape='"', lineSep="\n")
+    columns = {"row_index": "bigint", **text_columns(*headers)}
+    written = csv_scan(spark, path, columns, headers=headers, null_tokens=(), line_end="\n")
     return reattach_keys(assemble_features(written, ["row_index"]), folder)
 
 
@@ -53,9 +54,11 @@ def import_outside_scores(
 ) -> DataFrame:
     """Take in a tool's scores for an export: CSV files with ``row_index``, the score and any other columns.
 
-    Writes ``outside_scores`` beside the export, for ``contact_list`` to take as its ``scores_dir``.
+    Rows without a finite score count as unscored. Writes ``outside_scores`` beside the export, for
+    ``contact_list`` to take as its ``scores_dir``.
     """
     answers = csv_scan(spark, csv_dir)
     require_columns(answers, ["row_index", score_column], "the score file")
     scores = conform(project(answers, ["row_index", score_column]).toDF(*ANSWER), ANSWER)
-    return write_table(reattach_keys(scores, export_dir).drop("row_index"), f"{export_dir}/outside_scores")
+    keyed = reattach_keys(complete_cases(scores), export_dir)
+    return write_table(keyed.drop("row_index"), f"{export_dir}/outside_scores")

@@ -26,13 +26,14 @@ from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST, OK, Lin
 from lookalike.sources.folders import exists, output_folder, report
 from lookalike.sources.schemas import DIM_CUSTOMER, FACT_SALES, LINE_ORIGIN, PROSPECTS, TABLES, ddl
 from lookalike.sources.tables import (
+    SchemaError,
     conform,
     empty_table,
     materialize,
     read_table,
     register_view,
+    replace_input_table,
     require_columns,
-    table_path,
     write_table,
 )
 
@@ -60,10 +61,14 @@ NO_MONTH = -1
 
 
 def split_by_time(df: DataFrame, column: str, starts: Sequence[date]) -> Iterator[DataFrame]:
-    """Divide rows into consecutive loads by a time column; a new load begins on each given day."""
+    """Divide rows into consecutive loads by a time column; a new load begins on each given day.
+
+    Rows without a time go with the first load.
+    """
+    time = F.col(column)
     for start, end in pairwise([None, *sorted(starts), None]):
-        load = df if start is None else df.where(F.col(column) >= start)
-        yield load if end is None else load.where(F.col(column) < end)
+        before_end = F.lit(True) if end is None else time < end
+        yield df.where(time.isNull() | before_end if start is None else (time >= start) & before_end)
 
 
 def accepted_lines(spark: SparkSession, folder: str, line_format: LineFormat) -> BatchTable:
@@ -116,7 +121,7 @@ def load_prospect_files(
     """
     rows = csv_scan(spark, csv_dir, PROSPECTS, headers=PROSPECT_FILE_HEADERS, line_end=line_end)
     with session_settings(spark, SHORT_METHODS):
-        stored = write_table(rows, f"{output_folder(spark, output_dir)}/prospects.parquet")
+        stored = replace_input_table(rows, output_folder(spark, output_dir), "prospects")
     return stored.withColumn("null_fields", F.expr(" + ".join(f"int({name} IS NULL)" for name in PROSPECTS)))
 
 
@@ -143,7 +148,10 @@ def import_csv_table(
 
     declared, renamed = TABLES[table], FILE_HEADERS.get(table, {})
     column_of = {plain(spelling): name for name in declared for spelling in (name, renamed.get(name, name))}
-    headers = {column_of.get(plain(header), header): header for header in csv_header(spark, csv_dir, encoding)}
+    written = csv_header(spark, csv_dir, encoding)
+    headers = {column_of.get(plain(header), f"_unused{place}"): header for place, header in enumerate(written)}
+    if len(headers) < len(written):
+        raise SchemaError(f"the file of {table} has two headers for one column")
     schema = {name: declared.get(name, "string") for name in headers}
     rows = csv_scan(spark, csv_dir, schema, encoding=encoding, headers=headers, multiline=multiline)
     rows = rows.withColumns({name: F.lit(None) for name in absent if name not in schema})
@@ -153,7 +161,7 @@ def import_csv_table(
         if "row_ord" in declared.keys() - schema.keys():
             placed = rows.select(*(cast(name, kind).alias(name) for name, kind in values.items()), *file_order())
             rows = with_row_index(placed, placed.columns[len(values) :], "row_ord")
-        return write_table(conform(rows, declared), table_path(data_dir, table))
+        return replace_input_table(rows, data_dir, table)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

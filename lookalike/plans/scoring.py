@@ -96,7 +96,8 @@ class ScoreTable:
 
     def upsert(self, prospects: DataFrame, model: LookalikeModel, group: str = presets.GROUP) -> None:
         """Score the listings that the history lacks, and merge them in. A repeated load changes nothing."""
-        fresh = prospects.join(self.history.read(), "row_ord", "left_anti")
+        # Row numbers start again in every list, so they alone do not identify a listing.
+        fresh = prospects.join(self.history.read(), ["row_ord", "enterprise_key", "listed_at"], "left_anti")
         self.history.write(scored_prospects(fresh, model, group))
         # More than one load is due if an earlier run stopped between the two tables.
         for load in range(self.current.last_batch() + 1, self.history.last_batch() + 1):

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike.functions.columns import ColumnOrName, as_column, finite, quoted
+from lookalike.functions.columns import ColumnOrName, as_column, finite
 from lookalike.functions.text import matches
 from lookalike.session import session_settings
 from lookalike.sources.schemas import Schema, ddl, text_columns
@@ -57,19 +57,21 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files into typed columns; null tokens and non-finite numbers become null.
 
-    Every file's header is checked against ``schema``; ``headers`` gives the file's name for each
-    column that it calls otherwise. Without a schema, one file's header names the columns, and types
-    are inferred from all values in an extra pass. Set ``multiline`` to false if no value holds a line
-    break: Spark can then divide a large file among tasks. Line ends are detected unless ``line_end``
-    names them.
+    ``headers`` gives the files' name for each column of ``schema`` that they call otherwise. Every
+    file's header is checked, unless names repeat in it; then columns go by position. Without a schema,
+    one file's header names the columns, and types are inferred from all values in an extra pass.
+
+    Set ``multiline`` to false if no value holds a line break: Spark can then divide a large file
+    among tasks. Line ends are detected unless ``line_end`` names them.
     """
     reader = spark.read.options(**_DIALECT, encoding=encoding, multiLine=multiline, mode="FAILFAST")
     if schema is None:
         text = reader.csv(path, lineSep=line_end)
     else:
         in_file = [(headers or {}).get(name, name) for name in schema]
-        files = reader.schema(ddl(text_columns(*in_file))).csv(path, lineSep=line_end, enforceSchema=False)
-        text = files.selectExpr(*map(quoted, in_file)).toDF(*schema)
+        checked = _are_distinct(in_file)
+        reader = reader.schema(ddl(text_columns(*(in_file if checked else schema))))
+        text = reader.csv(path, lineSep=line_end, enforceSchema=not checked).toDF(*schema)
     if null_tokens:
         tokens = F.lit(list(null_tokens))
         text = text.withColumns({name: null_if_token(name, tokens) for name in text.columns})
@@ -87,8 +89,7 @@ def csv_sink(
 ) -> None:
     """Replace the whole CSV folder at ``path``. Header names may be empty or differ only in case."""
     names = [(headers or {}).get(name, name) for name in df.columns]
-    case_matters = len({name.lower() for name in names}) < len(names)
-    with session_settings(df.sparkSession, {"spark.sql.caseSensitive": "true"} if case_matters else {}):
+    with session_settings(df.sparkSession, {} if _are_distinct(names) else {"spark.sql.caseSensitive": "true"}):
         writer = df.toDF(*names).write.mode("overwrite").partitionBy(*partition_by)
         writer.options(**_DIALECT, encoding=encoding, lineSep="\n", partitionOverwriteMode="static").csv(path)
 
@@ -127,3 +128,8 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest of bigint, double and string that holds all values, for each text column."""
     types = text.agg(*(widest_type(value_kind(name)) for name in text.columns)).first()
     return dict(zip(text.columns, types, strict=True))
+
+
+def _are_distinct(names: Sequence[str]) -> bool:
+    """Whether Spark, which ignores case, can tell all these column names apart."""
+    return len({name.lower() for name in names}) == len(names)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import quoted
-from lookalike.sources.folders import scratch_path
+from lookalike.sources.folders import exists, scratch_path
 from lookalike.sources.schemas import TABLES, Schema, ddl
 
 
@@ -82,6 +82,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession))
 
 
+def replace_input_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store an input table. An existing one is only touched once all the new rows have been read."""
+    path, rows = table_path(data_dir, name), conform(df, TABLES[name])
+    return write_table(materialize(rows) if exists(df.sparkSession, path) else rows, path)
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a summary that must be small; fail rather than fetch a large one or a part of it."""
     rows = df.limit(max_rows + 1).toArrow()

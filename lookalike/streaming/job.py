@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.session import session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.folders import exists, make_folder, move, output_folder
+from lookalike.sources.folders import exists, make_folder, move, output_folder, read_json, write_json
 from lookalike.sources.schemas import TABLES, Schema, ddl
 from lookalike.sources.tables import read_table, table_path
 
@@ -51,33 +51,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def start(
-        self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None, partitions: int | None = None
-    ) -> StreamingQuery:
-        """Start or resume. It looks for files ``every`` interval, or without one stops once caught up.
-
-        ``partitions`` divides the state and is fixed by the first start; the default is one per core.
-        """
+    def start(self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start or resume. It looks for files ``every`` interval, or without one stops once caught up."""
         streams = []
         for name, inbox in zip(self.inputs, inboxes, strict=True):
             reader = self.spark.readStream.option("recursiveFileLookup", True)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             streams.append(self.watch(reader, name, str(inbox)))
-        writer = (
+        return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions or self.spark.sparkContext.defaultParallelism),
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-        with session_settings(self.spark, settings):
-            return writer.start()
 
     def catch_up(self, *inboxes: str, files_per_batch: int | None = None) -> None:
         """Process every file that has arrived since the last run, then stop."""
@@ -93,18 +82,31 @@ class TableStream(StreamJob):
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
         """Stream the stored input tables in about so many batches; a second call resumes the first.
 
-        Tables that are folders of many files are streamed where they lie. Others are first divided
-        into deliveries, which reach ``inbox/<table>`` in turn, with one run of the job for each.
+        Tables that are folders of many files are streamed where they lie; they may gain files later,
+        but must not be rewritten. Others are first copied into deliveries, which reach
+        ``inbox/<table>`` in turn, with one run of the job for each. Later rows must go there too.
         """
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
         file_counts = [len(rows.inputFiles()) for rows in tables.values()]
-        if min(file_counts) >= max(batches, 2):
+        in_place = min(file_counts) >= max(batches, 2)
+        copied = {} if in_place else {"deliveries": batches, **{name: rows.count() for name, rows in tables.items()}}
+        self._bind_to({"data_dir": str(data_dir), "copied": copied})
+        if in_place:
             paths = (table_path(data_dir, name) for name in tables)
             self.catch_up(*paths, files_per_batch=math.ceil(max(file_counts) / batches))
         else:
             self._deliver(tables, batches)
         return self.result()
 
+    def _bind_to(self, origin: dict) -> None:
+        """Tie the checkpoint to one origin of rows; with another, it would miss some or count them again."""
+        record = f"{self.folder}/backfill.json"
+        earlier = read_json(self.spark, record)
+        if earlier is None:
+            write_json(self.spark, record, origin)
+        elif earlier != origin:
+            raise ValueError(f"{self.folder} was backfilled from other inputs: {earlier}")
+
     def _deliver(self, tables: Mapping[str, DataFrame], deliveries: int) -> None:
         # Even a small file is divided among the cores, and one open file per delivery saves sorting the rows.
         settings = {
@@ -125,7 +127,12 @@ class TableStream(StreamJob):
 
 
 class AggregateStream(TableStream):
-    """A running aggregate whose changed rows are upserted into a table after every batch."""
+    """A running aggregate whose changed rows are upserted into a table after every batch.
+
+    The first start fixes ``state_partitions`` for good. Unless it is set, there is one per core.
+    """
+
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str, schema: Schema, keys: Sequence[str]) -> None:
         super().__init__(spark, folder)
@@ -137,6 +144,15 @@ class AggregateStream(TableStream):
             merge=lambda rows: dedupe_keep_first(rows, keys, [F.desc("batch")]),
         )
 
+    def start(self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        settings = {
+            "spark.sql.shuffle.partitions": str(self.state_partitions or self.spark.sparkContext.defaultParallelism),
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        with session_settings(self.spark, settings):
+            return super().start(*inboxes, every=every, files_per_batch=files_per_batch)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         if batch > self.table.last_batch():
             self.table.write(rows.withColumn("batch", F.lit(batch)), batch)

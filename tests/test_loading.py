@@ -1,7 +1,7 @@
 """What the loading and merging jobs store, and that running them again does no harm."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pandas as pd
@@ -14,6 +14,7 @@ from lookalike.plans.loading import (
     merge_sales_delivery,
     quarantined_lines,
     read_monthly_sales,
+    split_by_time,
 )
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.deliveries import BUYER_LIST
@@ -85,6 +86,24 @@ def test_suppliers_files_are_linked_in_the_order_of_their_lines(spark, tmp_path)
     assert tuples(profiles) == [("A7", 0, "AF", "000002", 2, 0, "CAFÉ", "0111", "nan", None)]
 
 
+def test_a_file_with_a_bad_value_leaves_the_old_table(spark, tmp_path):
+    def load(key):
+        (tmp_path / "links.csv").write_text(f"row_ord,customer_key,enterprise_no,,\n5,{key},7,,\n")
+        plans.import_csv_table(spark, f"{tmp_path}/links.csv", "crosswalk", tmp_path)
+
+    load("1")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load("one")
+    assert tuples(read_table(spark, tmp_path, "crosswalk")) == [(5, 1, "7")]
+
+
+def test_every_row_is_in_exactly_one_load(spark):
+    times = [None, datetime(2018, 12, 31, 23), datetime(2019, 1, 1), datetime(2019, 2, 1)]
+    rows = spark.createDataFrame(as_table("fact_sales", [sale(loaded_at=time) for time in times]))
+    loads = split_by_time(rows, "loaded_at", [date(2019, 2, 1), date(2019, 1, 1)])
+    assert [load.count() for load in loads] == [2, 1, 1]
+
+
 def test_a_delivery_touches_only_its_months_and_keeps_the_earliest_load(spark, tmp_path):
     def deliver(*rows):
         merge_sales_delivery(spark.createDataFrame(as_table("fact_sales", list(rows))), str(tmp_path))

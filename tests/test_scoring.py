@@ -1,6 +1,7 @@
 """Scores of candidates, the lists made from them, and the reports that judge the model."""
 
 import json
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,10 @@ def test_the_score_table_ignores_the_order_and_repetition_of_loads(spark, data_d
         table.upsert(load, model)
     pd.testing.assert_frame_equal(by_key(table.current.read(), "enterprise_key"), found)
 
+    # Next year's list numbers its rows from the start again.
+    table.upsert(prospects.withColumn("listed_at", prospects.listed_at + timedelta(days=365)), model)
+    assert by_key(table.current.read(), "enterprise_key").times_scored.equals(2 * found.times_scored)
+
 
 def test_each_state_gets_its_best_candidates(spark, data_dir, candidates):
     firsts = candidates[~candidates.is_buyer].reset_index().drop_duplicates("enterprise_key")

@@ -118,6 +118,14 @@ def test_streamed_scores_are_the_batch_scores(spark, data_dir, campaign, candida
     assert found.status[found.score.isna()].equals(excluded.reason)
 
 
+def test_a_copied_backfill_is_not_continued_from_a_changed_table(spark, tmp_path):
+    job, data_dir = WeeklyCohortStream(spark, tmp_path), write_tables(tmp_path / "in", fact_sales=[sale()])
+    assert [job.backfill(data_dir, batches=2).first().line_count for _ in range(2)] == [1, 1]
+    write_tables(tmp_path / "in", fact_sales=[sale(), sale()])
+    with pytest.raises(ValueError, match="other inputs"):
+        job.backfill(data_dir, batches=2)
+
+
 def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/fact_sales.parquet").repartition(6).write.parquet(f"{tmp_path}/fact_sales.parquet")
     job = WeeklyCohortStream(spark, tmp_path / "out")
