@@ -131,12 +131,10 @@ class ForestModel(Model):
 
         @F.arrow_udf("double")
         def mean_path(vectors: pa.Array) -> pa.Array:
-            matrix, present = to_matrix(vectors), vectors.is_valid().to_numpy(zero_copy_only=False)
+            matrix = to_matrix(vectors)
             if matrix.size != len(matrix) * width:
                 raise ValueError(f"the forest takes vectors of {width} features")
-            paths = np.zeros(len(vectors))
-            paths[present] = walker.mean_paths(matrix)
-            return pa.array(paths, mask=~present)
+            return _with_nulls_of(vectors, pa.array(walker.mean_paths(matrix)))
 
         return mean_path("features")
 
@@ -156,7 +154,7 @@ class ForestModel(Model):
 
         @F.arrow_udf("array<double>")
         def path_effects(vectors: pa.Array) -> pa.Array:
-            return to_vectors(walker.path_effects(to_matrix(vectors), groups))
+            return _with_nulls_of(vectors, to_vectors(walker.path_effects(to_matrix(vectors), groups)))
 
         return path_effects("features")
 
@@ -194,5 +192,11 @@ class ForestModel(Model):
         raise FileNotFoundError(f"there is no complete forest at {path}")
 
 
+def _with_nulls_of(vectors: pa.Array, results: pa.Array) -> pa.Array:
+    """Spread the results of the non-null vectors over all rows."""
+    present = vectors.is_valid().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
 def _size(nodes: pa.Table) -> dict[str, int]:
     return {"trees": len(nodes["tree"].unique()), "nodes": nodes.num_rows}

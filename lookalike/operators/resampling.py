@@ -12,6 +12,8 @@ from lookalike.operators.joins import skew_join
 from lookalike.operators.neighbours import nearest_neighbours
 from lookalike.operators.ordering import with_row_index
 
+_NEW_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class ClassSizes:
@@ -64,13 +66,14 @@ def smote(
         "features",
         label_col,
     )
-    if not sizes.shortfall(ratio):
+    needed = sizes.shortfall(ratio)
+    if not needed:
         return originals
 
     minority = with_row_index(rows.where(F.col(label_col) == sizes.minority_label), ["base"], "base_no")
-    draws = df.sparkSession.range(1, sizes.shortfall(ratio) + 1).select(
-        F.col("id").alias("sample_no"), F.floor(uniform_draw(seed, "base", "id") * sizes.minority_rows).alias("base_no")
-    )
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, needed // _NEW_ROWS_PER_TASK)
+    numbers = df.sparkSession.range(1, needed + 1, numPartitions=tasks).toDF("sample_no")
+    draws = numbers.withColumn("base_no", F.floor(uniform_draw(seed, "base", "sample_no") * sizes.minority_rows))
     choice = F.floor(uniform_draw(seed, "neighbour", "sample_no") * F.size("neighbours")).cast("int")
     bases = skew_join(draws, nearest_neighbours(minority, minority, "base", k, slack=slack), "base_no")
     paired = bases.withColumns(

@@ -16,7 +16,7 @@ from lookalike.plans.features import EncodedBuyers, feature_encoder
 from lookalike.plans.linking import buyer_profiles
 from lookalike.plans.scoring import export_scores, write_scores
 from lookalike.plans.training import export_balanced_set, isolation_forest, write_balanced_set
-from lookalike.sources.folders import output_folder, read_json, write_json
+from lookalike.sources.folders import full_path, output_folder, read_json, write_json
 from lookalike.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -147,7 +147,7 @@ def run_campaign(
 
     Returns one row per finished stage. All input schemas are checked before anything is written.
     """
-    settings = CampaignSettings(str(data_dir), group, year, forest_seed, smote_seed)
+    settings = CampaignSettings(full_path(spark, data_dir), group, year, forest_seed, smote_seed)
     campaign = Campaign(spark, output_folder(spark, output_dir), settings)
     campaign.run(stop_after)
     return campaign.summary()
@@ -158,5 +158,5 @@ def full_run_with_restart(
 ) -> DataFrame:
     """Run the campaign in two sittings: training first, then scoring and contacts from what was stored."""
     folder = output_folder(spark, output_dir)
-    Campaign(spark, folder, CampaignSettings(str(data_dir))).run(stop_after=pause_after)
+    Campaign(spark, folder, CampaignSettings(full_path(spark, data_dir))).run(stop_after=pause_after)
     return run_campaign(spark, data_dir, folder)

@@ -69,6 +69,7 @@ def enterprise_sales_history(
     accounts = (
         read_table(spark, data_dir, "fact_sales")
         .where(F.col("invoice_date_key").between(min(years) * 10_000 + 101, max(years) * 10_000 + 1231))
+        .where(year.isin(*years))
         .select(*LINE_COLUMNS)
         .distinct()
         .groupBy("customer_key")
@@ -94,7 +95,7 @@ def cross_sell_candidates(
 ) -> DataFrame:
     """List the enterprises that bought last year, but no lubricants through any of their accounts.
 
-    Writes ``cross_sell_candidates`` with all attributes.
+    Rows count as they were loaded, repeats included. Writes ``cross_sell_candidates`` with all attributes.
     """
     accounts = (
         read_table(spark, data_dir, "fact_sales")
@@ -127,7 +128,10 @@ def cross_sell_candidates(
 
 
 def prospect_conversion(spark: SparkSession, data_dir: str, *, window_days: int = presets.CONVERSION_DAYS) -> DataFrame:
-    """Track which listed enterprises went on to buy the product soon after their first listing."""
+    """Track which listed enterprises went on to buy the product soon after their first listing.
+
+    Sales rows count as they were loaded, repeats included.
+    """
     listed = (
         read_table(spark, data_dir, "prospects")
         .where("enterprise_key IS NOT NULL")

@@ -81,7 +81,8 @@ def score_gains(
 ) -> DataFrame:
     """Hide one fold of the buyers among the candidates, and count how many each score decile captures.
 
-    The other folds train the forest, so every buyer is used.
+    The fold holds the buyers whose row on the buyer list is a multiple of ``folds``, and the others
+    train the forest. Candidates count once per listing, as on the call list.
     """
     buyers = encode_buyers(spark, data_dir)
     vectors, held_out = buyers.vectors, F.col("buyer_row") % folds == 0

@@ -101,7 +101,8 @@ class ScoreTable:
         self.history.write(scored_prospects(fresh, model, group))
         # More than one load is due if an earlier run stopped between the two tables.
         for load in range(self.current.last_batch() + 1, self.history.last_batch() + 1):
-            self.current.write(self.history.read_batch(load).withColumn("times_scored", F.lit(1)), load)
+            listings = self.history.read_batch(load).withColumn("times_scored", F.lit(1))
+            self.current.write(_latest_scores(listings), load)
 
 
 def _latest_scores(scores: DataFrame) -> DataFrame:

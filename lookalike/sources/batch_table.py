@@ -47,7 +47,10 @@ class BatchTable:
             write_table(self.read(), f"{self.path}/snapshot-{batch}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be computed from its present contents."""
+        """Make ``rows`` the whole table. They may be computed from its present contents.
+
+        This takes the next batch number, so it must not be called on a table that a stream is feeding.
+        """
         write_table(conform(rows, self.schema), f"{self.path}/snapshot-{self.last_batch() + 1}")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -57,9 +60,10 @@ class BatchTable:
         recent = self._scan([f"batch-{batch}" for batch in batches])
         if not self.merge or not batches:
             return settled.union(recent)
-        same_key = [settled[key].eqNullSafe(recent[key]) for key in self.keys]
-        merged = self.merge(settled.join(recent, same_key, "left_semi").union(recent))
-        return settled.join(recent, same_key, "left_anti").union(conform(merged, self.schema))
+        changed = recent.select(*self.keys).distinct()
+        same_key = [settled[key].eqNullSafe(changed[key]) for key in self.keys]
+        merged = self.merge(settled.join(changed, same_key, "left_semi").union(recent))
+        return settled.join(changed, same_key, "left_anti").union(conform(merged, self.schema))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""

@@ -46,6 +46,12 @@ def clear_scratch(spark: SparkSession) -> None:
     files.delete(path, True)
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """One spelling for a location, whether it was given relative, without a scheme or with a final slash."""
+    files, path = _locate(spark, str(location))
+    return files.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at this location."""
     files, path = _locate(spark, location)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.session import session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.folders import exists, make_folder, move, output_folder, read_json, write_json
+from lookalike.sources.folders import exists, full_path, make_folder, move, output_folder, read_json, write_json
 from lookalike.sources.schemas import TABLES, Schema, ddl
 from lookalike.sources.tables import read_table, table_path
 
@@ -90,7 +90,7 @@ class TableStream(StreamJob):
         file_counts = [len(rows.inputFiles()) for rows in tables.values()]
         in_place = min(file_counts) >= max(batches, 2)
         copied = {} if in_place else {"deliveries": batches, **{name: rows.count() for name, rows in tables.items()}}
-        self._bind_to({"data_dir": str(data_dir), "copied": copied})
+        self._bind_to({"data_dir": full_path(self.spark, data_dir), "copied": copied})
         if in_place:
             paths = (table_path(data_dir, name) for name in tables)
             self.catch_up(*paths, files_per_batch=math.ceil(max(file_counts) / batches))

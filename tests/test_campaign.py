@@ -25,7 +25,7 @@ def test_two_sittings_give_what_one_does_and_a_third_changes_nothing(spark, data
         assert_same_rows(pq.read_table(tmp_path / table), pq.read_table(campaign / table))
         assert row.real_rows + row.synthetic_rows == pq.read_table(campaign / table).num_rows
     before = file_times(tmp_path)
-    assert plans.run_campaign(spark, data_dir, tmp_path).orderBy("stage_no").collect() == summary
+    assert plans.run_campaign(spark, f"{data_dir}/", tmp_path).orderBy("stage_no").collect() == summary
     assert file_times(tmp_path) == before
 
     # A run that died in its last stage left part of a table and part of a record.

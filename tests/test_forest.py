@@ -122,7 +122,8 @@ def test_a_saved_model_scores_alike_and_without_a_shuffle(spark, tmp_path):
     model.save(spark, str(tmp_path))
     scored = LookalikeModel.load(spark, str(tmp_path)).transform(rows)
     assert tuples(scored.select("id", "score")) == tuples(model.transform(rows).select("id", "score"))
-    assert scored.where("isnull(score) <> isnull(size)").count() == 0
+    explained = scored.withColumn("effects", model.attribute_effects())
+    assert explained.where("isnull(score) <> isnull(size) OR isnull(effects) <> isnull(size)").count() == 0
     plan = executed_plan(scored)
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 

@@ -86,7 +86,8 @@ def test_tiers_are_ordered_and_of_about_equal_size(spark, data_dir, candidates,
     assert (tiers.min().to_numpy()[:-1] > tiers.max().to_numpy()[1:]).all()
     allowed = 0.01 * len(found) + found.score.value_counts().max()
     assert all(abs((found.tier <= tier).sum() - tier * len(found) / 10) <= allowed for tier in range(1, 11))
-    assert json.loads((tmp_path / "tier_floors.json").read_text())["floors"] == tiers.min().tolist()
+    floors = json.loads((tmp_path / "tier_floors.json").read_text())["floors"]
+    assert len(floors) == 10 and all(floors[tier - 1] == lowest for tier, lowest in tiers.min().items())
 
 
 def test_each_product_line_has_its_own_forest(spark, data_dir, candidates, tmp_path):
