@@ -41,6 +41,7 @@ from lookalike.plans.evaluation import (
     score_stability,
 )
 from lookalike.plans.exchange import import_outside_scores, prospect_matrix_export
+from lookalike.plans.extracts import dimension_key_lookup, stored_query_extract
 from lookalike.plans.features import (
     buyer_categories,
     buyer_features,
@@ -69,12 +70,8 @@ from lookalike.plans.loading import (
     attribute_file_load,
     buyer_file_load,
     csv_type_inference,
-    dimension_key_lookup,
     import_csv_table,
-    input_key_validation,
     load_prospect_files,
-    sales_month_load,
-    stored_query_extract,
 )
 from lookalike.plans.market import (
     attribute_drift,
@@ -85,6 +82,7 @@ from lookalike.plans.market import (
 )
 from lookalike.plans.matching import doubtful_links, unlinked_account_matching
 from lookalike.plans.merging import attribute_refresh_merge, dimension_merge
+from lookalike.plans.monthly_sales import sales_month_load
 from lookalike.plans.scoring import (
     approx_score_tiers,
     saved_model_market_scores,
@@ -113,6 +111,7 @@ from lookalike.plans.training import (
     buyer_scores,
     forest_fit,
 )
+from lookalike.plans.validation import input_key_validation
 
 __all__ = [
     "account_enrichment",

@@ -1,43 +1,23 @@
-"""Bringing data in: delivered files, database extracts, the monthly sales table and key checks."""
+"""Loading delivered CSV files."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from functools import reduce
-from importlib import resources
-from itertools import pairwise
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lookalike import presets
 from lookalike.functions.columns import cast
-from lookalike.functions.dates import month_key
-from lookalike.operators.joins import lookup_by_keys, without_keys
+from lookalike.operators.joins import without_keys
 from lookalike.operators.ordering import with_row_index
-from lookalike.plans.cohort import BUYER_LIST_HEADERS, LINE_COLUMNS, invoice_day, revenue_sum
-from lookalike.plans.linking import ACCOUNT_NUMBER, read_links
+from lookalike.plans.cohort import BUYER_LIST_HEADERS
 from lookalike.session import SHORT_METHODS, session_settings
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.csv_files import VALUE_KINDS, csv_header, csv_scan, file_order, value_kind, widest_type
-from lookalike.sources.database import Database
 from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST, OK, LineFormat, parse_lines, split_lines
-from lookalike.sources.folders import exists, output_folder, report
-from lookalike.sources.schemas import DIM_CUSTOMER, FACT_SALES, LINE_ORIGIN, PROSPECTS, TABLES, ddl
-from lookalike.sources.tables import (
-    SchemaError,
-    conform,
-    empty_table,
-    materialize,
-    read_table,
-    register_view,
-    replace_input_table,
-    require_columns,
-    write_table,
-)
-
-ACCOUNT_QUERY_FILE = resources.files(__package__) / "sql" / "account_numbers.sql"
+from lookalike.sources.folders import output_folder
+from lookalike.sources.schemas import LINE_ORIGIN, PROSPECTS, TABLES
+from lookalike.sources.tables import SchemaError, materialize, read_table, replace_input_table, require_columns
 
 # What the candidate files call the columns that they do not name as the table does.
 PROSPECT_FILE_HEADERS = {
@@ -56,26 +36,14 @@ FILE_HEADERS = {
     "prospects": PROSPECT_FILE_HEADERS,
 }
 
-MONTHLY_SALES = {**FACT_SALES, "invoice_month": "int"}
-NO_MONTH = -1
-
-
-def split_by_time(df: DataFrame, column: str, starts: Sequence[date]) -> Iterator[DataFrame]:
-    """Divide rows into consecutive loads by a time column; a new load begins on each given day.
-
-    Rows without a time go with the first load.
-    """
-    time = F.col(column)
-    for start, end in pairwise([None, *sorted(starts), None]):
-        before_end = F.lit(True) if end is None else time < end
-        yield df.where(time.isNull() | before_end if start is None else (time >= start) & before_end)
-
 
 def accepted_lines(spark: SparkSession, folder: str, line_format: LineFormat) -> BatchTable:
+    """The table of a feed's good lines, as typed rows."""
     return BatchTable(spark, f"{folder}/accepted", {**LINE_ORIGIN, **line_format.schema})
 
 
 def quarantined_lines(spark: SparkSession, folder: str, raw_type: str) -> BatchTable:
+    """The table of a feed's bad lines, as they were delivered."""
     return BatchTable(spark, f"{folder}/quarantine", {**LINE_ORIGIN, "raw_line": raw_type, "status": "string"})
 
 
@@ -179,148 +147,3 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("feed", "file_name", (F.col("place") + 1).alias("field_no"))
         .agg(*counts, widest_type("kind").alias("inferred_type"))
     )
-
-
-def customer_database(spark: SparkSession, data_dir: str) -> Database:
-    """The configured database or, without one, the catalog with the dimension registered in it."""
-    database = Database.from_session(spark)
-    if not database.is_jdbc:
-        register_view(spark, data_dir, "dim_customer")
-    return database
-
-
-def stored_query_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, query_file: Path = ACCOUNT_QUERY_FILE
-) -> DataFrame:
-    """Run a query kept in a file against the customer database, in ranges of ``customer_key``.
-
-    Writes ``account_extract``.
-    """
-    extract = customer_database(spark, data_dir).sql_scan(query_file, split_by="customer_key")
-    return write_table(extract, f"{output_folder(spark, output_dir)}/account_extract")
-
-
-def dimension_key_lookup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, group: str = presets.GROUP
-) -> DataFrame:
-    """Fetch the dimension's rows for the accounts of a business unit's candidates, however many they are.
-
-    Writes ``looked_up_accounts``, and the number of keys not found to ``lookup.json``.
-    """
-    folder, prospects = output_folder(spark, output_dir), read_table(spark, data_dir, "prospects")
-    wanted = prospects.where(F.col("customer_group") == group).select("customer_key").dropna()
-    dimension = conform(customer_database(spark, data_dir).table_scan("dim_customer", "customer_key"), DIM_CUSTOMER)
-    found = write_table(lookup_by_keys(dimension, wanted, "customer_key"), f"{folder}/looked_up_accounts")
-    wanted_keys = wanted.distinct().count()
-    report(spark, f"{folder}/lookup.json", {"wanted_keys": wanted_keys, "not_found": wanted_keys - found.count()})
-    return found
-
-
-def input_key_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the inputs' keys and references, counting the rows that linking would lose or multiply.
-
-    Writes each check's keys, as JSON with their row counts, to ``offending_keys``.
-    """
-    names = ("known_buyers", "dim_customer", "firmographics", "prospects", "fact_sales")
-    tables = {name: read_table(spark, data_dir, name) for name in names} | {"crosswalk": read_links(spark, data_dir)}
-    offenders = {}
-    for name, key in (
-        ("known_buyers", ACCOUNT_NUMBER),
-        ("dim_customer", ACCOUNT_NUMBER),
-        ("crosswalk", ["customer_key"]),
-        ("firmographics", ["enterprise_key"]),
-    ):
-        offenders[name, ("null_key", "repeated_key")] = _null_and_repeated_keys(tables[name], key)
-    for name, check, key, parent in (
-        ("crosswalk", "unknown_account", "customer_key", "dim_customer"),
-        ("prospects", "unknown_account", "customer_key", "dim_customer"),
-        ("fact_sales", "unknown_account", "customer_key", "dim_customer"),
-        ("crosswalk", "unknown_enterprise", "enterprise_key", "firmographics"),
-    ):
-        offenders[name, (check,)] = _unknown_keys(tables[name], tables[parent], key, check)
-
-    found = (rows.withColumn("table_name", F.lit(name)) for (name, _), rows in offenders.items())
-    stored = write_table(reduce(DataFrame.unionByName, found), f"{output_folder(spark, output_dir)}/offending_keys")
-    totals = (
-        tables[name].groupBy().count().select(
-            F.lit(name).alias("table_name"), F.explode(F.lit(list(checks))).alias("check_name"), "count"
-        )
-        for name, checks in offenders
-    )
-    return (
-        reduce(DataFrame.unionByName, totals)
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("table_name", "check_name")
-        .agg(F.max("count").alias("total_rows"), F.expr("coalesce(sum(bad_rows), 0) AS bad_rows"))
-        .withColumn("passed", F.col("bad_rows") == 0)
-    )
-
-
-def _null_and_repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    has_null = " OR ".join(f"{name} IS NULL" for name in key)
-    judged = table.groupBy(*key).count().selectExpr(
-        f"if({has_null}, 'null_key', 'repeated_key') AS check_name",
-        f"to_json(struct({', '.join(key)})) AS key",
-        f"if({has_null}, count, count - 1) AS bad_rows",
-    )
-    return judged.where("bad_rows > 0")
-
-
-def _unknown_keys(table: DataFrame, parent: DataFrame, key: str, check: str) -> DataFrame:
-    used = table.dropna(subset=key).groupBy(key).count()
-    return used.join(parent.select(key).distinct(), key, "left_anti").selectExpr(
-        f"'{check}' AS check_name", f"to_json(struct({key})) AS key", "count AS bad_rows"
-    )
-
-
-def read_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
-    """A table of sales lines divided by ``invoice_month``; empty if nothing was loaded yet."""
-    if not exists(spark, path):
-        return empty_table(spark, MONTHLY_SALES)
-    return spark.read.schema(ddl(MONTHLY_SALES)).parquet(path)
-
-
-def merge_sales_delivery(delivery: DataFrame, folder: str) -> None:
-    """Merge sales rows into ``sales``, or ``sales_quarantine`` if their date is impossible.
-
-    Each line is kept once, with its earliest time of loading. Only the months that the delivery
-    touches are read and replaced; the valid years bound their number.
-    """
-    spark = delivery.sparkSession
-    dated = delivery.withColumn("invoice_month", F.coalesce(month_key(invoice_day()), F.lit(NO_MONTH)))
-    touched = {row.invoice_month for row in dated.select("invoice_month").distinct().collect()}
-    for table, months in (("sales", touched - {NO_MONTH}), ("sales_quarantine", touched & {NO_MONTH})):
-        if months:
-            rows = dated.unionByName(read_monthly_sales(spark, f"{folder}/{table}"))
-            lines = rows.where(F.col("invoice_month").isin(months)).groupBy(*LINE_COLUMNS, "invoice_month")
-            merged = conform(lines.agg(F.min("loaded_at").alias("loaded_at")), MONTHLY_SALES)
-            writer = merged.hint("rebalance", "invoice_month").write.partitionBy("invoice_month")
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{table}")
-
-
-def sales_month_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    delivery_starts: Sequence[date] = (date(2019, 1, 1),),
-) -> DataFrame:
-    """Land the sales rows by invoice month, absorbing late and repeated lines, and summarise each month.
-
-    A new delivery begins on each day of ``delivery_starts``. Writes ``sales`` and
-    ``sales_quarantine``, which is reported as month -1.
-    """
-    folder = output_folder(spark, output_dir)
-    for delivery in split_by_time(read_table(spark, data_dir, "fact_sales"), "loaded_at", delivery_starts):
-        merge_sales_delivery(delivery, folder)
-    return (
-        read_monthly_sales(spark, f"{folder}/sales")
-        .unionByName(read_monthly_sales(spark, f"{folder}/sales_quarantine"))
-        .groupBy("invoice_month")
-        .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            revenue_sum().alias("revenue"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )

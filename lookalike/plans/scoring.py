@@ -14,12 +14,11 @@ from lookalike.operators.encoding import level_counts, roll_up_codes
 from lookalike.operators.joins import skew_join
 from lookalike.operators.model import LookalikeModel
 from lookalike.operators.ordering import dedupe_keep_first, top_per_group
-from lookalike.operators.selection import complete_cases, is_complete
+from lookalike.operators.selection import complete_cases, is_complete, split_by_time
 from lookalike.operators.vectors import constant_vector
 from lookalike.plans.cohort import segment_lines
 from lookalike.plans.features import PROSPECT_KEYS, EncodedBuyers, encode_buyers, encode_prospects
 from lookalike.plans.linking import read_links, read_market
-from lookalike.plans.loading import split_by_time
 from lookalike.plans.training import fit_model, isolation_forest, saved_model
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.csv_files import csv_sink

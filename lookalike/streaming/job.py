@@ -19,6 +19,9 @@ from lookalike.sources.tables import read_table, table_path
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The most files that a batch takes from each input.
+Pace = Mapping[str, int]
+
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from files that arrive in one inbox per input.
@@ -51,13 +54,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def start(self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(self, *inboxes: str, every: str | None = None, pace: Pace | None = None) -> StreamingQuery:
         """Start or resume. It looks for files ``every`` interval, or without one stops once caught up."""
         streams = []
         for name, inbox in zip(self.inputs, inboxes, strict=True):
-            reader = self.spark.readStream.option("recursiveFileLookup", True)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            # By default, Spark would skip a file that arrives with a time stamp over a week behind the newest.
+            reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+            if pace and name in pace:
+                reader = reader.option("maxFilesPerTrigger", pace[name])
             streams.append(self.watch(reader, name, str(inbox)))
         return (
             self.prepare(*streams)
@@ -68,9 +72,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *inboxes: str, files_per_batch: int | None = None) -> None:
+    def catch_up(self, *inboxes: str, pace: Pace | None = None) -> None:
         """Process every file that has arrived since the last run, then stop."""
-        self.start(*inboxes, files_per_batch=files_per_batch).awaitTermination()
+        self.start(*inboxes, pace=pace).awaitTermination()
 
 
 class TableStream(StreamJob):
@@ -87,13 +91,13 @@ class TableStream(StreamJob):
         ``inbox/<table>`` in turn, with one run of the job for each. Later rows must go there too.
         """
         tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        file_counts = [len(rows.inputFiles()) for rows in tables.values()]
-        in_place = min(file_counts) >= max(batches, 2)
+        file_counts = {name: len(rows.inputFiles()) for name, rows in tables.items()}
+        in_place = min(file_counts.values()) >= max(batches, 2)
         copied = {} if in_place else {"deliveries": batches, **{name: rows.count() for name, rows in tables.items()}}
         self._bind_to({"data_dir": full_path(self.spark, data_dir), "copied": copied})
         if in_place:
             paths = (table_path(data_dir, name) for name in tables)
-            self.catch_up(*paths, files_per_batch=math.ceil(max(file_counts) / batches))
+            self.catch_up(*paths, pace={name: math.ceil(files / batches) for name, files in file_counts.items()})
         else:
             self._deliver(tables, batches)
         return self.result()
@@ -144,14 +148,14 @@ class AggregateStream(TableStream):
             merge=lambda rows: dedupe_keep_first(rows, keys, [F.desc("batch")]),
         )
 
-    def start(self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    def start(self, *inboxes: str, every: str | None = None, pace: Pace | None = None) -> StreamingQuery:
         settings = {
             "spark.sql.shuffle.partitions": str(self.state_partitions or self.spark.sparkContext.defaultParallelism),
             f"{_STATE_STORE}.providerClass": _ROCKSDB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         }
         with session_settings(self.spark, settings):
-            return super().start(*inboxes, every=every, files_per_batch=files_per_batch)
+            return super().start(*inboxes, every=every, pace=pace)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         if batch > self.table.last_batch():

@@ -8,14 +8,9 @@ import pandas as pd
 import pytest
 
 from lookalike import plans
-from lookalike.plans.loading import (
-    PROSPECT_FILE_HEADERS,
-    accepted_lines,
-    merge_sales_delivery,
-    quarantined_lines,
-    read_monthly_sales,
-    split_by_time,
-)
+from lookalike.operators.selection import split_by_time
+from lookalike.plans.loading import PROSPECT_FILE_HEADERS, accepted_lines, quarantined_lines
+from lookalike.plans.monthly_sales import merge_sales_delivery, read_monthly_sales
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.deliveries import BUYER_LIST
 from lookalike.sources.schemas import FIRMOGRAPHICS, PROSPECTS

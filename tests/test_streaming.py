@@ -1,5 +1,6 @@
 """Streams that stop at the worst moment, and rows that arrive late or twice. File contents are made up."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -61,6 +62,22 @@ def test_state_survives_a_replayed_batch(spark, tmp_path, deliver):
     assert tuples(job.result()) == [(1, 3, 20160101, 20190115, 9, True), (2, 1, 20180330, 20180330, 2, False)]
 
 
+def test_a_running_stream_takes_a_file_with_an_old_time_stamp(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", WeeklyCohortStream(spark, tmp_path)
+    inbox.mkdir()
+    for name in ("new", "old"):
+        pq.write_table(as_table("fact_sales", [sale()]), tmp_path / name)
+    os.utime(tmp_path / "old", (0, 0))
+    query = job.start(inbox, every="100 milliseconds")
+    try:
+        for lines, name in enumerate(("new", "old"), 1):
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+            assert job.result().first().line_count == lines
+    finally:
+        query.stop()
+
+
 def test_new_buyers_add_up_over_batches(spark, tmp_path, deliver):
     links = [{"row_ord": row, "customer_key": key, "enterprise_no": "7"} for row, key in enumerate([1, 1, 2])]
     job = NewBuyerStream(spark, write_tables(tmp_path / "in", crosswalk=links), tmp_path)
