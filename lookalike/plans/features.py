@@ -58,6 +58,7 @@ class EncodedBuyers:
 
 
 def feature_encoder(year: int = presets.YEAR, categories: Sequence[Category] = presets.CATEGORIES) -> FeatureEncoder:
+    """The estimator for the preset features."""
     return FeatureEncoder(presets.measures(year), categories)
 
 
@@ -68,6 +69,7 @@ def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_buyers(spark: SparkSession, data_dir: str, year: int = presets.YEAR) -> EncodedBuyers:
+    """Link the known buyers and fit the encoder to their profiles."""
     profiles = stored_profiles(spark, data_dir)
     return EncodedBuyers(profiles, feature_encoder(year).fit(profiles))
 

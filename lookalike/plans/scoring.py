@@ -40,6 +40,7 @@ def write_scores(prospects: DataFrame, model: LookalikeModel, group: str, folder
 
 
 def export_scores(scores: DataFrame, folder: str) -> None:
+    """Write each score with its enterprise to ``scores_csv``."""
     csv_sink(scores.select("enterprise_key", "score"), f"{folder}/scores_csv")
 
 
