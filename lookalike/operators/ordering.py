@@ -1,9 +1,9 @@
-"""First rows per key and row numbers, by an explicit order instead of the order of files."""
+"""First rows per key, row numbers and running totals, by an explicit order instead of the order of files."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import ColumnOrName
@@ -42,3 +42,25 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnOrName], name: str =
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     index = F.expr(f"array({', '.join(map(str, starts))})[{part}] + _slot % {2**_PLACE_BITS}")
     return ordered.select(index.alias(name), "*").drop("_slot")
+
+
+def with_running_total(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], amount: ColumnOrName, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each group. Null is a key like any other.
+
+    A plain window would give a whole group to one task. Here the rows are cut into sorted ranges and
+    summed within each, and only one total per range meets the others of its group. The ranges are
+    stored first, so the totals still hold if a task is lost.
+    """
+    ranges = df.repartitionByRange(*keys, *order_by)
+    ranged = materialize(ranges.withColumn("_cell", F.struct(*keys, F.spark_partition_id().alias("_range"))))
+
+    def before(value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    across = Window.partitionBy(*(F.col("_cell")[key] for key in keys)).orderBy("_cell._range")
+    totals = ranged.groupBy("_cell").agg(F.sum(amount).alias("_total"))
+    carried = totals.select("_cell", before("_total", across).alias("_carried"))
+    total = F.col("_carried") + before(amount, Window.partitionBy("_cell").orderBy(*order_by))
+    return ranged.join(carried, "_cell").withColumn(name, total).drop("_cell", "_carried")

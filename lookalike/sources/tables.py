@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import quoted
+from lookalike.session import session_settings
 from lookalike.sources.folders import exists, scratch_path
 from lookalike.sources.schemas import TABLES, Schema, ddl
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or holds it in another type than the declared one."""
@@ -78,8 +81,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute rows once for several uses, as a table in the shared folder.
 
     Unlike a cache, the copy outlives executors, cuts the lineage and gives the planner a true size.
+    The shuffle files that led to it are of no further use, so they are freed at once.
     """
-    return write_table(df, scratch_path(df.sparkSession))
+    with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        return write_table(df, scratch_path(df.sparkSession))
 
 
 def replace_input_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
