@@ -88,11 +88,11 @@ def _safe_cuts(text: Lists) -> np.ndarray:
     A space stays with what follows it.
     """
     left, right, cut = text.values[:-1], text.values[1:], np.zeros(len(text.values) + 1, bool)
-    last_whitespace = in_class(left, _WHITESPACE) & in_class(right, _SOLID)
+    cut[text.bounds] = True
+    last_whitespace = in_class(left, _WHITESPACE) & in_class(right, _SOLID) & ~cut[1:-1]
     last_letter = in_class(left, _LETTER) & in_class(right, _OTHER_ASCII)
-    cut[:-2] = last_whitespace
+    cut[:-2] |= last_whitespace
     cut[1:-1] |= (last_whitespace & (left != ord(" "))) | last_letter
-    cut[text.bounds] = True
     return np.flatnonzero(cut)
 
 
