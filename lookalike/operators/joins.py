@@ -19,6 +19,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Only an inner join can split its right side too. A side that turns out small is still broadcast.
     """
     keys = _as_list(on)
+    # Spark cannot see through the restated keys, so rows that cannot match are filtered here, at the scans.
+    present = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+    left = left.where(present) if how in ("inner", "left_semi") else left
+    right = right.where(present) if how == "inner" or how.startswith("left") else right
     restated = {key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys}
     return left.withColumns(restated).join(right.withColumns(restated), keys, how).withColumns(restated)
 

@@ -1,13 +1,29 @@
 """Parquet tables that take appends and upserts, each exactly once."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookalike.sources.folders import finished_subfolders
+from lookalike.functions.columns import quoted
+from lookalike.sources.folders import finished_subfolders, read_json, write_json
 from lookalike.sources.schemas import Schema, ddl
-from lookalike.sources.tables import conform, empty_table, write_table
+from lookalike.sources.tables import conform, empty_table, save_table
+
+
+class _Part(NamedTuple):
+    """A finished folder, and the batch numbers that it stands for. A snapshot's begin before 0."""
+
+    name: str
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        kind, *numbers = name.split("-")
+        return cls(name, -1 if kind == "snapshot" else int(numbers[0]), int(numbers[-1]))
 
 
 @dataclass(frozen=True)
@@ -20,7 +36,13 @@ class BatchTable:
     With ``keys`` and ``merge``, batches are upserts. ``merge`` reduces rows to one per key. It runs on
     reading, for the changed keys only, so an upsert costs what it changes, whatever the size of the
     table. After ``compact_after`` batches the merged rows are stored as ``snapshot-N``, which stands
-    for all batches up to N; older folders can then be archived.
+    for all batches up to N.
+
+    Without them, batches are appends, and ``compact_after`` folders of about as many batches each become one
+    ``span-M-N``. So the folders to read, and the times that a row is rewritten, grow only logarithmically.
+
+    ``contents.json`` names the folders in use, which spares listing the others; those can be archived.
+    Filters on the columns of ``partition_by`` skip whole files.
     """
 
     spark: SparkSession
@@ -29,37 +51,40 @@ class BatchTable:
     keys: Sequence[str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 32
+    partition_by: Sequence[str] = ()
 
     def last_batch(self) -> int:
         """The highest stored batch number, -1 for a new table."""
-        snapshot, batches = self._contents()
-        return max(batches, default=snapshot)
+        return max((part.last for part in self._parts()), default=-1)
 
     def write(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store rows under a batch number, by default the next; do nothing if it is already stored."""
-        snapshot, batches = self._contents()
-        last = max(batches, default=snapshot)
+        parts = self._parts()
+        last = parts[-1].last if parts else -1
         batch = last + 1 if batch is None else batch
         if batch <= last:
             return
-        write_table(conform(rows, self.schema), f"{self.path}/batch-{batch}")
-        if self.merge and len(batches) + 1 >= self.compact_after:
-            write_table(self.read(), f"{self.path}/snapshot-{batch}")
+        parts = self._add(parts, rows, f"batch-{batch}")
+        if self.merge and sum(part.first >= 0 for part in parts) >= self.compact_after:
+            self._add([], self.read(), f"snapshot-{batch}")
+        while not self.merge and self._ends_in_full_tier(parts):
+            older, tier = parts[: -self.compact_after], parts[-self.compact_after :]
+            parts = self._add(older, self._scan(tier), f"span-{tier[0].first}-{batch}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from its present contents.
 
         This takes the next batch number, so it must not be called on a table that a stream is feeding.
         """
-        write_table(conform(rows, self.schema), f"{self.path}/snapshot-{self.last_batch() + 1}")
+        self._add([], rows, f"snapshot-{self.last_batch() + 1}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        snapshot, batches = self._contents(before)
-        settled = self._scan([f"snapshot-{snapshot}"] if snapshot >= 0 else [])
-        recent = self._scan([f"batch-{batch}" for batch in batches])
+        parts = self._parts(before)
+        batches = [part for part in parts if part.first >= 0]
         if not self.merge or not batches:
-            return settled.union(recent)
+            return self._scan(parts)
+        settled, recent = self._scan(parts[: -len(batches)]), self._scan(batches)
         changed = recent.select(*self.keys).distinct()
         same_key = [settled[key].eqNullSafe(changed[key]) for key in self.keys]
         merged = self.merge(settled.join(changed, same_key, "left_semi").union(recent))
@@ -67,19 +92,35 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([f"batch-{batch}"])
+        return self._scan([_Part.named(f"batch-{batch}")])
+
+    def _add(self, kept: list[_Part], rows: DataFrame, name: str) -> list[_Part]:
+        """Write a folder, and make it and the ``kept`` ones the table's contents."""
+        save_table(conform(rows, self.schema), f"{self.path}/{name}", self.partition_by)
+        write_json(self.spark, f"{self.path}/contents.json", {"folders": [*(part.name for part in kept), name]})
+        return [*kept, _Part.named(name)]
+
+    def _ends_in_full_tier(self, parts: list[_Part]) -> bool:
+        sizes = [part.last - part.first + 1 for part in parts[-self.compact_after :] if part.first >= 0]
+        return len(sizes) == self.compact_after and max(sizes) < self.compact_after * min(sizes)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _contents(self, before: int | None = None) -> tuple[int, list[int]]:
-        """The number of the newest snapshot, -1 without one, and those of the batches after it."""
-        numbers = {"snapshot": [-1], "batch": []}
-        for name in finished_subfolders(self.spark, self.path):
-            kind, _, number = name.partition("-")
-            if kind in numbers and number.isdigit() and (before is None or int(number) < before):
-                numbers[kind].append(int(number))
-        snapshot = max(numbers["snapshot"])
-        return snapshot, sorted(batch for batch in numbers["batch"] if batch > snapshot)
+        # The option lets partitions of the same value lie under several folders.
+        reader = self.spark.read.schema(ddl(self.schema)).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts)).selectExpr(*map(quoted, self.schema))
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest folders that stand for all batches, or for those before a number, oldest first."""
+        record = read_json(self.spark, f"{self.path}/contents.json")
+        found = list(map(_Part.named, record["folders"])) if record else []
+        if not record or (before is not None and any(part.first < before <= part.last for part in found)):
+            names = finished_subfolders(self.spark, self.path)
+            found = [_Part.named(name) for name in names if re.fullmatch(r"(batch|snapshot|span-\d+)-\d+", name)]
+        parts = []
+        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+            if before is None or part.last < before:
+                parts.insert(0, part)
+                before = part.first
+        return parts

@@ -35,14 +35,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new path for an intermediate table of this process."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, name: uuid.UUID | None = None) -> str:
+    """The path for an intermediate table of this process, by default a new one."""
+    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{(name or uuid.uuid4()).hex}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the intermediate tables that this process made. Results that read them stop working."""
-    files, path = _locate(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+def clear_scratch(spark: SparkSession, name: uuid.UUID | None = None) -> None:
+    """Remove the intermediate tables that this process made, or one of them. Results that read them stop working."""
+    files, path = _locate(spark, scratch_path(spark, name) if name else f"{shared_folder(spark)}/{_SCRATCH_NAME}")
     files.delete(path, True)
 
 
@@ -58,23 +58,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder to a location that does not exist yet."""
-    (files, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    if not files.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it exists."""
     files, path = _locate(spark, location)
     files.mkdirs(path)
 
 
+def escape_pattern(location: str) -> str:
+    """The location as a Hadoop glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose Spark write ran to its end."""
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    files, pattern = _locate(spark, f"{escaped}/*/_SUCCESS")
+    files, pattern = _locate(spark, f"{escape_pattern(folder)}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or [])
 
 

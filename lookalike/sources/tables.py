@@ -1,6 +1,8 @@
 """Parquet tables: checked inputs, stored results and intermediate copies."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lookalike.functions.columns import quoted
 from lookalike.session import session_settings
-from lookalike.sources.folders import exists, scratch_path
+from lookalike.sources.folders import clear_scratch, exists, scratch_path
 from lookalike.sources.schemas import TABLES, Schema, ddl
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_scratch_names: WeakKeyDictionary[DataFrame, uuid.UUID] = WeakKeyDictionary()
 
 
 class SchemaError(ValueError):
@@ -31,8 +34,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str, *, further_columns: bool = False) -> DataFrame:
+    """Read an input table with its declared schema and, on request, with any further columns after those.
 
     The stored schema is checked first, because Parquet would fill an absent column with nulls.
     """
@@ -43,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     for column, sql_type in declared.items():
         if types[column] != sql_type:
             raise SchemaError(f"table {name} holds {column} as {types[column]}, not as {sql_type}")
-    return spark.read.schema(ddl(declared)).parquet(path)
+    return spark.read.schema(ddl({**declared, **types} if further_columns else declared)).parquet(path)
 
 
 def register_view(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -70,10 +73,16 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*columns).where("false")
 
 
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``path``. Each partition is gathered into few files, and a large one is split."""
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    rows.write.mode("overwrite").options(**options).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, and return its rows as read from there."""
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    df.write.mode("overwrite").options(**marked).parquet(path)
+    save_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -83,13 +92,22 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives executors, cuts the lineage and gives the planner a true size.
     The shuffle files that led to it are of no further use, so they are freed at once.
     """
+    name = uuid.uuid4()
     with session_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
-        return write_table(df, scratch_path(df.sparkSession))
+        table = write_table(df, scratch_path(df.sparkSession, name))
+    _scratch_names[table] = name
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing reads any more."""
+    for table in tables:
+        clear_scratch(table.sparkSession, _scratch_names.pop(table))
 
 
-def replace_input_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+def replace_input_table(df: DataFrame, data_dir: str, name: str, further: Schema | None = None) -> DataFrame:
     """Store an input table. An existing one is only touched once all the new rows have been read."""
-    path, rows = table_path(data_dir, name), conform(df, TABLES[name])
+    path, rows = table_path(data_dir, name), conform(df, {**TABLES[name], **(further or {})})
     return write_table(materialize(rows) if exists(df.sparkSession, path) else rows, path)
 
 

@@ -1,6 +1,7 @@
 """Input tables that the tests build. All names, numbers and damaged text in them are made up."""
 
 import random
+from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -72,6 +73,14 @@ def change(number: int, account: int, kind: str = "U", **values) -> dict:
     return {"change_seq": number, "customer_key": account, "change_type": kind, **values}
 
 
+def file_lines(name: str, lines: list, first_row: int = 0) -> list[dict]:
+    """A delivered file; its contents, damage included, are made up."""
+    return [
+        {"row_ord": first_row + number, "file_name": name, "line_no": number, "raw_line": line}
+        for number, line in enumerate(lines, 1)
+    ]
+
+
 def as_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the declared schema of an input table; columns that are not given are null."""
     return pa.Table.from_pylist(rows, pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
@@ -85,6 +94,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def add_columns(data_dir: str, name: str, **rules: Callable[[int], object]) -> None:
+    """Give a written table further columns, whose values follow from ``row_ord``."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    for column, rule in rules.items():
+        table = table.append_column(column, pa.array(map(rule, table["row_ord"].to_pylist())))
+    pq.write_table(table, f"{data_dir}/{name}.parquet")
+
+
 def read_tables(data_dir: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in TABLES}
 

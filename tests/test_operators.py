@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lookalike.operators import selection
 from lookalike.operators.joins import enrich, lookup_by_keys, skew_join, without_keys
-from lookalike.operators.ordering import dedupe_keep_first, with_row_index
+from lookalike.operators.ordering import dedupe_keep_first, with_row_index, with_running_total
 from lookalike.operators.profiling import histogram, null_profile, rows_for_share
 from lookalike.operators.vectors import correlate_positions, to_vectors
 from lookalike.session import session_settings
-from lookalike.sources.tables import SchemaError
+from lookalike.sources.folders import exists
+from lookalike.sources.tables import SchemaError, discard, materialize
 from tests.comparison import executed_plan, tuples
 
 # With these settings, a few thousand rows are treated as a large table would be.
@@ -103,3 +104,25 @@ def test_correlation_survives_a_large_mean_and_skips_constants(spark):
     rows = spark.createDataFrame(pa.table({"features": to_vectors(matrix)}))
     expected = pytest.approx(np.corrcoef(matrix[:, :2].T)[0, 1], abs=1e-9)
     assert tuples(correlate_positions(rows, 3)) == [(0, 1, 300, expected), (0, 2, 300, None), (1, 2, 300, None)]
+
+
+def test_running_totals_carry_over_the_ranges_of_a_hot_group(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 2, NULL) AS key", "id % 7 AS amount")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_running_total(rows, ["key"], ["id"], "amount", "before").toPandas().sort_values("id")
+    assert (found.before == found.groupby("key", dropna=False).amount.cumsum() - found.amount).sum() == 3000
+
+
+def test_null_keys_are_dropped_at_the_scans_of_a_skew_join(spark):
+    table = materialize(spark.range(3).selectExpr("nullif(id, 0) AS key"))
+    assert executed_plan(skew_join(table, table, "key")).count("PushedFilters: [IsNotNull(key)]") == 2
+    assert tuples(skew_join(table, table, "key", "left")) == [(None,), (1,), (2,)]
+
+
+def test_only_intermediate_tables_can_be_discarded(spark):
+    table = materialize(spark.range(3))
+    files = table.inputFiles()
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*files))
+    discard(table)
+    assert not exists(spark, files[0])
