@@ -146,6 +146,13 @@ PROSPECTS = {
     **HISTORY_COLUMNS,
 }
 
+NEW_ACCOUNTS = {
+    "customer_key": "bigint",
+    **text_columns(
+        "customer_name", "customer_phone", "mailing_address", "mailing_city", "mailing_state", "mailing_postal_code"
+    ),
+}
+
 LINE_ORIGIN = {"file_name": "string", "line_no": "int"}
 
 TABLES: dict[str, Schema] = {
@@ -156,6 +163,7 @@ TABLES: dict[str, Schema] = {
     "crosswalk": CROSSWALK,
     "firmographics": FIRMOGRAPHICS,
     "prospects": PROSPECTS,
+    "new_accounts": NEW_ACCOUNTS,
     "buyer_file_lines": {"row_ord": "bigint", **LINE_ORIGIN, "raw_line": "string"},
     "attribute_file_lines": {"row_ord": "bigint", **LINE_ORIGIN, "raw_line": "binary"},
 }
