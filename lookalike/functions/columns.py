@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 ColumnOrName = Column | str
 
+# Sums and squares of numbers beyond HUGE may overflow. Shrinking them by a power of two changes no digit.
+HUGE, SHRINK = 2.0**400, 2.0**-600
+
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, so that dots and spaces in it have no meaning."""

@@ -1,7 +1,8 @@
 """K-means for several cluster counts at once.
 
-Starting centres are the best of several k-means++ runs on a sample, one task each. Lloyd passes over
-all rows then refine every cluster count together, so a choice of counts costs a few scans in all.
+Seeding is k-means|| (Bahmani et al., 2012): a few passes draw candidates from all rows, favouring those far from
+the earlier ones, and the weighted candidates are clustered. Lloyd passes over all rows then refine every cluster
+count together, so a choice of counts costs a few scans in all and not a few for each count and restart.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,15 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import uniform_draw
-from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.operators.vectors import to_lists, to_matrix, to_vectors
 
 # A row this close to its centre differs from it by rounding only.
 _SAME_POINT = 1e-9
+_DRAWS_PER_CLUSTER = 8
 
 Centres = Mapping[int, np.ndarray]
 
@@ -53,8 +54,8 @@ def fit_clusterings(
     cluster_counts: Sequence[int],
     *,
     seed: int = 0,
-    restarts: int = 4,
-    sample_rows: int = 5_000,
+    restarts: int = 20,
+    seeding_passes: int = 3,
     max_moved: float = 0.005,
     max_passes: int = 100,
 ) -> Clusterings:
@@ -65,9 +66,10 @@ def fit_clusterings(
     total = df.count()
     if not total:
         return Clusterings({}, {})
-    sample = df.where(uniform_draw(seed, "starts", id_col) < sample_rows / total)
-    centres, earlier = _starting_centres(sample, id_col, cluster_counts, restarts, seed), {}
-    dividing, means = {}, {}
+    candidates = _draw_candidates(df, id_col, _DRAWS_PER_CLUSTER * max(cluster_counts), seeding_passes, seed)
+    (summary,) = _lloyd_pass(df, {len(candidates): candidates}, {}).values()
+    centres = {k: _starting_centres(summary.means, summary.sizes, k, restarts, seed) for k in cluster_counts}
+    earlier, dividing, means = {}, {}, {}
     for _ in range(max_passes):
         for k, step in _lloyd_pass(df, centres, earlier).items():
             if len(step.means) < k and step.worst_distance > _SAME_POINT:
@@ -87,9 +89,10 @@ def fit_clusterings(
 
 @dataclass(frozen=True)
 class _Step:
-    """One pass's outcome: the non-empty clusters' means, the rows that moved, and the worst-served row."""
+    """One pass's outcome: the non-empty clusters' means and sizes, the rows that moved, and the worst-served row."""
 
     means: np.ndarray
+    sizes: np.ndarray
     moved: int
     worst_distance: float
     worst_row: Sequence[float]
@@ -123,49 +126,67 @@ def _lloyd_pass(df: DataFrame, centres: Centres, earlier: Centres) -> dict[int,
         df.select("features")
         .mapInArrow(partial_sums, sums)
         .groupBy("k", "cluster")
-        .agg(F.expr(f"array({mean}) AS mean"), F.expr("sum(moved) AS moved"), F.expr("max((distance, row)) AS worst"))
+        .agg(
+            F.expr(f"array({mean}) AS mean"),
+            F.expr("sum(size) AS size"),
+            F.expr("sum(moved) AS moved"),
+            F.expr("max((distance, row)) AS worst"),
+        )
         .collect()
     )
     steps = {}
     for k in centres:
         own = sorted(cluster for cluster in clusters if cluster.k == k)
-        steps[k] = _Step(np.array([c.mean for c in own]), sum(c.moved for c in own), *max(c.worst for c in own))
+        means, sizes = np.array([c.mean for c in own]), np.array([c.size for c in own])
+        steps[k] = _Step(means, sizes, sum(c.moved for c in own), *max(c.worst for c in own))
     return steps
 
 
-def _starting_centres(
-    sample: DataFrame, id_col: str, cluster_counts: Sequence[int], restarts: int, seed: int
-) -> dict[int, np.ndarray]:
-    def attempt(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        restart, matrix = key[0].as_py(), to_matrix(rows.sort_by(id_col)["features"])
-        found = []
-        for k in cluster_counts:
-            centres = _cluster_sample(matrix, k, np.random.default_rng([seed % 2**64, k, restart]))
-            cost = np.square(matrix - centres[_nearest(matrix, centres)]).sum()
-            found.append({"k": k, "restart": restart, "cost": cost, "centres": list(centres)})
-        return pa.Table.from_pylist(found)
-
-    attempts = (
-        sample.select(id_col, "features", F.explode(F.sequence(F.lit(1), F.lit(restarts))).alias("restart"))
-        .repartitionById(restarts, "restart")
-        .groupBy("restart")
-        .applyInArrow(attempt, "k long, restart long, cost double, centres array<array<double>>")
-    )
-    best = dedupe_keep_first(attempts, ["k"], ["cost", "restart"])
-    return {row.k: np.array(row.centres) for row in best.collect()}
+def _draw_candidates(df: DataFrame, id_col: str, per_pass: int, passes: int, seed: int) -> np.ndarray:
+    """One random row, then in each pass rows drawn in proportion to their squared distance from all before."""
+
+    def draw(number: int, weight: Column, count: int) -> np.ndarray:
+        wait = F.try_divide(-F.log1p(-uniform_draw(seed, f"start {number}", id_col)), weight).alias("wait")
+        earliest = df.select("features", wait).orderBy(F.asc_nulls_last("wait")).limit(count).toArrow()
+        return to_matrix(earliest.drop_null()["features"])
+
+    def squared_distance(points: np.ndarray) -> Column:
+        @F.arrow_udf("double")
+        def to_nearest(vectors: pa.Array) -> pa.Array:
+            matrix = to_matrix(vectors)
+            return pa.array(np.square(matrix - points[_nearest(matrix, points)]).sum(axis=1))
+
+        return to_nearest("features")
+
+    candidates = draw(0, F.lit(1.0), 1)
+    for number in range(1, passes + 1):
+        candidates = np.array([*candidates, *draw(number, squared_distance(candidates), per_pass)])
+    return candidates
+
+
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> np.ndarray:
+    """The best of several clusterings of the weighted candidates."""
+
+    def cost(centres: np.ndarray) -> float:
+        return weights @ np.square(points - centres[_nearest(points, centres)]).sum(axis=1)
+
+    random = np.random.default_rng([seed % 2**64, k])
+    return min((_cluster_candidates(points, weights, k, random) for _ in range(restarts)), key=cost)
 
 
-def _cluster_sample(matrix: np.ndarray, k: int, random: np.random.Generator, max_steps: int = 30) -> np.ndarray:
-    """K-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps, on rows that fit one task."""
-    centres = matrix[[random.integers(len(matrix))]]
-    squared = np.square(matrix - centres[0]).sum(axis=1)
-    while len(centres) < k and squared.any():
-        centres = np.vstack([centres, matrix[random.choice(len(matrix), p=squared / squared.sum())]])
-        squared = np.minimum(squared, np.square(matrix - centres[-1]).sum(axis=1))
+def _cluster_candidates(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, max_steps: int = 30
+) -> np.ndarray:
+    """Weighted k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps."""
+    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
+    cost = weights * np.square(points - centres[0]).sum(axis=1)
+    while len(centres) < k and cost.any():
+        centres = np.vstack([centres, points[random.choice(len(points), p=cost / cost.sum())]])
+        cost = np.minimum(cost, weights * np.square(points - centres[-1]).sum(axis=1))
     for _ in range(max_steps):
-        cluster = _nearest(matrix, centres)
-        members = np.unique(cluster)[:, None] == cluster
-        centres, before = members @ matrix / members.sum(axis=1)[:, None], centres
+        cluster = _nearest(points, centres)
+        members = (np.unique(cluster)[:, None] == cluster) * weights
+        centres, before = members @ points / members.sum(axis=1)[:, None], centres
         if np.array_equal(centres, before):
             break
     return centres

@@ -1,4 +1,4 @@
-"""Fill rates, value counts and histograms, each for many columns in one pass."""
+"""Fill rates, value counts and histograms, each for many columns in one pass, and how well scores rank."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.functions.columns import finite, is_filled, lookup
+from lookalike.functions.columns import HUGE, SHRINK, finite, is_filled, lookup
+from lookalike.operators.ordering import with_running_total
 from lookalike.sources.tables import broadcast_bounded, require_columns
 
 MAX_HISTOGRAMS = 100_000
@@ -72,12 +73,14 @@ def histogram(df: DataFrame, value: str, by: str, bins: int = 10) -> DataFrame:
     """
     values = df.select(by, finite(value).alias("x")).where("x IS NOT NULL")
     extremes = values.groupBy(by).agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("x").alias("n"))
-    padded = extremes.selectExpr(
-        f"{by} AS _group", "low - if(low = high, 0.5D, 0) AS lo", "high + if(low = high, 0.5D, 0) AS hi", "n"
-    )
-    ranges = broadcast_bounded(padded, MAX_HISTOGRAMS, "histograms")
+    scale = F.when(F.greatest(-F.col("low"), "high") > HUGE, SHRINK).otherwise(1.0)
+    padded = extremes.withColumns({"scale": scale, "pad": F.expr("if(low = high, 0.5D, 0)")})
+    ends = padded.selectExpr(f"{by} AS _group", "(low - pad) * scale AS lo", "(high + pad) * scale AS hi", "scale", "n")
+    ranges = broadcast_bounded(ends, MAX_HISTOGRAMS, "histograms")
+    # A single value that is too large to be widened by 0.5 still lies in the middle of its range.
+    place = f"coalesce(try_divide({bins} * (x * scale - lo), hi - lo), {bins} / 2)"
     counted = values.join(ranges, F.expr(f"{by} <=> _group")).selectExpr(
-        *ranges.columns, f"int(least(1 + floor(try_divide({bins} * (x - lo), hi - lo)), {bins})) AS bin", "1 AS hit"
+        *ranges.columns, f"int(least(1 + floor({place}), {bins})) AS bin", "1 AS hit"
     )
     every_bin = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin", "0 AS hit")
     return (
@@ -87,9 +90,23 @@ def histogram(df: DataFrame, value: str, by: str, bins: int = 10) -> DataFrame:
         .selectExpr(
             f"_group AS {by}",
             "bin",
-            f"lo + (hi - lo) * (bin - 1) / {bins} AS bin_low",
-            f"if(bin = {bins}, hi, lo + (hi - lo) * bin / {bins}) AS bin_high",
+            f"(lo + (hi - lo) * (bin - 1) / {bins}) / scale AS bin_low",
+            f"if(bin = {bins}, hi, lo + (hi - lo) * bin / {bins}) / scale AS bin_high",
             "row_count",
             "n AS group_rows",
         )
     )
+
+
+def roc_area(df: DataFrame, score: str, outcome: str, by: Sequence[str]) -> DataFrame:
+    """Each group's ``positives``, ``negatives`` and exact area under the ROC curve, ``auc``, with ties counting half.
+
+    The area is null unless both outcomes occur. No group is sorted in one task.
+    """
+    counts = F.count_if(F.col(outcome)).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    ranked = with_running_total(df.groupBy(*by, score).agg(*counts), by, [score], "negatives", "below")
+    return ranked.groupBy(*by).agg(
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+        F.expr("try_divide(sum(positives * (below + negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc"),
+    )

@@ -1,13 +1,13 @@
 """Statistics and scaling of ``features``, a column of equally long arrays of doubles."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lookalike.functions.columns import quoted
+from lookalike.functions.columns import HUGE, SHRINK, quoted
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,10 +51,28 @@ def spread_features(feature_names: Sequence[str]) -> list[Column]:
     return [F.expr(f"features[{position}] AS {name}") for position, name in enumerate(feature_headers(feature_names))]
 
 
-def rescaled(origin: np.ndarray, unit: np.ndarray) -> Column:
-    """``(features - origin) / unit``, with 0 in the positions whose unit is 0."""
-    shifted = F.zip_with("features", constant_vector(origin), lambda value, zero: value - zero)
-    return F.zip_with(shifted, constant_vector(unit), lambda value, by: F.when(by > 0, value / by).otherwise(0.0))
+def standardised(statistics: Mapping[str, np.ndarray]) -> Column:
+    """``features`` in standard deviations from the mean, by ``position_statistics``; constant positions give 0."""
+    return _rescaled(statistics["mean_value"] / 2, statistics["std_value"] / 2)
+
+
+def range_scaled(statistics: Mapping[str, np.ndarray]) -> Column:
+    """``features`` with each position's minimum at 0 and its maximum at 1; constant positions give 0."""
+    return _rescaled(statistics["min_value"] / 2, statistics["max_value"] / 2 - statistics["min_value"] / 2)
+
+
+def _rescaled(half_origin: np.ndarray, half_unit: np.ndarray) -> Column:
+    """Everything is halved, because the difference of two halves cannot overflow."""
+    shifted = F.zip_with("features", constant_vector(half_origin), lambda value, zero: value / 2 - zero)
+    return F.zip_with(shifted, constant_vector(half_unit), lambda value, by: F.when(by > 0, value / by).otherwise(0.0))
+
+
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, even if its squares would overflow."""
+    found = np.sqrt(np.square(matrix).sum(axis=1))
+    overflowed = np.isinf(found)
+    found[overflowed] = np.sqrt(np.square(matrix[overflowed] * SHRINK).sum(axis=1)) / SHRINK
+    return found
 
 
 def position_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -66,14 +84,19 @@ def position_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def summarise_positions(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, range, mean and population standard deviation of each position."""
+
+    def without_overflow(statistic: Callable[[Column], Column]) -> Column:
+        value = F.col("value")
+        return F.when(F.max(F.abs(value)) > HUGE, statistic(value * SHRINK) / SHRINK).otherwise(statistic(value))
+
     positions = position_values(df, by).groupBy(*by, "position")
     return positions.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("value") != 0).alias("nonzero_rows"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
+        without_overflow(F.avg).alias("mean_value"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(without_overflow(F.stddev_pop)).alias("std_value"),
     )
 
 
@@ -87,10 +110,10 @@ def correlate_positions(df: DataFrame, width: int) -> DataFrame:
     """Pearson correlation and joint non-zero count of each pair of positions; null for a constant one.
 
     Each task reduces its rows to one matrix of products, so the shuffle does not grow with the
-    rows. Values are centred and scaled first, which keeps large means from cancelling the digits.
+    rows. Values are halved, centred and scaled first, so that nothing overflows and no digits cancel.
     """
     statistics = position_statistics(df)
-    mean, span = statistics["mean_value"], statistics["max_value"] - statistics["min_value"]
+    mean, span = statistics["mean_value"] / 2, statistics["max_value"] / 2 - statistics["min_value"] / 2
     weight = np.divide(1, span, out=np.zeros(len(span)), where=span > 0)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +121,7 @@ def correlate_positions(df: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             matrix = to_matrix(batch["features"])
             if matrix.size:
-                scaled, nonzero = (matrix - mean) * weight, (matrix != 0).astype(float)
+                scaled, nonzero = (matrix / 2 - mean) * weight, (matrix != 0).astype(float)
                 products += scaled.T @ scaled
                 overlaps += nonzero.T @ nonzero
         a, b = (index.astype(np.int32) for index in np.triu_indices(width, 1))

@@ -14,7 +14,7 @@ from lookalike.operators.encoding import EncoderModel
 from lookalike.operators.forest import ForestModel, IsolationForest, pseudo_label
 from lookalike.operators.model import LookalikeModel
 from lookalike.operators.resampling import class_sizes, smote
-from lookalike.operators.vectors import feature_headers, position_statistics, rescaled, spread_features
+from lookalike.operators.vectors import feature_headers, position_statistics, spread_features, standardised
 from lookalike.plans.features import EncodedBuyers, encode_buyers, encode_prospects
 from lookalike.sources.csv_files import csv_sink
 from lookalike.sources.folders import output_folder, report, write_json
@@ -160,8 +160,7 @@ def buyer_clusters(
     folder, buyers = output_folder(spark, output_dir), encode_buyers(spark, data_dir)
     vectors = buyers.vectors
     statistics = position_statistics(vectors)
-    mean, deviation = statistics["mean_value"], statistics["std_value"]
-    standard = materialize(vectors.select("enterprise_key", rescaled(mean, deviation).alias("features")))
+    standard = materialize(vectors.select("enterprise_key", standardised(statistics).alias("features")))
     clusterings = fit_clusterings(standard, "enterprise_key", range(min_k, max_k + 1), seed=seed)
     members = materialize(clusterings.assign(standard).drop("features"))
     summaries = members.groupBy("k", "cluster").agg(
@@ -171,7 +170,8 @@ def buyer_clusters(
     )
     # One row per cluster, so its size follows from the range of k alone.
     clusters = summaries.toArrow()
-    means = [mean + deviation * clusterings.means[row["k"]][row["cluster"]] for row in clusters.to_pylist()]
+    centres = (clusterings.means[row["k"]][row["cluster"]] for row in clusters.to_pylist())
+    means = [2 * (statistics["mean_value"] / 2 + statistics["std_value"] / 2 * centre) for centre in centres]
     described = spark.createDataFrame(clusters.append_column("mean", pa.array(means, pa.list_(pa.float64()))))
     write_table(described.drop("cluster"), f"{folder}/cluster_means")
     costs = described.groupBy("k").agg(F.sum("squared_distance").alias("squared_distance"))

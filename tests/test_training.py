@@ -4,10 +4,15 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lookalike import plans
+from lookalike.operators.clustering import fit_clusterings
+from lookalike.operators.vectors import to_vectors
+from lookalike.sources.tables import materialize
 from tests.comparison import assert_same_rows, by_key, matrix_of, pairwise_distances
 from tests.plain_forest import follow_nodes, plain_scores
 
@@ -55,11 +60,22 @@ def test_the_classifier_ranks_unseen_candidates_as_the_forest_does(spark, data_d
 
 
 def plain_kmeans_cost(matrix: np.ndarray, k: int, seed: int) -> float:
-    centres = np.random.default_rng(seed).choice(matrix, k, replace=False)
+    """The cost of k-means++ over all rows."""
+    random, norms = np.random.default_rng(seed), np.square(matrix).sum(axis=1)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return (norms - 2 * np.einsum("cp,rp->cr", centres, matrix) + np.square(centres).sum(axis=1)[:, None]).clip(0)
+
+    centres = random.choice(matrix, 1)
+    while len(centres) < k:
+        nearest = squared_distances(centres).min(axis=0)
+        centres = np.vstack([centres, random.choice(matrix, p=nearest / nearest.sum())])
     for _ in range(40):
-        distances = pairwise_distances(centres, matrix)
-        centres = pd.DataFrame(matrix).groupby(distances.argmin(axis=0)).mean().to_numpy()
-    return np.square(distances.min(axis=0)).sum()
+        cluster = np.unique(squared_distances(centres).argmin(axis=0), return_inverse=True)[1]
+        centres, before = np.array([np.bincount(cluster, own) / np.bincount(cluster) for own in matrix.T]).T, centres
+        if np.array_equal(centres, before):
+            break
+    return squared_distances(centres).min(axis=0).sum()
 
 
 def test_clusters_are_settled_and_tight(spark, data_dir, buyers, tmp_path):
@@ -79,3 +95,13 @@ def test_clusters_are_settled_and_tight(spark, data_dir, buyers, tmp_path):
         assert costs[k] == pytest.approx(np.square(members.distance).sum())
         assert costs[k] <= 1.1 * min(plain_kmeans_cost(matrix, k, seed) for seed in range(10))
         assert np.allclose(matrix_of(saved[saved.k == k]["mean"]), pd.DataFrame(raw).groupby(cluster).mean())
+
+
+def test_a_few_far_rows_among_many_get_centres_of_their_own(spark):
+    raw = np.random.default_rng(0).normal(size=(60_000, 5))
+    raw[[11, 22_222, 44_444], [0, 1, 2]] = 1e6
+    matrix = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    rows = materialize(spark.createDataFrame(pa.table({"id": np.arange(len(matrix)), "features": to_vectors(matrix)})))
+    members = fit_clusterings(rows, "id", range(2, 9)).assign(rows)
+    for k, cost in members.groupBy("k").agg(F.expr("sum(distance * distance)")).collect():
+        assert cost <= 1.25 * min(plain_kmeans_cost(matrix, k, seed) for seed in range(10))
