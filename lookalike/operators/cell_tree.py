@@ -18,6 +18,7 @@ MAX_CELLS = 2**19
 # the next pass, so each pass multiplies the cells by a few hundred.
 _SAMPLE_ROWS = 8192
 _MIN_SAMPLE_TO_SPLIT = 32
+_TIE_BREAK = 1.001
 
 _SUBTREE = "cell int, position array<int>, threshold array<double>, left array<int>, rows array<double>"
 
@@ -81,6 +82,42 @@ class CellTree:
         rows, cells = np.concatenate(found_rows), np.concatenate(found_cells)
         return to_lists(cells[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(matrix)))
 
+    def nearest_cells(self, matrix: np.ndarray, probes: int) -> np.ndarray:
+        """For each row, about the ``probes`` cells whose boxes are nearest, its own among them.
+
+        The rows descend together, and at each level keep only their nearest nodes. Of equally near ones the
+        later turn-off wins, because it is known to agree with the row in more positions.
+        """
+        low, high = self._extents()
+        whole = np.isin(self.position, list(self.whole))
+        left_end = np.where(whole, np.floor(self.threshold), self.threshold)
+        nodes, squared = np.zeros((len(matrix), 1), np.intp), np.zeros((len(matrix), 1))
+        while self.left[nodes].any():
+            values, inner = np.take_along_axis(matrix, self.position[nodes], axis=1), self.left[nodes] > 0
+            goes_right = values > self.threshold[nodes]
+            other_side = left_end[nodes] + (whole[nodes] & ~goes_right)
+            detour = np.square(values - other_side) - np.square(values - values.clip(low[nodes], high[nodes]))
+            near, far = (np.where(inner, self.left[nodes] + side, nodes) for side in (goes_right, ~goes_right))
+            squared = np.hstack([squared * _TIE_BREAK, np.where(inner, squared * _TIE_BREAK + detour, np.inf)])
+            best = np.argsort(squared, axis=1, kind="stable")[:, : min(probes, len(self.left) // 2 + 1)]
+            nodes, squared = (np.take_along_axis(both, best, axis=1) for both in (np.hstack([near, far]), squared))
+        return nodes
+
+    def _extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """How far each node's box reaches in the position that the node splits."""
+        low, high = np.full(len(self.left), -np.inf), np.full(len(self.left), np.inf)
+        inner, parent = np.flatnonzero(self.left), np.zeros(len(self.left), np.intp)
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        whole, at = np.isin(self.position, list(self.whole)), np.arange(len(self.left))
+        while at.any():
+            above = parent[at]
+            same, on_left = (at > 0) & (self.position[above] == self.position), at == self.left[above]
+            cut = np.where(whole, np.floor(self.threshold[above]), self.threshold[above])
+            high = np.where(same & on_left, np.minimum(high, cut), high)
+            low = np.where(same & ~on_left, np.maximum(low, cut + whole), low)
+            at = above
+        return low, high
+
 
 def fit_cell_tree(points: DataFrame, id_col: str, cell_rows: int, min_rows: int) -> CellTree:
     """Divide ``features`` into cells of roughly ``cell_rows`` points, and no fewer than ``min_rows``.

@@ -4,6 +4,9 @@ Feature space is divided into cells. A vector first searches its own cell, which
 of its k-th neighbour, and then only the cells that come within that bound. With ``slack`` above 1
 it skips cells that could improve the result by less than that factor, as in Arya and Mount,
 "Algorithms for Fast Vector Quantization" (1993).
+
+That bound prunes little where many features vary independently. Then a search can instead probe a fixed number
+of the nearest cells, as in multi-probe hashing, so that its work does not grow with the points.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lookalike.functions.columns import HUGE
 from lookalike.operators.cell_tree import CellTree, fit_cell_tree
 from lookalike.operators.joins import skew_join
 from lookalike.operators.ordering import top_per_group
-from lookalike.operators.vectors import to_lists, to_matrix
+from lookalike.operators.vectors import lengths, to_lists, to_matrix
 from lookalike.sources.tables import broadcast_bounded, materialize
 
 # Distances that a task holds at once.
@@ -30,6 +34,7 @@ def nearest_neighbours(
     k: int,
     *,
     slack: float = 1.0,
+    probes: int | None = None,
     cell_rows: int = 2048,
     searches_per_task: int = 50_000,
 ) -> DataFrame:
@@ -38,10 +43,10 @@ def nearest_neighbours(
     Both tables have ``features`` and ``id_col``, which is unique among the points. A query is never
     matched with the point of its own id, and ties go to the lower id. With ``slack`` 1 the result is
     exact; otherwise each distance is at most ``slack`` times that of the true neighbour of its rank.
-    ``queries`` is read twice.
+    With ``probes``, it is instead exact among all points of that many cells. ``queries`` is read twice.
     """
-    if k < 1 or slack < 1:
-        raise ValueError("k and slack must be at least 1")
+    if k < 1 or slack < 1 or (probes is not None and probes < 1):
+        raise ValueError("k, slack and probes must be at least 1")
     wanted = k + 1
     # Equal vectors search once, and only as many of them stand as points as could ever be chosen.
     keyed = points.select(F.col(id_col).alias("id"), "features", _vector_key())
@@ -51,11 +56,12 @@ def nearest_neighbours(
     else:
         vectors = queries.select(_vector_key(), "features").dropDuplicates(["vector_key"])
     tree = fit_cell_tree(sites, "id", cell_rows, wanted)
-    found = _CellSearch(sites, tree, wanted, slack, searches_per_task).run(vectors)
+    search = _CellSearch(sites, tree, wanted, slack, searches_per_task)
+    found = search.run(vectors) if probes is None else search.probe(vectors, probes)
     others = F.filter("neighbours", lambda neighbour: ~neighbour["id"].eqNullSafe(F.col(id_col)))
     return (
-        skew_join(queries.select("*", _vector_key()), found, "vector_key")
-        .withColumn("neighbours", F.slice(others, 1, k))
+        skew_join(queries.select("*", _vector_key()), found, "vector_key", "left")
+        .withColumn("neighbours", F.coalesce(F.slice(others, 1, k), F.array()))
         .drop("vector_key")
     )
 
@@ -66,7 +72,7 @@ def _vector_key() -> Column:
 
 
 class _CellSearch:
-    """The two passes over the cells, for distinct vectors."""
+    """Searching the cells for distinct vectors, in two bounded passes or in one of probes."""
 
     def __init__(self, sites: DataFrame, tree: CellTree, k: int, slack: float, searches_per_task: int) -> None:
         located = sites.select(tree.cell().alias("cell"), "id", "features")
@@ -82,7 +88,21 @@ class _CellSearch:
         at_home = materialize(at_home)
         visits = at_home.select("vector_key", "features", "radius", F.explode("other_cells").alias("cell"))
         hits = at_home.select("vector_key", F.explode("neighbours").alias("hit"))
-        hits = hits.unionByName(self._search_other_cells(visits))
+        return self._best(hits.unionByName(self._search_other_cells(visits)))
+
+    def probe(self, vectors: DataFrame, probes: int) -> DataFrame:
+        """``vector_key`` and ``neighbours`` for each vector, from its nearest cells alone."""
+        tree = self.tree
+
+        @F.arrow_udf("array<int>")
+        def nearest_cells(features: pa.Array) -> pa.Array:
+            cells = tree.nearest_cells(to_matrix(features).clip(-HUGE, HUGE), probes)
+            return to_lists(cells.ravel().astype(np.int32), np.full(len(cells), cells.shape[1]))
+
+        planned = materialize(vectors.withColumns({"cell": nearest_cells("features"), "radius": F.lit(np.inf)}))
+        return self._best(self._search_other_cells(planned.withColumn("cell", F.explode("cell"))))
+
+    def _best(self, hits: DataFrame) -> DataFrame:
         best = top_per_group(hits, ["vector_key"], ["hit.distance", "hit.id"], self.k)
         return best.groupBy("vector_key").agg(F.sort_array(F.collect_list("hit")).alias("neighbours"))
 
@@ -134,7 +154,7 @@ def _closest(matrix: np.ndarray, sites: pa.Table, k: int, radius: np.ndarray) ->
     points = to_matrix(sites["features"])
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     for row, site in _shortlists(matrix, points, k, radius):
-        distance = np.sqrt(np.square(matrix[row] - points[site]).sum(axis=1))
+        distance = lengths(matrix[row] - points[site])
         order = np.lexsort((site, distance, row))
         rank = np.arange(len(row)) - np.searchsorted(row, row)
         chosen = order[(rank < k) & (distance[order] <= radius[row])]

@@ -70,16 +70,35 @@ def smote(
     if not needed:
         return originals
 
-    minority = with_row_index(rows.where(F.col(label_col) == sizes.minority_label), ["base"], "base_no")
+    minority = rows.where(F.col(label_col) == sizes.minority_label)
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, needed // _NEW_ROWS_PER_TASK)
     numbers = df.sparkSession.range(1, needed + 1, numPartitions=tasks).toDF("sample_no")
     draws = numbers.withColumn("base_no", F.floor(uniform_draw(seed, "base", "sample_no") * sizes.minority_rows))
-    choice = F.floor(uniform_draw(seed, "neighbour", "sample_no") * F.size("neighbours")).cast("int")
-    bases = skew_join(draws, nearest_neighbours(minority, minority, "base", k, slack=slack), "base_no")
-    paired = bases.withColumns(
-        {"neighbour": F.get("neighbours", choice)["id"], "gap": uniform_draw(seed, "gap", "sample_no")}
+    choice = 1 + F.floor(uniform_draw(seed, "neighbour", "sample_no") * (F.size("circle") - 1)).cast("int")
+    start, end, gap = F.get("circle", 0), F.get("circle", choice), F.col("gap")
+    synthetic = (
+        skew_join(draws, _circles(minority, k, slack), "base_no")
+        .withColumn("gap", uniform_draw(seed, "gap", "sample_no"))
+        .select(
+            "sample_no",
+            start["base"].alias("base"),
+            end["base"].alias("neighbour"),
+            "gap",
+            F.zip_with(start["features"], end["features"], lambda a, b: a + gap * (b - a)).alias("features"),
+            F.lit(sizes.minority_label).alias(label_col),
+        )
     )
-    ends = minority.select(F.col("base").alias("neighbour"), F.col("features").alias("towards"))
-    between = F.zip_with("features", "towards", lambda start, end: start + F.col("gap") * (end - start))
-    synthetic = skew_join(paired, ends, "neighbour").withColumn("features", between)
-    return originals.unionByName(synthetic.select(*originals.columns))
+    return originals.unionByName(synthetic)
+
+
+def _circles(minority: DataFrame, k: int, slack: float) -> DataFrame:
+    """For each row's number ``base_no``, its ``circle``: the row and then its neighbours, each with its vector.
+
+    The draws, which may be far more than the rows, then meet their vectors in one join and carry none into it.
+    """
+    found = nearest_neighbours(minority, minority, "base", k, slack=slack).select("base", "neighbours.id")
+    numbered = found.join(with_row_index(minority.select("base"), ["base"], "base_no"), "base")
+    members = numbered.select("base_no", F.posexplode(F.array_prepend("id", F.col("base"))))
+    described = skew_join(members.toDF("base_no", "place", "base"), minority.select("base", "features"), "base")
+    circle = F.sort_array(F.collect_list(F.struct("place", "base", "features")))
+    return described.groupBy("base_no").agg(circle.alias("circle"))

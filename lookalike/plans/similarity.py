@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lookalike import presets
 from lookalike.operators.neighbours import nearest_neighbours
 from lookalike.operators.resampling import class_sizes, smote
-from lookalike.operators.vectors import position_statistics, rescaled
+from lookalike.operators.vectors import position_statistics, range_scaled
 from lookalike.plans.features import encode_buyers, encode_prospects
 from lookalike.sources.folders import output_folder
 from lookalike.sources.tables import materialize, read_table, write_table
@@ -66,21 +66,19 @@ def oversample_minority(
 
 
 def approx_nearest_buyer(
-    spark: SparkSession, data_dir: str, *, group: str = presets.GROUP, slack: float = 1.2
+    spark: SparkSession, data_dir: str, *, group: str = presets.GROUP, probes: int = 8
 ) -> DataFrame:
     """Give each candidate a very similar buyer other than itself, to cite in the sales call.
 
-    Features are scaled by their range among the buyers, and no buyer is nearer than the chosen one
-    by more than the factor ``slack``.
+    Features are scaled by their range among the buyers. The buyers are divided into cells of a fixed size, and
+    each candidate is compared with all those of its ``probes`` nearest cells, however many buyers there are.
     """
     buyers = encode_buyers(spark, data_dir)
     vectors = buyers.vectors
-    statistics = position_statistics(vectors)
-    low, high = statistics["min_value"], statistics["max_value"]
-    scaled = rescaled(low, high - low).alias("features")
+    scaled = range_scaled(position_statistics(vectors)).alias("features")
     prospects = encode_prospects(read_table(spark, data_dir, "prospects"), buyers.encoder, group)
     queries = materialize(prospects.select("row_ord", "enterprise_key", scaled))
-    found = nearest_neighbours(queries, vectors.select("enterprise_key", scaled), "enterprise_key", 1, slack=slack)
+    found = nearest_neighbours(queries, vectors.select("enterprise_key", scaled), "enterprise_key", 1, probes=probes)
     return found.selectExpr(
         "row_ord", "enterprise_key", "get(neighbours, 0).id AS buyer_key", "get(neighbours, 0).distance AS distance"
     )

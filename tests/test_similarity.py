@@ -2,9 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from lookalike import plans
+from lookalike.operators.neighbours import nearest_neighbours
+from lookalike.operators.vectors import to_vectors
+from lookalike.sources.tables import materialize
 from tests.comparison import by_key, matrix_of, pairwise_distances
 
 
@@ -47,3 +52,36 @@ def test_each_candidate_gets_a_near_buyer_other_than_itself(spark, data_dir, buy
     found = by_key(plans.approx_nearest_buyer(spark, data_dir), "row_ord")
     assert np.allclose(found.distance, distances[np.arange(len(found)), buyers.index.get_indexer(found.buyer_key)])
     assert (found.distance <= 1.2 * distances.min(axis=1) + 1e-9).all()
+
+
+def many_businesses(count: int, seed: int) -> np.ndarray:
+    """Made-up vectors: five skewed measures, and the dummies of nineteen categories that vary independently."""
+    random = np.random.default_rng(seed)
+    employees = np.ceil(random.lognormal(1.5, 1, count))
+    columns = [employees, employees * random.integers(100, 200, count), *random.integers(40, size=(3, count))]
+    for levels in (12, 12, 8, 8, 4, 4, 3, 3, 3, *[2] * 10):
+        level = np.minimum(random.geometric(0.4 if levels > 2 else 0.85, count), levels)
+        columns += [level == number for number in range(2, levels + 1)]
+    return np.column_stack(columns)
+
+
+def as_rows(spark, matrix: np.ndarray, first_id: int = 0) -> DataFrame:
+    ids = first_id + np.arange(len(matrix))
+    return materialize(spark.createDataFrame(pa.table({"id": ids, "features": to_vectors(matrix)})))
+
+
+def test_slack_finds_most_true_neighbours_among_many_cells(spark):
+    matrix = np.unique(many_businesses(24_000, 0), axis=0)
+    rows = as_rows(spark, matrix)
+    found = by_key(nearest_neighbours(rows, rows, "id", 5, slack=2).select("id", "neighbours.distance"), "id")[::80]
+    fifth = np.sort(pairwise_distances(matrix[::80], matrix), axis=1)[:, 5:6]
+    assert len(matrix) > 20_000 and (matrix_of(found.distance) <= fifth + 1e-9).mean() >= 0.9
+
+
+def test_a_few_probes_find_near_points_among_many_cells(spark):
+    points = np.unique(many_businesses(60_000, 1), axis=0)
+    points, queries = (matrix / np.ptp(points, axis=0) for matrix in (points, many_businesses(200, 2)))
+    found = nearest_neighbours(as_rows(spark, queries, -200), as_rows(spark, points), "id", 1, probes=8)
+    distances = by_key(found.selectExpr("id", "neighbours[0].distance AS distance"), "id").distance
+    ratios = distances / pairwise_distances(queries, points).min(axis=1)
+    assert ratios.min() >= 1 - 1e-9 and (ratios <= 1.2).mean() >= 0.9
