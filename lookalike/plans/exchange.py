@@ -50,14 +50,15 @@ def prospect_matrix_export(
 
 
 def import_outside_scores(
-    spark: SparkSession, csv_dir: str, export_dir: str, *, score_column: str = "score"
+    spark: SparkSession, csv_dir: str, export_dir: str, *, score_column: str = "score", multiline: bool = True
 ) -> DataFrame:
     """Take in a tool's scores for an export: CSV files with ``row_index``, the score and any other columns.
 
     Rows without a finite score count as unscored. Writes ``outside_scores`` beside the export, for
-    ``contact_list`` to take as its ``scores_dir``.
+    ``contact_list`` to take as its ``scores_dir``. A large file is only divided among tasks without
+    ``multiline``, which allows line breaks in values.
     """
-    answers = csv_scan(spark, csv_dir)
+    answers = csv_scan(spark, csv_dir, multiline=multiline)
     require_columns(answers, ["row_index", score_column], "the score file")
     scores = conform(project(answers, ["row_index", score_column]).toDF(*ANSWER), ANSWER)
     keyed = reattach_keys(complete_cases(scores), export_dir)

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import cast
-from lookalike.operators.joins import without_keys
+from lookalike.operators.joins import lookup_by_keys, without_keys
 from lookalike.operators.ordering import with_row_index
+from lookalike.operators.selection import project
 from lookalike.plans.cohort import BUYER_LIST_HEADERS
 from lookalike.session import SHORT_METHODS, session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.csv_files import VALUE_KINDS, csv_header, csv_scan, file_order, value_kind, widest_type
+from lookalike.sources.csv_files import (
+    VALUE_KINDS,
+    csv_header,
+    csv_scan,
+    file_order,
+    infer_types,
+    value_kind,
+    widest_type,
+)
 from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST, OK, LineFormat, parse_lines, split_lines
-from lookalike.sources.folders import output_folder
+from lookalike.sources.folders import output_folder, report
 from lookalike.sources.schemas import LINE_ORIGIN, PROSPECTS, TABLES
 from lookalike.sources.tables import SchemaError, materialize, read_table, replace_input_table, require_columns
 
@@ -48,21 +57,34 @@ def quarantined_lines(spark: SparkSession, folder: str, raw_type: str) -> BatchT
 
 
 def load_lines(lines: DataFrame, line_format: LineFormat, folder: str) -> DataFrame:
-    """Judge delivered lines, and add those of files not seen before to ``accepted`` and ``quarantine``."""
+    """Judge delivered lines, and add those not seen before to ``accepted`` and ``quarantine``.
+
+    A line is known by its file and number. If a known line comes with other content, what is stored stays,
+    and the new content goes to ``changed`` for someone to review.
+    """
     spark, is_ok = lines.sparkSession, F.col("status") == OK
+    accepted = accepted_lines(spark, folder, line_format)
+    quarantine = quarantined_lines(spark, folder, dict(lines.dtypes)["raw_line"])
+    changed = BatchTable(spark, f"{folder}/changed", {**quarantine.schema, **line_format.schema})
     judged = materialize(parse_lines(lines, line_format).withColumn("raw_line", F.when(~is_ok, F.col("raw_line"))))
-    for table, rows in (
-        (accepted_lines(spark, folder, line_format), judged.where(is_ok)),
-        (quarantined_lines(spark, folder, dict(lines.dtypes)["raw_line"]), judged.where(~is_ok)),
-    ):
-        table.write(without_keys(rows, table.read(), "file_name"))
+    new = judged
+    if accepted.last_batch() >= 0:
+        good, content = accepted.read().withColumn("status", F.lit(OK)), F.struct(*changed.schema).alias("content")
+        stored = good.unionByName(quarantine.read(), allowMissingColumns=True)
+        known = lookup_by_keys(judged, stored, LINE_ORIGIN).select(content).distinct()
+        differing = known.join(stored.unionByName(changed.read()).select(content), "content", "left_anti")
+        changed.write(differing.select("content.*"))
+        report(spark, f"{folder}/changed.json", {"changed_lines": changed.read_batch(changed.last_batch()).count()})
+        new = materialize(without_keys(judged, stored, LINE_ORIGIN))
+    accepted.write(new.where(is_ok))
+    quarantine.write(new.where(~is_ok))
     return judged.select(*LINE_ORIGIN, "status", *line_format.schema)
 
 
 def buyer_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the delivered buyer lists, giving each line a status. A file is only ever loaded once.
+    """Load the delivered buyer lists, giving each line a status. A line is only ever loaded once.
 
-    Writes ``buyer_files/accepted`` and ``buyer_files/quarantine``.
+    Writes ``accepted`` and ``quarantine`` under ``buyer_files``, and ``changed`` for known lines that now differ.
     """
     lines = read_table(spark, data_dir, "buyer_file_lines")
     return load_lines(lines, BUYER_LIST, f"{output_folder(spark, output_dir)}/buyer_files")
@@ -73,7 +95,7 @@ def attribute_file_load(
 ) -> DataFrame:
     """Load the attribute deliveries into typed rows, keeping accents and leading zeros.
 
-    Writes ``attribute_files/accepted`` and ``attribute_files/quarantine``.
+    Writes ``accepted`` and ``quarantine`` under ``attribute_files``, and ``changed`` for known lines that now differ.
     """
     lines = read_table(spark, data_dir, "attribute_file_lines")
     line_format = replace(ATTRIBUTE_DELIVERY, encoding=encoding)
@@ -81,13 +103,19 @@ def attribute_file_load(
 
 
 def load_prospect_files(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, line_end: str | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    line_end: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load a folder of candidate CSV files, checking their headers, and count each row's nulls.
 
-    Writes ``prospects.parquet``, which the other jobs read as an input table.
+    Writes ``prospects.parquet``, which the other jobs read as an input table. A large file is only divided
+    among tasks without ``multiline``, which allows line breaks in values.
     """
-    rows = csv_scan(spark, csv_dir, PROSPECTS, headers=PROSPECT_FILE_HEADERS, line_end=line_end)
+    rows = csv_scan(spark, csv_dir, PROSPECTS, headers=PROSPECT_FILE_HEADERS, line_end=line_end, multiline=multiline)
     with session_settings(spark, SHORT_METHODS):
         stored = replace_input_table(rows, output_folder(spark, output_dir), "prospects")
     return stored.withColumn("null_fields", F.expr(" + ".join(f"int({name} IS NULL)" for name in PROSPECTS)))
@@ -102,10 +130,12 @@ def import_csv_table(
     encoding: str = "UTF-8",
     multiline: bool = True,
     absent: Sequence[str] = (),
+    further_columns: bool = False,
 ) -> DataFrame:
     """Turn CSV files, as their supplier lays them out, into one of the input tables in ``data_dir``.
 
-    Headers are matched without regard to case or underscores, and further columns are ignored. The
+    Headers are matched without regard to case or underscores. Other columns are ignored or, with
+    ``further_columns``, kept under their header in lower case, as numbers if all their values are. The
     columns in ``absent`` may be lacking and become null. Unless the files have a ``row_ord``, rows
     are numbered by file name and by their place in the file. A large file is only divided among tasks
     without ``multiline``, which allows line breaks in values.
@@ -117,19 +147,23 @@ def import_csv_table(
     declared, renamed = TABLES[table], FILE_HEADERS.get(table, {})
     column_of = {plain(spelling): name for name in declared for spelling in (name, renamed.get(name, name))}
     written = csv_header(spark, csv_dir, encoding)
+    others = {plain(header): header.lower() for header in written if further_columns and header}
+    column_of = others | column_of
     headers = {column_of.get(plain(header), f"_unused{place}"): header for place, header in enumerate(written)}
     if len(headers) < len(written):
         raise SchemaError(f"the file of {table} has two headers for one column")
     schema = {name: declared.get(name, "string") for name in headers}
     rows = csv_scan(spark, csv_dir, schema, encoding=encoding, headers=headers, multiline=multiline)
     rows = rows.withColumns({name: F.lit(None) for name in absent if name not in schema})
-    values = {name: kind for name, kind in declared.items() if name != "row_ord"}
+    kept = [name for name in schema if name in others.values() and name not in declared]
+    further = infer_types(project(rows, kept)) if kept else {}
+    values = {name: kind for name, kind in {**declared, **further}.items() if name != "row_ord"}
     require_columns(rows, values, f"the file of {table}")
     with session_settings(spark, SHORT_METHODS):
         if "row_ord" in declared.keys() - schema.keys():
             placed = rows.select(*(cast(name, kind).alias(name) for name, kind in values.items()), *file_order())
             rows = with_row_index(placed, placed.columns[len(values) :], "row_ord")
-        return replace_input_table(rows, data_dir, table)
+        return replace_input_table(rows, data_dir, table, further)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Keeping the customer dimension and the enterprise attributes up to date."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import finite
+from lookalike.operators.joins import lookup_by_keys, without_keys
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.plans.linking import read_market
 from lookalike.sources.batch_table import BatchTable
@@ -55,26 +56,36 @@ def dimension_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return present_accounts(table.read())
 
 
+def enterprise_table(spark: SparkSession, folder: str) -> BatchTable:
+    """All attributes of each enterprise, with the number of the ``refresh`` that last changed them."""
+    return BatchTable(
+        spark,
+        f"{folder}/enterprises",
+        {**FIRMOGRAPHICS, "refresh": "bigint"},
+        ["enterprise_key"],
+        lambda rows: dedupe_keep_first(rows, ["enterprise_key"], [F.desc("refresh")]),
+    )
+
+
 def merge_attributes(enterprises: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Upsert one delivered record per enterprise, unless it is older than the stored one; add ``action``."""
+    """The delivered enterprises as they are after the upsert, in which a record older than the stored one loses.
+
+    ``delivered`` has one record per enterprise. ``action`` tells what became of it, and ``differs`` whether
+    that changes anything.
+    """
     fields = [name for name in ATTRIBUTE_DELIVERY.schema if name != "enterprise_key"]
     offers = delivered.select("enterprise_key", F.struct(*fields).alias("offer"))
+    concerned = lookup_by_keys(enterprises, offers, "enterprise_key").withColumn("stored", F.struct(*fields))
     action = """CASE
         WHEN stored IS NULL THEN 'inserted'
-        WHEN offer IS NULL THEN 'untouched'
         WHEN coalesce(offer.be_production_date < be_production_date, be_production_date IS NOT NULL) THEN 'stale'
         ELSE 'updated'
     END"""
-
-    def merged(name: str) -> Column:
-        return F.expr(f"if(action IN ('inserted', 'updated'), offer.{name}, {name})")
-
     return (
-        enterprises.withColumn("stored", F.lit(True))
-        .join(offers, "enterprise_key", "full")
+        offers.join(concerned, "enterprise_key", "left")
         .withColumn("action", F.expr(action))
-        .withColumns({name: merged(name) for name in fields})
-        .withColumn("be_white_collar_pct", finite("be_white_collar_pct"))
+        .withColumn("differs", F.expr("action <> 'stale' AND offer IS DISTINCT FROM stored"))
+        .withColumns({name: F.expr(f"if(action = 'stale', {name}, offer.{name})") for name in fields})
         .drop("stored", "offer")
     )
 
@@ -82,17 +93,17 @@ def merge_attributes(enterprises: DataFrame, delivered: DataFrame) -> DataFrame:
 def attribute_refresh_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the attribute deliveries into the enterprise table without letting stale records win.
 
-    Writes ``enterprises`` with all attributes, starting from the input table on the first run.
+    The first run starts ``enterprises`` from the input table. After that, only rows that change are written.
     """
-    table = BatchTable(spark, f"{output_folder(spark, output_dir)}/enterprises", FIRMOGRAPHICS)
+    table = enterprise_table(spark, output_folder(spark, output_dir))
     if table.last_batch() < 0:
-        enterprises = read_market(spark, data_dir).withColumnRenamed("attribute_row", "row_ord")
-    else:
-        enterprises = table.read()
+        table.replace(read_market(spark, data_dir).selectExpr("*", "attribute_row AS row_ord", "0 AS refresh"))
     lines = parse_lines(read_table(spark, data_dir, "attribute_file_lines"), ATTRIBUTE_DELIVERY)
     newest = [F.desc_nulls_last("be_production_date"), F.desc("row_ord")]
-    delivered = dedupe_keep_first(lines.where(F.col("status") == OK), ["enterprise_key"], newest)
-    merged = materialize(merge_attributes(enterprises, delivered))
-    table.replace(merged)
-    key, *fields = ATTRIBUTE_DELIVERY.schema
-    return merged.select(key, "action", *fields)
+    records = dedupe_keep_first(lines.where(F.col("status") == OK), ["enterprise_key"], newest)
+    (key, *fields), before = ATTRIBUTE_DELIVERY.schema, table.read()
+    merged = materialize(merge_attributes(before, materialize(records.select(key, *fields))))
+    table.write(merged.where("differs").withColumn("refresh", F.lit(table.last_batch() + 1)))
+    untouched = without_keys(before, merged, key).select(key, F.lit("untouched").alias("action"), *fields)
+    outcomes = merged.select(*untouched.columns).union(untouched)
+    return outcomes.withColumn("be_white_collar_pct", finite("be_white_collar_pct"))

@@ -10,21 +10,13 @@ import pytest
 from lookalike import plans
 from lookalike.operators.selection import split_by_time
 from lookalike.plans.loading import PROSPECT_FILE_HEADERS, accepted_lines, quarantined_lines
+from lookalike.plans.merging import enterprise_table
 from lookalike.plans.monthly_sales import merge_sales_delivery, read_monthly_sales
-from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.deliveries import BUYER_LIST
+from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST
 from lookalike.sources.schemas import FIRMOGRAPHICS, PROSPECTS
 from lookalike.sources.tables import SchemaError, read_table
 from tests.comparison import file_times, tuples
-from tests.tables import as_table, change, sale, write_tables
-
-
-def file_lines(name: str, lines: list, first_row: int = 0) -> list[dict]:
-    """A delivered file; its contents, damage included, are made up."""
-    return [
-        {"row_ord": first_row + number, "file_name": name, "line_no": number, "raw_line": line}
-        for number, line in enumerate(lines, 1)
-    ]
+from tests.tables import as_table, change, file_lines, sale, write_tables
 
 
 def test_a_buyer_file_is_loaded_once(spark, tmp_path):
@@ -44,6 +36,25 @@ def test_a_buyer_file_is_loaded_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "line_format", "line"),
+    [
+        (plans.buyer_file_load, "buyer_files", BUYER_LIST, lambda number: f"AF,{number}"),
+        (plans.attribute_file_load, "attribute_files", ATTRIBUTE_DELIVERY, lambda number: f"A{number},,,,,,,".encode()),
+    ],
+)
+def test_a_redelivered_file_adds_its_new_lines_and_reports_changed_ones(spark, tmp_path, job, feed, line_format, line):
+    accepted = accepted_lines(spark, f"{tmp_path}/{feed}", line_format)
+    for numbers, stored, changed in (("012x", 2, None), ("012x345", 5, 0), ("012x345", 5, 0), ("0192345", 5, 2)):
+        delivered = {f"{feed[:-1]}_lines": file_lines("same.csv", list(map(line, numbers)))}
+        job(spark, write_tables(tmp_path / numbers, **delivered), tmp_path)
+        assert accepted.read().count() == stored
+        if changed is not None:
+            assert json.loads((tmp_path / feed / "changed.json").read_text()) == {"changed_lines": changed}
+    reported = spark.read.parquet(f"{tmp_path}/{feed}/changed/batch-*")
+    assert tuples(reported.select("line_no", "status")) == [(3, "ok"), (4, "ok")]
+
+
 def test_bytes_outside_the_encoding_are_quarantined_unchanged(spark, tmp_path):
     lines = [b"header", "A1,CAFÉ,,,,,,".encode(), "A2,CAFÉ,,,,,,".encode("latin-1")]
     data_dir = write_tables(tmp_path / "in", attribute_file_lines=file_lines("a.csv", lines))
@@ -135,7 +146,7 @@ def test_attributes_that_are_not_delivered_stay_and_stale_records_lose(spark, tm
     lines = [b"header", b"A1,tied,,,,,,20190101", b"A1,new,,,,,,20190101"]
     lines += [b"A2,new,,,,,,", b"A3,,,,,,,", b"A4,new,,,,,,1"]
     data_dir = write_tables(tmp_path / "in", firmographics=stored, attribute_file_lines=file_lines("a.csv", lines))
-    table = BatchTable(spark, f"{tmp_path}/enterprises", FIRMOGRAPHICS)
+    table = enterprise_table(spark, str(tmp_path))
     actions = plans.attribute_refresh_merge(spark, data_dir, tmp_path).orderBy("enterprise_key").toPandas().action
     assert actions.tolist() == ["updated", "stale", "updated", "inserted"]
     once = table.read()
@@ -143,6 +154,9 @@ def test_attributes_that_are_not_delivered_stay_and_stale_records_lose(spark, tm
     assert tuples(table.read()) == tuples(once)
     found = tuples(once.select("enterprise_key", "be_company_name", "be_fleet_size"))
     assert found == [("A1", "new", 4), ("A2", "old", 4), ("A3", None, 4), ("A4", "new", None)]
+    one_row = file_lines("b.csv", [b"header", b"A2,newer,,,,,,20190102"])
+    plans.attribute_refresh_merge(spark, write_tables(tmp_path / "later", attribute_file_lines=one_row), tmp_path)
+    assert [table.read_batch(batch).count() for batch in (1, 2, 3)] == [3, 0, 1]
 
 
 def test_missing_and_offending_keys_are_reported(spark, tmp_path):
@@ -164,3 +178,11 @@ def test_pruning_stores_the_kept_columns_and_refuses_unknown_names(spark, small_
     assert pruned.columns.tolist() == kept.tolist() and len(pruned) == read_table(spark, small_dir, "prospects").count()
     with pytest.raises(SchemaError, match="be_typo"):
         plans.column_pruning(spark, small_dir, names=["be_typo"])
+
+
+def test_an_import_can_keep_further_columns(spark, tmp_path):
+    (tmp_path / "list.csv").write_text(",source,sourcesystemid,Bays,Note\n0,AF,1,2.5,a\n1,AF,2,NA,3\n")
+    plans.import_csv_table(spark, f"{tmp_path}/list.csv", "known_buyers", str(tmp_path), further_columns=True)
+    stored = read_table(spark, str(tmp_path), "known_buyers", further_columns=True)
+    assert stored.columns[3:] == ["bays", "note"]
+    assert tuples(stored) == [(0, "AF", "1", 2.5, "a"), (1, "AF", "2", None, "3")]
