@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.session import session_settings
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.folders import exists, full_path, make_folder, move, output_folder, read_json, write_json
+from lookalike.sources.folders import escape_pattern, full_path, output_folder, read_json, write_json
 from lookalike.sources.schemas import TABLES, Schema, ddl
 from lookalike.sources.tables import read_table, table_path
 
@@ -84,73 +84,53 @@ class TableStream(StreamJob):
         return reader.schema(ddl(TABLES[name])).parquet(inbox)
 
     def backfill(self, data_dir: str, batches: int = 3) -> DataFrame:
-        """Stream the stored input tables in about so many batches; a second call resumes the first.
+        """Stream the stored input tables where they lie, their files divided over at most so many batches.
 
-        Tables that are folders of many files are streamed where they lie; they may gain files later,
-        but must not be rewritten. Others are first copied into deliveries, which reach
-        ``inbox/<table>`` in turn, with one run of the job for each. Later rows must go there too.
+        A second call resumes the first, and takes the files that the tables have gained. Files that were read
+        must not be rewritten.
         """
-        tables = {name: read_table(self.spark, data_dir, name) for name in self.inputs}
-        file_counts = {name: len(rows.inputFiles()) for name, rows in tables.items()}
-        in_place = min(file_counts.values()) >= max(batches, 2)
-        copied = {} if in_place else {"deliveries": batches, **{name: rows.count() for name, rows in tables.items()}}
-        self._bind_to({"data_dir": full_path(self.spark, data_dir), "copied": copied})
-        if in_place:
-            paths = (table_path(data_dir, name) for name in tables)
-            self.catch_up(*paths, pace={name: math.ceil(files / batches) for name, files in file_counts.items()})
-        else:
-            self._deliver(tables, batches)
+        self._bind_to(full_path(self.spark, data_dir))
+        files = {name: len(read_table(self.spark, data_dir, name).inputFiles()) for name in self.inputs}
+        # A stream needs a folder or a pattern, and this pattern fits a table that is one file as well.
+        tables = (table_path(escape_pattern(str(data_dir)), f"{{{name}}}") for name in self.inputs)
+        self.catch_up(*tables, pace={name: math.ceil(count / batches) for name, count in files.items()})
         return self.result()
 
-    def _bind_to(self, origin: dict) -> None:
-        """Tie the checkpoint to one origin of rows; with another, it would miss some or count them again."""
+    def _bind_to(self, data_dir: str) -> None:
+        """Tie the checkpoint to one origin of rows; with another, it would count some of them again."""
         record = f"{self.folder}/backfill.json"
         earlier = read_json(self.spark, record)
         if earlier is None:
-            write_json(self.spark, record, origin)
-        elif earlier != origin:
+            write_json(self.spark, record, {"data_dir": data_dir})
+        elif earlier != {"data_dir": data_dir}:
             raise ValueError(f"{self.folder} was backfilled from other inputs: {earlier}")
 
-    def _deliver(self, tables: Mapping[str, DataFrame], deliveries: int) -> None:
-        # Even a small file is divided among the cores, and one open file per delivery saves sorting the rows.
-        settings = {
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1),
-        }
-        for name, rows in tables.items():
-            if not exists(self.spark, f"{self.folder}/inbox/{name}"):
-                divided = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
-                with session_settings(self.spark, settings):
-                    divided.write.mode("overwrite").partitionBy("delivery").parquet(f"{self.folder}/waiting/{name}")
-                make_folder(self.spark, f"{self.folder}/inbox/{name}")
-        for delivery in range(deliveries):
-            for part in (f"{name}/delivery={delivery}" for name in tables):
-                if exists(self.spark, f"{self.folder}/waiting/{part}"):
-                    move(self.spark, f"{self.folder}/waiting/{part}", f"{self.folder}/inbox/{part}")
-            self.catch_up(*(f"{self.folder}/inbox/{name}" for name in tables))
-
 
 class AggregateStream(TableStream):
     """A running aggregate whose changed rows are upserted into a table after every batch.
 
-    The first start fixes ``state_partitions`` for good. Unless it is set, there is one per core.
+    The first start fixes ``state_partitions`` for good, so choose it for the keys to come. By default there
+    is one per core.
     """
 
-    state_partitions: int | None = None
+    name: ClassVar[str]
+    schema: ClassVar[Schema]
+    keys: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, folder: str | None, name: str, schema: Schema, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, state_partitions: int | None = None) -> None:
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.table = BatchTable(
             spark,
-            f"{self.folder}/{name}",
-            {**schema, "batch": "bigint"},
-            keys,
-            merge=lambda rows: dedupe_keep_first(rows, keys, [F.desc("batch")]),
+            f"{self.folder}/{self.name}",
+            {**self.schema, "batch": "bigint"},
+            self.keys,
+            merge=lambda rows: dedupe_keep_first(rows, self.keys, [F.desc("batch")]),
         )
 
     def start(self, *inboxes: str, every: str | None = None, pace: Pace | None = None) -> StreamingQuery:
         settings = {
-            "spark.sql.shuffle.partitions": str(self.state_partitions or self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(self.state_partitions),
             f"{_STATE_STORE}.providerClass": _ROCKSDB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         }

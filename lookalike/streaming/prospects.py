@@ -1,6 +1,8 @@
 """Tables that follow the candidates as they are listed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike import presets
@@ -16,9 +18,12 @@ from lookalike.plans.training import saved_model
 from lookalike.sources.batch_table import BatchTable
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import PROSPECTS
+from lookalike.sources.tables import collect_bounded
 from lookalike.streaming.job import AggregateStream, TableStream
 
 SCORED = "scored"
+SEASON_DAYS = 91
+_MAX_SEASONS = 100_000
 
 
 class ScoringStream(TableStream):
@@ -51,12 +56,11 @@ class LevelCountStream(AggregateStream):
     """Keeps the count of every category value in ``level_counts``, since a rare one may become frequent."""
 
     inputs = ("prospects",)
+    name = "level_counts"
+    keys = ("column_name", "level")
     schema = {"column_name": "string", "level": "string", "row_count": "bigint"}
     categories = presets.MERGED_MARKET_CATEGORIES
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder, "level_counts", self.schema, ["column_name", "level"])
-
     def prepare(self, prospects: DataFrame) -> DataFrame:
         return category_counts(prospects, self.categories)
 
@@ -73,8 +77,8 @@ class ListingPurchaseStream(TableStream):
     """Pairs each listing with its account's purchases of the following days, in ``credited_sales``.
 
     Either side may arrive at any time, so both are kept as tables and not as join state, which
-    could neither expire nor split a busy account over tasks. A batch only joins the stored rows
-    whose days can pair with its own.
+    could neither expire nor split a busy account over tasks. Both are partitioned by season, a stretch of
+    ``SEASON_DAYS``, and a batch reads only the seasons that can pair with its own.
     """
 
     inputs = ("prospects", "fact_sales")
@@ -101,35 +105,36 @@ class ListingPurchaseStream(TableStream):
     ) -> None:
         super().__init__(spark, folder)
         self.window_days = window_days
-        self.listings = BatchTable(spark, f"{self.folder}/listings", self.listing)
-        self.purchases = BatchTable(spark, f"{self.folder}/purchases", self.purchase)
+        self.listings, self.purchases = (
+            BatchTable(spark, f"{self.folder}/{name}", {**schema, "season": "int"}, partition_by=["season"])
+            for name, schema in (("listings", self.listing), ("purchases", self.purchase))
+        )
         self.pairs = BatchTable(spark, f"{self.folder}/credited_sales", self.schema)
 
     def prepare(self, prospects: DataFrame, sales: DataFrame) -> DataFrame:
         listings = prospects.withColumns({"prospect_row": F.col("row_ord"), "listed_on": F.to_date("listed_at")})
         purchases = sales.where(is_purchase()).withColumn("bought_on", key_to_date("invoice_date_key"))
         events = listings.select(*self.listing).unionByName(purchases.select(*self.purchase), allowMissingColumns=True)
-        return events.where("customer_key IS NOT NULL")
+        season = F.floor(F.unix_date(F.coalesce("listed_on", "bought_on")) / SEASON_DAYS)
+        return events.where("customer_key IS NOT NULL").withColumn("season", season)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.listings.write(rows.where("listed_on IS NOT NULL"), batch)
         self.purchases.write(rows.where("bought_on IS NOT NULL"), batch)
         listings, purchases = self.listings.read_batch(batch), self.purchases.read_batch(batch)
-        first_listed, last_listed, first_bought, last_bought = (
-            listings.unionByName(purchases, allowMissingColumns=True)
-            .agg(*(end(F.unix_date(day)) for day in ("listed_on", "bought_on") for end in (F.min, F.max)))
-            .first()
-        )
-        listed, bought = F.unix_date("listed_on"), F.unix_date("bought_on")
-        follows_new_listing = (bought > first_listed) & (bought - self.window_days <= last_listed)
-        precedes_new_purchase = (listed < last_bought) & (listed + self.window_days >= first_bought)
-        of_new_listings = self._pair(listings, self.purchases.read().where(follows_new_listing))
-        of_old_listings = self._pair(self.listings.read(before=batch).where(precedes_new_purchase), purchases)
+        of_new_listings = self._pair(listings, self.purchases.read().where(self._within_window(listings, 1)))
+        of_old_listings = self._pair(self.listings.read(batch).where(self._within_window(purchases, -1)), purchases)
         self.pairs.write(of_new_listings.unionByName(of_old_listings), batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
+    def _within_window(self, events: DataFrame, direction: int) -> Column:
+        """Whether a season is at most a window after one of the events' seasons or, for -1, before one."""
+        seasons = collect_bounded(events.select("season").distinct(), _MAX_SEASONS, "seasons")["season"].to_pylist()
+        steps = range(math.ceil(self.window_days / SEASON_DAYS) + 1)
+        return F.col("season").isin({season + direction * step for season in seasons for step in steps})
+
     def _pair(self, listings: DataFrame, purchases: DataFrame) -> DataFrame:
         """Join by account and period. Periods are a window long, so a listing's window touches two."""
         own_period = F.floor(F.unix_date("listed_on") / self.window_days)
@@ -157,9 +162,11 @@ def stream_prospect_scores(
     return ScoringStream(spark, saved_model(spark, data_dir, folder, model_dir), folder, group).backfill(data_dir)
 
 
-def stream_level_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_level_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the candidates into the counts behind the encoder, so that a refit needs no rescan."""
-    return LevelCountStream(spark, output_dir).backfill(data_dir)
+    return LevelCountStream(spark, output_dir, state_partitions=state_partitions).backfill(data_dir)
 
 
 def stream_listing_purchases(

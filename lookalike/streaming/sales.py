@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike import presets
+from lookalike.functions.dates import month_key
 from lookalike.functions.keys import cast_text
 from lookalike.operators.joins import skew_join, without_keys
 from lookalike.plans.cohort import LINE_COLUMNS, in_cohort, invoice_day, is_branded, is_purchase, is_recent, revenue_sum
 from lookalike.plans.linking import buying_enterprises, read_market, read_memberships
 from lookalike.sources.batch_table import BatchTable
-from lookalike.sources.tables import materialize
+from lookalike.sources.tables import collect_bounded, materialize
 from lookalike.streaming.job import AggregateStream, TableStream
 
 LATE_AFTER_DAYS = 7
+_NO_REAL_DAY = 0
+_CALENDAR_DAYS = 200 * 366
 
 
 class CohortStream(TableStream):
-    """Appends each qualifying sales line to ``cohort`` once, however far apart its copies arrive."""
+    """Appends each qualifying sales line to ``cohort`` once, however far apart its copies arrive.
+
+    Copies share their invoice day. The table is partitioned by its month, and a batch is compared only with
+    the stored lines of its own days, so its cost does not grow with the years of history.
+    """
 
     inputs = ("fact_sales",)
     schema = {
@@ -31,36 +38,41 @@ class CohortStream(TableStream):
         "product_desc": "string",
         "revenue": "decimal(14,2)",
         "is_mob": "int",
+        "invoice_month": "int",
     }
 
     def __init__(self, spark: SparkSession, folder: str | None = None, as_of: date = presets.AS_OF) -> None:
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.table = BatchTable(spark, f"{self.folder}/cohort", self.schema)
+        self.table = BatchTable(spark, f"{self.folder}/cohort", self.schema, partition_by=["invoice_month"])
 
     def prepare(self, sales: DataFrame) -> DataFrame:
         added = {
             "line_id": F.unhex(F.sha2(F.to_json(F.struct(*LINE_COLUMNS)), 256)),
             "source_system_id": cast_text("customer_id"),
             "is_mob": is_branded(),
+            "invoice_month": F.coalesce(month_key(invoice_day()), F.lit(_NO_REAL_DAY)),
         }
         return sales.where(in_cohort(self.as_of)).withColumns(added).select(*self.schema)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         lines = materialize(rows.distinct())
-        # Copies share their invoice number, so Parquet skips the stored lines outside the batch's range.
-        low, high = lines.agg(F.min("invoice_no"), F.max("invoice_no")).first()
-        stored = self.table.read().where(F.col("invoice_no").between(low, high))
+        day = F.when(F.col("invoice_month") != _NO_REAL_DAY, F.col("invoice_date_key")).alias("day")
+        touched = collect_bounded(lines.select("invoice_month", day).distinct(), _CALENDAR_DAYS, "days").to_pydict()
+        on_those_days = F.col("invoice_date_key").isin(touched["day"]) | (F.col("invoice_month") == _NO_REAL_DAY)
+        stored = self.table.read().where(F.col("invoice_month").isin(set(touched["invoice_month"])) & on_those_days)
         self.table.write(lines.join(stored, "line_id", "left_anti"), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("line_id")
+        return self.table.read().drop("line_id", "invoice_month")
 
 
 class BuyerRegistryStream(AggregateStream):
     """Keeps each buying account's first and last purchase in ``buyer_registry``."""
 
     inputs = ("fact_sales",)
+    name = "buyer_registry"
+    keys = ("customer_key",)
     schema = {
         "customer_key": "bigint",
         "line_count": "bigint",
@@ -69,8 +81,15 @@ class BuyerRegistryStream(AggregateStream):
         "last_warehouse_key": "int",
     }
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, as_of: date = presets.AS_OF) -> None:
-        super().__init__(spark, folder, "buyer_registry", self.schema, ["customer_key"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        as_of: date = presets.AS_OF,
+        *,
+        state_partitions: int | None = None,
+    ) -> None:
+        super().__init__(spark, folder, state_partitions=state_partitions)
         self.as_of = as_of
 
     def prepare(self, sales: DataFrame) -> DataFrame:
@@ -95,6 +114,8 @@ class WeeklyCohortStream(AggregateStream):
     """Keeps the product's sales per invoice week and warehouse in ``weekly_cohort``."""
 
     inputs = ("fact_sales",)
+    name = "weekly_cohort"
+    keys = ("week_start", "warehouse_key")
     schema = {
         "week_start": "date",
         "warehouse_key": "int",
@@ -103,9 +124,6 @@ class WeeklyCohortStream(AggregateStream):
         "late_lines": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder, "weekly_cohort", self.schema, ["week_start", "warehouse_key"])
-
     def prepare(self, sales: DataFrame) -> DataFrame:
         return (
             sales.withColumn("day", invoice_day())
@@ -173,15 +191,22 @@ def stream_sales_cohort(
 
 
 def stream_buyer_registry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = presets.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = presets.AS_OF,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the sales into a register of buying accounts, which shows who has lapsed."""
-    return BuyerRegistryStream(spark, output_dir, as_of).backfill(data_dir)
+    return BuyerRegistryStream(spark, output_dir, as_of, state_partitions=state_partitions).backfill(data_dir)
 
 
-def stream_weekly_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_cohort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, state_partitions: int | None = None
+) -> DataFrame:
     """Stream the sales into weekly figures per warehouse, counting the lines that came late."""
-    return WeeklyCohortStream(spark, output_dir).backfill(data_dir)
+    return WeeklyCohortStream(spark, output_dir, state_partitions=state_partitions).backfill(data_dir)
 
 
 def stream_new_buyers(

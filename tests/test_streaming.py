@@ -15,10 +15,10 @@ from lookalike.sources.batch_table import BatchTable
 from lookalike.streaming.contacts import ContactStream
 from lookalike.streaming.deliveries import AttributeFileStream
 from lookalike.streaming.job import StreamJob
-from lookalike.streaming.prospects import ListingPurchaseStream
+from lookalike.streaming.prospects import LevelCountStream, ListingPurchaseStream, ScoringStream
 from lookalike.streaming.sales import BuyerRegistryStream, CohortStream, NewBuyerStream, WeeklyCohortStream
-from tests.comparison import assert_same_rows, by_key, run_sql, tuples
-from tests.tables import as_table, change, sale, write_tables
+from tests.comparison import by_key, run_sql, tuples
+from tests.tables import as_table, change, read_tables, sale, write_tables
 
 
 @pytest.fixture
@@ -135,17 +135,42 @@ def test_streamed_scores_are_the_batch_scores(spark, data_dir, campaign, candida
     assert found.status[found.score.isna()].equals(excluded.reason)
 
 
-def test_a_copied_backfill_is_not_continued_from_a_changed_table(spark, tmp_path):
-    job, data_dir = WeeklyCohortStream(spark, tmp_path), write_tables(tmp_path / "in", fact_sales=[sale()])
-    assert [job.backfill(data_dir, batches=2).first().line_count for _ in range(2)] == [1, 1]
-    write_tables(tmp_path / "in", fact_sales=[sale(), sale()])
+def test_scores_and_quarantine_survive_a_crash_between_them(spark, data_dir, campaign, candidates, tmp_path, deliver):
+    listed, job = read_tables(data_dir)["prospects"], ScoringStream(spark, f"{campaign}/model", tmp_path)
+    deliver(job, listed[:300], crash=job.scores)
+    deliver(ScoringStream(spark, f"{campaign}/model", tmp_path), listed[300:])
+    found = by_key(job.result(), "row_ord")
+    assert len(found) == len(listed) and found.score.dropna().equals(candidates.score)
+
+
+def test_a_rare_level_becomes_frequent_across_a_crash(spark, tmp_path, deliver):
+    job, column = LevelCountStream(spark, tmp_path, state_partitions=2), "be_yellow_page_code"
+    deliver(job, [{column: 1}] * 17 + [{column: 2}])
+    deliver(job, [{column: 2}, {column: 3}], crash=job.table)
+    assert tuples(job.result().where(f"column_name = '{column}'")) == [(column, "1", 17, 20), (column, "2", 2, 20)]
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize("files", [1, 2, 6])
+def test_a_table_is_backfilled_where_it_lies_and_may_gain_files(spark, tmp_path, files):
+    folder, job = tmp_path / "in" / "fact_sales.parquet", WeeklyCohortStream(spark, tmp_path / "out")
+    folder.mkdir(parents=True)
+    for number in range(files):
+        pq.write_table(as_table("fact_sales", [sale()]), folder / f"{number}.parquet")
+    assert job.backfill(folder.parent).first().line_count == files
+    assert job.table.last_batch() + 1 == min(files, 3)
+    pq.write_table(as_table("fact_sales", [sale()]), folder / "later.parquet")
+    assert job.backfill(folder.parent).first().line_count == files + 1
     with pytest.raises(ValueError, match="other inputs"):
-        job.backfill(data_dir, batches=2)
-
-
-def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, small_dir, tmp_path):
-    spark.read.parquet(f"{small_dir}/fact_sales.parquet").repartition(6).write.parquet(f"{tmp_path}/fact_sales.parquet")
-    job = WeeklyCohortStream(spark, tmp_path / "out")
-    for _ in range(2):
-        assert_same_rows(job.backfill(tmp_path), run_sql(small_dir, sql_definitions()["stream_weekly_cohort"]))
-    assert job.table.last_batch() == 2 and not (tmp_path / "out" / "inbox").exists()
+        job.backfill(write_tables(tmp_path / "elsewhere"))
+
+
+@pytest.mark.parametrize(("stream", "table"), [(CohortStream, "cohort"), (ListingPurchaseStream, "purchases")])
+def test_a_batch_does_not_open_the_history_of_other_periods(spark, tmp_path, deliver, stream, table):
+    job, listing = stream(spark, tmp_path), {"row_ord": 1, "customer_key": 1, "listed_at": datetime(2019, 1, 1)}
+    deliver(job, *[[], [sale(invoice_date_key=20180401)]][-len(job.inputs) :])
+    # Damage made up for the test: reading this file would fail the batch.
+    (old_file,) = (tmp_path / table).rglob("*.parquet")
+    old_file.write_bytes(b"unreadable")
+    deliver(job, *[[listing], [sale()]][-len(job.inputs) :])
+    assert (job.table if stream is CohortStream else job.pairs).read_batch(1).count() == 1
