@@ -8,15 +8,18 @@ from functools import cached_property
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, NumericType
 
 from lookalike.functions.columns import as_column, cast, finite, lookup
 from lookalike.functions.dates import years_since
 from lookalike.functions.keys import cast_text, truncate_code
 from lookalike.operators.joins import skew_join
-from lookalike.operators.profiling import NullProfile, is_rare, null_profile, value_counts
+from lookalike.operators.ordering import with_row_index
+from lookalike.operators.profiling import NullProfile, is_rare, null_profile, to_long, value_counts
 from lookalike.sources.folders import read_json, write_json
-from lookalike.sources.tables import collect_bounded, require_columns
+from lookalike.sources.tables import collect_bounded, materialize, require_columns
+
+MAX_LEVELS_SETTING = "spark.lookalike.maxLevels"
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class Category:
     """A column that gives 0/1 features named ``prefix`` plus level.
 
     Values held by less than ``min_share`` of the rows merge into the level ``other``. With
-    ``code_width``, the values are industry codes and only their leading characters count.
+    ``code_width``, the values are industry codes and only their leading characters count. With
+    ``also_measure``, the number itself is worth a feature too.
     """
 
     column: str
@@ -44,6 +48,7 @@ class Category:
     min_share: float = 0.0
     other: str | None = None
     code_width: int | None = None
+    also_measure: bool = False
 
     def __post_init__(self) -> None:
         if self.min_share and self.other is None:
@@ -62,6 +67,20 @@ class Feature:
     level: str | None = None
 
 
+def remaining_measures(
+    df: DataFrame, set_aside: Sequence[str], categories: Sequence[Category], derived: Sequence[Measure] = ()
+) -> list[Measure]:
+    """A measure for every numeric column that is neither set aside nor only a category, in the table's order.
+
+    ``derived`` holds the rules for columns that are not taken as they are.
+    """
+    require_columns(df, set_aside, "the table of attributes")
+    unused = {*set_aside, *(category.column for category in categories if not category.also_measure)}
+    rules = {measure.column: measure for measure in derived}
+    numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
+    return [rules.get(name, Measure(name)) for name in numeric if name not in unused]
+
+
 def roll_up_codes(df: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Cut the table's industry codes to the width at which they are compared."""
     present = set(df.columns)
@@ -100,7 +119,8 @@ class FeatureEncoder(Estimator):
     """Learns which columns are filled well enough to use, and the levels of each category.
 
     Rare values are merged before anything is collected, so nearly unique columns cost nothing.
-    ``max_levels`` guards against such a column that was given no ``min_share``.
+    A vector has a position per level, so ``max_levels`` guards against such a column that was given no
+    ``min_share``. It defaults to the session's ``spark.lookalike.maxLevels``, or to 10,000.
     """
 
     def __init__(
@@ -109,7 +129,7 @@ class FeatureEncoder(Estimator):
         categories: Sequence[Category],
         *,
         min_filled_share: float = 0.5,
-        max_levels: int = 10_000,
+        max_levels: int | None = None,
     ) -> None:
         super().__init__()
         self.measures = tuple(measures)
@@ -126,29 +146,75 @@ class FeatureEncoder(Estimator):
         """How well each of its columns is filled."""
         return null_profile(roll_up_codes(df, self.categories), self.columns)
 
+    def encode_sparse(self, df: DataFrame, key: str) -> DataFrame:
+        """Fit to a table and encode it, as ``key``, ``position``, ``feature`` and a ``value`` that is not 0 or missing.
+
+        The features are those of ``fit``, but the levels stay in a table that is joined, so there may be any
+        number of them.
+        """
+        profile = self.null_profile(df)
+        measures, categories, _ = self._usable(profile)
+        names = F.lit([measure.name or measure.column for measure in measures]).cast("array<string>")
+        numbers = F.array(*(finite(measure.value()) for measure in measures)).cast("array<double>")
+        placed = df.select(key, F.posexplode(numbers).alias("position", "value")).where("value <> 0")
+        measured = placed.select(key, "position", F.get(names, "position").alias("feature"), "value")
+        if not categories:
+            return measured
+        levels = materialize(level_counts(df, categories, profile.total_rows))
+        values = to_long(df, {category.column: category.value() for category in categories}, "level", [key])
+        assigned = assign_levels(values, levels, categories).withColumn("level", F.col("assigned"))
+        dummies = skew_join(assigned, _dummy_table(df, levels, categories, len(measures)), ["column_name", "level"])
+        return measured.unionByName(dummies.select(key, "position", "feature", F.lit(1.0).alias("value")))
+
     def _fit(self, dataset: DataFrame) -> "EncoderModel":
         profile = self.null_profile(dataset)
-        pruned = profile.sparse_columns(self.min_filled_share)
-        categories = [category for category in self.categories if category.column not in pruned]
-        measures = [measure for measure in self.measures if measure.column not in pruned]
+        measures, categories, pruned = self._usable(profile)
         levels = self._ordered_levels(dataset, categories, profile.total_rows) if categories else {}
         return EncoderModel(measures, categories, levels, pruned)
 
+    def _usable(self, profile: NullProfile) -> tuple[list[Measure], list[Category], list[str]]:
+        """The measures and the categories that are filled well enough, and the columns that are not."""
+        pruned = profile.sparse_columns(self.min_filled_share)
+        measures = [measure for measure in self.measures if measure.column not in pruned]
+        return measures, [category for category in self.categories if category.column not in pruned], pruned
+
     def _ordered_levels(self, df: DataFrame, categories: Sequence[Category], total: int) -> dict[str, list[str]]:
         """Each category's levels, ascending: text by code point, integers by value and before the label."""
         levels = {category.column: [] for category in categories}
-        for row in collect_bounded(level_counts(df, categories, total), self.max_levels, "levels").to_pylist():
+        limit = self.max_levels or int(df.sparkSession.conf.get(MAX_LEVELS_SETTING, "10000"))
+        found = collect_bounded(level_counts(df, categories, total), limit, f"levels; see {MAX_LEVELS_SETTING}")
+        for row in found.to_pylist():
             levels[row["column_name"]].append(row["level"])
         for category in categories:
-            found = levels[category.column]
-            if isinstance(df.schema[category.column].dataType, IntegralType) and not category.code_width:
-                numbers = sorted((level for level in found if level != category.other), key=int)
-                levels[category.column] = numbers + [level for level in found if level == category.other]
+            own = levels[category.column]
+            if _sorts_as_number(df, category):
+                numbers = sorted((level for level in own if level != category.other), key=int)
+                levels[category.column] = numbers + [level for level in own if level == category.other]
             else:
-                found.sort()
+                own.sort()
         return levels
 
 
+def _sorts_as_number(df: DataFrame, category: Category) -> bool:
+    return isinstance(df.schema[category.column].dataType, IntegralType) and not category.code_width
+
+
+def _dummy_table(df: DataFrame, levels: DataFrame, categories: Sequence[Category], first_position: int) -> DataFrame:
+    """The ``position`` and the ``feature`` name of every level but each category's lowest."""
+    numeric = F.col("column_name").isin([category.column for category in categories if _sorts_as_number(df, category)])
+    number = F.when(numeric, F.col("level").try_cast("bigint"))
+    ranked = levels.select("column_name", "level", F.struct(number.isNull(), number, "level").alias("rank"))
+    above = skew_join(ranked, ranked.groupBy("column_name").agg(F.min("rank").alias("lowest")), "column_name")
+    place = F.array_position(F.lit([category.column for category in categories]), F.col("column_name"))
+    prefix = lookup("column_name", {category.column: category.prefix for category in categories})
+    return with_row_index(above.where("rank > lowest"), [place, "rank"]).select(
+        "column_name",
+        "level",
+        (F.col("row_index") + first_position).cast("int").alias("position"),
+        F.concat(prefix, "level").alias("feature"),
+    )
+
+
 class EncoderModel(Model):
     """Adds ``features``: the measures, then a dummy for every level but each category's lowest.
 

@@ -20,13 +20,14 @@ from lookalike.operators.selection import (
     is_complete,
     project,
 )
-from lookalike.operators.vectors import correlate_positions, position_values, summarise_positions
+from lookalike.operators.vectors import correlate_positions, summarise_positions
 from lookalike.plans.linking import link_buyers
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import HISTORY_COLUMNS
 from lookalike.sources.tables import materialize, read_table, require_columns, write_table
 
 PROSPECT_KEYS = ("enterprise_key", "customer_key")
+_PROFILE_IDENTITY = ("enterprise_key", "buyer_row", "be_company_name")
 
 # Columns that say nothing about the kind of business: past revenue, which a new customer lacks;
 # the supplier's record-keeping; and geography, so that a model carries over to other territories.
@@ -64,14 +65,18 @@ def feature_encoder(year: int = presets.YEAR, categories: Sequence[Category] = p
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer profiles' keys and model columns, computed once."""
-    columns = ["enterprise_key", "buyer_row", "be_company_name", *feature_encoder().columns]
-    return materialize(project(link_buyers(spark, data_dir), columns))
+    return materialize(project(link_buyers(spark, data_dir), [*_PROFILE_IDENTITY, *feature_encoder().columns]))
+
+
+def encode_profiles(profiles: DataFrame, encoder: FeatureEncoder) -> EncodedBuyers:
+    """Store what the encoder needs of any buyers' profiles, and fit it to them."""
+    stored = materialize(project(profiles, [*_PROFILE_IDENTITY, *encoder.columns]))
+    return EncodedBuyers(stored, encoder.fit(stored))
 
 
 def encode_buyers(spark: SparkSession, data_dir: str, year: int = presets.YEAR) -> EncodedBuyers:
     """Link the known buyers and fit the encoder to their profiles."""
-    profiles = stored_profiles(spark, data_dir)
-    return EncodedBuyers(profiles, feature_encoder(year).fit(profiles))
+    return encode_profiles(link_buyers(spark, data_dir), feature_encoder(year))
 
 
 def saved_encoder(spark: SparkSession, data_dir: str, model_dir: str | None) -> EncoderModel:
@@ -250,12 +255,7 @@ def prospect_refit_encoding(spark: SparkSession, data_dir: str, *, year: int = p
     The result is sparse: one row per candidate and feature that is neither 0 nor missing.
     """
     prospects = read_table(spark, data_dir, "prospects")
-    encoder = feature_encoder(year, presets.MARKET_CATEGORIES).fit(prospects)
-    return (
-        position_values(encoder.transform(prospects), ["row_ord"])
-        .where("value <> 0")
-        .select("row_ord", "position", feature_name(encoder, "position").alias("feature"), "value")
-    )
+    return feature_encoder(year, presets.MARKET_CATEGORIES).encode_sparse(prospects, "row_ord")
 
 
 def encoder_refit_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ SMOTE_SEED = 12
 CATEGORIES = (
     Category("be_abi_number", "abi_", 0.01, "other_abi_busiinesses"),
     Category("be_web_address_url", "web_address_", 0.01, "other_url_sites"),
-    Category("be_metro_micro_indicator", "metro_ind_"),
+    Category("be_metro_micro_indicator", "metro_ind_", also_measure=True),
     Category("be_primary_sic_code", "sic_codes_", 0.01, "other_sic_codes", code_width=4),
     Category("be_naics_code8", "naics_codes_", 0.01, "other_naics_codes", code_width=6),
     Category("be_location_employment_size_code", "employment_size_codes_", 0.01, "other_employment_size_codes"),
@@ -65,8 +65,13 @@ MARKET_CATEGORIES = tuple(
 MERGED_MARKET_CATEGORIES = tuple(category for category in MARKET_CATEGORIES if category.min_share)
 
 
+def listing_age(year: int = YEAR) -> Measure:
+    """The age of the directory listing as of ``year``."""
+    return Measure("be_year_first_appeared_in_yellow_pages", "be_yellow_pages_number_of_years", age_in=year)
+
+
 def measures(year: int = YEAR) -> tuple[Measure, ...]:
-    """The numeric features in order, with the age of the directory listing as of ``year``."""
+    """The numeric features in order."""
     return (
         Measure("be_metro_micro_indicator"),
         Measure("be_location_employees"),
@@ -75,5 +80,5 @@ def measures(year: int = YEAR) -> tuple[Measure, ...]:
         Measure("be_white_collar_pct"),
         Measure("be_fleet_size"),
         Measure("be_corporate_employees"),
-        Measure("be_year_first_appeared_in_yellow_pages", "be_yellow_pages_number_of_years", age_in=year),
+        listing_age(year),
     )
