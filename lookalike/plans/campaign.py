@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lookalike import presets
 from lookalike.operators.encoding import EncoderModel
 from lookalike.operators.model import LookalikeModel
-from lookalike.plans.contacts import write_contact_list
+from lookalike.plans.contacts import read_contacts, write_contact_list
 from lookalike.plans.features import EncodedBuyers, feature_encoder
 from lookalike.plans.linking import buyer_profiles
 from lookalike.plans.scoring import export_scores, write_scores
@@ -123,7 +123,8 @@ class Campaign:
         export_scores(write_scores(prospects, model, self.settings.group, self.folder), self.folder)
 
     def _list_contacts(self) -> None:
-        write_contact_list(self.spark, self.settings.data_dir, self._table("score_prospects"), self.folder)
+        scores = self._table("score_prospects")
+        write_contact_list(scores, read_contacts(self.spark, self.settings.data_dir, scores), self.folder)
 
     def _table(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{STAGE_TABLES[stage]}")

@@ -18,7 +18,7 @@ from lookalike.operators.graphs import connected_components, shared_value_edges
 from lookalike.operators.joins import lookup_by_keys, skew_join
 from lookalike.operators.ordering import with_row_index
 from lookalike.plans.features import encode_buyers
-from lookalike.plans.linking import read_primary_accounts
+from lookalike.plans.linking import primary_accounts, read_links
 from lookalike.plans.merging import as_versions, latest_versions, present_accounts
 from lookalike.plans.scoring import write_scores
 from lookalike.plans.training import fit_model
@@ -56,16 +56,20 @@ def contact_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None =
     return contacts
 
 
-def enterprise_contacts(spark: SparkSession, data_dir: str, enterprises: DataFrame) -> DataFrame:
+def enterprise_contacts(enterprises: DataFrame, links: DataFrame, accounts: DataFrame) -> DataFrame:
     """The clean contact of each given enterprise's primary account. Only those accounts are cleaned."""
-    chosen = lookup_by_keys(read_primary_accounts(spark, data_dir), enterprises, "enterprise_key")
-    accounts = skew_join(chosen, read_table(spark, data_dir, "dim_customer"), "customer_key")
-    return clean_contacts(accounts, keep=["enterprise_key"]).select("enterprise_key", "customer_key", *CONTACT_FIELDS)
+    chosen = skew_join(primary_accounts(links, enterprises), accounts, "customer_key")
+    return clean_contacts(chosen, keep=["enterprise_key"]).select("enterprise_key", "customer_key", *CONTACT_FIELDS)
 
 
-def write_contact_list(spark: SparkSession, data_dir: str, scores: DataFrame, folder: str) -> DataFrame:
-    """Attach contacts to stored scores, and write ``contact_list`` and ``contact_list_csv``."""
-    calls = skew_join(scores.drop("customer_key"), enterprise_contacts(spark, data_dir, scores), "enterprise_key")
+def read_contacts(spark: SparkSession, data_dir: str, enterprises: DataFrame) -> DataFrame:
+    """``enterprise_contacts`` by the input tables."""
+    return enterprise_contacts(enterprises, read_links(spark, data_dir), read_table(spark, data_dir, "dim_customer"))
+
+
+def write_contact_list(scores: DataFrame, contacts: DataFrame, folder: str) -> DataFrame:
+    """Attach ``enterprise_contacts`` to stored scores, and write ``contact_list`` and ``contact_list_csv``."""
+    calls = skew_join(scores.drop("customer_key"), contacts, "enterprise_key")
     ordered = calls.selectExpr("row_ord AS prospect_row", "enterprise_key", "score", "customer_key", *CONTACT_FIELDS)
     stored = write_table(for_spreadsheets(ordered, numeric=["prospect_row", "score"]), f"{folder}/contact_list")
     csv_sink(stored, f"{folder}/contact_list_csv")
@@ -91,7 +95,7 @@ def contact_list(
         scores = write_scores(read_table(spark, data_dir, "prospects"), model, group, folder)
     else:
         scores = spark.read.parquet(scores_dir)
-    return write_contact_list(spark, data_dir, scores, folder)
+    return write_contact_list(scores, read_contacts(spark, data_dir, scores), folder)
 
 
 def spreadsheet_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +125,7 @@ def territory_export(
 
     path = f"{output_folder(spark, output_dir)}/territories_csv"
     candidates = read_table(spark, data_dir, "prospects").where(F.col("customer_group") == group)
-    contacts = enterprise_contacts(spark, data_dir, candidates).withColumns(
+    contacts = read_contacts(spark, data_dir, candidates).withColumns(
         {"country": territory("mailing_country", 3), "state": territory("mailing_state", 2)}
     )
     csv_sink(contacts.hint("rebalance", "country", "state"), path, partition_by=["country", "state"])

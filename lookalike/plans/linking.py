@@ -29,39 +29,58 @@ def read_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_links(spark, data_dir).select("customer_key", "enterprise_key").dropna().distinct()
 
 
-def read_primary_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each enterprise, the account of its first link, even if that is null."""
-    links = read_links(spark, data_dir).where("enterprise_key IS NOT NULL")
-    return links.groupBy("enterprise_key").agg(F.min_by("customer_key", "link_row").alias("customer_key"))
+def primary_accounts(links: DataFrame, enterprises: DataFrame) -> DataFrame:
+    """For each of the given enterprises that has a link, the account of its first one, even if that is null."""
+    own = lookup_by_keys(links, enterprises, "enterprise_key")
+    return own.groupBy("enterprise_key").agg(F.min_by("customer_key", "link_row").alias("customer_key"))
 
 
-def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_attributes(firmographics: DataFrame) -> DataFrame:
     """One row of attributes per enterprise: the first delivered, whose number is ``attribute_row``."""
-    described = read_table(spark, data_dir, "firmographics").where("enterprise_key IS NOT NULL")
+    described = firmographics.where("enterprise_key IS NOT NULL")
     return dedupe_keep_first(described, ["enterprise_key"], ["row_ord"]).withColumnRenamed("row_ord", "attribute_row")
 
 
-def read_listed_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyer list, with account numbers padded as the dimension writes them."""
-    return read_table(spark, data_dir, "known_buyers").withColumn("source_system_id", zero_pad("source_system_id"))
+def read_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``first_attributes`` of all enterprises."""
+    return first_attributes(read_table(spark, data_dir, "firmographics"))
 
 
-def buying_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
+def padded_numbers(buyer_list: DataFrame) -> DataFrame:
+    """A buyer list with account numbers as the dimension writes them."""
+    return buyer_list.withColumn("source_system_id", zero_pad("source_system_id"))
+
+
+def enterprises_of(buyer_list: DataFrame, accounts: DataFrame, links: DataFrame) -> DataFrame:
     """One row per enterprise of a listed buyer, from its first listing. Unlinked accounts share a null key.
 
     Repeated listings are reduced before each join, so that no join multiplies both of its sides.
     """
-    listed = read_listed_buyers(spark, data_dir).groupBy(*ACCOUNT_NUMBER).agg(F.min("row_ord").alias("buyer_row"))
-    accounts = skew_join(read_table(spark, data_dir, "dim_customer"), listed, ACCOUNT_NUMBER)
-    buyers = accounts.select("buyer_row", *ACCOUNT_NUMBER, "customer_key")
-    linked = enrich(buyers, read_links(spark, data_dir), "customer_key")
-    return dedupe_keep_first(linked, ["enterprise_key"], ["buyer_row", "customer_key"])
+    listed = padded_numbers(buyer_list).groupBy(*ACCOUNT_NUMBER).agg(F.min("row_ord").alias("buyer_row"))
+    buyers = skew_join(accounts, listed, ACCOUNT_NUMBER).select("buyer_row", *ACCOUNT_NUMBER, "customer_key")
+    return dedupe_keep_first(enrich(buyers, links, "customer_key"), ["enterprise_key"], ["buyer_row", "customer_key"])
+
+
+def buying_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``enterprises_of`` the known buyers."""
+    buyer_list, accounts = (read_table(spark, data_dir, name) for name in ("known_buyers", "dim_customer"))
+    return enterprises_of(buyer_list, accounts, read_links(spark, data_dir))
+
+
+def profiles_of(enterprises: DataFrame, firmographics: DataFrame) -> DataFrame:
+    """Give rows with an ``enterprise_key`` all its ``first_attributes``, with industry codes rolled up.
+
+    The rows are stored first, so that the wide attributes are cut down to their keys before any sorting.
+    """
+    wanted = materialize(enterprises)
+    attributes = first_attributes(lookup_by_keys(firmographics, wanted, "enterprise_key"))
+    return roll_up_codes(wanted.join(attributes, "enterprise_key", "left"), presets.CATEGORIES)
 
 
 def link_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buyer profiles: each buying enterprise with all its attributes, industry codes rolled up."""
-    profiles = buying_enterprises(spark, data_dir).join(read_market(spark, data_dir), "enterprise_key", "left")
-    return roll_up_codes(profiles.selectExpr(*PROFILE_KEYS, *ATTRIBUTE_COLUMNS), presets.CATEGORIES)
+    """The buyer profiles: each buying enterprise with all its attributes."""
+    profiles = profiles_of(buying_enterprises(spark, data_dir), read_table(spark, data_dir, "firmographics"))
+    return profiles.selectExpr(*PROFILE_KEYS, *ATTRIBUTE_COLUMNS)
 
 
 def buyer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +99,7 @@ def buyer_link_audit(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes those that are not cleanly linked to ``link_review``.
     """
-    listed = read_listed_buyers(spark, data_dir)
+    listed = padded_numbers(read_table(spark, data_dir, "known_buyers"))
     accounts = lookup_by_keys(read_table(spark, data_dir, "dim_customer"), listed, ACCOUNT_NUMBER)
     accounts = accounts.select(*ACCOUNT_NUMBER, "customer_key")
     described = read_table(spark, data_dir, "firmographics").selectExpr("enterprise_key", "1 AS described").distinct()

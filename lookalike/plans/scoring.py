@@ -34,9 +34,11 @@ def scored_prospects(prospects: DataFrame, model: LookalikeModel, group: str = p
     return model.forest.transform(encode_prospects(prospects, model.encoder, group))
 
 
-def write_scores(prospects: DataFrame, model: LookalikeModel, group: str, folder: str) -> DataFrame:
-    """Score the candidates into the table ``scores``."""
-    return write_table(scored_prospects(prospects, model, group).select(*SCORE_COLUMNS), f"{folder}/scores")
+def write_scores(
+    prospects: DataFrame, model: LookalikeModel, group: str, folder: str, also: Sequence[str] = ()
+) -> DataFrame:
+    """Score the candidates into the table ``scores``, which gets the columns of ``also`` besides its own."""
+    return write_table(scored_prospects(prospects, model, group).select(*SCORE_COLUMNS, *also), f"{folder}/scores")
 
 
 def export_scores(scores: DataFrame, folder: str) -> None:
@@ -227,20 +229,22 @@ def score_reasons(spark: SparkSession, data_dir: str, *, group: str = presets.GR
     """Name the attributes that most set each candidate apart from the buyers, for the sales call.
 
     ``path_effect`` is what the forest's splits on an attribute add to the candidate's mean path,
-    against the average buyer; the more negative, the more it lowers the score. ``typical_value`` is
-    the buyers' most common level or their median.
+    against the average buyer; the more negative, the more it lowers the score. Only negative effects are
+    reasons, and a candidate without any gets one row of nulls. ``typical_value`` is the buyers' most common
+    level or their median.
     """
     buyers = encode_buyers(spark, data_dir)
     model = fit_model(buyers)
     columns, effects = model.attributes, model.attribute_effects()
     placed = F.transform("effects", lambda effect, place: F.struct(effect.alias("effect"), place.alias("place")))
+    against = F.filter(F.slice(F.sort_array(placed), 1, reasons), lambda reason: reason["effect"] < 0)
     values = F.array(*map(cast_text, columns)).cast("array<string>")
     name = F.get(F.lit(columns).cast("array<string>"), "reason.place")
     scored = scored_prospects(read_table(spark, data_dir, "prospects"), model, group)
     return (
         roll_up_codes(scored, model.encoder.categories)
         .select("row_ord", "enterprise_key", "score", effects.alias("effects"), values.alias("values"))
-        .select("*", F.posexplode(F.slice(F.sort_array(placed), 1, reasons)).alias("rank", "reason"))
+        .select("*", F.posexplode_outer(against).alias("rank", "reason"))
         .select(
             "row_ord",
             "enterprise_key",

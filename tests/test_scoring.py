@@ -116,7 +116,7 @@ def test_reasons_name_what_is_unusual(spark, data_dir, buyers, candidates, tmp_p
     planted = [{**typical, "row_ord": number, name: value} for number, (name, value) in enumerate(oddities.items())]
     found = plans.score_reasons(spark, write_tables(tmp_path, **{**tables, "prospects": planted}))
     reasons = found.toPandas().sort_values(["row_ord", "reason_rank"])
-    assert reasons.reason_rank.tolist() == [1, 2, 3] * 3
+    assert (reasons.reason_rank == reasons.groupby("row_ord").cumcount() + 1).all() and reasons.reason_rank.max() <= 3
     assert reasons.groupby("row_ord").path_effect.is_monotonic_increasing.all()
     first = reasons[reasons.reason_rank == 1]
     assert first.column_name.tolist() == list(oddities) and first.candidate_value.tolist() == ["Y", "Y", "90000"]
@@ -125,6 +125,13 @@ def test_reasons_name_what_is_unusual(spark, data_dir, buyers, candidates, tmp_p
     assert (first.path_effect < 0).all() and (first.score < candidates.score.max()).all()
 
 
+def test_only_what_lowers_a_score_is_a_reason(spark, data_dir, candidates):
+    found = plans.score_reasons(spark, data_dir).toPandas()
+    unexplained = found[found.column_name.isna()]
+    assert set(found.row_ord) == set(candidates.index) and (found.path_effect.dropna() < 0).all()
+    assert len(found) < 3 * len(candidates) and found.row_ord.isin(unexplained.row_ord).sum() == len(unexplained)
+
+
 def test_the_first_buyers_train_and_the_others_score_alike(buyers, holdout):
     first = buyers.sort_values("buyer_row", kind="stable")[:700]
     assert set(holdout.index[holdout.split == "train"]) == set(first.index) and len(holdout) == len(buyers) > 700
@@ -201,3 +208,13 @@ def test_outside_scores_find_their_candidates_again(spark, data_dir, campaign, c
     assert (by_key(scores, "row_ord").score == candidates.be_credit_score).all()
     calls = by_key(plans.contact_list(spark, data_dir, scores_dir=f"{tmp_path}/outside_scores"), "prospect_row")
     assert calls.score.tolist() == candidates.be_credit_score[calls.index].tolist() != []
+
+
+def test_the_split_histograms_count_the_scores_of_each_split(spark, data_dir, tmp_path):
+    scores = plans.holdout_scores(spark, data_dir, tmp_path).toPandas()
+    stored = pd.read_parquet(tmp_path / "split_histograms").sort_values("bin")
+    assert stored.split.nunique() == 2
+    for split, own in scores.groupby("split"):
+        counts, edges = np.histogram(own.score, 10)
+        assert stored.row_count[stored.split == split].tolist() == counts.tolist()
+        assert np.allclose(stored.bin_low[stored.split == split], edges[:-1])
