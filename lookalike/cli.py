@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
 
 from lookalike import plans, streaming
+from lookalike.operators.encoding import MAX_LEVELS_SETTING
 from lookalike.session import build_session
 from lookalike.sources.folders import clear_scratch
 
@@ -36,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter)
             command.add_argument("--result", help="store the result as a new Parquet table instead of showing it")
             command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+            command.add_argument("--max-levels", help="the most levels that a feature vector may have; default: 10000")
             command.set_defaults(job=job)
     return parser
 
@@ -44,6 +47,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
         return
+    if is_dataclass(parameter.default):
+        for part in inspect.signature(parameter.annotation).parameters.values():
+            _add_option(command, part.replace(default=getattr(parameter.default, part.name)))
+        return
     container = get_origin(parameter.annotation)
     kind = get_args(parameter.annotation)[0] if container in (UnionType, Sequence) else parameter.annotation
     if kind is bool:
@@ -54,16 +61,26 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
 
 
+def job_arguments(job: Callable, options: dict) -> dict:
+    """The job's arguments from the parsed options, in which a dataclass stands as its single fields."""
+    arguments = {}
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        if is_dataclass(default := parameter.default):
+            arguments[name] = replace(default, **{field.name: options[field.name] for field in fields(default)})
+        else:
+            arguments[name] = options[name]
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path, master = options.pop("job"), options.pop("result"), options.pop("master")
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lookalike").setLevel(logging.INFO)
-    spark = build_session(master)
+    spark = build_session(options.master, {MAX_LEVELS_SETTING: options.max_levels} if options.max_levels else {})
     try:
-        result = job(spark, **options)
-        if result_path:
-            result.write.parquet(result_path)
+        result = options.job(spark, **job_arguments(options.job, vars(options)))
+        if options.result:
+            result.write.parquet(options.result)
         else:
             result.show(truncate=40)
     finally:

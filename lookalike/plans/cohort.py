@@ -1,6 +1,7 @@
 """The buyer cohort: the sales lines that mark an account as a buyer of the product."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -17,9 +18,7 @@ from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import FACT_SALES
 from lookalike.sources.tables import materialize, read_table, register_view, view_scan
 
-# The distributor's own account, the warehouses that deliver the product, and its brand's mark.
-INTERNAL_ACCOUNT = 6559
-WAREHOUSES = (2, 9, 19, 23, 37, 55)
+# What the product's brand has in its category.
 BRAND_MARK = "MOB"
 
 LUBRICANTS = "LUBES"
@@ -39,10 +38,22 @@ class Condition(NamedTuple):
     test: Column
 
 
-def cohort_conditions(
-    as_of: date | None, product_lines: Sequence[str] = (presets.PRODUCT_LINE,), ignore_case: bool = False
-) -> list[Condition]:
-    """Lubricants trucked from a warehouse to an open, local account, leaving out two product groups.
+@dataclass(frozen=True)
+class Cohort:
+    """Which sales make a buyer. By default the distributor's own account and two kinds of product group do not.
+
+    A group is excluded if it is one of ``excluded_groups`` or contains one of ``excluded_group_parts``.
+    """
+
+    product_lines: Sequence[str] = (presets.PRODUCT_LINE,)
+    warehouses: Sequence[int] = (2, 9, 19, 23, 37, 55)
+    excluded_accounts: Sequence[int] = (6559,)
+    excluded_groups: Sequence[str] = ("LBTY",)
+    excluded_group_parts: Sequence[str] = ("TE",)
+
+
+def cohort_conditions(as_of: date | None, cohort: Cohort = Cohort(), ignore_case: bool = False) -> list[Condition]:
+    """Lubricants trucked from a warehouse to an open, local account, as far as ``cohort`` takes them.
 
     With ``as_of``, the invoice must also be at most a year older than that day; later ones count.
     """
@@ -51,18 +62,19 @@ def cohort_conditions(
         return Condition(column, is_one_of(column, choices, ignore_case))
 
     recent = [Condition("invoice_date_key", is_recent(as_of))] if as_of else []
+    parts = cohort.excluded_group_parts
     return [
         text("product_segmentation", LUBRICANTS),
-        Condition("customer_key", F.col("customer_key") != INTERNAL_ACCOUNT),
+        Condition("customer_key", ~F.col("customer_key").isin(*cohort.excluded_accounts)),
         Condition("is_closed", F.col("is_closed") == 0),
         text("is_national_account", "N"),
         text("mode_of_transport_code", "TRK"),
         text("warehouse_type", "Warehouse"),
-        Condition("warehouse_key", F.col("warehouse_key").isin(*WAREHOUSES)),
+        Condition("warehouse_key", F.col("warehouse_key").isin(*cohort.warehouses)),
         *recent,
-        text("product_sub_category", *product_lines),
-        Condition("product_group", ~is_one_of("product_group", ["LBTY"], ignore_case)),
-        Condition("product_group", ~contains("product_group", "TE", ignore_case)),
+        text("product_sub_category", *cohort.product_lines),
+        Condition("product_group", ~is_one_of("product_group", cohort.excluded_groups, ignore_case)),
+        *(Condition("product_group", ~contains("product_group", part, ignore_case)) for part in parts),
     ]
 
 
@@ -71,11 +83,9 @@ def is_recent(as_of: date, key: str = "invoice_date_key") -> Column:
     return F.col(key) >= date_key_offset(as_of)
 
 
-def in_cohort(
-    as_of: date | None, product_lines: Sequence[str] = (presets.PRODUCT_LINE,), ignore_case: bool = False
-) -> Column:
+def in_cohort(as_of: date | None, cohort: Cohort = Cohort(), ignore_case: bool = False) -> Column:
     """Whether a sales line meets all of ``cohort_conditions``."""
-    return all_of(condition.test for condition in cohort_conditions(as_of, product_lines, ignore_case))
+    return all_of(condition.test for condition in cohort_conditions(as_of, cohort, ignore_case))
 
 
 def is_purchase() -> Column:
@@ -99,14 +109,19 @@ def revenue_sum(revenue: Column | str = "revenue") -> Column:
 
 
 def sales_cohort(
-    spark: SparkSession, data_dir: str, *, as_of: date = presets.AS_OF, view: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = presets.AS_OF,
+    cohort: Cohort = Cohort(),
+    view: str | None = None,
 ) -> DataFrame:
     """Select last year's qualifying sales lines, whose accounts are the product's known buyers.
 
     ``view`` names the sales view in the catalog; without it, the input table is registered as one.
     """
     sales = view_scan(spark, view or register_view(spark, data_dir, "fact_sales"), FACT_SALES)
-    return sales.where(in_cohort(as_of)).select(
+    return sales.where(in_cohort(as_of, cohort)).select(
         F.lit(presets.SALES_SYSTEM).alias("source_system"),
         cast_text("customer_id").alias("source_system_id"),
         *(name for name in FACT_SALES if name.startswith(("customer_addr", "product_"))),
@@ -115,7 +130,12 @@ def sales_cohort(
 
 
 def buyer_list_consolidation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = presets.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = presets.AS_OF,
+    cohort: Cohort = Cohort(),
 ) -> DataFrame:
     """Rebuild the buyer list from the cohort and the second system's buyers, marking who is new on it.
 
@@ -128,7 +148,8 @@ def buyer_list_consolidation(
         .withColumn("source_system_id", strip_leading_zeros("source_system_id"))
         .select(*keys, (F.col("source_system") == SECOND_SYSTEM).alias("belongs"), F.lit(False).alias("is_new"))
     )
-    buying = sales_cohort(spark, data_dir, as_of=as_of).selectExpr(*keys, "true AS belongs", "true AS is_new")
+    lines = sales_cohort(spark, data_dir, as_of=as_of, cohort=cohort)
+    buying = lines.selectExpr(*keys, "true AS belongs", "true AS is_new")
     merged = buying.dropna().unionByName(listed).groupBy(*keys)
     flags = F.bool_or("belongs").alias("belongs"), F.bool_and("is_new").alias("is_new")
     buyers = materialize(merged.agg(*flags).where("belongs").drop("belongs"))
@@ -177,7 +198,7 @@ def sales_cohort_ignoring_case(spark: SparkSession, data_dir: str, *, as_of: dat
 
 def segment_lines(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The cohort's lines for every product line, which becomes ``segment``."""
-    lines = read_table(spark, data_dir, "fact_sales").where(in_cohort(as_of, presets.PRODUCT_LINES))
+    lines = read_table(spark, data_dir, "fact_sales").where(in_cohort(as_of, Cohort(presets.PRODUCT_LINES)))
     return lines.withColumnRenamed("product_sub_category", "segment")
 
 

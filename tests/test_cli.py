@@ -8,7 +8,8 @@ from pathlib import Path
 import pandas as pd
 
 from lookalike import plans
-from lookalike.cli import build_parser
+from lookalike.cli import build_parser, job_arguments
+from lookalike.plans.cohort import Cohort
 from tests.tables import sale, write_tables
 
 
@@ -20,6 +21,11 @@ def test_options_take_the_types_of_the_parameters():
     assert (options.output_dir, options.delivery_starts) == ("out", [date(2018, 1, 1)])
 
 
+def test_the_fields_of_a_cohort_are_options():
+    options = build_parser().parse_args(["product_line_campaign", "in", "--warehouses", "4", "5"])
+    assert job_arguments(options.job, vars(options))["cohort"] == Cohort(("COMMERCIAL",), warehouses=[4, 5])
+
+
 def test_a_job_runs_as_a_command(tmp_path):
     data_dir = write_tables(tmp_path / "in", fact_sales=[sale(), sale(customer_id=2, invoice_date_key=20190116)])
     options = ["--as-of", "2020-01-16", "--result", str(tmp_path / "cohort"), "--master", "local[2]"]
