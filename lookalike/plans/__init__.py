@@ -5,6 +5,7 @@ that stores tables or files also takes ``output_dir``; without one it writes to
 ``spark.checkpoint.dir``. Business parameters are keywords with defaults from ``lookalike.presets``.
 """
 
+from lookalike.plans.backtest import sales_backtest
 from lookalike.plans.campaign import full_run_with_restart, run_campaign
 from lookalike.plans.candidates import (
     cross_sell_candidates,
@@ -80,9 +81,10 @@ from lookalike.plans.market import (
     level_lift,
     measure_histograms,
 )
-from lookalike.plans.matching import doubtful_links, unlinked_account_matching
+from lookalike.plans.matching import doubtful_links, new_account_matching, unlinked_account_matching
 from lookalike.plans.merging import attribute_refresh_merge, dimension_merge
 from lookalike.plans.monthly_sales import sales_month_load
+from lookalike.plans.refresh import campaign_refresh
 from lookalike.plans.scoring import (
     approx_score_tiers,
     saved_model_market_scores,
@@ -104,6 +106,7 @@ from lookalike.plans.sketches import (
     approx_level_cardinality,
     approx_measure_quantiles,
 )
+from lookalike.plans.tailored import database_campaign, product_line_campaign, score_all_attributes
 from lookalike.plans.training import (
     balanced_classifier,
     balanced_training_set,
@@ -140,6 +143,7 @@ __all__ = [
     "buyer_null_profile",
     "buyer_profiles",
     "buyer_scores",
+    "campaign_refresh",
     "cohort_filter_funnel",
     "column_pruning",
     "contact_changes",
@@ -150,6 +154,7 @@ __all__ = [
     "corporate_family_roots",
     "cross_sell_candidates",
     "csv_type_inference",
+    "database_campaign",
     "dimension_key_lookup",
     "dimension_merge",
     "doubtful_links",
@@ -172,8 +177,10 @@ __all__ = [
     "load_prospect_files",
     "measure_histograms",
     "minority_neighbours",
+    "new_account_matching",
     "oversample_minority",
     "phone_formatting",
+    "product_line_campaign",
     "prospect_conversion",
     "prospect_exclusions",
     "prospect_features",
@@ -183,10 +190,12 @@ __all__ = [
     "prospect_suppression",
     "rolling_cohort_months",
     "run_campaign",
+    "sales_backtest",
     "sales_cohort",
     "sales_cohort_ignoring_case",
     "sales_month_load",
     "saved_model_market_scores",
+    "score_all_attributes",
     "score_cutoffs",
     "score_gains",
     "score_histograms",
