@@ -146,6 +146,7 @@ class ListingPurchaseStream(TableStream):
             )
             .withColumn("days_after", F.datediff("bought_on", "listed_on"))
             .where(F.col("days_after").between(1, self.window_days))
+            .select(*self.schema)
         )
 
 
