@@ -13,6 +13,8 @@ from lookalike.llm.arrays import GOLDEN, Lists, bounds_of, mix, portions, ranges
 
 # Working arrays take a few dozen times the size of the text, so tasks take this much of it at a time.
 PORTION_BYTES = 1 << 20
+# For steps that need their memory otherwise: both the JVM and Python hold copies of a batch in transit.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * PORTION_BYTES)}
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -32,14 +34,14 @@ ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 BEGINS_CHARACTER = byte_class(rb"[^\x80-\xBF]")
 
 
-def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole texts, of about ``limit`` bytes each."""
-    return portions(np.asarray(pc.binary_length(texts).fill_null(0)), limit)
+def text_portions(texts: pa.Array) -> Iterator[slice]:
+    """Slices of whole texts, of about ``PORTION_BYTES`` each."""
+    return portions(np.asarray(pc.binary_length(texts).fill_null(0)), PORTION_BYTES)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column holds about ``limit`` bytes."""
-    return (batch[part] for batch in batches for part in text_portions(batch["text"], limit))
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each hold one portion of the ``text`` column."""
+    return (batch[part] for batch in batches for part in text_portions(batch["text"]))
 
 
 def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from lookalike.llm.arrays import portions, ranges
 from lookalike.llm.corpus import read_documents
-from lookalike.llm.texts import small_batches
+from lookalike.llm.texts import PORTION_BYTES, SMALL_ARROW_BATCHES, small_batches
 from lookalike.llm.token_frames import FrameReader, FrameWriter
 from lookalike.llm.tokenizing import TextEncoder, encoder_type
 from lookalike.operators.ordering import with_running_total
+from lookalike.session import session_settings
 from lookalike.sources.folders import exists, full_path, make_folder, output_folder
 from lookalike.sources.tables import collect_bounded, materialize
 
 DEFAULT_TOKENIZER, END_ID = "byte_bpe_50k.json", 2
-_PORTION_BYTES = 4 << 20
 _MAX_FILES = 2_000_000
 _FILES = "number int, file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -57,7 +57,8 @@ def write_token_store(
     ranged = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     new_encoder = partial(encoder_type(definition), definition)
     write = partial(_write_file, folder=folder, new_encoder=new_encoder, end_id=end_id)
-    files = materialize(ranged.withColumn("number", F.spark_partition_id()).mapInArrow(write, _FILES))
+    with session_settings(spark, SMALL_ARROW_BATCHES):
+        files = materialize(ranged.withColumn("number", F.spark_partition_id()).mapInArrow(write, _FILES))
     with_running_total(files, [], ["number"], "n_tokens", "start").write.parquet(f"{folder}/manifest")
 
 
@@ -82,13 +83,13 @@ def read_token_store(spark: SparkSession, folder: str, wanted: DataFrame | None
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, new_encoder: Callable[[], TextEncoder], end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    batches = small_batches(batches, _PORTION_BYTES)
+    batches = small_batches(batches)
     if (first := next(batches, None)) is None:
         return
     number, encoder = first["number"][0].as_py(), new_encoder()
     name = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst"
     files, path = _locate(f"{folder}/{name}")
-    with files.open_output_stream(path, compression=None, buffer_size=_PORTION_BYTES) as stream:
+    with files.open_output_stream(path, compression=None, buffer_size=PORTION_BYTES) as stream:
         writer = FrameWriter(stream, max(end_id, *encoder.tokenizer.get_vocab().values()))
         for batch in chain([first], batches):
             ids = encoder.encode(batch["text"])
@@ -123,7 +124,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
 def _read_frames(reader: FrameReader, start: int, wanted: Sequence[int] | None) -> Iterator[pa.RecordBatch]:
     doc_ids = pa.array(reader.doc_ids, pa.int64())
     numbers = np.arange(len(doc_ids)) if wanted is None else np.flatnonzero(pc.is_in(doc_ids, pa.array(wanted)))
-    for part in portions(reader.sizes[numbers], _PORTION_BYTES):
+    for part in portions(reader.sizes[numbers], PORTION_BYTES):
         ids = [reader.ids(number) for number in numbers[part]]
         yield pa.record_batch(
             {

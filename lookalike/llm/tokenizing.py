@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lookalike.llm.arrays import Lists, bounds_of
+from lookalike.llm.arrays import Lists, bounds_of, mix, ranges
 from lookalike.llm.texts import byte_class, cut_at, in_class, utf8_bytes
 
 _LETTER = byte_class(rb"[A-Za-z]")
@@ -18,6 +19,7 @@ _WHITESPACE = byte_class(rb"[\x20\x09-\x0D]")
 # Bytes with which no Unicode whitespace begins.
 _SOLID = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _PIECES_PER_CALL = 2_000
+_SLOT_BYTES, _SLOT_IDS = 24, 10
 
 
 class TextEncoder:
@@ -42,17 +44,18 @@ class CachingEncoder(TextEncoder):
     """The same ids for a plain byte-level BPE, several times faster.
 
     Its pattern never lets a token span certain places, whatever surrounds them. Texts are cut there, and only
-    pieces that are not among the last ``max_pieces`` or so go to the tokenizer.
+    pieces that are not in a table of fixed size go to the tokenizer. A slot holds the last short piece that
+    hashed to it, spelled out, so a collision costs time and never gives wrong ids.
     """
 
-    def __init__(self, definition: str, max_pieces: int = 1_000_000):
+    def __init__(self, definition: str, slots: int = 1_500_000):
         super().__init__(definition)
-        self.max_pieces = max_pieces
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         # The byte-level alphabet has one character per byte.
         self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._forget()
+        self.slot_pieces = np.zeros((slots, _SLOT_BYTES // 8), np.uint64)
+        self.slot_ids = np.zeros((slots, _SLOT_IDS), np.min_scalar_type(len(self.token_bytes)))
 
     def encode(self, texts: pa.Array) -> Lists:
         """Added tokens are found before the pattern applies, so the rare texts that hold one are encoded whole."""
@@ -60,26 +63,50 @@ class CachingEncoder(TextEncoder):
         whole = np.asarray(pc.match_substring_regex(texts, pattern).fill_null(False)) & bool(self.added)
         if not whole.any():
             return self._by_pieces(texts)
-        rare, usual = super().encode(texts.filter(whole)), self._by_pieces(texts.filter(~whole))
-        return rare.followed_by(usual).take(np.argsort(np.argsort(~whole, kind="stable")))
+        return _interleaved(whole, super().encode(texts.filter(whole)), self._by_pieces(texts.filter(~whole)))
 
     def _by_pieces(self, texts: pa.Array) -> Lists:
-        if len(self.pieces) > self.max_pieces:
-            self._forget()
-        text, known = utf8_bytes(texts), len(self.pieces)
+        text = utf8_bytes(texts)
         cuts = _safe_cuts(text)
-        coded = pa.concat_arrays([self.pieces, cut_at(text.values, cuts)]).dictionary_encode()
-        self.pieces, self.ids = coded.dictionary, self.ids.followed_by(self._encode_pieces(coded.dictionary[known:]))
-        ids = self.ids.take(np.asarray(coded.indices)[known:])
+        coded = cut_at(text.values, cuts).dictionary_encode()
+        ids = self._recall(coded.dictionary).take(np.asarray(coded.indices))
         return Lists(ids.values, ids.bounds[np.searchsorted(cuts, text.bounds)])
 
+    def _recall(self, pieces: pa.Array) -> Lists:
+        """The ids of distinct pieces, from the table where it has them; the others then enter it."""
+        spelled = utf8_bytes(pieces)
+        rows = _as_rows(spelled, _SLOT_BYTES).view(np.uint64)
+        slots = (reduce(lambda hashes, column: mix(hashes + column), rows.T, 0) % len(self.slot_ids)).view(np.int64)
+        new = (self.slot_pieces.take(slots, axis=0) != rows).any(axis=1)
+        recalled = _from_rows(self.slot_ids.take(slots[~new], axis=0))
+        encoded = self._encode_pieces(pieces.filter(new))
+        fitting = np.flatnonzero((spelled.sizes()[new] < _SLOT_BYTES) & (encoded.sizes() < _SLOT_IDS))
+        taken, first = np.unique(slots[new][fitting], return_index=True)
+        self.slot_pieces[taken] = rows[new][fitting[first]]
+        self.slot_ids[taken] = _as_rows(encoded, _SLOT_IDS)[fitting[first]]
+        return _interleaved(new, encoded, recalled)
+
     def _encode_pieces(self, pieces: pa.Array) -> Lists:
         calls = (pieces[first : first + _PIECES_PER_CALL] for first in range(0, len(pieces), _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(self._ids(call.to_pylist()) for call in calls), np.uint32)
+        ids = np.fromiter(chain.from_iterable(self._ids(np.asarray(call).tolist()) for call in calls), np.uint32)
         return Lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), utf8_bytes(pieces).bounds))
 
-    def _forget(self) -> None:
-        self.pieces, self.ids = pa.array([], pa.large_string()), Lists(np.zeros(0, np.uint32), bounds_of([]))
+
+def _as_rows(lists: Lists, width: int) -> np.ndarray:
+    """Each list as its size, its values and zeros. One that does not fit has the size ``width`` and no values."""
+    sizes = np.minimum(lists.sizes(), width)
+    rows = np.zeros((len(sizes), width), lists.values.dtype)
+    rows[:, 0], kept = sizes, sizes % width
+    rows.ravel()[ranges(width * np.arange(len(sizes)) + 1, kept)] = lists.values[ranges(lists.bounds[:-1], kept)]
+    return rows
+
+
+def _from_rows(rows: np.ndarray) -> Lists:
+    return Lists(rows[:, 1:][np.arange(rows.shape[1] - 1) < rows[:, :1]], bounds_of(rows[:, 0]))
+
+
+def _interleaved(flags: np.ndarray, flagged: Lists, others: Lists) -> Lists:
+    return flagged.followed_by(others).take(np.where(flags, flags.cumsum(), flags.sum() + (~flags).cumsum()) - 1)
 
 
 def _safe_cuts(text: Lists) -> np.ndarray:

@@ -20,7 +20,7 @@ from lookalike.llm.tokenizing import CachingEncoder, TextEncoder, encoder_type
 from tests.comparison import tuples
 from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sta1.é漢😀", "  ", "\n\n", "'ll", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sta1.é漢😀", "  ", "\n\n", "'ll", "the", "z" * 22, "<|endoftext|>", "<|"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text() | st.none()
 
 
@@ -37,7 +37,7 @@ def plain_ids(tokenizer_file):
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_file) -> CachingEncoder:
-    return CachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), max_pieces=200)
+    return CachingEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), slots=200)
 
 
 def small_file(highest_id: int) -> bytes:
