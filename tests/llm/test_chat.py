@@ -50,8 +50,8 @@ def test_hostile_texts_come_back_exactly(spark, segment_bytes):
 
 def test_odd_rows_and_no_rows(spark):
     long = "y" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 0, None, None)]
-    rows += [(None, 0, "user", long), (None, 1, "user", "next")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows += [(1, 0, None, None), (None, 0, "user", long), (None, 1, "user", "next")]
     formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
     assert tuples(formatted.select("conv_id", "segment", parse_turns("formatted")["text"])) == [
         (None, 0, [long]),
