@@ -24,22 +24,22 @@ _READERS: dict[type, Callable[[str], object]] = {
     range: lambda text: range(*map(int, text.split(":"))),
 }
 
+JOBS = tuple(getattr(package, name) for package in (plans, streaming) for name in package.__all__)
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as options."""
-    parser = argparse.ArgumentParser(prog="lookalike", description="Look-alike customer prospecting on Spark.")
+    parser = argparse.ArgumentParser(prog="lookalike", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for package in (plans, streaming):
-        for name in package.__all__:
-            job = getattr(package, name)
-            about = inspect.getdoc(job).replace("``", "")
-            command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-            for parameter in list(inspect.signature(job).parameters.values())[1:]:
-                _add_option(command, parameter)
-            command.add_argument("--result", help="store the result as a new Parquet table instead of showing it")
-            command.add_argument("--master", help="the Spark master, unless spark-submit names it")
-            command.add_argument("--max-levels", help="the most levels that a feature vector may have; default: 10000")
-            command.set_defaults(job=job)
+    for job in jobs:
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_option(command, parameter)
+        command.add_argument("--result", help="store the result as a new Parquet table instead of showing it")
+        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--max-levels", help="the most levels that a feature vector may have; default: 10000")
+        command.set_defaults(job=job)
     return parser
 
 
@@ -72,8 +72,8 @@ def job_arguments(job: Callable, options: dict) -> dict:
     return arguments
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lookalike").setLevel(logging.INFO)
     spark = build_session(options.master, {MAX_LEVELS_SETTING: options.max_levels} if options.max_levels else {})

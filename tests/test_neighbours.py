@@ -107,12 +107,12 @@ class TestClustering:
         rng = np.random.default_rng(3)
         cloud = rng.integers(3, size=900)
         rows = as_rows(spark, 20 * np.eye(3)[cloud] + rng.normal(size=(900, 3)))
-        found = fit_clusterings(rows, "id", [3], sample_rows=100).assign(rows).toPandas().sort_values("id")
+        found = fit_clusterings(rows, "id", [3]).assign(rows).toPandas().sort_values("id")
         assert len(set(zip(cloud, found.cluster, strict=True))) == found.cluster.nunique() == 3
 
-    def test_vectors_that_the_sample_misses_still_get_clusters(self, spark):
+    def test_vectors_that_the_seeding_misses_still_get_clusters(self, spark):
         matrix = np.full((3000, 2), 0.1)
         matrix[[5, 6], 0] = 3, 7
         rows = as_rows(spark, matrix)
-        found = fit_clusterings(rows, "id", [2, 3, 5], sample_rows=50).assign(rows).toPandas()
+        found = fit_clusterings(rows, "id", [2, 3, 5], seeding_passes=0).assign(rows).toPandas()
         assert found.groupby("k").cluster.nunique().to_dict() == {2: 2, 3: 3, 5: 3}
