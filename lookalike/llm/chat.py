@@ -11,15 +11,17 @@ So no text can open or close a turn, and dropping each escaping backslash restor
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import ColumnOrName
+from lookalike.llm.corpus import read_corpus_table
 from lookalike.operators.joins import skew_join
 from lookalike.operators.ordering import with_running_total
 from lookalike.sources.tables import materialize
 
 OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>"
+LOSS_ROLES = ("assistant",)
 # A turn counts as at least this large, so that a segment's size also bounds its turns.
 _MIN_TURN_BYTES = 1024
 
@@ -38,7 +40,7 @@ def unescape(text: ColumnOrName) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), segment_bytes: int = 1 << 20
+    turns: DataFrame, *, loss_roles: Sequence[str] = LOSS_ROLES, segment_bytes: int = 1 << 20
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text with ``loss_spans``.
 
@@ -154,3 +156,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2(loss, 256).alias("loss_sha256"),
         F.col("chars").alias("formatted_chars"),
     )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str, *, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
+    """Format every conversation as training text, with the spans on which the loss is taken."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), loss_roles=loss_roles)
