@@ -11,6 +11,7 @@ with probability at least t / 2, however long the document is, and that fixes ho
 
 import logging
 from functools import reduce
+from itertools import pairwise
 from math import ceil, log
 from typing import NamedTuple
 
@@ -80,7 +81,11 @@ class ItemIndex:
         """For each text, the items that it contains, each with its exact containment."""
         own = self._shingles(texts)
         owners, items = self._candidates(own)
-        shares = np.array([np.isin(self.shingles.at(i), own.at(t)).mean() for t, i in zip(owners, items, strict=True)])
+        shares = np.zeros(len(items))
+        for first, end in pairwise(run_bounds(owners)):
+            wanted = self.shingles.take(items[first:end])
+            present = HashSet(own.at(owners[first])).contains(wanted.values)
+            shares[first:end] = Lists(present, wanted.bounds).sums() / wanted.sizes()
         leaked = shares >= self.settings.min_containment
         leaks = pa.StructArray.from_arrays([self.ids.take(items[leaked]), shares[leaked]], ["item_id", "containment"])
         bounds = np.searchsorted(owners[leaked], np.arange(len(texts) + 1))
