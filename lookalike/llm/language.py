@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lookalike.functions.columns import ColumnOrName, lookup, uniform_draw
 from lookalike.llm.arrays import ranges
-from lookalike.llm.byte_network import ByteNetwork, NetworkSettings, cut_windows, train_network
+from lookalike.llm.byte_network import PADDING, ByteNetwork, NetworkSettings, cut_windows, train_network
 from lookalike.llm.corpus import read_documents
 from lookalike.llm.texts import text_function, utf8_bytes
 from lookalike.operators.ordering import top_per_group
@@ -21,7 +21,10 @@ _WINDOWS_PER_STEP = 4096
 
 
 class LanguageModel(NamedTuple):
-    """The learned languages, in the order of the network's classes. With none there is no network."""
+    """The learned languages in the order of the network's classes, the last of which is for unknown scripts.
+
+    Without languages there is no network.
+    """
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
@@ -30,8 +33,8 @@ class LanguageModel(NamedTuple):
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of ``lang_pred`` and its ``score``, the mean probability over all windows of the text.
 
-        Case is ignored and ties go to the first language. A text that is null or has no letter is ``und``
-        with score 0, as is every text if no language was learned.
+        Case is ignored, ties go to the first language, and a text in an unknown script scores near 0. A text
+        that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
         """
         return text_function(self._predict, "lang_pred string, score double")(text)
 
@@ -42,12 +45,12 @@ class LanguageModel(NamedTuple):
         counts = -(-sizes // window) * known
         owners, offsets = np.repeat(np.arange(len(texts)), counts), window * ranges(0, counts)
         shares = np.minimum(sizes[owners] - offsets, window) / sizes[owners]
-        scores = np.zeros((len(texts), 1 + len(self.languages)))
+        scores = np.zeros((len(texts), max(len(self.languages), 1)))
         for first in range(0, len(owners), _WINDOWS_PER_STEP):
             step = slice(first, first + _WINDOWS_PER_STEP)
             windows = cut_windows(data, owners[step], offsets[step], self.settings.span())
-            np.add.at(scores[:, 1:], owners[step], self.network.probabilities(windows) * shares[step, None])
-        names = pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
+            np.add.at(scores, owners[step], self.network.probabilities(windows)[:, :-1] * shares[step, None])
+        names = pa.array([UNDETERMINED, *self.languages]).take(known * (1 + scores.argmax(axis=1)))
         return pa.StructArray.from_arrays([names, scores.max(axis=1).clip(0, 1)], ["lang_pred", "score"])
 
 
@@ -83,7 +86,15 @@ def fit_language_model(
     languages, classes = np.unique(np.asarray(sample["lang"]), return_inverse=True)
     data = utf8_bytes(pc.utf8_lower(sample["text"].combine_chunks()))
     windows = cut_windows(data, np.arange(len(classes)), np.zeros_like(classes), settings.span())
-    return LanguageModel(tuple(languages), train_network(windows, classes, settings), settings)
+    foreign = _in_no_known_script(windows[::8], settings.seed)
+    classes = np.append(classes, np.full(len(foreign), len(languages)))
+    return LanguageModel(tuple(languages), train_network(np.vstack([windows, foreign]), classes, settings), settings)
+
+
+def _in_no_known_script(windows: np.ndarray, seed: int) -> np.ndarray:
+    """The windows with random bytes beyond ASCII for their letters. Softmax alone would be sure of any input."""
+    noise = np.random.default_rng(seed).integers(0x80, 0x100, windows.shape, windows.dtype)
+    return np.where((windows >= ord("a")) & (windows != PADDING), noise, windows)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:

@@ -70,6 +70,11 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert predictions(spark, model, [None, "", "12 + 3 = 15", "😀 ²"]) == [("und", 0.0)] * 4
 
 
+def test_unknown_scripts_get_a_language_but_too_low_a_score_to_stay(spark, model):
+    texts = ["整備工場は月曜日に開きます。" * 9, "το συνεργείο ανοίγει τη δευτέρα " * 9, "الورشة تفتح يوم الاثنين " * 9]
+    assert all(lang in SYLLABLES and score < 0.5 for lang, score in predictions(spark, model, texts))
+
+
 def test_partitioning_and_copies_do_not_change_the_model(spark, model):
     again = fit_language_model(spark.createDataFrame(LABELLED[::-1] * 2, DOCUMENTS).repartition(3), settings=QUICK)
     assert all(map(np.array_equal, model.network, again.network))
