@@ -20,7 +20,7 @@ from lookalike.llm.corpus import keyed_rows, read_documents
 from lookalike.llm.personal_data import DETECTORS, Detector
 from lookalike.llm.texts import Words, small_batches, text_function
 from lookalike.operators.joins import skew_join
-from lookalike.sources.tables import materialize
+from lookalike.sources.tables import discard, materialize
 
 TERM, REMOVED = "term", "[REMOVED]"
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()}
@@ -60,7 +60,9 @@ def sanitise(docs: DataFrame, settings: PrivacySettings = PrivacySettings()) ->
     screened = keyed_rows(docs).withColumn("entities", find("row.text"))
     in_scope = F.lit(settings.everywhere) | (F.size("entities") > 0)
     vocabulary = text_function(_distinct_terms, "array<string>")("row.text", "entities")
-    flagged = materialize(materialize(screened.where(in_scope)).withColumn("terms", vocabulary))
+    found = materialize(screened.where(in_scope))
+    flagged = materialize(found.withColumn("terms", vocabulary))
+    discard(found)
     terms = flagged.select("key", "terms").dropDuplicates(["key"])
     risky = materialize(_risky_terms(docs, flagged, terms, settings))
     used = skew_join(terms.select("key", F.explode("terms").alias("term")), risky, "term")
