@@ -24,7 +24,7 @@ from lookalike.llm.tfidf import CountingSettings, Weighting, shared_shingles
 from lookalike.llm.weighted_minhash import WeightedSampler
 from lookalike.operators.graphs import connected_components
 from lookalike.operators.joins import skew_join
-from lookalike.sources.tables import materialize
+from lookalike.sources.tables import discard, materialize
 
 _ROUNDING = 1e-9
 _VECTORS = (
@@ -66,6 +66,7 @@ def duplicate_classes(docs: DataFrame, settings: DuplicateSettings = DuplicateSe
     grouped = _with_component(named.select("key", "vector"), _link_vectors(vectors, settings))
     documents = docs.select("doc_id", document_key()).distinct().join(grouped, "key", "left")
     members = materialize(documents.select("doc_id", "key", F.coalesce("component", "key").alias("component")))
+    discard(described, vectors)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
     classes = members.groupBy("component").agg(first, F.count("key").alias("class_size"))
     kept = (F.col("key") == F.col("first.key")).alias("kept")

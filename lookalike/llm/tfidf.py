@@ -2,7 +2,7 @@
 
 Most shingles occur in one document. They can overlap with nothing, so only their number matters, and a
 document is described exactly by that number and by its shared shingles. Every shingle is shuffled once to be
-counted, packed with others in arrays, and only the shared ones travel back. The texts are not shuffled.
+counted, packed with others, and only the shared ones travel back. The texts are not shuffled.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lookalike.llm.arrays import HashSet, Lists, bounds_of, run_bounds
-from lookalike.llm.texts import Words, shingles, small_batches
+from lookalike.llm.texts import SMALL_ARROW_BATCHES, Words, shingles, small_batches, utf8_bytes
+from lookalike.session import session_settings
 from lookalike.sources.tables import collect_bounded, materialize
 
 # A shingle that is added to every document, with the document's length as its count.
@@ -25,9 +26,14 @@ _NO_WORD = 1
 _UNCOUNTED = 0
 _BYTES_PER_WORD = 6
 _MAX_COMMON = 1_000_000
-_POSTINGS = "bucket bigint, keys array<bigint>, shingles array<bigint>, counts array<int>"
+# All 64 bits of a shingle's hash choose its bucket. It then only has to differ from the million or so others
+# there, and later from those of one document, for which 48 bits are ample.
+_POSTING_BYTES = {"keys": 8, "shingles": 6, "counts": 4, "frequencies": 5}
+_SHORT_HASH = (1 << 8 * _POSTING_BYTES["shingles"]) - 1
+_POSTINGS = "bucket int, keys binary, shingles binary, counts binary"
 _DOCUMENTS = (
-    "key bigint, n_shingles bigint, n_private bigint, shingles array<bigint>, counts array<int>, frequencies array<int>"
+    "key bigint, n_shingles bigint, n_private bigint, "
+    "shingles array<bigint>, counts array<bigint>, frequencies array<bigint>"
 )
 
 
@@ -52,7 +58,7 @@ class Weighting(NamedTuple):
     def weights(self, documents: pa.RecordBatch) -> Lists:
         """Count times IDF for the shared shingles of some rows of ``shared_shingles``."""
         own, counts, frequencies = (Lists.from_arrow(documents[name]) for name in ("shingles", "counts", "frequencies"))
-        frequency = frequencies.values.astype(np.int64)
+        frequency = frequencies.values.copy()
         common = frequency == _UNCOUNTED
         frequency[common] = self.frequencies[np.searchsorted(self.common, own.values[common])]
         return Lists(counts.values * self.idf(frequency), own.bounds)
@@ -75,14 +81,21 @@ def shared_shingles(
     def count(bucket: pa.Table) -> pa.Table:
         return _count_bucket(bucket, common, buckets)
 
-    counted = postings.groupBy("bucket").applyInArrow(count, f"{_POSTINGS}, frequencies array<int>")
-    documents = materialize(counted.groupBy("bucket").applyInArrow(_gather_documents, _DOCUMENTS))
+    counted = _by_bucket(postings, buckets).applyInArrow(count, f"{_POSTINGS}, frequencies binary")
+    with session_settings(texts.sparkSession, SMALL_ARROW_BATCHES):
+        documents = materialize(_by_bucket(counted, buckets).applyInArrow(_gather_documents, _DOCUMENTS))
     partial_counts = documents.select("shingles", "frequencies").mapInArrow(_count_common, "shingle bigint, n bigint")
     totals = partial_counts.groupBy("shingle").agg(F.sum("n").alias("n"))
     listed = collect_bounded(totals, _MAX_COMMON, "common shingles").sort_by("shingle")
     return documents, Weighting(documents.count(), np.asarray(listed["shingle"]), np.asarray(listed["n"]))
 
 
+def _by_bucket(postings: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are equally large, so they are dealt to the tasks in turn; hashing would pile several on one."""
+    tasks = min(buckets, int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return postings.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _count_in_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each distinct shingle of each text: the text's number, the shingle and its count."""
     words = Words.folded(texts).hashes()
@@ -93,7 +106,7 @@ def _count_in_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
         own.at(number).sort()
     owners = own.owners()
     runs = run_bounds(owners, own.values)
-    return owners[runs[:-1]], own.values[runs[:-1]].view(np.int64), np.diff(runs).astype(np.int32)
+    return owners[runs[:-1]], own.values[runs[:-1]].view(np.int64), np.diff(runs)
 
 
 def _scout_common(scouts: DataFrame, width: int) -> np.ndarray:
@@ -101,7 +114,7 @@ def _scout_common(scouts: DataFrame, width: int) -> np.ndarray:
 
     def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.record_batch({"shingle": _count_in_texts(batch["text"], width)[1]})
+            yield pa.record_batch({"shingle": _count_in_texts(batch["text"], width)[1] & _SHORT_HASH})
 
     seen = scouts.mapInArrow(distinct_shingles, "shingle bigint").groupBy("shingle").count().where("count >= 3")
     most = seen.orderBy(F.desc("count"), "shingle").limit(_MAX_COMMON).toArrow()
@@ -115,47 +128,56 @@ def _postings(
     is_common = HashSet(common)
     for batch in small_batches(batches):
         owners, own, counts = _count_in_texts(batch["text"], width)
-        lengths = np.bincount(owners, counts).astype(np.int32)
+        lengths = np.bincount(owners, counts)
         firsts = run_bounds(owners)[:-1]
         keys = np.asarray(batch["key"])[np.insert(owners, firsts, owners[firsts])]
         own, counts = np.insert(own, firsts, _EVERYWHERE), np.insert(counts, firsts, lengths)
-        route = np.where(is_common.contains(own), keys, own)
+        route = np.where(is_common.contains(own & _SHORT_HASH), keys, own)
         yield _packed(route % buckets, {"keys": keys, "shingles": own, "counts": counts})
 
 
 def _count_bucket(bucket: pa.Table, common: np.ndarray, buckets: int) -> pa.Table:
     """Drop the shingles of one document, and send the others back by document with their frequency."""
-    keys, own, counts = (Lists.from_arrow(bucket[name]).values for name in ("keys", "shingles", "counts"))
+    keys, own, counts = _unpacked(bucket)
     ordered = np.sort(own)
     is_common = HashSet(common).contains(own)
     rows = np.flatnonzero(is_common | HashSet(ordered[1:][ordered[1:] == ordered[:-1]]).contains(own))
     rows = rows[np.lexsort((own[rows], keys[rows]))]
     rows = rows[run_bounds(keys[rows], own[rows])[:-1]]
     kinds = np.asarray(pa.array(own[rows]).dictionary_encode().indices)
-    frequencies = np.where(is_common[rows], _UNCOUNTED, np.bincount(kinds)[kinds]).astype(np.int32)
+    frequencies = np.where(is_common[rows], _UNCOUNTED, np.bincount(kinds)[kinds])
     rows, frequencies = rows[frequencies != 1], frequencies[frequencies != 1]
     columns = {"keys": keys[rows], "shingles": own[rows], "counts": counts[rows], "frequencies": frequencies}
     return pa.table(_packed(keys[rows] % buckets, columns))
 
 
 def _packed(bucket: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket with its postings in arrays, which shuffle many times faster than single rows."""
+    """One row per bucket with its postings as bytes, which shuffle many times faster than single rows."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bounds = run_bounds(bucket[order])
-    lists = {name: Lists(values[order], bounds).to_arrow() for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], **lists})
+    packed = {"bucket": bucket[order[bounds[:-1]]].astype(np.int32)}
+    for name, values in columns.items():
+        size = _POSTING_BYTES[name]
+        low_bytes = values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].copy()
+        buffers = [None, pa.py_buffer(size * bounds), pa.py_buffer(low_bytes.ravel())]
+        packed[name] = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+    return pa.record_batch(packed)
+
+
+def _unpacked(bucket: pa.Table) -> Iterator[np.ndarray]:
+    for name in bucket.column_names[1:]:
+        low_bytes = utf8_bytes(bucket[name].combine_chunks()).values.reshape(-1, _POSTING_BYTES[name])
+        yield np.pad(low_bytes, ((0, 0), (0, 8 - _POSTING_BYTES[name]))).view("<i8").ravel()
 
 
 def _gather_documents(bucket: pa.Table) -> pa.Table:
     """Turn the postings that came back into one row per document."""
-    names = ("keys", "shingles", "counts", "frequencies")
-    keys, own, counts, frequencies = (Lists.from_arrow(bucket[name]).values for name in names)
+    keys, own, counts, frequencies = _unpacked(bucket)
     order = np.lexsort((own, keys))
     heads, rows = order[own[order] == _EVERYWHERE], order[own[order] != _EVERYWHERE]
     bounds = np.append(np.searchsorted(keys[rows], keys[heads]), len(rows))
     lists = {"shingles": own[rows], "counts": counts[rows], "frequencies": frequencies[rows]}
-    lengths = counts[heads].astype(np.int64)
-    sizes = {"n_shingles": lengths, "n_private": lengths - Lists(counts[rows], bounds).sums()}
+    sizes = {"n_shingles": counts[heads], "n_private": counts[heads] - Lists(counts[rows], bounds).sums()}
     columns = {name: Lists(values, bounds).to_arrow() for name, values in lists.items()}
     return pa.table({"key": keys[heads], **sizes, **columns})
 
