@@ -54,10 +54,9 @@ def format_conversations(
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     size = F.greatest(F.octet_length(role) + F.octet_length(text), F.lit(_MIN_TURN_BYTES)).alias("size")
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text).alias("entry")
-    entries = _in_segments(turns.select(F.struct("conv_id").alias("conversation"), entry, size), segment_bytes)
-    collected = entries.groupBy("conversation", "segment").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    collected = _collect_segments(turns.select("conv_id", entry, size), segment_bytes)
     pieces = _pieces(_merge_adjacent(F.col("turns")), loss_roles).alias("pieces")
-    return collected.select("conversation.conv_id", "segment", pieces).select(
+    return collected.select("conv_id", "segment", pieces).select(
         "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("formatted"),
@@ -65,17 +64,23 @@ def format_conversations(
     )
 
 
-def _in_segments(entries: DataFrame, segment_bytes: int) -> DataFrame:
-    """Number the segments. Only the turns of oversized conversations are sorted for that."""
-    sizes = entries.groupBy("conversation").agg(F.sum("size").alias("size"))
+def _collect_segments(entries: DataFrame, segment_bytes: int) -> DataFrame:
+    """The sorted ``turns`` of each segment. Only oversized conversations need running totals to be divided."""
+    # Inside a struct, a null id matches itself.
+    boxed = entries.withColumn("conversation", F.struct("conv_id"))
+    sizes = boxed.groupBy("conversation").agg(F.sum("size").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > segment_bytes).select("conversation"))
-    first = F.lit(0).cast("bigint")
+    turns = F.sort_array(F.collect_list("entry")).alias("turns")
+
+    def undivided(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("conv_id").agg(F.lit(0).cast("bigint").alias("segment"), turns)
+
     if oversized.isEmpty():
-        return entries.withColumn("segment", first)
-    short, long = (skew_join(entries, oversized, "conversation", how) for how in ("left_anti", "left_semi"))
-    summed = with_running_total(long, ["conversation"], ["entry"], "size", "segment")
-    divided = summed.withColumn("segment", F.floor(F.col("segment") / segment_bytes))
-    return short.withColumn("segment", first).unionByName(divided)
+        return undivided(entries)
+    short, long = (skew_join(boxed, oversized, "conversation", how) for how in ("left_anti", "left_semi"))
+    summed = with_running_total(long, ["conv_id"], ["entry"], "size", "before")
+    divided = summed.groupBy("conv_id", F.floor(F.col("before") / segment_bytes).alias("segment")).agg(turns)
+    return undivided(short).unionByName(divided)
 
 
 def _merge_adjacent(turns: Column) -> Column:
