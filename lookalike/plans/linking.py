@@ -68,12 +68,12 @@ def buying_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_of(enterprises: DataFrame, firmographics: DataFrame) -> DataFrame:
-    """Give rows with an ``enterprise_key`` all its ``first_attributes``, with industry codes rolled up.
+    """Give rows with a unique ``enterprise_key`` all its ``first_attributes``, with industry codes rolled up.
 
     The rows are stored first, so that the wide attributes are cut down to their keys before any sorting.
     """
     wanted = materialize(enterprises)
-    attributes = first_attributes(lookup_by_keys(firmographics, wanted, "enterprise_key"))
+    attributes = first_attributes(skew_join(firmographics, wanted, "enterprise_key", "left_semi"))
     return roll_up_codes(wanted.join(attributes, "enterprise_key", "left"), presets.CATEGORIES)
 
 

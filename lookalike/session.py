@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run hundreds of small plans that share their generated classes, of which Spark would keep 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader for each session and stream would compile everything again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
