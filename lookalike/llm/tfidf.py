@@ -7,6 +7,7 @@ counted, packed with others, and only the shared ones travel back. The texts are
 
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -110,15 +111,23 @@ def _count_in_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _scout_common(scouts: DataFrame, width: int) -> np.ndarray:
-    """The shingles so common that one bucket should not get all their documents, judged by a few documents."""
+    """The shingles so common that one bucket should not get all their documents.
+
+    A share of the documents is enough to spot them. The list only decides where a shingle is counted.
+    """
 
     def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             yield pa.record_batch({"shingle": _count_in_texts(batch["text"], width)[1] & _SHORT_HASH})
 
-    seen = scouts.mapInArrow(distinct_shingles, "shingle bigint").groupBy("shingle").count().where("count >= 3")
-    most = seen.orderBy(F.desc("count"), "shingle").limit(_MAX_COMMON).toArrow()
-    return np.append(np.asarray(most["shingle"]), _EVERYWHERE)
+    counts = scouts.mapInArrow(distinct_shingles, "shingle bigint").groupBy("shingle").count()
+    seen = materialize(counts.where("count >= 3").select("shingle", F.floor(F.log2("count")).alias("level")))
+    # The list takes the highest levels that fit into it whole, so that nothing has to be sorted.
+    sizes = sorted(seen.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    levels = [level for (level, _), total in zip(sizes, totals, strict=True) if total <= _MAX_COMMON]
+    listed = collect_bounded(seen.where(F.col("level").isin(levels)), _MAX_COMMON, "common shingles")
+    return np.append(np.asarray(listed["shingle"]), _EVERYWHERE)
 
 
 def _postings(
