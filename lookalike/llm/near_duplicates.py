@@ -37,7 +37,8 @@ class DuplicateSettings(NamedTuple):
     """What counts as a near duplicate, and how the search is divided.
 
     With 25 bands of 5 rows, a pair at 0.8 shares no band once in 20,000 times, and one at 0.9 practically
-    never. A task compares two sides of about ``shingles_per_tile`` shingles each.
+    never. Large buckets are compared in tiles, whose two sides each hold about ``shingles_per_tile`` shingles
+    or ``vectors_per_tile`` documents at most.
     """
 
     shingle_words: int = 5
@@ -46,6 +47,7 @@ class DuplicateSettings(NamedTuple):
     rows: int = 5
     seed: int = 0
     shingles_per_tile: int = 250_000
+    vectors_per_tile: int = 1_000
     counting: CountingSettings = CountingSettings()
 
 
@@ -91,6 +93,7 @@ def _sketch(
     """Weigh the vectors and find their buckets. All private shingles act as one feature that no other vector has."""
     sampler = WeightedSampler(settings.bands, settings.rows, settings.seed)
     for batch in batches:
+        batch = batch.filter(_may_link(batch, weighting, settings.min_similarity - _ROUNDING))
         shingles, weights = Lists.from_arrow(batch["shingles"]), weighting.weights(batch)
         names, private = np.asarray(batch["vector"]), np.asarray(batch["n_private"]) * weighting.idf(1)
         buckets = []
@@ -111,6 +114,12 @@ def _sketch(
         )
 
 
+def _may_link(documents: pa.RecordBatch, weighting: Weighting, threshold: float) -> np.ndarray:
+    """No similarity exceeds the share of a document's weight that lies on shared shingles."""
+    shared = weighting.weights(documents).sums()
+    return shared >= threshold * (shared + np.asarray(documents["n_private"]) * weighting.idf(1))
+
+
 def _link_vectors(vectors: DataFrame, settings: DuplicateSettings) -> DataFrame:
     """The ``component`` of every ``node``, that is, vector with a link."""
     seats = vectors.select("vector", "size", "rarity", F.explode("buckets").alias("bucket"))
@@ -160,7 +169,8 @@ def _verified_links(
         return rows.select("meeting", "vector", "size", "component", F.lit(seeks).alias("seeks"))
 
     def pieces(on_side: Column) -> Column:
-        return F.ceil(F.sum(F.when(on_side, F.col("size"))) / settings.shingles_per_tile)
+        by_shingles = F.sum(F.when(on_side, F.col("size"))) / settings.shingles_per_tile
+        return F.ceil(F.greatest(by_shingles, F.count_if(on_side) / settings.vectors_per_tile))
 
     def own_or_all(on_side: Column, count: str) -> Column:
         own = F.array(F.pmod("vector", F.col(count)))
