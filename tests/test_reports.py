@@ -171,3 +171,22 @@ def test_contact_faults_are_counted_independently(spark, tmp_path):
         ("AF", None, 1, 1, 1, 0, 1, 0),
         ("AF", "WI", 2, 0, 0, 1, 1, 1),
     ]
+
+
+def test_conversion_counts_from_the_first_listing(spark, tmp_path):
+    listed = [("A1", 1), ("A1", 3), ("A2", 1), ("A3", 1), (None, 1)]
+    days = [(1, 20190111), (1, 20190401), (1, 20190402), (2, 20190101), (2, 20190102), (3, 20190230)]
+    data_dir = write_tables(
+        tmp_path,
+        prospects=[
+            {"row_ord": row, "enterprise_key": key, "listed_at": datetime(2019, month, 1, 23)}
+            for row, (key, month) in enumerate(listed)
+        ],
+        fact_sales=[sale(customer_key=key, invoice_date_key=day) for key, day in days],
+        crosswalk=links((1, "1"), (1, "1.0"), (2, "2"), (3, "3")),
+    )
+    assert tuples(plans.prospect_conversion(spark, data_dir)) == [
+        ("A1", date(2019, 1, 1), 2, 10, "converted"),
+        ("A2", date(2019, 1, 1), 1, 1, "already_buying"),
+        ("A3", date(2019, 1, 1), 0, None, "open"),
+    ]
