@@ -63,8 +63,8 @@ def test_spans_are_listed_by_kind_in_code_points(spark, corpus_dir):
 
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
-    letters = [f"Zorvath, {role} from Quellby: ZV@example.org" for role in ("baker", "singer", "driver", "judge")]
-    others = ["A baker, a singer, a driver and a judge from Metropolis."] * 60
+    letters = [f"Zorvath, {role} from Quellby: ZV@example.org" for role in ("baker", "singer", "pilot", "nurse")]
+    others = ["A baker, a singer, a pilot and a nurse from Metropolis."] * 60
     texts = [*letters, "Brindlewick once met one@example.org", *others]
     towns = {"quellby": "[TOWN]", "metropolis": "[TOWN]", "zorvath": "[RARE SURNAME]"}
     found = sanitised(spark, texts, generalise=lambda term: lookup(term, towns))
