@@ -23,8 +23,11 @@ from lookalike.sources.tables import collect_bounded, materialize
 
 # A shingle that is added to every document, with the document's length as its count.
 _EVERYWHERE = 0
+# What a text shorter than one shingle is padded with.
 _NO_WORD = 1
+# The frequency stored for a common shingle, whose documents are spread over all buckets and counted afterwards.
 _UNCOUNTED = 0
+# Only an estimate, by which the number of buckets is chosen.
 _BYTES_PER_WORD = 6
 _MAX_COMMON = 1_000_000
 # All 64 bits of a shingle's hash choose its bucket. It then only has to differ from the million or so others
