@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import ColumnOrName
-from lookalike.sources.tables import materialize
+from lookalike.sources.tables import discard, materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -45,14 +45,28 @@ def with_row_index(df: DataFrame, order_by: Sequence[ColumnOrName], name: str =
 
 
 def with_running_total(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], amount: ColumnOrName, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    amount: ColumnOrName,
+    name: str,
+    *,
+    split_ties: bool = False,
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of each group. Null is a key like any other.
 
     A plain window would give a whole group to one task. Here the rows are cut into sorted ranges and
     summed within each, and only one total per range meets the others of its group. The ranges are
     stored first, so the totals still hold if a task is lost.
+
+    No range ends between rows that tie. Where very many may, ``split_ties`` first stores the rows with
+    numbers that tell them apart.
     """
+    if split_ties:
+        numbered = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
+        summed = with_running_total(numbered, keys, [*order_by, "_tie"], amount, name)
+        discard(numbered)
+        return summed.drop("_tie")
     ranges = df.repartitionByRange(*keys, *order_by)
     ranged = materialize(ranges.withColumn("_cell", F.struct(*keys, F.spark_partition_id().alias("_range"))))
 

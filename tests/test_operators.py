@@ -113,6 +113,15 @@ def test_running_totals_carry_over_the_ranges_of_a_hot_group(spark):
     assert (found.before == found.groupby("key", dropna=False).amount.cumsum() - found.amount).sum() == 3000
 
 
+def test_running_totals_divide_a_long_run_of_equal_rows(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("'hot' AS key", "int(id >= 2900) AS step")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_running_total(rows, ["key"], ["step"], F.lit(1), "before", split_ties=True)
+        assert tuples(found) == [("hot", int(before >= 2900), before) for before in range(3000)]
+    ranges = spark.read.parquet(*found.inputFiles()).groupBy(F.input_file_name()).count()
+    assert ranges.agg(F.max("count")).first()[0] < 300
+
+
 def test_null_keys_are_dropped_at_the_scans_of_a_skew_join(spark):
     table = materialize(spark.range(3).selectExpr("nullif(id, 0) AS key"))
     assert executed_plan(skew_join(table, table, "key")).count("PushedFilters: [IsNotNull(key)]") == 2
