@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from lookalike.functions.columns import ColumnOrName, uniform_draw
 from lookalike.llm.corpus import read_documents
 from lookalike.operators.ordering import with_running_total
-from lookalike.sources.tables import materialize
 
 LEVELS = ("region", "rack", "number")
 RECORD_OVERHEAD_BYTES = 16
@@ -105,7 +104,7 @@ def assign_shards(rows: DataFrame, layout: Sequence[Shard], *, key: str = "doc_i
         shard_of(key, layout, seed).alias("shard"),
         uniform_draw(seed, "slot", key).alias("draw"),
     )
-    return with_running_total(materialize(placed), ["shard"], ["draw", "row"], F.lit(1), "slot").drop("draw")
+    return with_running_total(placed, ["shard"], ["draw", "row"], F.lit(1), "slot", split_ties=True).drop("draw")
 
 
 def write_shards(docs: DataFrame, layout: Sequence[Shard], folder: str, *, key: str = "doc_id", seed: int = 0) -> None:
