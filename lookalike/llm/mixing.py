@@ -6,7 +6,7 @@ quality, and a source's documents are taken in the order of their keys until its
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.functions.columns import finite, uniform_draw
@@ -64,12 +64,12 @@ def sample_to_targets(
     Documents are taken whole, so a source ends within half a document of its target. Null is a source like
     any other, a null size is 0, and a quality that is missing or below ``MIN_QUALITY`` counts as that. A
     source without words gives nothing. Draws are hashes of ``key``, so reruns agree; rows with equal keys
-    stand side by side and each count. No task holds a whole source.
+    stand side by side and each count. No task holds a whole source, or all the repeats of a row.
     """
     rate = F.greatest(finite("quality"), F.lit(MIN_QUALITY))
     wait = (-F.log1p(-uniform_draw(seed, "mix", "key")) / rate).alias("wait")
     rows = sized.select("doc_id", "key", "source", F.coalesce("size", F.lit(0)).alias("size"), wait)
-    ordered = with_running_total(rows, ["source"], ["wait", "key"], "size", "before")
+    ordered = with_running_total(rows, ["source"], ["wait", "key"], "size", "before", split_ties=True)
     # Inside a struct, null equals null.
     boxed = {"source": F.struct("source")}
     targets = materialize(source_targets(rows, weights, total_share, max_epochs).withColumns(boxed))
@@ -87,13 +87,19 @@ def plan_mix(docs: DataFrame, weights: SourceWeights, **settings) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: SourceWeights, **settings) -> DataFrame:
-    """The mix itself: every row, unchanged, as many times as ``plan_mix`` takes it."""
-    planned = plan_mix(docs, weights, **settings).groupBy("key")
-    taken = materialize(planned.agg(F.sum("copies").alias("copies"), F.count("key").alias("n")).where("copies > 0"))
-    # Repeated rows share a key, and so divide its copies among them.
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    shares = keyed_rows(docs, "source").join(taken, "key").withColumn("place", place)
-    return shares.select("row", F.expr("explode(array_repeat(0, int((copies + n - place) div n)))")).select("row.*")
+    """The mix itself: every row, unchanged, as many times as ``plan_mix`` takes it. No rows give no rows."""
+    each = F.min("copies")
+    spare = F.sum("copies") - each * F.count("key")
+    planned = plan_mix(docs, weights, **settings).groupBy("key").agg(each.alias("each"), spare.alias("spare"))
+    rows, taken = keyed_rows(docs, "source"), materialize(planned.where(F.col("each") + F.col("spare") > 0))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("each").cast("int")))
+    mixed = skew_join(rows, taken, "key").select("row", repeats).select("row.*")
+    # A budget may end among the repeats of one row. They share a key, and only ``spare`` of them go once more.
+    divided = taken.where("spare > 0")
+    if divided.isEmpty():
+        return mixed
+    numbered = with_running_total(skew_join(rows, divided, "key"), ["key"], [], F.lit(1), "place", split_ties=True)
+    return mixed.union(numbered.where("place < spare").select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

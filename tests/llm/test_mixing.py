@@ -14,7 +14,7 @@ from lookalike.llm.mixing import (
     source_mix,
     source_targets,
 )
-from tests.comparison import by_key, tuples
+from tests.comparison import by_key, executed_plan, tuples
 from tests.llm.samples import DOCUMENTS, prose
 
 
@@ -45,6 +45,15 @@ def test_whole_epochs_come_first_and_sources_end_near_their_targets(spark, corpu
         assert set(own.copies) <= {target // size, min(target // size + 1, 2)}
     mixed = mix_documents(docs.repartition(5), repeating_weights())
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(found.copies.to_dict())
+    assert "Window" not in executed_plan(mixed)
+
+
+@pytest.mark.parametrize("total_share", [0.5, 1.5])
+def test_a_budget_that_ends_among_the_repeats_of_a_row_is_still_met(spark, total_share):
+    rows = [(0, prose(0, 30), None, "a")] * 600 + [(n, prose(n, 30), None, "a") for n in range(1, 201)]
+    mixed = mix_documents(spark.createDataFrame(rows, DOCUMENTS), repeating_weights(), total_share=total_share)
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert copies.total() == 800 * total_share and copies[0] % 600
 
 
 def test_chances_follow_the_quality_weights(spark):
