@@ -79,7 +79,8 @@ def duplicate_classes(docs: DataFrame, settings: DuplicateSettings = DuplicateSe
 def drop_near_duplicates(docs: DataFrame, settings: DuplicateSettings = DuplicateSettings()) -> DataFrame:
     """One row, unchanged, of each class of ``duplicate_classes``."""
     kept = materialize(duplicate_classes(docs, settings).where("kept").select("key"))
-    return keyed_rows(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # Repeats of a row are dropped before the shuffle, which the join then shares, so no key can crowd a task.
+    return keyed_rows(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
