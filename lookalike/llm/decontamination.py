@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.llm.arrays import HashSet, Lists, bounds_of, ranges, run_bounds
-from lookalike.llm.corpus import read_corpus_table, read_documents
+from lookalike.llm.corpus import document_key, keyed_rows, read_corpus_table, read_documents
 from lookalike.llm.texts import Words, shingles, text_function
+from lookalike.operators.joins import skew_join
 from lookalike.operators.ordering import with_running_total
 from lookalike.sources.tables import materialize
 
 logger = logging.getLogger(__name__)
 
+_ITEM_OVERHEAD_BYTES = 100
 _LARGEST_BLOCK = 64
 _SHINGLES_PER_STEP = 128 * _LARGEST_BLOCK
 
@@ -120,28 +122,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings =
     Case, punctuation and layout are ignored. Null texts, and texts or items shorter than one shingle, match
     nothing. Repeated documents are each searched, and repeated items are listed once.
 
-    Documents are not shuffled. An index of at most ``index_bytes`` of items, and one item more, goes to every
-    task; a larger benchmark is searched in as many passes as it needs such indexes.
+    An index of at most ``index_bytes`` of items, and one item more, goes to every task, and nothing is shuffled.
+    A larger benchmark takes one pass per index. Each stores only its leaks, and one join attaches them all.
     """
     items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
-    cost = F.octet_length("text") + 100
-    if (items.agg(F.sum(cost)).first()[0] or 0) <= settings.index_bytes:
-        blocks = [items]
-    else:
-        placed = materialize(with_running_total(items, [], ["text", "item_id"], cost, "before"))
-        block = F.floor(F.col("before") / settings.index_bytes)
-        blocks = [placed.where(block == number) for number in range(placed.agg(F.max(block)).first()[0] + 1)]
+    leak_type = f"array<struct<item_id {dict(items.dtypes)['item_id']}, containment double>>"
 
     def leaks_of(part: DataFrame) -> Column:
-        leak_type = f"array<struct<item_id {dict(items.dtypes)['item_id']}, containment double>>"
-        return text_function(ItemIndex(part.toArrow(), settings).search, leak_type)("row.text")
-
-    def search_further(searched: DataFrame, part: DataFrame) -> DataFrame:
-        return materialize(searched).withColumn("leaks", F.concat("leaks", leaks_of(part)))
-
-    rows = docs.select(F.struct("*").alias("row"))
-    searched = reduce(search_further, blocks[1:], rows.withColumn("leaks", leaks_of(blocks[0])))
-    return searched.withColumn("leaks", F.sort_array("leaks"))
+        return text_function(ItemIndex(part.toArrow(), settings).search, leak_type)("text")
+
+    parts = _divide_items(items, settings.index_bytes)
+    if len(parts) == 1:
+        return docs.select(F.struct("*").alias("row"), F.sort_array(F.array_distinct(leaks_of(*parts))).alias("leaks"))
+    passes = [materialize(docs.select(document_key(), F.explode(leaks_of(part)).alias("leak"))) for part in parts]
+    found = reduce(DataFrame.union, passes).groupBy("key").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    return skew_join(keyed_rows(docs), found, "key", "left").select("row", F.expr("coalesce(leaks, array()) AS leaks"))
+
+
+def _divide_items(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The items in as few parts as each fit one index."""
+    cost = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
+    if (items.agg(F.sum(cost)).first()[0] or 0) <= index_bytes:
+        return [items]
+    placed = materialize(with_running_total(items, [], ["text", "item_id"], cost, "before"))
+    part = F.floor(F.col("before") / index_bytes)
+    return [placed.where(part == number) for number in range(placed.agg(F.max(part)).first()[0] + 1)]
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:

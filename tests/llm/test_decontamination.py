@@ -1,6 +1,7 @@
 """Containment search against brute force. The items and documents are made up for the test."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -48,6 +49,14 @@ def test_every_document_gets_a_verdict_without_a_shuffle(spark, corpus_dir):
     assert "Exchange" not in executed_plan(found)
 
 
+def test_a_benchmark_of_several_indexes_gives_the_same_leaks_and_stores_no_text(spark, odd_docs):
+    items = benchmark(spark, [*ITEMS[:6], None, prose(2, 80)[:150], prose(4, 80)])
+    in_passes = find_leaks(odd_docs, items, SearchSettings(index_bytes=700))
+    assert Counter(map(repr, in_passes.collect())) == Counter(map(repr, find_leaks(odd_docs, items).collect()))
+    stored = spark.read.parquet(*in_passes.inputFiles())
+    assert (stored.columns, stored.count()) == (["key", "leak"], 3)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
     items = benchmark(spark, [None, "", "x", prose(2, 80)[:150]])
     clean = [row for row in tuples(odd_docs) if row[1] != prose(2, 80)]
