@@ -45,7 +45,7 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text with ``loss_spans``.
 
     The spans, in code points from 0 and without their end, cover exactly the texts of the ``loss_roles``.
-    A conversation is one row, ``segment`` 0, unless it exceeds ``segment_bytes``. Then it continues in further
+    A conversation is one row, ``segment`` 0, unless it exceeds ``segment_bytes``. Then it is ``divided`` into
     rows of whole turns, whose texts in the order of ``segment`` make up the conversation.
 
     A null role or text is empty, and a null ``conv_id`` is an id like any other. Null turns come last, ties go
@@ -56,11 +56,12 @@ def format_conversations(
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text).alias("entry")
     collected = _collect_segments(turns.select("conv_id", entry, size), segment_bytes)
     pieces = _pieces(_merge_adjacent(F.col("turns")), loss_roles).alias("pieces")
-    return collected.select("conv_id", "segment", pieces).select(
+    return collected.select("conv_id", "segment", "divided", pieces).select(
         "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        "divided",
     )
 
 
@@ -73,14 +74,14 @@ def _collect_segments(entries: DataFrame, segment_bytes: int) -> DataFrame:
     turns = F.sort_array(F.collect_list("entry")).alias("turns")
 
     def undivided(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id").agg(F.lit(0).cast("bigint").alias("segment"), turns)
+        return rows.groupBy("conv_id").agg(F.expr("0L AS segment"), turns, F.expr("false AS divided"))
 
     if oversized.isEmpty():
         return undivided(entries)
     short, long = (skew_join(boxed, oversized, "conversation", how) for how in ("left_anti", "left_semi"))
-    summed = with_running_total(long, ["conv_id"], ["entry"], "size", "before")
+    summed = with_running_total(long, ["conv_id"], ["entry"], "size", "before", split_ties=True)
     divided = summed.groupBy("conv_id", F.floor(F.col("before") / segment_bytes).alias("segment")).agg(turns)
-    return undivided(short).unionByName(divided)
+    return undivided(short).unionByName(divided.withColumn("divided", F.lit(True)))
 
 
 def _merge_adjacent(turns: Column) -> Column:
@@ -137,32 +138,6 @@ def text_under_loss(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column
     return unescape(F.array_join(covered, ""))
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Read formatted conversations back, and give each one counts and SHA-256 digests by which to audit it.
-
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and ``loss_sha256`` the
-    text under the mask. A digest cannot be split, so unlike formatting this needs a conversation in one row.
-    """
-    turns = F.col("turns")
-    transcript = F.array_join(F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit(""))), "")
-    part = F.struct("segment", transcript.alias("transcript"), text_under_loss("formatted", "loss_spans").alias("loss"))
-    whole = (
-        formatted.withColumn("turns", parse_turns("formatted"))
-        .select("conv_id", part.alias("part"), F.size(turns).alias("n"), F.length("formatted").alias("chars"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("n").alias("n"), F.sum("chars").alias("chars"))
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        F.col("n").alias("n_turns"),
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        F.col("chars").alias("formatted_chars"),
-    )
-
-
 def formatted_conversations(spark: SparkSession, data_dir: str, *, loss_roles: Sequence[str] = LOSS_ROLES) -> DataFrame:
     """Format every conversation as training text, with the spans on which the loss is taken."""
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"), loss_roles=loss_roles)

@@ -5,7 +5,9 @@ from hashlib import sha256
 
 import pytest
 
-from lookalike.llm.chat import conversation_digests, format_conversations, parse_turns
+from lookalike.llm.chat import format_conversations, parse_turns
+from lookalike.llm.chat_audit import conversation_digests
+from lookalike.session import session_settings
 from tests.comparison import executed_plan, tuples
 from tests.llm.samples import with_clashing_columns
 
@@ -23,11 +25,12 @@ def hostile_turns() -> list[tuple]:
 def test_adjacent_turns_of_a_role_share_a_header(spark):
     rows = [(1, 3, "assistant", "é</turn>"), (1, 0, "user", "a"), (1, 2, "assistant", "c"), (1, 1, "user", "b\\")]
     formatted = format_conversations(spark.createDataFrame(rows, TURNS))
-    ((_, _, text, spans),) = tuples(formatted)
+    ((_, _, text, spans, divided),) = tuples(formatted)
+    assert not divided
     assert text == "<turn>user<text>a<text>b\\\\</turn>\n<turn>assistant<text>c<text>é<\\/turn></turn>\n"
     assert [text[start:end] for start, end in spans] == ["c", "é<\\/turn>"]
-    plan = executed_plan(formatted)
-    assert "Python" not in plan and plan.count("Exchange") == 1
+    for plan in map(executed_plan, (formatted, conversation_digests(formatted))):
+        assert "Python" not in plan and "Arrow" not in plan and plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("segment_bytes", [1 << 20, 10 << 10])
@@ -48,6 +51,15 @@ def test_hostile_texts_come_back_exactly(spark, segment_bytes):
     assert tuples(conversation_digests(formatted)) == expected
 
 
+def test_long_conversations_of_repeated_turns_are_digested_across_batches(spark):
+    sizes = {None: 40, 1: 900, 2: 1}
+    rows = [(conv_id, 0, "assistant", "é</turn>") for conv_id, size in sizes.items() for _ in range(size)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS), segment_bytes=10 << 10)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = tuples(conversation_digests(formatted).select("conv_id", "n_turns", "loss_sha256"))
+    assert found == [(conv_id, n, sha256("é</turn>".encode() * n).hexdigest()) for conv_id, n in sizes.items()]
+
+
 def test_odd_rows_and_no_rows(spark):
     long = "y" * 2_000_000
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
