@@ -1,5 +1,6 @@
 """Language identification with a byte convolutional network, trained on the corpus's own labels."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,13 @@ from lookalike.llm.byte_network import PADDING, ByteNetwork, NetworkSettings, cu
 from lookalike.llm.corpus import read_documents
 from lookalike.llm.texts import text_function, utf8_bytes
 from lookalike.operators.ordering import top_per_group
+from lookalike.sources.folders import read_json, write_json
 from lookalike.sources.tables import collect_bounded
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 _WINDOWS_PER_STEP = 4096
 
 
@@ -38,8 +43,21 @@ class LanguageModel(NamedTuple):
         """
         return text_function(self._predict, "lang_pred string, score double")(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON document, so that it can be applied to corpora without labels."""
+        weights = [array.tolist() for array in self.network or ()]
+        write_json(spark, path, {"languages": self.languages, "settings": self.settings._asdict(), "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        if (document := read_json(spark, path)) is None:
+            raise FileNotFoundError(f"there is no complete language model at {path}")
+        weights = [np.array(array, np.float32) for array in document["weights"]]
+        settings = NetworkSettings(**document["settings"] | {"widths": tuple(document["settings"]["widths"])})
+        return cls(tuple(document["languages"]), ByteNetwork(*weights) if weights else None, settings)
+
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        known = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)) & bool(self.languages)
+        known = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False)) & bool(self.languages)
         data, window = utf8_bytes(pc.utf8_lower(texts)), self.settings.window
         sizes = data.sizes()
         counts = -(-sizes // window) * known
@@ -67,7 +85,7 @@ def fit_language_model(
     ``windows_per_document`` windows spread over each. Texts are chosen by their hash, so neither the order
     of the rows nor their partitioning changes the model.
     """
-    labelled = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select(F.col("lang").cast("string"), "text").dropna().where(F.col("text").rlike(_LETTER))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     counts = collect_bounded(sizes, sample_documents, "languages").to_pylist()
     if not counts:
@@ -98,7 +116,13 @@ def _in_no_known_script(windows: np.ndarray, seed: int) -> np.ndarray:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
+    """The rows, unchanged, whose text is in one of the model's languages with at least this score.
+
+    A model that learned no language, as from a corpus without labels, rejects only the texts without a letter.
+    """
+    if not model.languages:
+        logger.warning("no language was learned, so every text with a letter stays")
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = model.predict("text")
     return docs.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
 

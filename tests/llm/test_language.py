@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lookalike.llm.byte_network import ByteNetwork, NetworkSettings, train_network
-from lookalike.llm.language import fit_language_model, keep_known_languages, language_predictions
+from lookalike.llm.language import LanguageModel, fit_language_model, keep_known_languages, language_predictions
 from tests.comparison import by_key, tuples
 from tests.llm.samples import DOCUMENTS, SYLLABLES, documents, prose
 
@@ -80,7 +80,24 @@ def test_partitioning_and_copies_do_not_change_the_model(spark, model):
     assert all(map(np.array_equal, model.network, again.network))
 
 
+def test_a_saved_model_predicts_the_same(spark, model, no_docs, tmp_path):
+    texts = [None, *(text for _, text, *_ in LABELLED[:6])]
+    for original in (model, fit_language_model(no_docs)):
+        original.save(spark, f"{tmp_path}/model.json")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/model.json")
+        assert loaded.settings == original.settings
+        assert predictions(spark, loaded, texts) == predictions(spark, original, texts)
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, f"{tmp_path}/absent.json")
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, [prose(1, 60), "12 + 3", None, prose(2, 60, "east")])
+    assert tuples(keep_known_languages(docs, fit_language_model(docs)).select("doc_id")) == [(0,), (3,)]
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     kept = keep_known_languages(odd_docs, fit_language_model(odd_docs, settings=QUICK))
     assert tuples(kept) == [row for row in tuples(odd_docs) if any(map(str.isalpha, row[1] or ""))]
-    assert keep_known_languages(odd_docs, fit_language_model(no_docs)).count() == 0
+    assert tuples(keep_known_languages(odd_docs, fit_language_model(no_docs))) == tuples(kept)
+    assert keep_known_languages(no_docs, fit_language_model(no_docs)).count() == 0
