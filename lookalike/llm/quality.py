@@ -133,13 +133,28 @@ def score_quality(
     texts, ``quality`` is the corpus's share of good documents. Repeated rows each count and are each scored,
     other columns are ignored, and an empty table gives no rows and the prior model.
     """
-    measure = text_function(_signals, ", ".join(f"{name} bigint" for name in SIGNALS))
-    signals = docs.select(*keep, measure("text").alias("_signals")).select("*", "_signals.*").drop("_signals")
-    voted = materialize(signals.withColumn("votes", F.array(*(rule.vote() for rule in rules))))
+    voted = materialize(_cast_votes(docs, keep, rules))
     model = fit_label_model(voted, len(rules))
     return voted.withColumn("quality", model.probability(F.col("votes"))), model
 
 
+def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, *, min_quality: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose ``quality`` by ``score_quality`` reaches ``min_quality``.
+
+    The texts are read once to fit the model and once to filter, and neither stored nor shuffled. Texts without
+    a word, null included, go.
+    """
+    model = fit_label_model(_cast_votes(docs, [], rules), len(rules))
+    voted = _cast_votes(docs, [F.struct("*").alias("row")], rules)
+    return voted.where((F.col("n_words") > 0) & (model.probability(F.col("votes")) >= min_quality)).select("row.*")
+
+
+def _cast_votes(docs: DataFrame, keep: Sequence[ColumnOrName], rules: Sequence[Rule]) -> DataFrame:
+    measure = text_function(_signals, ", ".join(f"{name} bigint" for name in SIGNALS))
+    signals = docs.select(*keep, measure("text").alias("_signals")).select("*", "_signals.*").drop("_signals")
+    return signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+
+
 def _signals(texts: pa.Array) -> pa.StructArray:
     words = Words.between_spaces(texts)
     hashes = words.hashes()

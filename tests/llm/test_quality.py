@@ -9,9 +9,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lookalike.llm.quality import BAD, GOOD, RULES, Rule, fit_label_model, quality_verdicts, score_quality
-from tests.comparison import by_key
-from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose
+from lookalike.llm.quality import (
+    BAD,
+    GOOD,
+    RULES,
+    Rule,
+    fit_label_model,
+    keep_good_documents,
+    quality_verdicts,
+    score_quality,
+)
+from tests.comparison import by_key, executed_plan, tuples
+from tests.llm.samples import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 
 
 def plain_counts(text: str | None) -> list:
@@ -64,6 +73,15 @@ def test_junk_goes_and_a_useless_rule_is_outvoted(spark):
     assert model.accuracy_on_good[-1] < 0.6 < 0.9 < model.accuracy_on_good[:-1].min()
 
 
+def test_the_filter_returns_the_good_rows_unchanged_without_a_shuffle(spark):
+    texts = [*(prose(seed, 80 + seed) for seed in range(100)), *map(junk, range(20)), None, " "]
+    docs = with_clashing_columns(documents(spark, texts))
+    kept = keep_good_documents(docs)
+    assert tuples(kept) == tuples(docs)[:100]
+    plan = executed_plan(kept)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir).where("NOT base_failed").select("doc_id", "kept").toPandas()
     judged = verdicts.merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
@@ -76,3 +94,4 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in odd_rows())
     assert all(row.quality == pytest.approx(model.good_share) for row in rows if row.n_words < 20)
     assert score_quality(no_docs)[0].count() == 0
+    assert keep_good_documents(no_docs).count() == 0
