@@ -19,7 +19,8 @@ from lookalike.sources.tables import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop the texts that are in none of them.
 
-    Null texts, texts without a letter and those in unknown scripts go. A missing label makes no difference.
+    Null texts, texts without a letter and those in unknown scripts go. A missing label makes no difference,
+    and if no document has one, all texts with a letter stay.
     """
     return keep_known_languages(docs, fit_language_model(docs))
 
