@@ -29,6 +29,9 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's own cache of words outlives it, so a reused worker would keep one more with every task.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
 
     def encode(self, texts: pa.Array) -> Lists:
         ids = [self._ids(text or "") for text in texts.to_pylist()]

@@ -3,7 +3,10 @@
 import io
 import zlib
 from collections import Counter
-from itertools import accumulate
+from concurrent.futures import ProcessPoolExecutor
+from itertools import accumulate, product
+from mmap import PAGESIZE
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
@@ -56,6 +59,21 @@ def test_cached_pieces_give_the_ids_of_whole_texts(encoder, plain_ids, texts):
     assert [ids.at(number).tolist() for number in range(len(texts))] == [plain_ids(text) for text in texts]
 
 
+def resident_bytes_after_each_task(definition: str, tasks: int) -> list[int]:
+    texts, resident = pa.array([" ".join(map("".join, product("bdfgkqxzjv", repeat=4)))]), []
+    for _ in range(tasks):
+        CachingEncoder(definition, slots=200).encode(texts)
+        resident.append(int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE)
+    return resident
+
+
+@pytest.mark.skipif(not Path("/proc/self/statm").exists(), reason="memory is read from /proc")
+def test_a_reused_worker_does_not_grow_with_its_tasks(tokenizer_file):
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        resident = worker.submit(resident_bytes_after_each_task, Path(tokenizer_file).read_text("utf-8"), 16).result()
+    assert np.median(np.diff(resident)) < 500_000
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_dir):
     definitions = (Path(tokenizer_dir, name).read_text("utf-8") for name in (DEFAULT_TOKENIZER, "word_bpe_49k.json"))
     assert list(map(encoder_type, definitions)) == [CachingEncoder, TextEncoder]
