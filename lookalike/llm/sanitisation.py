@@ -25,6 +25,7 @@ from lookalike.sources.tables import discard, materialize
 TERM, REMOVED = "term", "[REMOVED]"
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string()}
 _SPANS = "array<struct<kind string, start int, end int, value string>>"
+_REWRITTEN = f"spans {_SPANS}, sanitised string"
 
 
 def stem(term: Column) -> Column:
@@ -37,40 +38,54 @@ class PrivacySettings(NamedTuple):
 
     A term is risky if it discloses at least ``max_disclosure`` of an entity with which it shares at least
     ``min_support`` documents; one chance meeting proves nothing. ``generalise`` maps a term to a broader one,
-    or to null, and may look it up in a taxonomy. Documents that mention no entity are left alone, unless
-    risky terms are to be replaced ``everywhere``.
+    or to null, and may look it up in a taxonomy. Risky terms are replaced ``everywhere``; if that is turned off,
+    documents that mention no entity are left alone.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.9
     min_support: int = 3
     generalise: Callable[[Column], Column] = stem
-    everywhere: bool = False
+    everywhere: bool = True
 
 
-def sanitise(docs: DataFrame, settings: PrivacySettings = PrivacySettings()) -> DataFrame:
+def sanitise(
+    docs: DataFrame, settings: PrivacySettings = PrivacySettings(), *, max_broadcast_bytes: int = 16 << 20
+) -> DataFrame:
     """Each document as a struct ``row``, with its ``spans`` and its ``sanitised`` text.
 
     Spans come by kind, in the detectors' order with ``term`` last, and then by start; ``value`` is what replaces
     one. An entity becomes its kind. A risky term becomes its generalisation if that is common enough to
     disclose too little, and is removed if not. Null counts as empty, repeated rows each count and are each
-    returned, and an empty table gives no rows. Only the texts that are to be changed are shuffled.
+    returned, and an empty table gives no rows.
+
+    Risky terms of up to ``max_broadcast_bytes`` are sent to the texts; more meet them in a shuffle.
     """
     find = text_function(partial(_entities, detectors=settings.detectors), _SPANS)
     screened = keyed_rows(docs).withColumn("entities", find("row.text"))
-    in_scope = F.lit(settings.everywhere) | (F.size("entities") > 0)
     vocabulary = text_function(_distinct_terms, "array<string>")("row.text", "entities")
-    found = materialize(screened.where(in_scope))
+    found = materialize(screened.where(F.size("entities") > 0))
     flagged = materialize(found.withColumn("terms", vocabulary))
     discard(found)
     terms = flagged.select("key", "terms").dropDuplicates(["key"])
     risky = materialize(_risky_terms(docs, flagged, terms, settings))
-    used = skew_join(terms.select("key", F.explode("terms").alias("term")), risky, "term")
-    changes = used.groupBy("key").agg(F.collect_list(F.array("term", "replacement")).alias("changes"))
-    rewrite = text_function(_rewrite, f"spans {_SPANS}, sanitised string")("row.text", "entities", "changes")
-    changed = skew_join(flagged, changes, "key", "left").select("row", rewrite.alias("new")).select("row", "new.*")
-    unchanged = screened.where(~in_scope).select("row", F.array().cast(_SPANS), F.coalesce("row.text", F.lit("")))
-    return changed.union(unchanged)
+
+    in_scope = screened if settings.everywhere else flagged
+    n_bytes = risky.agg(F.sum(F.octet_length("term") + F.octet_length("replacement") + 8)).first()[0] or 0
+    if n_bytes <= max_broadcast_bytes:
+        kernel = partial(_find_and_rewrite, detectors=settings.detectors, risky=risky.toArrow())
+        rewritten = in_scope.select("row", text_function(kernel, _REWRITTEN)("row.text").alias("new"))
+    else:
+        used = skew_join(in_scope.select("key", F.explode(vocabulary).alias("term")), risky, "term")
+        changes = materialize(used.groupBy("key").agg(F.collect_set(F.struct(*risky.columns)).alias("changes")))
+        rewrite = text_function(_rewrite_joined, _REWRITTEN)("row.text", "entities", "changes")
+        rewritten = skew_join(in_scope, changes, "key", "left").select("row", rewrite.alias("new"))
+
+    as_written = F.coalesce("row.text", F.lit(""))
+    result = rewritten.select("row", "new.spans", F.coalesce("new.sanitised", as_written).alias("sanitised"))
+    if settings.everywhere:
+        return result
+    return result.union(screened.where(F.size("entities") == 0).select("row", F.array().cast(_SPANS), as_written))
 
 
 def _risky_terms(docs: DataFrame, flagged: DataFrame, terms: DataFrame, settings: PrivacySettings) -> DataFrame:
@@ -155,17 +170,25 @@ def _count_terms(batches: Iterator[pa.RecordBatch], detectors: Sequence[Detector
         yield pa.record_batch({"term": terms, "n": np.bincount(codes.values)})
 
 
-def _rewrite(texts: pa.Array, entities: pa.ListArray, changes: pa.ListArray) -> pa.StructArray:
-    words = _other_words(texts, entities)
-    terms, all_spans, sanitised = words.lists(), [], []
-    for row, text in enumerate(texts.to_pylist()):
+def _find_and_rewrite(texts: pa.Array, detectors: Sequence[Detector], risky: pa.Table) -> pa.StructArray:
+    return _rewrite(texts, _entities(texts, detectors), risky)
+
+
+def _rewrite_joined(texts: pa.Array, entities: pa.ListArray, changes: pa.ListArray) -> pa.StructArray:
+    return _rewrite(texts, entities, pa.Table.from_struct_array(changes.flatten()))
+
+
+def _rewrite(texts: pa.Array, entities: pa.ListArray, risky: pa.Table) -> pa.StructArray:
+    """The spans of each text, and its sanitised form. That is null without spans, to spare sending the text back."""
+    words, replacements = _other_words(texts, entities), risky["replacement"]
+    numbers = Lists(np.asarray(pc.index_in(words.strings(), risky["term"]).fill_null(-1)), words.bounds)
+    all_spans, sanitised = [[]] * len(texts), [None] * len(texts)
+    for row in np.flatnonzero(words.count(numbers.values >= 0) + np.asarray(pc.list_value_length(entities))):
         spans = [span | {"value": f"[{span['kind'].upper()}]"} for span in entities[row].as_py()]
-        if replacements := dict(changes[row].as_py() or ()):
-            for term, (start, end) in zip(terms[row].as_py(), words.places(row).tolist(), strict=True):
-                if term in replacements:
-                    spans.append({"kind": TERM, "start": start, "end": end, "value": replacements[term]})
-        all_spans.append(spans)
-        sanitised.append(_replace(text or "", spans, lambda span, _: span["value"]))
+        own = numbers.at(row)
+        for number, (start, end) in zip(own[own >= 0].tolist(), words.places(row)[own >= 0].tolist(), strict=True):
+            spans.append({"kind": TERM, "start": start, "end": end, "value": replacements[number].as_py()})
+        all_spans[row], sanitised[row] = spans, _replace(texts[row].as_py(), spans, lambda span, _: span["value"])
     columns = pa.array(all_spans, pa.list_(pa.struct(_SPAN_FIELDS))), pa.array(sanitised, pa.string())
     return pa.StructArray.from_arrays(columns, ["spans", "sanitised"])
 

@@ -76,10 +76,28 @@ def test_the_threshold_is_the_disclosed_share_of_the_information(spark):
     """With 4 of 256 documents an entity carries 6 bits. A term of 8 documents reveals 5, and one of 16 reveals 4."""
     texts = ["ab cd 10.0.0.1"] * 4 + ["ab cd"] * 4 + ["cd"] * 8 + [""] * 240
     assert sanitised(spark, texts, max_disclosure=0.84)[0] == "ab cd [IP]"
-    assert sanitised(spark, texts, max_disclosure=0.83)[3:5] == ["[REMOVED] cd [IP]", "ab cd"]
+    assert sanitised(spark, texts, max_disclosure=0.83)[3:5] == ["[REMOVED] cd [IP]", "[REMOVED] cd"]
+    assert sanitised(spark, texts, max_disclosure=0.83, everywhere=False)[3:5] == ["[REMOVED] cd [IP]", "ab cd"]
     assert sanitised(spark, texts, max_disclosure=0.66, everywhere=True)[8] == "[REMOVED]"
 
 
+def test_a_disclosing_term_is_listed_where_its_entity_is_not_written(spark, corpus_dir):
+    # The surname and the address are made up for the test.
+    texts = ["Zorvath: zv@example.org"] * 5 + ["Olé, ask Zorvath"] + ["olé, ask nobody"] * 200
+    found = personal_data_spans(spark, corpus_dir(documents=documents(spark, texts))).where("spans <> ''")
+    expected = [(number, 1, "email:9:23,term:0:7") for number in range(5)] + [(5, 0, "term:9:16")]
+    assert tuples(found.select("doc_id", "n_email", "spans")) == expected
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_risky_terms_reach_every_text_whether_sent_or_joined(spark, max_broadcast_bytes):
+    # The surname and the address are made up for the test.
+    docs = documents(spark, ["Zorvath: zv@example.org"] * 5 + ["ask ZORVATH", None] + ["ask nobody"] * 200)
+    result = sanitise(docs.union(docs), max_broadcast_bytes=max_broadcast_bytes)
+    expected = ["[REMOVED]: [EMAIL]"] * 5 + ["ask [REMOVED]", ""] + ["ask nobody"] * 200
+    assert tuples(result.select("row.doc_id", "sanitised")) == sorted(list(enumerate(expected)) * 2)
+
+
 def test_further_entities_and_overlapping_spans(spark):
     texts = ["Has Grey Fever, takes zintrol."] * 3 + ["has zinc, takes tea"] * 40 + ["+4222222222222@example.org!"]
     found = sanitised(spark, texts, detectors=[*DETECTORS, protected_terms(["grey fever"])])
