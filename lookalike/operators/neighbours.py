@@ -5,8 +5,8 @@ of its k-th neighbour, and then only the cells that come within that bound. With
 it skips cells that could improve the result by less than that factor, as in Arya and Mount,
 "Algorithms for Fast Vector Quantization" (1993).
 
-That bound prunes little where many features vary independently. Then a search can instead probe a fixed number
-of the nearest cells, as in multi-probe hashing, so that its work does not grow with the points.
+That bound prunes little where many features vary independently. Then a search can begin by probing several of
+the nearest cells, as in multi-probe hashing, so that a tighter bound decides which others it has to visit.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,7 +43,7 @@ def nearest_neighbours(
     Both tables have ``features`` and ``id_col``, which is unique among the points. A query is never
     matched with the point of its own id, and ties go to the lower id. With ``slack`` 1 the result is
     exact; otherwise each distance is at most ``slack`` times that of the true neighbour of its rank.
-    With ``probes``, it is instead exact among all points of that many cells. ``queries`` is read twice.
+    With ``probes``, it is also exact among all points of that many cells. ``queries`` is read twice.
     """
     if k < 1 or slack < 1 or (probes is not None and probes < 1):
         raise ValueError("k, slack and probes must be at least 1")
@@ -72,7 +72,7 @@ def _vector_key() -> Column:
 
 
 class _CellSearch:
-    """Searching the cells for distinct vectors, in two bounded passes or in one of probes."""
+    """Searching the cells for distinct vectors, first at home or by probes, then wherever nearer points could be."""
 
     def __init__(self, sites: DataFrame, tree: CellTree, k: int, slack: float, searches_per_task: int) -> None:
         located = sites.select(tree.cell().alias("cell"), "id", "features")
@@ -91,16 +91,28 @@ class _CellSearch:
         return self._best(hits.unionByName(self._search_other_cells(visits)))
 
     def probe(self, vectors: DataFrame, probes: int) -> DataFrame:
-        """``vector_key`` and ``neighbours`` for each vector, from its nearest cells alone."""
-        tree = self.tree
+        """``vector_key`` and ``neighbours`` for each vector, from its nearest cells and then all within their bound."""
+        tree, slack = self.tree, self.slack
 
         @F.arrow_udf("array<int>")
         def nearest_cells(features: pa.Array) -> pa.Array:
             cells = tree.nearest_cells(to_matrix(features).clip(-HUGE, HUGE), probes)
             return to_lists(cells.ravel().astype(np.int32), np.full(len(cells), cells.shape[1]))
 
+        @F.arrow_udf("array<int>")
+        def cells_within(features: pa.Array, radius: pa.Array) -> pa.Array:
+            return tree.cells_within(to_matrix(features), radius.to_numpy() / slack, -1)
+
         planned = materialize(vectors.withColumns({"cell": nearest_cells("features"), "radius": F.lit(np.inf)}))
-        return self._best(self._search_other_cells(planned.withColumn("cell", F.explode("cell"))))
+        probed = self._best(self._search_other_cells(planned.withColumn("cell", F.explode("cell"))))
+        if np.count_nonzero(tree.left == 0) <= probes:
+            return probed
+        probed = materialize(probed)
+        radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], "radius")
+        bounded = planned.join(probed, "vector_key", "left").withColumn("radius", radius).drop("neighbours")
+        unprobed = materialize(bounded.withColumn("cell", F.array_except(cells_within("features", "radius"), "cell")))
+        hits = probed.select("vector_key", F.explode("neighbours").alias("hit"))
+        return self._best(hits.unionByName(self._search_other_cells(unprobed.withColumn("cell", F.explode("cell")))))
 
     def _best(self, hits: DataFrame) -> DataFrame:
         best = top_per_group(hits, ["vector_key"], ["hit.distance", "hit.id"], self.k)

@@ -66,19 +66,21 @@ def oversample_minority(
 
 
 def approx_nearest_buyer(
-    spark: SparkSession, data_dir: str, *, group: str = presets.GROUP, probes: int = 8
+    spark: SparkSession, data_dir: str, *, group: str = presets.GROUP, probes: int = 8, slack: float = 1.2
 ) -> DataFrame:
     """Give each candidate a very similar buyer other than itself, to cite in the sales call.
 
     Features are scaled by their range among the buyers. The buyers are divided into cells of a fixed size, and
-    each candidate is compared with all those of its ``probes`` nearest cells, however many buyers there are.
+    each candidate is compared with all those of its ``probes`` nearest cells, and then of every cell that could
+    hold a much nearer one. So no distance is more than ``slack`` times the least, however many buyers there are.
     """
     buyers = encode_buyers(spark, data_dir)
     vectors = buyers.vectors
     scaled = range_scaled(position_statistics(vectors)).alias("features")
     prospects = encode_prospects(read_table(spark, data_dir, "prospects"), buyers.encoder, group)
     queries = materialize(prospects.select("row_ord", "enterprise_key", scaled))
-    found = nearest_neighbours(queries, vectors.select("enterprise_key", scaled), "enterprise_key", 1, probes=probes)
+    points = vectors.select("enterprise_key", scaled)
+    found = nearest_neighbours(queries, points, "enterprise_key", 1, slack=slack, probes=probes)
     return found.selectExpr(
         "row_ord", "enterprise_key", "get(neighbours, 0).id AS buyer_key", "get(neighbours, 0).distance AS distance"
     )

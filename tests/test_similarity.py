@@ -85,3 +85,14 @@ def test_a_few_probes_find_near_points_among_many_cells(spark):
     distances = by_key(found.selectExpr("id", "neighbours[0].distance AS distance"), "id").distance
     ratios = distances / pairwise_distances(queries, points).min(axis=1)
     assert ratios.min() >= 1 - 1e-9 and (ratios <= 1.2).mean() >= 0.9
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_probing_keeps_every_distance_within_the_slack(spark, k):
+    random = np.random.default_rng(3)
+    points, queries = random.random((3000, 12)), random.random((300, 12))
+    sides = as_rows(spark, queries, -300), as_rows(spark, points)
+    found = nearest_neighbours(*sides, "id", k, slack=1.2, probes=8, cell_rows=16)
+    distances = matrix_of(by_key(found.select("id", "neighbours.distance"), "id").distance)
+    ratios = distances / np.sort(pairwise_distances(queries, points), axis=1)[:, :k]
+    assert ratios.min() >= 1 - 1e-9 and ratios.max() <= 1.2 + 1e-9
