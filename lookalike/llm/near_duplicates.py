@@ -2,6 +2,8 @@
 
 Two documents are linked if they share a band of weighted samples and their exact weighted Jaccard similarity
 reaches the threshold. Classes are what the links connect. Boilerplate has a low IDF, so it counts for little.
+A text with many copies has a low IDF too, while each copy's edits have a high one. So that a few edits cannot
+outweigh the text, the shingles in which two documents differ count for at most the mean weight of all theirs.
 
 Pairs are never listed. Equal documents become one vector; each bucket's members are compared with its hub,
 which settles groups of copies of any size; and only members that are then still apart from the bucket's main
@@ -28,17 +30,17 @@ from lookalike.sources.tables import discard, materialize
 
 _ROUNDING = 1e-9
 _VECTORS = (
-    "vector bigint, size int, mass double, rarity double, "
-    "shingles array<bigint>, weights array<double>, buckets array<bigint>"
+    "vector bigint, size int, n_shingles bigint, mass double, rarity double, "
+    "shingles array<bigint>, counts array<int>, weights array<double>, buckets array<bigint>"
 )
 
 
 class DuplicateSettings(NamedTuple):
     """What counts as a near duplicate, and how the search is divided.
 
-    With 25 bands of 5 rows, a pair at 0.8 shares no band once in 20,000 times, and one at 0.9 practically
-    never. Large buckets are compared in tiles, whose two sides each hold about ``shingles_per_tile`` shingles
-    or ``vectors_per_tile`` documents at most.
+    With 25 bands of 5 rows, a pair whose sampled weights are 0.8 alike shares no band once in 20,000 times,
+    and one at 0.9 practically never. Large buckets are compared in tiles, whose two sides each hold about
+    ``shingles_per_tile`` shingles or ``vectors_per_tile`` documents at most.
     """
 
     shingle_words: int = 5
@@ -94,31 +96,33 @@ def _sketch(
     """Weigh the vectors and find their buckets. All private shingles act as one feature that no other vector has."""
     sampler = WeightedSampler(settings.bands, settings.rows, settings.seed)
     for batch in batches:
-        batch = batch.filter(_may_link(batch, weighting, settings.min_similarity - _ROUNDING))
-        shingles, weights = Lists.from_arrow(batch["shingles"]), weighting.weights(batch)
-        names, private = np.asarray(batch["vector"]), np.asarray(batch["n_private"]) * weighting.idf(1)
-        buckets = []
+        shingles, counts = Lists.from_arrow(batch["shingles"]), Lists.from_arrow(batch["counts"])
+        names, n_private = np.asarray(batch["vector"]), np.asarray(batch["n_private"])
+        weights, buckets = weighting.weights(batch), []
         for row in range(len(batch)):
-            features, own = np.append(shingles.at(row), names[row]), np.append(weights.at(row), private[row])
+            features, repeats = np.append(shingles.at(row), names[row]), np.append(counts.at(row), n_private[row])
+            own = _levelled(repeats, np.append(weights.at(row) / counts.at(row), weighting.idf(1)))
             buckets.append(sampler.band_keys(features[own > 0], own[own > 0]))
-        mass = weights.sums() + private
+        mass = weights.sums() + n_private * weighting.idf(1)
         yield pa.record_batch(
             {
                 "vector": names,
                 "size": pc.list_value_length(batch["shingles"]),
+                "n_shingles": batch["n_shingles"],
                 "mass": mass,
                 "rarity": mass / np.asarray(batch["n_shingles"]),
                 "shingles": batch["shingles"],
+                "counts": batch["counts"].cast(pa.list_(pa.int32())),
                 "weights": weights.to_arrow(),
                 "buckets": pa.array(buckets, pa.list_(pa.int64())),
             }
         )
 
 
-def _may_link(documents: pa.RecordBatch, weighting: Weighting, threshold: float) -> np.ndarray:
-    """No similarity exceeds the share of a document's weight that lies on shared shingles."""
-    shared = weighting.weights(documents).sums()
-    return shared >= threshold * (shared + np.asarray(documents["n_private"]) * weighting.idf(1))
+def _levelled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The weights to sample a document by. No IDF exceeds the mean of its rarer half, lest edits take every band."""
+    ordered = np.sort(np.repeat(idf, counts))
+    return counts * np.minimum(idf, ordered[len(ordered) // 2 :].mean())
 
 
 def _link_vectors(vectors: DataFrame, settings: DuplicateSettings) -> DataFrame:
@@ -182,7 +186,7 @@ def _verified_links(
     grids = seats.groupBy("meeting").agg(pieces(seeks).alias("height"), pieces(~seeks).alias("width"))
     tiled = skew_join(seats, grids, "meeting")
     tiled = tiled.withColumn("height", own_or_all(seeks, "height")).withColumn("width", own_or_all(~seeks, "width"))
-    loaded = skew_join(tiled, vectors.select("vector", "mass", "shingles", "weights"), "vector")
+    loaded = skew_join(tiled, vectors.drop("size", "rarity", "buckets"), "vector")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, settings.min_similarity - _ROUNDING)
@@ -190,25 +194,34 @@ def _verified_links(
     return loaded.groupBy("meeting", "height", "width").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _similarity(overlap: np.ndarray, mass: np.ndarray, n_common: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
+    """From the weight and the number of the shingles that two documents have in common, and of those of both."""
+    differing = np.minimum(mass - 2 * overlap, (n_shingles - 2 * n_common) * mass / n_shingles)
+    return overlap / (overlap + differing)
+
+
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare each seeker with the targets of other components, merging components on the way."""
     seeks, mass, component = (tile[name].to_numpy().copy() for name in ("seeks", "mass", "component"))
-    weights = Lists.from_arrow(tile["weights"])
+    weights, counts = Lists.from_arrow(tile["weights"]), Lists.from_arrow(tile["counts"])
+    shared, n_shared, n_shingles = weights.sums(), counts.sums(), tile["n_shingles"].to_numpy()
     coded = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
     codes = Lists(np.asarray(coded.indices).astype(np.intp), weights.bounds)
     targets = np.flatnonzero(~seeks)
-    target_codes, target_weights, shared = codes.take(targets), weights.take(targets), weights.sums()
-    dense, edges = np.zeros(len(coded.dictionary)), []
+    (target_codes, bounds), target_counts = codes.take(targets), counts.take(targets).values
+    target_idf = weights.take(targets).values / target_counts
+    dense, edges = np.zeros(len(coded.dictionary), target_counts.dtype), []
     for seeker in np.flatnonzero(seeks):
-        # Similarity is overlap / (both masses - overlap), so a link needs this much overlap.
-        needed = (mass[seeker] + mass[targets]) * threshold / (1 + threshold)
-        hopeful = (component[targets] != component[seeker]) & (np.minimum(shared[seeker], shared[targets]) >= needed)
+        masses, lengths = mass[seeker] + mass[targets], n_shingles[seeker] + n_shingles[targets]
+        most, n_most = np.minimum(shared[seeker], shared[targets]), np.minimum(n_shared[seeker], n_shared[targets])
+        hopeful = (component[targets] != component[seeker]) & (_similarity(most, masses, n_most, lengths) >= threshold)
         if not hopeful.any():
             continue
-        dense[codes.at(seeker)] = weights.at(seeker)
-        overlap = Lists(np.minimum(dense.take(target_codes.values), target_weights.values), target_codes.bounds).sums()
+        dense[codes.at(seeker)] = counts.at(seeker)
+        common = np.minimum(dense.take(target_codes), target_counts)
         dense[codes.at(seeker)] = 0
-        joined = np.unique(component[targets][hopeful & (overlap >= needed)])
+        overlap, n_common = Lists(common * target_idf, bounds).sums(), Lists(common, bounds).sums()
+        joined = np.unique(component[targets][hopeful & (_similarity(overlap, masses, n_common, lengths) >= threshold)])
         edges += [(component[seeker], other) for other in joined]
         component[np.isin(component, joined)] = component[seeker]
     a, b = np.array(edges, np.int64).reshape(-1, 2).T

@@ -30,7 +30,9 @@ def plain_classes(texts: list[str]) -> list[int]:
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         overlap = (vectors[a] & vectors[b]).total()
-        if overlap >= 0.8 * (vectors[a].total() + vectors[b].total() - overlap):
+        mass, length = vectors[a].total() + vectors[b].total(), counts[a].total() + counts[b].total()
+        n_differing = length - 2 * (counts[a] & counts[b]).total()
+        if overlap >= 0.8 * (overlap + min(mass - 2 * overlap, n_differing * mass / length)):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if own == high else own for own in classes]
     return classes
@@ -81,6 +83,14 @@ def test_large_groups_merge_and_boilerplate_does_not(spark, corpus_dir):
     assert found.class_size.tolist() == [301] * 301 + [500] * 500 + [1] * 600
 
 
+def test_copies_are_found_in_a_large_group_as_in_a_small_one(spark):
+    rare, popular = prose(1, 300), prose(2, 300)
+    texts = [rare, edited(rare, 5, 0), popular, *(edited(popular, 5, seed) for seed in range(1, 200))]
+    texts += [prose(seed, 30) for seed in range(10, 310)]
+    found = by_key(duplicate_classes(documents(spark, texts)), "doc_id")
+    assert found.class_size.tolist() == [2] * 2 + [200] * 200 + [1] * 300
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     with_words = {row for row in tuples(odd_docs) if re.search(r"\w", row[1] or "")}
     first_without = {row for row in tuples(odd_docs) if row[0] == 0}
