@@ -7,7 +7,7 @@ whatever comes back.
 from pyspark.sql import DataFrame, SparkSession
 
 from lookalike import presets
-from lookalike.operators.joins import skew_join
+from lookalike.operators.joins import shuffle_join
 from lookalike.operators.ordering import with_row_index
 from lookalike.operators.selection import complete_cases, project
 from lookalike.operators.vectors import assemble_features, feature_headers, spread_features
@@ -22,7 +22,7 @@ ANSWER = {"row_index": "bigint", "score": "double"}
 
 def reattach_keys(rows: DataFrame, export_dir: str) -> DataFrame:
     """Give rows that carry only the ``row_index`` of an export their candidates' keys."""
-    return skew_join(rows.sparkSession.read.parquet(f"{export_dir}/prospect_matrix_keys"), rows, "row_index")
+    return shuffle_join(rows.sparkSession.read.parquet(f"{export_dir}/prospect_matrix_keys"), rows, "row_index")
 
 
 def prospect_matrix_export(

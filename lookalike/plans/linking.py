@@ -7,7 +7,7 @@ from lookalike import presets
 from lookalike.functions.keys import enterprise_key, zero_pad
 from lookalike.operators.encoding import roll_up_codes
 from lookalike.operators.graphs import connected_components, hierarchy_roots, shared_value_edges
-from lookalike.operators.joins import enrich, lookup_by_keys, skew_join
+from lookalike.operators.joins import enrich, lookup_by_keys, shuffle_join, skew_join
 from lookalike.operators.ordering import dedupe_keep_first
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import ATTRIBUTE_COLUMNS
@@ -54,11 +54,13 @@ def padded_numbers(buyer_list: DataFrame) -> DataFrame:
 def enterprises_of(buyer_list: DataFrame, accounts: DataFrame, links: DataFrame) -> DataFrame:
     """One row per enterprise of a listed buyer, from its first listing. Unlinked accounts share a null key.
 
-    Repeated listings are reduced before each join, so that no join multiplies both of its sides.
+    Repeated listings are reduced before each join, so that no join multiplies both of its sides. Neither the
+    list nor the links are broadcast: their files compress so well that millions of keys would pass for few.
     """
     listed = padded_numbers(buyer_list).groupBy(*ACCOUNT_NUMBER).agg(F.min("row_ord").alias("buyer_row"))
-    buyers = skew_join(accounts, listed, ACCOUNT_NUMBER).select("buyer_row", *ACCOUNT_NUMBER, "customer_key")
-    return dedupe_keep_first(enrich(buyers, links, "customer_key"), ["enterprise_key"], ["buyer_row", "customer_key"])
+    buyers = shuffle_join(accounts, listed, ACCOUNT_NUMBER).select("buyer_row", *ACCOUNT_NUMBER, "customer_key")
+    linked = enrich(buyers, links.hint("merge"), "customer_key")
+    return dedupe_keep_first(linked, ["enterprise_key"], ["buyer_row", "customer_key"])
 
 
 def buying_enterprises(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 
 from lookalike import plans
 from lookalike.operators.contacts import clean_contacts
+from lookalike.plans.exchange import reattach_keys
 from lookalike.session import session_settings
 from lookalike.sources.schemas import PROSPECTS
 from lookalike.sources.tables import read_table
@@ -78,3 +79,11 @@ def test_review_tables_hold_the_rows_that_the_results_name(spark, small_dir, tmp
         named = job(spark, small_dir, tmp_path).where(condition).toPandas().row_ord
         assert sorted(pd.read_parquet(tmp_path / table).row_ord) == sorted(named) != []
     assert pd.read_parquet(tmp_path / "open_prospects").columns.tolist() == list(PROSPECTS)
+
+
+def test_keys_are_reattached_without_broadcasting_the_matrix(spark, tmp_path):
+    spark.range(50).selectExpr("id AS row_index", "id + 7 AS row_ord").write.parquet(f"{tmp_path}/prospect_matrix_keys")
+    matrix = spark.range(50).selectExpr("id AS row_index", "array_repeat(double(id), 500) AS features")
+    keyed = reattach_keys(matrix, str(tmp_path))
+    assert "Broadcast" not in executed_plan(keyed)
+    assert tuples(keyed.selectExpr("row_ord", "features[499]")) == [(number + 7, number) for number in range(50)]
