@@ -1,11 +1,15 @@
 """The sales lines as a table divided by invoice month."""
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lookalike.functions.columns import lookup
 from lookalike.functions.dates import month_key
 from lookalike.operators.selection import split_by_time
 from lookalike.plans.cohort import LINE_COLUMNS, invoice_day, revenue_sum
@@ -15,6 +19,7 @@ from lookalike.sources.tables import conform, empty_table, read_table
 
 MONTHLY_SALES = {**FACT_SALES, "invoice_month": "int"}
 NO_MONTH = -1
+ROWS_PER_FILE = 250_000
 
 
 def read_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -32,16 +37,37 @@ def merge_sales_delivery(delivery: DataFrame, folder: str) -> None:
     """
     spark = delivery.sparkSession
     dated = delivery.withColumn("invoice_month", F.coalesce(month_key(invoice_day()), F.lit(NO_MONTH)))
-    touched = {row.invoice_month for row in dated.select("invoice_month").distinct().collect()}
+    delivered = _rows_by_month(dated)
+    touched = set(delivered)
     for table, months in (("sales", touched - {NO_MONTH}), ("sales_quarantine", touched & {NO_MONTH})):
         if months:
-            rows = dated.unionByName(read_monthly_sales(spark, f"{folder}/{table}"))
-            lines = rows.where(F.col("invoice_month").isin(months)).groupBy(*LINE_COLUMNS, "invoice_month")
-            merged = conform(lines.agg(F.min("loaded_at").alias("loaded_at")), MONTHLY_SALES)
-            writer = merged.hint("rebalance", "invoice_month").write.partitionBy("invoice_month")
+            in_months = F.col("invoice_month").isin(months)
+            stored = read_monthly_sales(spark, f"{folder}/{table}").where(in_months)
+            sizes = delivered + _rows_by_month(stored)
+            merged = _lines_once(dated.where(in_months).unionByName(stored), {month: sizes[month] for month in months})
+            writer = merged.write.partitionBy("invoice_month")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{table}")
 
 
+def _rows_by_month(rows: DataFrame) -> Counter[int]:
+    return Counter(dict(rows.groupBy("invoice_month").count().collect()))
+
+
+def _lines_once(rows: DataFrame, month_sizes: Mapping[int, int]) -> DataFrame:
+    """Each line with its earliest time of loading, in partitions of one month and about ``ROWS_PER_FILE`` rows.
+
+    Copies of a line go to the same file, so one shuffle serves both to find them and to lay out the table.
+    So do the other lines of its invoice, which repeat its customer and compress well together.
+    """
+    files = {month: math.ceil(size / ROWS_PER_FILE) for month, size in month_sizes.items()}
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    invoice = F.xxhash64("invoice_no", "invoice_date_key", "customer_key")
+    file = lookup("invoice_month", firsts) + F.pmod(invoice, lookup("invoice_month", files))
+    dealt = rows.withColumn("file", file.cast("int")).repartitionById(sum(files.values()), "file")
+    lines = dealt.groupBy("file", *LINE_COLUMNS, "invoice_month")
+    return conform(lines.agg(F.min("loaded_at").alias("loaded_at")), MONTHLY_SALES)
+
+
 def sales_month_load(
     spark: SparkSession,
     data_dir: str,

@@ -9,13 +9,14 @@ import pytest
 
 from lookalike import plans
 from lookalike.operators.selection import split_by_time
+from lookalike.plans import monthly_sales
 from lookalike.plans.loading import PROSPECT_FILE_HEADERS, accepted_lines, quarantined_lines
 from lookalike.plans.merging import enterprise_table
 from lookalike.plans.monthly_sales import merge_sales_delivery, read_monthly_sales
 from lookalike.sources.deliveries import ATTRIBUTE_DELIVERY, BUYER_LIST
 from lookalike.sources.schemas import FIRMOGRAPHICS, PROSPECTS
 from lookalike.sources.tables import SchemaError, read_table
-from tests.comparison import file_times, tuples
+from tests.comparison import executed_plan, file_times, tuples
 from tests.tables import as_table, change, file_lines, sale, write_tables
 
 
@@ -127,6 +128,24 @@ def test_a_delivery_touches_only_its_months_and_keeps_the_earliest_load(spark, t
     assert file_times(tmp_path / "sales" / "invoice_month=201812") == december
 
 
+def test_a_large_month_is_divided_into_files_by_the_shuffle_that_finds_its_copies(spark, tmp_path, monkeypatch):
+    conform, written = monthly_sales.conform, []
+
+    def watching(lines, schema):
+        written.append(executed_plan(lines))
+        return conform(lines, schema)
+
+    monkeypatch.setattr(monthly_sales, "conform", watching)
+    monkeypatch.setattr(monthly_sales, "ROWS_PER_FILE", 100, raising=False)
+    early, late = datetime(2019, 1, 1), datetime(2019, 1, 16)
+    rows = [sale(invoice_no=number, loaded_at=time) for time in (late, early) for number in range(150)]
+    merge_sales_delivery(spark.createDataFrame(as_table("fact_sales", rows)), str(tmp_path))
+    assert [plan.count("Exchange") for plan in written] == [1]
+    assert len(list(tmp_path.glob("sales/invoice_month=201901/*.parquet"))) == 3
+    stored = read_monthly_sales(spark, f"{tmp_path}/sales").select("invoice_no", "loaded_at")
+    assert tuples(stored) == [(number, early) for number in range(150)]
+
+
 def test_a_late_change_cannot_revive_a_deleted_account(spark, tmp_path):
     accounts = [{"customer_key": key, "customer_name": "old"} for key in (1, 2, 3)]
     monday, tuesday = [change(5, 1, "D"), change(6, 2, customer_name="new")], [change(4, 1), change(3, 2), change(7, 9)]
