@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookalike.plans.linking import ACCOUNT_NUMBER, read_links
+from lookalike.session import session_settings
 from lookalike.sources.folders import output_folder
 from lookalike.sources.tables import read_table, write_table
 
+# Keys shuffle in a few bytes each, so a partition of the usual size would give one task many millions to count.
+_FEW_KEYS_PER_TASK = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
 
 def input_key_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the inputs' keys and references, counting the rows that linking would lose or multiply.
@@ -35,7 +39,9 @@ def input_key_validation(spark: SparkSession, data_dir: str, output_dir: str | N
         offenders[name, (check,)] = _unknown_keys(tables[name], tables[parent], key, check)
 
     found = (rows.withColumn("table_name", F.lit(name)) for (name, _), rows in offenders.items())
-    stored = write_table(reduce(DataFrame.unionByName, found), f"{output_folder(spark, output_dir)}/offending_keys")
+    path = f"{output_folder(spark, output_dir)}/offending_keys"
+    with session_settings(spark, _FEW_KEYS_PER_TASK):
+        stored = write_table(reduce(DataFrame.unionByName, found), path)
     totals = (
         tables[name].groupBy().count().select(
             F.lit(name).alias("table_name"), F.explode(F.lit(list(checks))).alias("check_name"), "count"
@@ -62,7 +68,9 @@ def _null_and_repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _unknown_keys(table: DataFrame, parent: DataFrame, key: str, check: str) -> DataFrame:
-    used = table.dropna(subset=key).groupBy(key).count()
-    return used.join(parent.select(key).distinct(), key, "left_anti").selectExpr(
-        f"'{check}' AS check_name", f"to_json(struct({key})) AS key", "count AS bad_rows"
+    """Both tables' keys are counted together. Spark would move an anti-join before the count, and sort every row."""
+    keys = table.selectExpr(key, "false AS known").union(parent.selectExpr(key, "true AS known")).dropna(subset=key)
+    counted = keys.groupBy(key).agg(F.count(F.lit(1)).alias("bad_rows"), F.bool_or("known").alias("known"))
+    return counted.where("NOT known").selectExpr(
+        f"'{check}' AS check_name", f"to_json(struct({key})) AS key", "bad_rows"
     )
