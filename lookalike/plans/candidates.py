enterprise_sales_history: find repeated lines by a digest

Symptom: The job shuffled about seven times its input, as all 24 columns of every sales line were moved only to drop repeats.
Evidence: On 0.054 GB of input, the stage that scans the sales wrote 345 of the 388 shuffled MB and held 201 MB in one task.
Fix: Each line is cut down before the shuffle to account, year, kind, revenue and a SHA-256 of all 24 columns; it is still one scan and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 623 -> 456 s, shuffle 4.27 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 839 -> 352 MB; at 6 GB of input CPU 2618 -> 1529 s, shuffle 22.74 -> 9.87 GB, spill 13.81 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 53 -> 26 s, peak JVM execution memory of a task 1342 -> 503 MB; with hot keys, at 1 GB of input CPU 557 -> 521 s, shuffle 4.21 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 839 -> 352 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lookalike import presets
 from lookalike.functions.dates import key_to_date
 from lookalike.operators.joins import lookup_by_keys, skew_join
-from lookalike.plans.cohort import LINE_COLUMNS, LUBRICANTS, in_cohort, is_purchase, is_recent, revenue_sum
+from lookalike.plans.cohort import LUBRICANTS, in_cohort, is_purchase, is_recent, line_digest, revenue_sum
 from lookalike.plans.linking import buying_enterprises, read_links, read_market, read_memberships
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import ATTRIBUTE_COLUMNS
@@ -57,20 +57,20 @@ def enterprise_sales_history(
 ) -> DataFrame:
     """Sum each enterprise's lubricant and other revenue by year, counting no line twice.
 
-    An account belongs to its first enterprise; unlinked lines fall under a null key. Writes
-    ``sales_history``.
+    An account belongs to its first enterprise; unlinked lines fall under a null key. Repeats are found
+    by ``line_digest``, so addresses and product texts are never shuffled. Writes ``sales_history``.
     """
     year, is_lubes = F.expr("invoice_date_key DIV 10000"), F.col("product_segmentation").eqNullSafe(LUBRICANTS)
     cells = {
-        f"{kind}_yr{wanted % 100:02}": F.when(test & (year == wanted), F.col("revenue"))
-        for kind, test in (("lubes", is_lubes), ("other", ~is_lubes))
+        f"{kind}_yr{wanted % 100:02}": F.when(test & (F.col("year") == wanted), F.col("revenue"))
+        for kind, test in (("lubes", F.col("is_lubes")), ("other", ~F.col("is_lubes")))
         for wanted in years
     }
     accounts = (
         read_table(spark, data_dir, "fact_sales")
         .where(F.col("invoice_date_key").between(min(years) * 10_000 + 101, max(years) * 10_000 + 1231))
         .where(year.isin(*years))
-        .select(*LINE_COLUMNS)
+        .select("customer_key", year.alias("year"), is_lubes.alias("is_lubes"), "revenue", line_digest())
         .distinct()
         .groupBy("customer_key")
         .agg(*(F.sum(revenue).alias(name) for name, revenue in cells.items()))

@@ -103,6 +103,15 @@ def is_branded(ignore_case: bool = False) -> Column:
     return pattern_flag("product_category", BRAND_MARK, ignore_case).alias("is_mob")
 
 
+def line_digest() -> Column:
+    """``line_digest``: the SHA-256 of the ``LINE_COLUMNS``, which tells sales lines apart in 32 bytes.
+
+    Text goes in as bytes, because JSON would turn all invalid UTF-8 into the same character.
+    """
+    values = (F.col(name).cast("binary") if FACT_SALES[name] == "string" else F.col(name) for name in LINE_COLUMNS)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("line_digest")
+
+
 def revenue_sum(revenue: Column | str = "revenue") -> Column:
     """The sum of revenue, 0 if there is none."""
     return F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(24,2)")
