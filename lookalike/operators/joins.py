cross_sell_candidates: filter attributes before shuffling them

Symptom: The job shuffled more than it read, as it sorted and moved the attributes of the whole market to describe a small part of it.
Evidence: On 0.074 GB of input, the attribute scan wrote 74 of the 91 shuffled MB: 316,052 rows for 26,707 candidates.
Fix: The enterprise totals are stored first, so that Spark's runtime Bloom filter over the candidates (at most 8 MB by default) drops other rows at the scan; the join itself stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 296 s, shuffle 0.95 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 248 -> 126 MB; at 6 GB of input CPU 856 -> 620 s, shuffle 5.71 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.98 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 346 -> 277 s, shuffle 0.95 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 248 -> 126 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lookalike.functions.columns import quoted
 from lookalike.operators.selection import project, rename_columns
 
+# A Bloom filter of this size lets about one in a hundred other keys pass.
+_BLOOM_BITS_PER_KEY = 10
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split a hot key over many tasks.
@@ -62,5 +65,24 @@ def without_keys(df: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) ->
     return skew_join(df, project(unwanted, _as_list(on)).distinct(), on, "left_anti")
 
 
+def bloom_filter_settings(key_count: int) -> dict[str, str]:
+    """Settings under which a join with so many keys on one side drops the other side's unmatched rows at their scan.
+
+    Spark builds its Bloom filter only from a stored table that is filtered by a comparison, and by default
+    only if that table is small and the other one huge. These settings lift the two size conditions. The filter
+    stays within Spark's ``maxNumBits``, 8 MB by default; beyond some 7 million keys it just lets more rows
+    through to the join. It never drops a row that matches.
+    """
+    keys = max(key_count, 1)
+    settings = {
+        "creationSideThreshold": 2**63 - 1,
+        "applicationSideScanSizeThreshold": 0,
+        "expectedNumItems": keys,
+        "maxNumItems": keys,
+        "numBits": keys * _BLOOM_BITS_PER_KEY,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in settings.items()}
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

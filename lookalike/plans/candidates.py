@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from lookalike import presets
 from lookalike.functions.dates import key_to_date
-from lookalike.operators.joins import lookup_by_keys, skew_join
+from lookalike.operators.joins import bloom_filter_settings, lookup_by_keys, skew_join
 from lookalike.plans.cohort import LUBRICANTS, in_cohort, is_purchase, is_recent, line_digest, revenue_sum
 from lookalike.plans.linking import buying_enterprises, read_links, read_market, read_memberships
+from lookalike.session import session_settings
 from lookalike.sources.folders import output_folder
 from lookalike.sources.schemas import ATTRIBUTE_COLUMNS
-from lookalike.sources.tables import materialize, read_table, write_table
+from lookalike.sources.tables import discard, materialize, read_table, write_table
 
 
 def prospect_suppression(
@@ -108,7 +109,7 @@ def cross_sell_candidates(
             F.bool_or(F.col("product_segmentation").eqNullSafe(LUBRICANTS)).alias("buys_lubes"),
         )
     )
-    enterprises = (
+    active = materialize(
         skew_join(read_memberships(spark, data_dir), accounts, "customer_key")
         .groupBy("enterprise_key")
         .agg(
@@ -116,14 +117,16 @@ def cross_sell_candidates(
             F.sum("line_count").alias("line_count"),
             revenue_sum().alias("revenue"),
             F.max("last_date_key").alias("last_date_key"),
-            F.bool_or("buys_lubes").alias("buys_lubes"),
+            F.count_if("buys_lubes").alias("lubes_accounts"),
         )
-        .where("NOT buys_lubes")
-        .drop("buys_lubes")
     )
+    # Picked from a stored table, the candidates give Spark a Bloom filter that keeps other attributes unshuffled.
+    enterprises = active.where("lubes_accounts = 0").drop("lubes_accounts")
     described = enterprises.join(read_market(spark, data_dir), "enterprise_key", "left")
     path = f"{output_folder(spark, output_dir)}/cross_sell_candidates"
-    stored = write_table(described.select(*enterprises.columns, *ATTRIBUTE_COLUMNS), path)
+    with session_settings(spark, bloom_filter_settings(enterprises.count())):
+        stored = write_table(described.select(*enterprises.columns, *ATTRIBUTE_COLUMNS), path)
+    discard(active)
     return stored.select(*enterprises.columns, "be_company_name", "be_primary_sic_code")
 
 

@@ -9,13 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from lookalike import plans
+from lookalike.definitions import sql_definitions
 from lookalike.plans.cohort import LINE_COLUMNS
-from lookalike.sources.schemas import FACT_SALES
+from lookalike.session import session_settings
+from lookalike.sources.schemas import ATTRIBUTE_COLUMNS, FACT_SALES
 from lookalike.sources.tables import write_table
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.tables import as_table, sale, write_tables
 from tests.test_reports import links
 
+# With these settings, a few rows are too many for a broadcast, and for a Bloom filter that Spark would add by itself.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "0",
+}
+
 
 @pytest.fixture
 def written_plans(monkeypatch, capsys) -> list[str]:
@@ -74,3 +82,45 @@ def test_history_keeps_lines_without_an_account_or_revenue(spark, tmp_path):
 
 def test_history_of_no_sales_is_empty(spark, tmp_path):
     assert plans.enterprise_sales_history(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_cross_selling_filters_attributes_at_their_scan(spark, tmp_path, written_plans):
+    data_dir = write_tables(tmp_path, fact_sales=[sale(product_segmentation="TIRES")], crosswalk=links((1, "7")))
+    with session_settings(spark, AS_IF_LARGE):
+        settings = spark.conf.getAll
+        plans.cross_sell_candidates(spark, data_dir)
+        assert spark.conf.getAll == settings
+    (plan,) = written_plans
+    assert re.search(r"ReadSchema: .*be_company_name.*\s+\(\d+\) Filter\nInput .*\nCondition .*might_contain", plan)
+    assert "Broadcast" not in plan
+
+
+def test_cross_selling_with_null_and_repeated_keys(spark, tmp_path):
+    sales = [sale(customer_key=key, product_segmentation=None) for key in (None, 1, 1, 2, 5)]
+    sales += [sale(customer_key=3, product_segmentation="lubes", revenue=None), sale(customer_key=4)]
+    crosswalk = links((None, "6"), (1, "7"), (1, "7.0"), (2, "7"), (3, "8"), (2, "9"), (4, "9"), (5, None))
+    names = [(5, "A7", "LATER"), (4, "A7", "FIRST"), (3, "A9", "BUYER"), (2, "a8", "OTHER"), (1, None, "NO KEY")]
+    described = [{"row_ord": row, "enterprise_key": key, "be_company_name": name} for row, key, name in names]
+    data_dir = write_tables(tmp_path, fact_sales=sales, crosswalk=crosswalk, firmographics=described)
+    assert tuples(plans.cross_sell_candidates(spark, data_dir)) == [
+        ("A7", 2, 3, 30, 20190115, "FIRST", None),
+        ("A8", 1, 1, 0, 20190115, None, None),
+    ]
+
+
+@pytest.mark.parametrize("sales", [[], [sale()]])
+def test_cross_selling_may_find_no_candidate(spark, tmp_path, sales):
+    described = [{"row_ord": 1, "enterprise_key": "A7"}]
+    data_dir = write_tables(tmp_path, fact_sales=sales, crosswalk=links((1, "7")), firmographics=described)
+    assert plans.cross_sell_candidates(spark, data_dir).isEmpty()
+
+
+def test_cross_selling_writes_all_attributes_of_every_candidate(spark, odd_dir, tmp_path):
+    with session_settings(spark, AS_IF_LARGE):
+        totals = plans.cross_sell_candidates(spark, odd_dir, tmp_path).drop(*ATTRIBUTE_COLUMNS).columns
+    expected = f"""
+        SELECT {", ".join(totals)}, {", ".join(f"described.{name}" for name in ATTRIBUTE_COLUMNS)}
+        FROM ({sql_definitions()["cross_sell_candidates"]}) LEFT JOIN firmographics described USING (enterprise_key)
+        QUALIFY row_number() OVER (PARTITION BY enterprise_key ORDER BY row_ord) = 1
+    """
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cross_sell_candidates"), run_sql(odd_dir, expected))
